@@ -206,9 +206,8 @@ def kpi_alerts(clean: DataFrame) -> DataFrame:
 def _judge(total: Column, limits: tuple[float, float], count: Column | int = 1) -> Column:
     """The status of ``total / count`` against its limits, found without dividing."""
     target, alert = (exact.constant(limit) * count for limit in limits)
-    return (
-        F.when(total.isNull(), "no_data").when(total > alert, "alert").when(total > target, "off_target").otherwise("ok")
-    )
+    status = F.when(total > alert, "alert").when(total > target, "off_target").when(total <= target, "ok")
+    return status.otherwise("no_data")
 
 
 def _rated(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -99,9 +99,10 @@ def _products_within(left: tuple[Column, Column], right: tuple[Column, Column],
 
 def reference_mismatches(clean: DataFrame, securities: DataFrame, counterparties: DataFrame) -> DataFrame:
     """Ids that the reference data does not know, or whose fails carry other attributes than it gives them."""
-    return _mismatches(clean, securities, "security", "ticker", ("sector", "market_cap_tier")).unionByName(
-        _mismatches(clean, counterparties, "counterparty", "counterparty_id", ("counterparty_type", "counterparty_size"))
-    )
+    party_attributes = ("counterparty_type", "counterparty_size")
+    by_security = _mismatches(clean, securities, "security", "ticker", ("sector", "market_cap_tier"))
+    by_party = _mismatches(clean, counterparties, "counterparty", "counterparty_id", party_attributes)
+    return by_security.unionByName(by_party)
 
 
 def _mismatches(

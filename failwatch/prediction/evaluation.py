@@ -152,7 +152,8 @@ def approx_roc_curve(scored: DataFrame) -> DataFrame:
     One pass estimates the thresholds, and a second counts exactly how many rows of each class reach them.
     """
     cuts = scored.approxQuantile("score", [1 - pct / 100 for pct in range(1, 101)], _RANK_ERROR)
-    steps = scored.sparkSession.range(1, len(cuts) + 1, numPartitions=1).select(F.col("id").cast("int").alias("alert_pct"))
+    percents = scored.sparkSession.range(1, len(cuts) + 1, numPartitions=1)
+    steps = percents.select(F.col("id").cast("int").alias("alert_pct"))
     reached = scored.select("label", (_cuts_above(F.col("score"), cuts) + 1).alias("alert_pct"))
     counts = reached.unionByName(steps, allowMissingColumns=True).groupBy("alert_pct").agg(*_class_sizes())
 

@@ -14,11 +14,11 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NO_TEXT = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a table of any size as a folder of CSV files, replacing an earlier export. Nulls are empty fields."""
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table of any size as a folder of CSV files, in which nulls are empty fields."""
     doubles = [field.name for field in rows.schema if field.dataType == schemas.DOUBLE]
     spelled_out = rows.withColumns({name: text.plain_number(F.col(name)) for name in doubles})
-    spelled_out.write.mode("overwrite").options(**_DIALECT).csv(path)
+    spelled_out.write.mode(mode).options(**_DIALECT).csv(path)
 
 
 def write_sorted_report(report: DataFrame, path: str, order: Sequence[Column]) -> None:

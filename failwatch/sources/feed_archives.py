@@ -11,11 +11,13 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from failwatch.functions import text
 from failwatch.schemas import FEED, LONG, TEXT, layout
+from failwatch.sources.tables import stream_reader
 
 ARCHIVE_PREFIX = "cnsfails"
 ARCHIVE_SUFFIX = ".zip"
@@ -31,11 +33,14 @@ _TRAILER = r"\AEND records \d+\z"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
-def read_archives(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Read or watch a download folder as rows of ``archive_name`` and ``content``."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILES)
-    downloads = reader.option("pathGlobFilter", f"{ARCHIVE_PREFIX}*{ARCHIVE_SUFFIX}").load(folder)
-    return downloads.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the archives in a download folder as rows of ``archive_name`` and ``content``."""
+    return _load_archives(spark.read, folder)
+
+
+def watch_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the archives of a download folder. A download is picked up once it has its final name."""
+    return _load_archives(stream_reader(spark, files_per_batch), folder)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -77,6 +82,12 @@ def unreadable_archives(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == "unreadable").select("archive_name")
 
 
+def _load_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    pattern = f"{ARCHIVE_PREFIX}*{ARCHIVE_SUFFIX}"
+    downloads = reader.load(folder, format="binaryFile", schema=_BINARY_FILES, pathGlobFilter=pattern)
+    return downloads.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
+
+
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks, size = [], 0

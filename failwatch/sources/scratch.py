@@ -37,16 +37,21 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh folder inside the shared one. It lasts until ``release`` is called."""
+    """The path of a fresh folder inside the shared one."""
     folder = OwnFolder(spark, shared_folder(spark), f"failwatch-{purpose}")
     _made.append(folder)
     return folder.path
 
 
-def release() -> None:
-    """Remove the folders that this process took. DataFrames that read from them become unusable."""
-    while _made:
-        _made.pop().remove()
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the folders taken during the block when it ends. DataFrames that read from them become unusable."""
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            _made.pop().remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables, stored as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from failwatch.functions.calendar import TradingCalendar
 from failwatch.schemas import INPUT_TABLES
@@ -13,10 +14,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_arrivals(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of the input table ``name``."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return stream_reader(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(landing_dir)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes all new files at once, or works through them ``files_per_batch`` at a time."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def read_calendar(spark: SparkSession, data_dir: str) -> TradingCalendar:
