@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from failwatch.functions import measures, rules, windows
 from failwatch.functions.calendar import TradingCalendar
 from failwatch.functions.reshape import stack
+from failwatch.sources import scratch
 
 SERIES_KEY = ("level", "series_key")
 
@@ -33,7 +34,7 @@ def rate_series(clean: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> Data
 def volume_series(clean: DataFrame, calendar: TradingCalendar, key: str = "counterparty_type") -> DataFrame:
     """The number of fails, as ``value``, per key on every trading day of the book's date range, zeros included."""
     day = F.col("settlement_date")
-    counts = clean.where(F.col(key).isNotNull() & calendar.is_open(day)).groupBy(key, day).count()
+    counts = scratch.materialize(clean.where(F.col(key).isNotNull() & calendar.is_open(day)).groupBy(key, day).count())
     whole_range = counts.select(F.sequence(F.min(day), F.max(day))).scalar()
     grid = counts.select(key).distinct().withColumn("days", whole_range)
     return (

@@ -45,16 +45,21 @@ def mean(summed: Column, count: Column, places: int) -> Column:
 
 
 def market_value(quantity: Column, price: Column) -> Column:
-    """Shares times price, as an exact decimal."""
-    return quantity * (units(price, MONEY_PLACES) * constant(0.01))
+    """Shares times price, multiplied in whole cents so that the result again stands for a two-place decimal."""
+    # Adding zero turns the -0.0 of a zero times a negative number into 0.0.
+    return quantity * F.rint(price * 10**MONEY_PLACES) / 10**MONEY_PLACES + 0.0
 
 
 def round_ratio(numerator: Column, denominator: Column | int, places: int) -> Column:
     """A ratio of integers or decimals, with exact halves rounded away from zero. Null for a zero denominator."""
-    divisor = F.lit(denominator) * constant(1)
-    half = F.signum(numerator).cast("int") * F.abs(divisor)
-    steps = F.call_function("div", numerator * constant(2 * 10**places) + half, divisor * 2)
-    return F.when(divisor != 0, steps / float(10**places))
+    return round_small_ratio(numerator * constant(1), F.lit(denominator) * constant(1), places)
+
+
+def round_small_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """``round_ratio`` in the operands' own type: much faster on longs, provided that they leave room to scale."""
+    half = F.signum(numerator).cast("int") * F.abs(denominator)
+    steps = F.call_function("div", numerator * (2 * 10**places) + half, denominator * 2)
+    return F.when(denominator != 0, steps / float(10**places))
 
 
 def widen(figure: Column) -> Column:

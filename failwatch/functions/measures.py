@@ -19,6 +19,11 @@ def value_total() -> Column:
     return exact.total(F.col("fail_value_usd"), exact.MONEY_PLACES)
 
 
+def market_value_total() -> Column:
+    """The exact dollar value of rows that have only a quantity and a price."""
+    return exact.total(rules.fail_value(), exact.MONEY_PLACES)
+
+
 def value_in(unit: int) -> Column:
     """The dollar value in millions or billions, to two decimals."""
     return exact.round_ratio(value_total(), unit, 2)

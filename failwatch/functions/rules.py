@@ -41,6 +41,9 @@ COMPLIANCE_ALERT_PCT = 90
 # Sectors that are an asset class of their own.
 FUND_SECTORS = ("ETF", "Bond ETF")
 
+# Share counts up to this size cannot overflow a long while a rate is worked out.
+_ORDINARY_SHARES = 10**12
+
 
 def has_valid_amounts() -> Column:
     """Whether a row's quantity and price are both positive."""
@@ -83,7 +86,7 @@ def is_post_t1(day: Column) -> Column:
 
 
 def fail_value() -> Column:
-    """A row's undelivered shares at its price, as an exact decimal."""
+    """A row's undelivered shares at its price, to the cent."""
     return exact.market_value(F.col("quantity_failed"), F.col("price_usd"))
 
 
@@ -94,7 +97,11 @@ def traded_shares(volume: Column) -> Column:
 
 def fail_rate_pct(quantity: Column, volume: Column) -> Column:
     """Failed shares as a percent of the day's volume, to four decimals."""
-    return exact.round_ratio(quantity * exact.constant(100), traded_shares(volume), exact.RATE_PLACES)
+    divisor = traded_shares(volume)
+    is_ordinary = quantity.between(-_ORDINARY_SHARES, _ORDINARY_SHARES) & (volume <= _ORDINARY_SHARES)
+    on_longs = exact.round_small_ratio(quantity * 100, divisor, exact.RATE_PLACES)
+    on_decimals = exact.round_ratio(quantity * exact.constant(100), divisor, exact.RATE_PLACES)
+    return F.when(is_ordinary, on_longs).otherwise(on_decimals)
 
 
 def threshold_flag(

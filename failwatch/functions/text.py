@@ -10,19 +10,20 @@ from pyspark.sql import types as T
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _WHOLE_NUMBER = r"\A[+-]?\d++(?:\.0*+)?\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
+# The limits on digits and exponent keep the number finite.
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d{1,200}+(?:\.\d*+)?|\.\d++)(?:[eE](?:-\d++|\+?\d\d?))?\z"
 
 
 def parse(text: Column, data_type: T.DataType) -> Column:
-    """Text as a date (yyyy-MM-dd), a whole number (12.0 is 12) or a finite double; null if it is none."""
+    """A field as a date (yyyy-MM-dd), a whole number (12.0 is 12), a finite double or non-empty text; else null."""
     if isinstance(data_type, T.DateType):
         return F.when(text.rlike(_ISO_DATE), text.try_cast(data_type))
     if isinstance(data_type, T.IntegralType):
         return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
     if isinstance(data_type, T.DoubleType):
-        number = text.try_cast(data_type)
-        return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
-    return text
+        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type))
+    return empty_as_null(text)
 
 
 def parse_compact_date(text: Column) -> Column:

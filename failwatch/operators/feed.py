@@ -15,15 +15,15 @@ def daily_report(feed: DataFrame) -> DataFrame:
     valid = rules.has_valid_amounts()
     valued = (
         feed.where(F.col("settlement_date").isNotNull())
-        .withColumn("value", F.when(valid, rules.fail_value()))
-        .withColumn("fail_severity", F.when(valid, rules.fail_severity(F.col("value"))))
+        .withColumn("fail_value_usd", F.when(valid, rules.fail_value()))
+        .withColumn("fail_severity", F.when(valid, rules.fail_severity(F.col("fail_value_usd"))))
     )
     days = valued.groupBy("settlement_date").agg(
         measures.records().alias("records"),
         F.count_if(valid).alias("valid_records"),
         F.count_distinct(F.when(valid, F.col("ticker"))).alias("tickers_with_fails"),
         F.sum(F.when(valid, F.col("quantity_failed")).otherwise(0)).alias("total_shares_failed"),
-        F.zeroifnull(F.sum("value")).alias("total_fail_value"),
+        F.zeroifnull(measures.value_total()).alias("total_fail_value"),
         *(measures.severity_records(band).alias(f"{band.lower()}_fails") for band in rules.SEVERITIES),
     )
     running = F.sum("total_fail_value").over(windows.so_far(Window.orderBy("settlement_date")))
@@ -42,7 +42,7 @@ def fail_rates(feed: DataFrame, volumes: DataFrame, securities: DataFrame) -> Da
         _with_shares(feed)
         .where(rules.has_valid_amounts())
         .groupBy(*TICKER_DAY)
-        .agg(F.sum("quantity_failed").alias("shares_failed"), F.sum(rules.fail_value()).alias("value"))
+        .agg(F.sum("quantity_failed").alias("shares_failed"), measures.market_value_total().alias("value"))
     )
     traded = (
         volumes.withColumnRenamed("market_date", "settlement_date")

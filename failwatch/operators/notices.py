@@ -29,7 +29,7 @@ def enrich(
     )
     derived = {
         "asset_class": rules.asset_class(F.col("sector")),
-        "fail_value_usd": rules.fail_value().cast("double"),
+        "fail_value_usd": rules.fail_value(),
         "fail_rate_pct": rules.fail_rate_pct(quantity, F.col("daily_volume_shares")),
         "days_failed_consecutive": streak,
         "slo_breach": rules.slo_breach(F.col("settlement_lag_days")),
@@ -64,7 +64,7 @@ def open_backlog(notices: DataFrame, calendar: TradingCalendar) -> DataFrame:
     open_days = (
         notices.where(rules.is_valid() & (F.col("settlement_lag_days") > 1))
         .dropna(subset=["trade_date", "settlement_date", "counterparty_id"])
-        .withColumns({"traded": calendar.index_of(F.col("trade_date")), "value": rules.fail_value()})
+        .withColumn("traded", calendar.index_of(F.col("trade_date")))
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.col("settlement_lag_days") - 1)))
         .withColumn("open_date", calendar.date_of(F.col("traded") + age))
         .where(F.col("open_date") >= F.col("settlement_date"))
@@ -72,7 +72,7 @@ def open_backlog(notices: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return open_days.groupBy("open_date", "counterparty_id").agg(
         measures.records().alias("open_fails"),
         F.sum("quantity_failed").alias("open_shares"),
-        F.sum("value").cast("double").alias("open_value"),
+        measures.market_value_total().cast("double").alias("open_value"),
         F.count_if(age >= rules.BREACH_LAG).alias("aged_fails"),
         F.max(age).alias("max_age"),
     )

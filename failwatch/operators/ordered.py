@@ -15,26 +15,33 @@ _BANDS_PER_LOG_UNIT = 32
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, places: int) -> DataFrame:
     """The interpolated ``median`` of each group that has values, as an exact decimal.
 
-    Rows are counted per value, and those counts per logarithmic band. Only the few bands of a group are put in
-    order. They show which of them hold the middle, and only the values inside those are sorted.
+    A first pass counts each group's rows per logarithmic band, which shuffles next to nothing and shows the one or
+    two bands that hold the middle. A second pass counts the values inside those bands, and only these are sorted.
     """
-    value, size = F.col(column), F.col("size")
+    value, size, before = F.col(column), F.col("count"), F.col("before")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    counts = rows.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("size"))
-    counts = counts.withColumn("band", band)
+    banded = rows.where(value.isNotNull()).select(*keys, value, band.alias("band"))
+    holds_middle = (before * 2 <= F.col("all")) & ((before + size) * 2 >= F.col("all"))
 
     by_band = Window.partitionBy(*keys).orderBy("band")
-    bands = counts.groupBy(*keys, "band").agg(F.sum(size).alias("size"))
-    bands = bands.withColumns(
-        {"before": F.sum(size).over(windows.so_far(by_band)) - size, "all": F.sum(size).over(windows.whole(by_band))}
-    )
-    holds_middle = (F.col("before") * 2 <= F.col("all")) & ((F.col("before") + size) * 2 >= F.col("all"))
+    places_of_bands = {
+        "before": F.sum(size).over(windows.so_far(by_band)) - size,
+        "all": F.sum(size).over(windows.whole(by_band)),
+    }
+    bands = banded.groupBy(*keys, "band").count().withColumns(places_of_bands)
+    middle_bands = scratch.materialize(bands.where(holds_middle).drop(size))
 
-    by_value = windows.so_far(Window.partitionBy(*keys, "band").orderBy(column))
-    candidates = join_groups(counts, bands.where(holds_middle).drop("size"), [*keys, "band"], "inner")
-    middle = candidates.withColumn("before", F.col("before") + F.sum(size).over(by_value) - size).where(holds_middle)
+    by_value = windows.so_far(Window.partitionBy(*keys, "band").orderBy(value))
     both_ends = exact.units(F.min(value), places) + exact.units(F.max(value), places)
-    return middle.groupBy(*keys).agg((both_ends * exact.constant(0.5 / 10**places)).alias("median"))
+    return (
+        join_groups(banded, middle_bands, [*keys, "band"], "inner")
+        .groupBy(*middle_bands.columns, value)
+        .count()
+        .withColumn("before", before + F.sum(size).over(by_value) - size)
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg((both_ends * exact.constant(0.5 / 10**places)).alias("median"))
+    )
 
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:

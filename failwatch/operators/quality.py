@@ -10,7 +10,7 @@ from failwatch.functions import exact, measures, rules, windows
 from failwatch.functions.calendar import TradingCalendar, is_weekday
 from failwatch.functions.reshape import stack
 from failwatch.schemas import MASTER, MASTER_KEY
-from failwatch.sources import master_files
+from failwatch.sources import master_files, scratch
 
 
 def data_quality_audit(events: DataFrame) -> DataFrame:
@@ -49,8 +49,14 @@ def slo_summary(clean: DataFrame) -> DataFrame:
 
 
 def repeated_keys(events: DataFrame) -> DataFrame:
-    """Where a date, ticker and counterparty occur twice or more. One version means copies; more mean restatements."""
-    versions = events.dropna(subset=MASTER_KEY).groupBy(*MASTER.names).agg(measures.records().alias("copies"))
+    """Where a date, ticker and counterparty occur twice or more. One version means copies; more mean restatements.
+
+    Repeats are rare, so they are first narrowed down by a hash of the key. Only the suspects are compared in full.
+    """
+    keyed = events.dropna(subset=MASTER_KEY).withColumn("key_hash", F.xxhash64(*MASTER_KEY))
+    shared_hashes = scratch.materialize(keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
+    suspects = keyed.join(shared_hashes, "key_hash", "left_semi")
+    versions = suspects.groupBy(*MASTER.names).agg(measures.records().alias("copies"))
     keys = versions.groupBy(*MASTER_KEY).agg(
         F.sum("copies").alias("records"),
         measures.records().alias("versions"),

@@ -12,11 +12,14 @@ from failwatch.functions.calendar import is_weekday
 def with_regime(rows: DataFrame, regimes: DataFrame, date_column: str = "settlement_date") -> DataFrame:
     """Add ``valid_from``, ``valid_to`` and ``base_mult`` of the regime that holds each row's date, if any does.
 
-    Regimes are listed under every year that they touch, which turns the range lookup into a hash join.
+    Regimes are listed under every year that they touch, which turns the range lookup into a hash join. They are
+    date ranges that do not overlap, so the calendar bounds their number and they are safe to broadcast.
     """
     start, end, day = F.col("valid_from"), F.col("valid_to"), F.col(date_column)
-    by_year = regimes.select(start, end, "base_mult", F.explode(F.sequence(F.year(start), F.year(end))).alias("_year"))
-    return rows.join(by_year, (F.year(day) == F.col("_year")) & (day >= start) & (day < end), "left").drop("_year")
+    years = F.explode(F.sequence(F.year(start), F.year(end)))
+    by_year = regimes.where(start < end).select(start, end, "base_mult", years.alias("_year"))
+    holds_day = (F.year(day) == F.col("_year")) & (day >= start) & (day < end)
+    return rows.join(F.broadcast(by_year), holds_day, "left").drop("_year")
 
 
 def trading_calendar(holidays: DataFrame, regimes: DataFrame, first: date, last: date) -> DataFrame:
@@ -45,7 +48,7 @@ def regime_summary(notices: DataFrame, regimes: DataFrame) -> DataFrame:
         .agg(
             measures.records().alias("notices"),
             F.count_distinct("ticker").alias("tickers"),
-            F.sum(rules.fail_value()).cast("double").alias("fail_value"),
+            measures.market_value_total().cast("double").alias("fail_value"),
             F.avg(lag).alias("avg_lag"),
             measures.percent(F.sum(rules.slo_breach(lag)), measures.records()).alias("breach_pct"),
         )

@@ -56,7 +56,7 @@ def build_tables(warehouse: Warehouse, names: Iterable[str], clean: DataFrame |
     def build(name: str) -> None:
         warehouse.replace(name, REPORT_TABLES[name].build(fails))
 
-    side_by_side(warehouse.spark, [partial(build, name) for name in names])
+    side_by_side(warehouse.spark, [partial(build, name) for name in names if not warehouse.is_done(name)])
 
 
 def build_health_tables(warehouse: Warehouse) -> None:

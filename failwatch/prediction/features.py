@@ -50,6 +50,10 @@ INPUTS = (
     "regime_base_mult",
 )
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_CODE = 64
+
 
 def labelled(fails: DataFrame) -> DataFrame:
     """The fails that are known to be a breach or not."""
@@ -74,10 +78,16 @@ def code_book(fails: DataFrame) -> DataFrame:
 
 
 def with_features(fails: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add the features that the fails do not hold already. A label that the stored code book lacks gets null."""
+    """Add the features that the fails do not hold already. A label that the stored code book lacks gets null.
+
+    A column's codes are broadcast if they are found to be small. Otherwise the join shuffles and splits hot labels.
+    """
+    entry_bytes = F.zeroifnull(F.octet_length("label")) + _BYTES_PER_CODE
+    sizes = dict(codes.groupBy("column_name").agg(F.sum(entry_bytes)).collect())
     for column, feature in ENCODED.items():
         lookup = codes.where(F.col("column_name") == column).select("label", "code").toDF(column, feature)
-        fails = join_groups(fails, lookup, [column])
+        is_small = sizes.get(column, 0) <= MAX_BROADCAST_BYTES
+        fails = join_groups(fails, F.broadcast(lookup) if is_small else lookup, [column])
     return fails.withColumns(
         {
             "log_fail_value": F.log1p("fail_value_usd"),

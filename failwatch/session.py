@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Any side that Spark measures to be below this size is broadcast, which spares the fails a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per day, and a task should hold years of them before it resorts to sorting its rows.

@@ -63,15 +63,20 @@ def is_data_line() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the 20 typed values to each line, and a ``fault`` that is null if the line is well formed."""
-    raw = {name: text.empty_as_null(F.get("fields", place)) for place, name in enumerate(MASTER.names)}
-    typed = lines.withColumn("fields", _split_fields(F.col("line"))).withColumns(
-        {field.name: text.parse(raw[field.name], field.dataType) for field in MASTER}
+    """Add the 20 typed values to each line, and a ``fault`` that is null if the line is well formed.
+
+    The fields become columns before they are typed. Otherwise the generated code grows too long for the JVM to compile.
+    """
+    fields = lines.withColumn("fields", _split_fields(F.col("line"))).select(
+        *lines.columns,
+        F.array_size("fields").alias("width"),
+        *(F.get("fields", place).alias(f"raw_{name}") for place, name in enumerate(MASTER.names)),
     )
-    fault = F.when(F.col("fields").isNull(), "bad quoting").when(F.size("fields") != len(MASTER), "wrong field count")
+    fault = F.when(F.col("width").isNull(), "bad quoting").when(F.col("width") != len(MASTER), "wrong field count")
     for field in _TYPED_FIELDS:
-        fault = fault.when(F.col(field.name).isNull() & raw[field.name].isNotNull(), f"bad {field.name}")
-    return typed.withColumn("fault", fault).drop("fields")
+        fault = fault.when(F.col(field.name).isNull() & (F.col(f"raw_{field.name}") != ""), f"bad {field.name}")
+    values = {field.name: text.parse(F.col(f"raw_{field.name}"), field.dataType) for field in MASTER}
+    return fields.withColumns(values).select(*lines.columns, *MASTER.names, fault.alias("fault"))
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def total_archives(archives: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
             measures.records().alias("records"),
             F.sum("quantity_failed").alias("total_shares_failed"),
             F.max("quantity_failed").alias("peak_quantity"),
-            F.sum(rules.fail_value()).cast("double").alias("total_fail_value"),
+            measures.market_value_total().cast("double").alias("total_fail_value"),
             F.max("settlement_date").alias("last_date"),
         )
     )

@@ -42,7 +42,7 @@ def _subtotals(notices: DataFrame) -> DataFrame:
         F.count_if(lag.isNull()).alias("open_notices"),
         F.count_if(lag.between(rules.BREACH_LAG, rules.MAX_LAG)).alias("breaches"),
         F.sum("quantity_failed").alias("shares_failed"),
-        F.sum(rules.fail_value()).alias("fail_value"),
+        measures.market_value_total().alias("fail_value"),
     )
 
 
