@@ -103,7 +103,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the analysis, or some of its phases."""
     warehouse = Warehouse(spark, options.warehouse)
     if options.master_file:
-        analysis.analyze_master(analysis.start_run(warehouse, options.resume), options.master_file, options.phases)
+        analysis.analyze_master(warehouse, options.master_file, options.phases, options.resume)
     else:
         analysis.run_analysis(warehouse, options.data, options.source, options.phases, options.reload, options.resume)
 
@@ -149,6 +149,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _present(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        csv_files.write_csv(rows, options.output, mode="errorifexists")
+        csv_files.write_csv(rows, options.output)
     else:
         rows.show(options.rows, truncate=False)

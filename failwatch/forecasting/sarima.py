@@ -98,7 +98,8 @@ def _step(errors: np.ndarray, lengths: np.ndarray, coefficients: np.ndarray, dam
     free = (np.abs(coefficients.T) < _LIMIT) | (pull * coefficients.T < 0)
     descents = descents * free
     curvature = _sum_observed(descents[..., :, None] * descents[..., None, :], lengths)
-    ridge = (damping * _sum_observed(errors**2, lengths))[:, None, None] * np.eye(len(factors))
+    restraint = damping * _sum_observed(errors**2, lengths) + np.finfo(float).tiny
+    ridge = restraint[:, None, None] * np.eye(len(factors))
     return np.linalg.solve(curvature + ridge, (pull * free)[..., None])[..., 0].T
 
 

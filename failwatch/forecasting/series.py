@@ -45,6 +45,26 @@ def volume_series(clean: DataFrame, calendar: TradingCalendar, key: str = "count
     )
 
 
+def period_end_pressure(series: DataFrame, keys: Sequence[str], calendar: TradingCalendar, days: int = 3) -> DataFrame:
+    """Each series' mean on the last trading ``days`` of quarters and of other months, against its ordinary days.
+
+    A weekly seasonal model cannot see these peaks, so the uplift is what to add to its forecast on such days.
+    """
+    day = F.col("settlement_date")
+    later = calendar.days_after(day, F.lit(days))
+    day_kind = (
+        F.when(F.trunc(later, "quarter") > day, "quarter end")
+        .when(F.trunc(later, "month") > day, "month end")
+        .otherwise("ordinary")
+    )
+    kinds = series.groupBy(*keys, day_kind.alias("day_kind")).agg(
+        measures.records().alias("days"), F.avg("value").alias("daily_mean"), F.max("value").alias("daily_peak")
+    )
+    mean = F.col("daily_mean")
+    ordinary = F.max(F.when(F.col("day_kind") == "ordinary", mean)).over(Window.partitionBy(*keys))
+    return kinds.withColumn("uplift_pct", measures.percent(mean - ordinary, ordinary))
+
+
 def level_shifts(series: DataFrame, keys: Sequence[str] = SERIES_KEY, min_piece: int = 20) -> DataFrame:
     """Each series' strongest level shift, and Welch's t for the change at the move to one-day settlement.
 

@@ -34,6 +34,10 @@ CLOSEOUT_DAYS = {"short": 4, "long": 6}
 BENCHMARKS = {"CNS": 2.12, "non-CNS": 3.31}
 BENCHMARK_PCT = BENCHMARKS["CNS"]
 
+# Daily fail rates, in percent of traded volume, that funds and other securities usually stay within.
+USUAL_FUND_RATE_PCT = 6
+USUAL_EQUITY_RATE_PCT = 2
+
 # Percent of fails that should settle before the breach lag, and the level that raises an alert.
 COMPLIANCE_TARGET_PCT = 95
 COMPLIANCE_ALERT_PCT = 90

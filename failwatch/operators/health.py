@@ -189,6 +189,35 @@ def year_to_date_value(clean: DataFrame) -> DataFrame:
     return days.withColumns({name: value.cast("double") for name, value in values.items()}).drop("value")
 
 
+def volume_weighted_rate(clean: DataFrame) -> DataFrame:
+    """Each date's failed shares as a percent of the failing securities' volume, for funds and for equities.
+
+    The plain mean of the rows' rates lets a thinly traded security count as much as a busy one, and falls when one
+    fail is split among counterparties. Here a security's volume counts once a day, at the highest figure reported.
+    """
+    day = F.col("settlement_date")
+    securities = (
+        clean.dropna(subset=["settlement_date", "ticker"])
+        .groupBy(day, "ticker")
+        .agg(
+            F.bool_or(F.col("sector").isin(*rules.FUND_SECTORS)).alias("is_fund"),
+            F.sum("quantity_failed").alias("failed"),
+            F.max("daily_volume_shares").alias("traded"),
+        )
+        .where(F.col("traded") > 0)
+        .withColumn("segment", F.when(F.col("is_fund"), "fund").otherwise("equity"))
+    )
+    rate = measures.percent(F.sum("failed"), F.sum("traded"))
+    usual = F.when(F.col("segment") == "fund", rules.USUAL_FUND_RATE_PCT).otherwise(rules.USUAL_EQUITY_RATE_PCT)
+    return securities.groupBy(day, "segment").agg(
+        measures.records().alias("tickers"),
+        F.sum("failed").alias("shares_failed"),
+        F.sum("traded").alias("shares_traded"),
+        rate.alias("fail_rate_pct"),
+        (rate > usual).alias("above_usual"),
+    )
+
+
 def kpi_alerts(clean: DataFrame) -> DataFrame:
     """Judge four daily indicators against their targets and alert levels."""
     critical, flagged = measures.severity_records("Critical"), F.count_if(F.col("threshold_flag") == 1)

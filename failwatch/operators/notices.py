@@ -1,5 +1,7 @@
 """Trade-level fail notices: their current revisions, deadlines, backlog and enrichment to the master layout."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,18 @@ def current_revisions(notices: DataFrame) -> DataFrame:
 
 
 def enrich(
-    notices: DataFrame, securities: DataFrame, counterparties: DataFrame, regimes: DataFrame, calendar: TradingCalendar
+    notices: DataFrame,
+    securities: DataFrame,
+    counterparties: DataFrame,
+    regimes: DataFrame,
+    calendar: TradingCalendar,
+    strict_streaks: bool = False,
 ) -> DataFrame:
-    """Give each notice the 20 master columns. Invalid notices stay, and so do those that lack reference data."""
-    quantity, streak = F.col("quantity_failed"), F.col("ticker_reset_streak")
+    """Give each notice the 20 master columns. Invalid notices stay, and so do those that lack reference data.
+
+    A streak lasts while anybody fails the security, or with ``strict_streaks`` only while this counterparty does.
+    """
+    quantity, streak = F.col("quantity_failed"), F.col("pair_streak" if strict_streaks else "ticker_reset_streak")
     streaks = fail_streaks(notices, calendar).select(*PAIR_DAY_KEY, streak)
     described = (
         notices.join(streaks, list(PAIR_DAY_KEY), "left")
@@ -55,6 +65,29 @@ def closeout_deadlines(notices: DataFrame, calendar: TradingCalendar) -> DataFra
     )
 
 
+def open_notice_actions(notices: DataFrame, calendar: TradingCalendar, as_of: date | None = None) -> DataFrame:
+    """The desk's work list: each undelivered trade with its age, the trading days left to close it, and what to do.
+
+    Ages are taken on ``as_of``, which by default is the latest settlement date of any notice.
+    """
+    as_of = as_of or notices.agg(F.max("settlement_date")).first()[0]
+    today, traded, age, left = F.lit(as_of).cast("date"), F.col("trade_date"), F.col("age_days"), F.col("days_left")
+    action = (
+        F.when(left <= 0, "close out")
+        .when(left.isNull(), "complete the notice")
+        .when(age >= rules.BREACH_LAG - 1, "escalate")
+        .when(age > rules.MIN_LAG, "monitor")
+        .otherwise("wait")
+    )
+    return (
+        notices.where(rules.has_valid_amounts() & F.col("settlement_lag_days").isNull())
+        .withColumn("age_days", calendar.index_of(today) - calendar.index_of(traded))
+        .withColumn("days_left", rules.closeout_days(F.col("side")) - age)
+        .withColumns({"fail_value_usd": rules.fail_value(), "as_of": today, "action": action})
+        .select("notice_id", "ticker", "counterparty_id", "fail_value_usd", traded, "as_of", age, left, "action")
+    )
+
+
 def open_backlog(notices: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Each counterparty's stock of undelivered trades on every trading day, and how much of it has turned Red.
 

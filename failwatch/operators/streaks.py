@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from failwatch.functions import measures, windows
+from failwatch.functions import measures, rules, windows
 from failwatch.functions.calendar import TradingCalendar
 
 PAIR_DAY_KEY = ("ticker", "counterparty_id", "settlement_date")
@@ -50,3 +50,26 @@ def fail_streaks(fails: DataFrame, calendar: TradingCalendar) -> DataFrame:
         .withColumn("ticker_reset_streak", F.row_number().over(in_ticker_run))
         .select(*PAIR_DAY_KEY, "notices", "run_start", "ticker_reset_streak", "pair_streak")
     )
+
+
+def reported_streak_audit(events: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Per counterparty, how the streaks that the master reports compare with those that its own rows add up to.
+
+    The watch list trusts the reported streaks, so an understated one can hide a threshold event.
+    """
+    reported, actual = F.col("days_failed_consecutive"), F.col("ticker_reset_streak")
+    is_large = (F.col("quantity_failed") >= rules.THRESHOLD_SHARES).alias("is_large")
+    claims = events.where(reported.isNotNull()).groupBy(*PAIR_DAY_KEY, reported, is_large).count()
+    findings = {
+        "checked": F.lit(True),
+        "overstated": reported > actual,
+        "understated": reported < actual,
+        "hidden_threshold_events": (
+            F.col("is_large") & (reported < rules.THRESHOLD_DAYS) & (actual >= rules.THRESHOLD_DAYS)
+        ),
+    }
+    return (
+        claims.join(fail_streaks(events, calendar), list(PAIR_DAY_KEY))
+        .groupBy("counterparty_id")
+        .agg(*(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in findings.items()))
+    )

@@ -9,7 +9,7 @@ from failwatch.operators import feed
 from failwatch.operators.keyed import supersede
 from failwatch.plans.steps import report, side_by_side
 from failwatch.schemas import FEED, FEED_KEY
-from failwatch.sources import csv_files, feed_archives, scratch
+from failwatch.sources import feed_archives, scratch
 from failwatch.sources.feed_archives import ORIGIN
 from failwatch.sources.warehouse import Warehouse, date_layout
 
@@ -33,7 +33,7 @@ def ingest_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     records = unpack(warehouse, archives)
     steps = [
         lambda: warehouse.replace(RECORDS, records),
-        lambda: csv_files.write_csv(records.select(*FEED.names), warehouse.export_path(RECORDS)),
+        lambda: warehouse.export(RECORDS, records.select(*FEED.names)),
     ]
     return side_by_side(warehouse.spark, steps)[0]
 
@@ -42,7 +42,7 @@ def analyze_feed(warehouse: Warehouse, loaded: DataFrame, archives: DataFrame) -
     """Read the archives afresh, add them to the feed as loaded so far, and store and export the daily report."""
     combined = warehouse.replace(COMBINED, loaded.unionByName(unpack(warehouse, archives).select(*FEED.names)))
     daily = warehouse.replace(DAILY_REPORT, feed.daily_report(combined))
-    csv_files.write_sorted_report(daily, warehouse.export_path(DAILY_REPORT), [F.asc("settlement_date")])
+    warehouse.export(DAILY_REPORT, daily, [F.asc("settlement_date")])
     return daily
 
 

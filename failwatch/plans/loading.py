@@ -75,7 +75,7 @@ def publish_master(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
         F.sum("slo_breach").alias("slo_breaches"),
     )
     steps = [
-        lambda: master_files.write_master(stored, warehouse.export_path("notice_master")),
+        lambda: warehouse.export("notice_master", stored.select(*MASTER.names)),
         lambda: report(warehouse, "notice_master_summary", summary),
     ]
     side_by_side(warehouse.spark, steps)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.functions import exact, measures, text
+from failwatch.functions import exact, measures, text, windows
 from failwatch.operators import counterparties, health, portfolio, root_causes
 from failwatch.plans.loading import CLEAN
 from failwatch.plans.steps import report, side_by_side
@@ -103,11 +103,8 @@ def control_totals(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
 def export_reports(warehouse: Warehouse) -> None:
     """Export the stored daily, counterparty, sector and reason tables, each as one sorted CSV file."""
-
-    def export(name: str) -> None:
-        csv_files.write_sorted_report(warehouse.read(name), warehouse.export_path(name), EXPORTS[name]())
-
-    side_by_side(warehouse.spark, [partial(export, name) for name in EXPORTS])
+    exports = [partial(warehouse.export, name, warehouse.read(name), order()) for name, order in EXPORTS.items()]
+    side_by_side(warehouse.spark, exports)
 
 
 def export_listing(warehouse: Warehouse) -> DataFrame:
@@ -129,6 +126,5 @@ def publish_monthly_review(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Store the monthly counterparty rankings, and export them in order of month and rank."""
     name = "monthly_counterparty_review"
     review = warehouse.replace(name, counterparties.monthly_review(clean))
-    order = [F.asc("month_start"), F.asc("risk_rank"), F.asc("counterparty_id")]
-    csv_files.write_sorted_report(review, warehouse.export_path(name), order)
+    warehouse.export(name, review, windows.ascending("month_start", "risk_rank", "counterparty_id"))
     return review

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from failwatch.functions import windows
 from failwatch.functions.reshape import stack
-from failwatch.prediction import shapley
 from failwatch.prediction.features import FEATURES
 from failwatch.prediction.model import BreachModel, feature_values
+from failwatch.prediction.shapley import Node, expected_value, shapley_values, tabulate
 from failwatch.sources import scratch
 
 # MLlib's probability is the logistic function of twice the weighted sum of the trees.
@@ -18,19 +18,19 @@ _LOG_ODDS_PER_MARGIN = 2
 def explain(model: BreachModel, fails: DataFrame) -> DataFrame:
     """Score fails and add ``base_value`` and twelve ``shap_values``, which together make the score's log-odds.
 
-    Only the tabulated trees are broadcast. Their size follows from the settings alone: 6 MB for 300 trees of depth 5.
+    Tasks are sent the tabulated trees, whose size follows from the settings alone: 6 MB for 300 trees of depth 5.
     """
     trees = log_odds_trees(model)
     for tree in trees:
-        shapley.tabulate(tree)
+        tabulate(tree)
     width = len(FEATURES)
 
     @F.arrow_udf("array<double>")
     def contributions(rows: pa.Array) -> pa.Array:
-        values = shapley.shapley_values(trees, rows.flatten().to_numpy().reshape(-1, width))
+        values = shapley_values(trees, rows.flatten().to_numpy().reshape(-1, width))
         return pa.FixedSizeListArray.from_arrays(values.ravel(), width).cast(pa.list_(pa.float64()))
 
-    base_value = F.lit(float(sum(map(shapley.expected_value, trees))))
+    base_value = F.lit(float(sum(map(expected_value, trees))))
     return model.score(fails).withColumns({"base_value": base_value, "shap_values": contributions(feature_values())})
 
 
@@ -44,19 +44,19 @@ def feature_importance(explained: DataFrame) -> DataFrame:
     return explained.select(stack("feature", cases)).withColumn("position", position)
 
 
-def log_odds_trees(model: BreachModel) -> list[shapley.Node]:
+def log_odds_trees(model: BreachModel) -> list[Node]:
     """The model's trees with leaf values in log-odds, read from the node table that MLlib saves."""
     spark = model.codes.sparkSession
     folder = scratch.new_folder(spark, "trees")
     model.trees.save(folder)
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
 
-    def build(tree: int, number: int, scale: float) -> shapley.Node:
+    def build(tree: int, number: int, scale: float) -> Node:
         saved = nodes[tree, number]
         if saved.leftChild < 0:
-            return shapley.Node(saved.prediction * scale, saved.rawCount)
+            return Node(saved.prediction * scale, saved.rawCount)
         children = (build(tree, saved.leftChild, scale), build(tree, saved.rightChild, scale))
         rows = sum(child.rows for child in children)
-        return shapley.Node(0.0, rows, saved.split.featureIndex, saved.split.leftCategoriesOrThreshold[0], children)
+        return Node(0.0, rows, saved.split.featureIndex, saved.split.leftCategoriesOrThreshold[0], children)
 
     return [build(tree, 0, weight * _LOG_ODDS_PER_MARGIN) for tree, weight in enumerate(model.trees.treeWeights)]

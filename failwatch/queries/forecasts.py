@@ -52,6 +52,13 @@ def forecast_fail_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select(*keys, "step", "forecast_date", "status", "recent_mean", "forecast", "lower", "upper")
 
 
+def period_end_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more fails each counterparty type has at the end of a month or quarter, for staffing."""
+    calendar, keys = read_calendar(spark, data_dir), ["counterparty_type"]
+    volumes = series.volume_series(read_clean(spark, data_dir), calendar, *keys)
+    return series.period_end_pressure(volumes, keys, calendar)
+
+
 def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker model's in-sample error, beside that of repeating the previous value."""
     fits = models.with_accuracy(models.fit_models(_ticker_series(spark, data_dir), _TICKER))

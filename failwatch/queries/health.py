@@ -47,6 +47,11 @@ def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.kpi_alerts(read_clean(spark, data_dir))
 
 
+def volume_weighted_fail_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed shares against traded volume on each day, for funds and for equities."""
+    return health.volume_weighted_rate(read_clean(spark, data_dir))
+
+
 def ticker_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily monitor for each security on its own."""
     return health.ticker_daily_health(read_clean(spark, data_dir))

@@ -22,8 +22,7 @@ def resume_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables in two starts, of which the first stops after the daily table, and count their rows."""
     warehouse = Warehouse.temporary(spark)
     master_path = analysis.ensure_master(warehouse, read_table(spark, data_dir, "fail_events"))
-    first_start = analysis.start_run(warehouse)
-    analysis.analyze_master(first_start, master_path, ["load"])
+    first_start = analysis.analyze_master(warehouse, master_path, ["load"])
     reporting.build_tables(first_start, [reporting.DAILY])
 
     analysis.run_analysis(warehouse, data_dir, phases=analysis.TABLE_PHASES, resume=True)

@@ -43,3 +43,8 @@ def closeout_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_fail_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counterparty's undelivered trades on every trading day."""
     return notices.open_backlog(read_current_notices(spark, data_dir), read_calendar(spark, data_dir))
+
+
+def open_notice_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that are still undelivered, and which of them to monitor, escalate or close out."""
+    return notices.open_notice_actions(read_current_notices(spark, data_dir), read_calendar(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failwatch.operators import quality
+from failwatch.operators import quality, streaks
 from failwatch.operators.cleaning import CLEAN_COLUMNS, FAULT_COLUMNS
 from failwatch.plans import loading
 from failwatch.queries.inputs import read_clean
@@ -48,6 +48,11 @@ def derived_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.derived_field_audit(read_clean(spark, data_dir))
 
 
+def reported_streak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the streaks that the master reports, and find the threshold events that wrong ones hide."""
+    return streaks.reported_streak_audit(read_table(spark, data_dir, "fail_events"), read_calendar(spark, data_dir))
+
+
 def reference_data_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the securities and counterparties that are unknown, or described differently in the reference data."""
     securities, counterparties = (read_table(spark, data_dir, name) for name in ("securities", "counterparties"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failwatch import schemas
@@ -14,18 +14,13 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NO_TEXT = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table of any size as a folder of CSV files, in which nulls are empty fields."""
     doubles = [field.name for field in rows.schema if field.dataType == schemas.DOUBLE]
     spelled_out = rows.withColumns({name: text.plain_number(F.col(name)) for name in doubles})
     spelled_out.write.mode(mode).options(**_DIALECT).csv(path)
 
 
-def write_sorted_report(report: DataFrame, path: str, order: Sequence[Column]) -> None:
-    """Write an aggregated report, meant for people to open, as a single sorted file inside ``path``."""
-    write_csv(report.repartition(1).sortWithinPartitions(*order), path)
-
-
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read the fields of CSV files as text. Another header or a wrong number of fields is an error."""
     return (

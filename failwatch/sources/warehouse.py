@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from failwatch.operators.keyed import matching_values, without_keys
-from failwatch.sources import files, scratch
+from failwatch.sources import csv_files, files, scratch
 
 # From this size on, a day of fails fills whole files and deserves its own partition.
 DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
 
+_EXPORTS = "exports"
+
+# By default, the finished tasks of a crashed append stay hidden until the next append publishes them with its own.
+# Publishing each task's files at once lets that next append see them, and so skip their rows.
+_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class UnfinishedTable(LookupError):
     """The table was never written, or the job that was writing it stopped and must be run again."""
@@ -49,7 +55,16 @@ class Warehouse:
 
     def export_path(self, name: str) -> str:
         """The folder of a CSV export."""
-        return self.path("exports", name)
+        return self.path(_EXPORTS, name)
+
+    def claim(self, *parts: str) -> str:
+        """The location of an output that may be replaced. One that the warehouse did not create is refused."""
+        path, marker = self.path(*parts), self._note_path(".".join(parts))
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by this warehouse and will not be replaced.")
+            files.write_note(self.spark, marker, None)
+        return path
 
     def has(self, name: str) -> bool:
         """Whether a table was written to the end."""
@@ -82,6 +97,11 @@ class Warehouse:
             self.declare(name, rows.schema, layout)
         return self.read(name)
 
+    def export(self, name: str, rows: DataFrame, order: Sequence[Column] = ()) -> None:
+        """Create or replace a CSV export. With an ``order``, it is one sorted file: a report for people to open."""
+        arranged = rows.repartition(1).sortWithinPartitions(*order) if order else rows
+        csv_files.write_csv(arranged, self.claim(_EXPORTS, name), "overwrite")
+
     def declare(self, name: str, schema: StructType, layout: Sequence[str] = ()) -> None:
         """Make the files in a table's folder readable by its name."""
         self._write_note(name, {"schema": schema.jsonValue(), "layout": list(layout), "run_id": self.run_id})
@@ -99,7 +119,7 @@ class Warehouse:
         self._finish_merge(name)
         stored = self.read_partitions(name, rows)
         missing = rows.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns)
-        self._write(name, missing, self._note(name)["layout"], "append")
+        self._write(name, missing, self._note(name)["layout"], "append", **_PUBLISH_PER_TASK)
         self.read(name)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Sequence[str] = ()) -> None:
@@ -142,10 +162,13 @@ class Warehouse:
         if layout:
             # Rebalancing gathers each partition into few files, yet splits a hot one over many tasks.
             rows = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
-        rows.write.mode(mode).options(**options).partitionBy(*layout[:1]).parquet(self.path(name))
+        rows.write.mode(mode).options(**options).partitionBy(*layout[:1]).parquet(self.claim(name))
 
     def _note(self, name: str) -> dict | None:
-        return files.read_note(self.spark, self.path("_tables", f"{name}.json"))
+        return files.read_note(self.spark, self._note_path(name))
 
     def _write_note(self, name: str, note: dict | None) -> None:
-        files.write_note(self.spark, self.path("_tables", f"{name}.json"), note)
+        files.write_note(self.spark, self._note_path(name), note)
+
+    def _note_path(self, name: str) -> str:
+        return self.path("_tables", f"{name}.json")

@@ -1,5 +1,6 @@
 """Streams over arriving master records."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ REJECTED = "live_rejected_fails"
 DAILY_HEALTH = "live_daily_health"
 BREACH_SCORES = "live_breach_scores"
 
+# Tasks add up their own rows first, so a few partitions hold the daily sums of a book of any size.
+_DAILY_STATE_PARTITIONS = 4
+
 
 def clean_arrivals(events: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
     """Append valid fails to the live clean table and quarantine the others with their faults."""
@@ -37,7 +41,8 @@ def track_daily_health(events: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
         measures.percent(compliant, records).alias("slo_compliance_pct"),
         rules.compliance_status(compliant, records).alias("compliance_status"),
     )
-    return [sinks.update(DAILY_HEALTH, days, partial(sinks.warehouse.upsert, DAILY_HEALTH, keys=["settlement_date"]))]
+    store = partial(sinks.warehouse.upsert, DAILY_HEALTH, keys=["settlement_date"])
+    return [replace(sinks, state_partitions=_DAILY_STATE_PARTITIONS).update(DAILY_HEALTH, days, store)]
 
 
 def score_arrivals(events: DataFrame, sinks: Sinks) -> list[StreamingQuery]:

@@ -13,17 +13,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from failwatch.sources import scratch
 from failwatch.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Sinks:
-    """Streams into a warehouse. They run ``every`` interval, such as "1 minute", or else stop once caught up."""
+    """Streams into a warehouse. They run ``every`` interval, such as "1 minute", or else stop once caught up.
+
+    The first start of a stream fixes its ``state_partitions``, by default to the session's shuffle partitions.
+    """
 
     warehouse: Warehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def append(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
         """Append each row exactly once to a table that belongs to this stream."""
-        writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
+        writer = rows.writeStream.format("parquet").option("path", self.warehouse.claim(table))
         query = self._start(table, writer.partitionBy(*partition_by))
         self.warehouse.declare(table, rows.schema, partition_by)
         return query
@@ -42,7 +48,15 @@ class Sinks:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.warehouse.path("_checkpoints", name)).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", self.warehouse.path("_checkpoints", name)).trigger(**trigger)
+        # A stream copies the session's settings as it starts, and has no option of its own for this one.
+        settings = self.warehouse.spark.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -98,8 +98,8 @@ def test_only_a_reload_replaces_the_master_and_then_nothing_old_is_resumed(wareh
 def test_a_half_written_master_is_written_again(spark, warehouse, monkeypatch):
     events, write_master = table(spark, "fail_events", [fail()] * 4), master_files.write_master
 
-    def stop_halfway(rows, path):
-        write_master(rows.limit(2), path)
+    def stop_halfway(rows, path, mode):
+        write_master(rows.limit(2), path, mode)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -128,6 +128,13 @@ def test_the_volume_series_fills_quiet_trading_days_with_zero(spark):
     assert [row[2] for row in values(volumes, *volumes.columns)] == [2, 0, 0, 0, 0, 1]
 
 
+def test_period_ends_are_the_last_trading_days(spark):
+    june_and_july = as_series(spark, a=[10] * 17 + [15] * 3 + [10] * 20 + [11] * 3)
+    pressure = series.period_end_pressure(june_and_july, KEYS, TradingCalendar())
+    expected = [("month end", 3, 10), ("ordinary", 37, 0), ("quarter end", 3, 50)]
+    assert values(pressure, "day_kind", "days", "uplift_pct") == expected
+
+
 def test_level_shifts_find_the_step_and_break_ties_early(spark):
     bump = [0.1] * 21 + [0.7] * 9 + [0.1] * 21
     cases = as_series(spark, step=[1] * 27 + [3] * 23, flat=[0.1] * 45, bump=bump, few=range(39))

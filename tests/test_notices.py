@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 
 from failwatch.functions.calendar import WEEKDAYS, TradingCalendar
 from failwatch.operators import notices
-from failwatch.operators.streaks import fail_streaks
+from failwatch.operators.streaks import fail_streaks, reported_streak_audit
 from failwatch.plans import loading
 from failwatch.queries.inputs import read_enriched_notices
 from failwatch.sources.master_files import read_master
-from tests.builders import MONDAY, notice, table, values, weekday
+from tests.builders import MONDAY, fail, notice, table, values, weekday
 from tests.comparing import assert_same_rows
 
 DAYS = [MONDAY + timedelta(offset) for offset in range(24)]
@@ -54,6 +54,14 @@ def test_another_counterparty_keeps_the_run_alive(spark):
     assert [row[1:] for row in found] == [(1, 1), (2, 1), (1, 1)]
 
 
+def test_an_understated_streak_hides_a_threshold_event(spark):
+    rows = [
+        fail(settlement_date=weekday(day), days_failed_consecutive=reported, quantity_failed=10_000)
+        for day, reported in enumerate([1, 9, None, 1, 2, 6])
+    ]
+    assert tuple(reported_streak_audit(table(spark, "fail_events", rows), WEEKDAYS).first()) == ("P1", 5, 1, 2, 1)
+
+
 def test_only_the_highest_revision_counts_and_only_once(spark):
     rows = [notice(1), *[notice(1, revision=2, quantity_failed=None)] * 2, notice(2)]
     current = notices.current_revisions(table(spark, "fail_notices", rows))
@@ -115,3 +123,14 @@ def test_a_notice_is_open_from_settlement_until_the_day_before_delivery(spark):
     backlog = notices.open_backlog(table(spark, "fail_notices", rows), TradingCalendar([weekday(3)]))
     expected = [(weekday(2), 1, 0, 2), (weekday(4), 1, 0, 3), (weekday(5), 1, 1, 4)]
     assert values(backlog, "open_date", "open_fails", "aged_fails", "max_age") == expected
+
+
+def test_the_action_on_an_open_notice_follows_its_age_and_side(spark):
+    cases = [(1, "short"), (2, "short"), (3, "short"), (4, "short"), (5, "long"), (6, "long"), (1, "exempt")]
+    rows = [
+        notice(number, trade_date=weekday(10 - age), side=side, settlement_lag_days=None)
+        for number, (age, side) in enumerate(cases)
+    ]
+    actions = notices.open_notice_actions(table(spark, "fail_notices", [*rows, notice(99)]), WEEKDAYS, weekday(10))
+    expected = ["wait", "monitor", "escalate", "close out", "escalate", "close out", "complete the notice"]
+    assert values(actions, "notice_id", "action") == list(enumerate(expected))

@@ -63,6 +63,13 @@ def test_indicators_are_judged_on_exact_values(spark):
     assert statuses == ["ok", "off_target", "off_target", "alert", "no_data"]
 
 
+def test_the_volume_of_a_security_counts_once_a_day(spark):
+    rows = [fail(), fail(counterparty_id="P2"), fail(ticker="THIN", daily_volume_shares=2_000)]
+    rows += [fail(ticker="FUND", sector="ETF", quantity_failed=600), fail(ticker="UNKNOWN", daily_volume_shares=None)]
+    rates = health.volume_weighted_rate(clean(spark, rows))
+    assert values(rates, "segment", "fail_rate_pct", "above_usual") == [("equity", 2.5, True), ("fund", 6, False)]
+
+
 def test_compliance_follows_the_lag_and_not_the_flag(spark):
     rows = [
         fail(settlement_date=weekday(late), settlement_lag_days=4 if number < late else 3, slo_breach=1)
