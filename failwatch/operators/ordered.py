@@ -63,7 +63,9 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amo
     )
 
     in_slice = windows.so_far(Window.partitionBy(*keys, "_slice").orderBy(order))
-    started = join_groups(sliced, scratch.materialize(starts), [*keys, "_slice"], "inner")
-    return started.withColumns({name: F.col(name) + F.sum(part).over(in_slice) for name, part in sums.items()}).drop(
-        "_slice"
+    return (
+        join_groups(sliced, scratch.materialize(starts), [*keys, "_slice"], "inner")
+        .repartitionById(len(sliced.inputFiles()), "_slice")
+        .withColumns({name: F.col(name) + F.sum(part).over(in_slice) for name, part in sums.items()})
+        .drop("_slice")
     )

@@ -58,7 +58,7 @@ def merge_history(warehouse: Warehouse, archives: DataFrame) -> None:
     has_key = F.col("cusip").isNotNull()
     last_wins = partial(supersede, keys=FEED_KEY, order=ORIGIN)
     steps = [
-        lambda: warehouse.upsert(QUARANTINED_RECORDS, records.where(~has_key), ORIGIN),
+        lambda: warehouse.append_missing(QUARANTINED_RECORDS, records.where(~has_key), ORIGIN),
         lambda: warehouse.merge(HISTORY, _with_month(records.where(has_key)), last_wins, date_layout(records)),
     ]
     side_by_side(warehouse.spark, steps)

@@ -15,6 +15,7 @@ RAW = "ftd_raw"
 CLEAN = "ftd_clean"
 REJECTED = "ftd_rejected"
 QUARANTINED_LINES = "quarantined_lines"
+APPLIED_FILES = "applied_files"
 ENRICHED_NOTICES = "enriched_notices"
 
 # Where a delivered row came from. The stored clean table has both columns, null for rows of the master file.
@@ -22,7 +23,9 @@ ORIGIN = ("file_name", "line_no")
 
 
 def store_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Create or replace the clean table, partitioned by date."""
+    """Create or replace the clean table, partitioned by date. Files appended to the old one count as new again."""
+    if not warehouse.is_done(CLEAN):
+        warehouse.withdraw(APPLIED_FILES)
     if "file_name" not in raw.columns:
         raw = raw.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
     return warehouse.replace(CLEAN, clean_fails(raw).select(*ORIGIN, *CLEAN_COLUMNS), date_layout(raw))

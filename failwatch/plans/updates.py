@@ -10,13 +10,12 @@ from failwatch.operators import health
 from failwatch.operators.cleaning import clean_fails
 from failwatch.operators.keyed import matching_values, supersede, without_keys
 from failwatch.operators.notices import current_revisions
-from failwatch.plans.loading import CLEAN, ORIGIN, QUARANTINED_LINES, faulty_lines, well_formed_records
-from failwatch.plans.reporting import DAILY
+from failwatch.plans.loading import APPLIED_FILES, CLEAN, ORIGIN, QUARANTINED_LINES, faulty_lines, well_formed_records
+from failwatch.plans.reporting import DAILY, build_tables
 from failwatch.schemas import MASTER_KEY
 from failwatch.sources import master_files, scratch
-from failwatch.sources.warehouse import Warehouse
+from failwatch.sources.warehouse import Warehouse, date_layout
 
-APPLIED_FILES = "applied_files"
 CURRENT_NOTICES = "current_notices"
 NOTICE_BUCKET = "notice_bucket"
 
@@ -29,13 +28,16 @@ def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Upsert late and restated master records into the stored clean table, by date, ticker and counterparty.
 
     The last delivery of a key wins. Malformed lines and valid records with an incomplete key are quarantined.
+    A stored daily health table is brought up to date as well.
     """
     lacks_key = F.greatest(*map(F.isnull, MASTER_KEY))
     fault = F.coalesce("fault", F.when(rules.is_valid() & lacks_key, "incomplete key"))
     with scratch.cached(master_files.parse_deliveries(lines).withColumn("fault", fault)) as parsed:
-        warehouse.upsert(QUARANTINED_LINES, faulty_lines(parsed), ORIGIN)
+        warehouse.append_missing(QUARANTINED_LINES, faulty_lines(parsed), ORIGIN)
         delivered = clean_fails(well_formed_records(parsed))
-        warehouse.merge(CLEAN, delivered, partial(supersede, keys=MASTER_KEY, order=ORIGIN))
+        warehouse.merge(CLEAN, delivered, partial(supersede, keys=MASTER_KEY, order=ORIGIN), date_layout(lines))
+        if warehouse.has(DAILY):
+            _refresh_days(warehouse, delivered)
 
 
 def append_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -47,10 +49,13 @@ def append_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     if warehouse.has(APPLIED_FILES):
         lines = without_keys(lines, warehouse.read(APPLIED_FILES), ["file_name"])
     with scratch.cached(master_files.parse_deliveries(lines)) as parsed:
-        warehouse.upsert(QUARANTINED_LINES, faulty_lines(parsed), ORIGIN)
+        warehouse.append_missing(QUARANTINED_LINES, faulty_lines(parsed), ORIGIN)
         delivered = clean_fails(well_formed_records(parsed))
-        warehouse.append_missing(CLEAN, delivered, ORIGIN)
-        _refresh_days(warehouse, delivered)
+        warehouse.append_missing(CLEAN, delivered, ORIGIN, date_layout(lines))
+        if warehouse.has(DAILY):
+            _refresh_days(warehouse, delivered)
+        else:
+            build_tables(warehouse, [DAILY])
     warehouse.append_missing(APPLIED_FILES, lines.select("file_name").distinct(), ["file_name"])
 
 
@@ -59,7 +64,7 @@ def _refresh_days(warehouse: Warehouse, delivered: DataFrame) -> None:
     affected = warehouse.read_partitions(CLEAN, delivered).where(matching_values(delivered, "settlement_date"))
 
     def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        untouched = without_keys(stored.select(*fresh.columns), fresh, health.DAY_KEY)
+        untouched = without_keys(stored.select(*fresh.columns), fresh, ["settlement_date"])
         return health.with_trends(untouched.unionByName(fresh))
 
     warehouse.merge(DAILY, health.with_median_rate(health.daily_figures(affected), affected), combine)

@@ -108,25 +108,27 @@ def _as_batch(blocks: list[tuple]) -> pa.RecordBatch:
 
 
 def _archive_blocks(name: str, content: bytes) -> Iterator[tuple]:
-    status = _status(name, content)
+    is_wanted = name.startswith(ARCHIVE_PREFIX) and name.endswith(ARCHIVE_SUFFIX)
+    archive = _open_if_intact(content) if is_wanted else None
+    status = "ok" if archive else "unreadable" if is_wanted else "ignored"
     yield name, status, None, None, None
-    if status == "ok":
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                if not member.is_dir():
-                    for line_no, block in _member_blocks(archive, member):
-                        yield name, status, member.filename, line_no, block
-
-
-def _status(name: str, content: bytes) -> str:
-    """Check all members before any is used, since a damaged archive must give no records at all."""
-    if not (name.startswith(ARCHIVE_PREFIX) and name.endswith(ARCHIVE_SUFFIX)):
-        return "ignored"
+    for member in archive.infolist() if archive else ():
+        if not member.is_dir():
+            for line_no, block in _member_blocks(archive, member):
+                yield name, status, member.filename, line_no, block
+
+
+def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
+    """Read all members through before any is used, since a damaged archive must give no records at all."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return "ok" if archive.testzip() is None else "unreadable"
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for member in archive.infolist():
+            with archive.open(member) as stream:
+                while stream.read(_BLOCK_BYTES):
+                    pass
     except _DAMAGE:
-        return "unreadable"
+        return None
+    return archive
 
 
 def _member_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from failwatch.operators.keyed import matching_values, without_keys
 from failwatch.sources import csv_files, files, scratch
 
 # From this size on, a day of fails fills whole files and deserves its own partition.
-DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
+DAILY_PARTITIONS_FROM_BYTES = 128 * 2**30
 
 _EXPORTS = "exports"
+_WRITERS_PER_PARTITION = 8
 
 # By default, the finished tasks of a crashed append stay hidden until the next append publishes them with its own.
 # Publishing each task's files at once lets that next append see them, and so skip their rows.
@@ -111,16 +113,16 @@ class Warehouse:
         for note in filter(self._note, (name, f"{name}.merge")):
             self._write_note(note, None)
 
-    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Sequence[str] = ()) -> None:
         """Add the rows whose non-null key is not stored yet, without rewriting any file."""
         if not self.has(name):
-            self.replace(name, rows)
+            self.replace(name, rows, layout)
             return
         self._finish_merge(name)
         stored = self.read_partitions(name, rows)
         missing = rows.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns)
         self._write(name, missing, self._note(name)["layout"], "append", **_PUBLISH_PER_TASK)
-        self.read(name)
+        self._refresh_view(name)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Sequence[str] = ()) -> None:
         """Let rows replace all stored rows with the same key. The key must determine the partition."""
@@ -156,12 +158,17 @@ class Warehouse:
             staged = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(pending["staged"])
             self._write(name, staged, note["layout"], "overwrite", partitionOverwriteMode="dynamic")
             self._write_note(f"{name}.merge", None)
-            self.read(name)
+            self._refresh_view(name)
+
+    def _refresh_view(self, name: str) -> None:
+        """A view remembers the files that it has listed, so it is made anew whenever they change."""
+        self.read(name)
 
     def _write(self, name: str, rows: DataFrame, layout: Sequence[str], mode: str, **options: str) -> None:
         if layout:
-            # Rebalancing gathers each partition into few files, yet splits a hot one over many tasks.
-            rows = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
+            # A partition is gathered into a few files. Rebalancing splits it further for as long as they are too large.
+            salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            rows = salted.hint("rebalance", layout[0], "_salt").drop("_salt").sortWithinPartitions(*layout)
         rows.write.mode(mode).options(**options).partitionBy(*layout[:1]).parquet(self.claim(name))
 
     def _note(self, name: str) -> dict | None:

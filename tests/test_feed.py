@@ -46,11 +46,12 @@ def test_members_are_read_as_latin_1_by_position(spark):
 def test_one_damaged_member_voids_its_archive_and_no_other(spark):
     good = archive("cnsfails_good.zip", [FEED_HEADER, LINE], [FEED_HEADER, LINE])
     flipped = bytearray(good["content"])
-    flipped[flipped.index(b"part1.txt") + 20] ^= 0xFF
+    flipped[flipped.index(b"part0.txt") + 20] ^= 0xFF
     archives = [
         good,
         archive("cnsfails_hollow.zip"),
         {"archive_name": "cnsfails_flipped.zip", "content": bytes(flipped)},
+        {"archive_name": "cnsfails_twins.zip", "content": bytes(flipped).replace(b"part0", b"part1")},
         {"archive_name": "cnsfails_cut.zip", "content": good["content"][:-30]},
         {"archive_name": "cnsfails_nothing.zip", "content": b""},
         good | {"archive_name": "cnsfails.zip.tmp"},
@@ -60,7 +61,7 @@ def test_one_damaged_member_voids_its_archive_and_no_other(spark):
         *[("ignored", None, None)] * 2,
         ("ok", 0, 0),
         ("ok", 2, 2),
-        *[("unreadable", None, None)] * 3,
+        *[("unreadable", None, None)] * 4,
     ]
 
 

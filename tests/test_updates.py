@@ -61,6 +61,17 @@ def test_a_refresh_survives_an_interruption_and_never_reads_other_months(spark,
     assert_same_rows(warehouse.read(reporting.DAILY), expected)
 
 
+def test_the_daily_table_follows_restatements_and_a_rebuild_forgets_appended_files(spark, warehouse):
+    stored, late = [fail(is_post_t1=None), fail(settlement_date=JANUARY)], [fail(settlement_date=weekday(9))]
+    for _ in range(2):
+        loading.store_clean(warehouse, table(spark, "fail_events", stored))
+        updates.append_deliveries(warehouse, delivered(spark, a=late))
+    updates.merge_deliveries(warehouse, delivered(spark, b=[fail()]))
+    assert warehouse.read(loading.CLEAN).count() == 3
+    expected = health.daily_portfolio_health(clean(spark, [fail(), stored[1], *late]))
+    assert_same_rows(warehouse.read(reporting.DAILY), expected)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0, 2)])
 def test_notices_end_at_their_highest_revision_in_any_order(spark, warehouse, order):
     far_id = -(2**62)
