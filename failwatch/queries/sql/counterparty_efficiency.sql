@@ -1,4 +1,4 @@
--- How well each counterparty settles.
+-- How well each counterparty settles, from rounded lag (l), fail rate (r) and breach rate (b).
 -- uses: fails
 with parties as (
     select
@@ -11,13 +11,16 @@ with parties as (
 ),
 placed as (
     select
-        *, [percent_rank() over (order by l), percent_rank() over (order by r), percent_rank() over (order by b)] as pr
+        *,
+        percent_rank() over (order by l) as pl,
+        percent_rank() over (order by r) as pr,
+        percent_rank() over (order by b) as pb
     from parties
 ),
 rated as (
     select
-        * exclude (pr) rename (l as avg_lag, r as avg_fail_rate, b as slo_breach_pct),
-        round((1 - list_dot_product(pr, [0.35, 0.35, 0.3]))::decimal(38, 10), 4)::double as efficiency_score
+        * exclude (pl, pr, pb) rename (l as avg_lag, r as avg_fail_rate, b as slo_breach_pct),
+        round((1 - 0.35 * pl - 0.35 * pr - 0.3 * pb)::decimal(38, 10), 4)::double as efficiency_score
     from placed
 )
 select

@@ -24,11 +24,13 @@ placed as (
         rank() over (order by b desc) as rank_by_slo_breach,
         rank() over (order by r desc) as rank_by_fail_rate,
         ntile(4) over (order by v desc, counterparty_id, counterparty_type, counterparty_size) as risk_quartile,
-        [percent_rank() over (order by v), percent_rank() over (order by b), percent_rank() over (order by r)] as pr
+        percent_rank() over (order by v) as pv,
+        percent_rank() over (order by b) as pb,
+        percent_rank() over (order by r) as pr
     from parties
 )
 select
-    * exclude (pr) rename (v as fail_value_millions, r as avg_fail_rate_pct, b as slo_breach_rate_pct),
-    round((100 * pr[1])::decimal(38, 10), 1)::double as risk_percentile,
-    round(list_dot_product(pr, [0.4, 0.4, 0.2])::decimal(38, 10), 4)::double as composite_risk_score
+    * exclude (pv, pb, pr) rename (v as fail_value_millions, r as avg_fail_rate_pct, b as slo_breach_rate_pct),
+    round((100 * pv)::decimal(38, 10), 1)::double as risk_percentile,
+    round((0.4 * pv + 0.4 * pb + 0.2 * pr)::decimal(38, 10), 4)::double as composite_risk_score
 from placed

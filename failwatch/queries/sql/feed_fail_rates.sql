@@ -11,7 +11,7 @@ with days as (
 select
     ticker, settlement_date, sector, shares_failed,
     usd::double as fail_value_usd,
-    ['Low', 'Medium', 'High', 'Critical'][1 + len([1 for bound in [1e5, 1e6, 1e7] if usd >= bound])] as fail_severity,
+    {severity_of_value} as fail_severity,
     daily_volume_shares,
     round((100 * shares_failed / if(daily_volume_shares < 1, 1, daily_volume_shares))::decimal(38, 10), 4)::double
         as fail_rate_pct

@@ -1,12 +1,3 @@
--- The valid fails with their status, severity and calendar periods.
-select
-    *,
-    ['Green', 'Yellow', 'Yellow', 'Red'][least(settlement_lag_days, 4)] as slo_status,
-    ['Low', 'Medium', 'High', 'Critical'][1 + len([1 for bound in [1e5, 1e6, 1e7] if fail_value_usd >= bound])]
-        as fail_severity,
-    settlement_date - (isodow(settlement_date) - 1)::int as week_start,
-    settlement_date - (day(settlement_date) - 1)::int as month_start,
-    year(settlement_date) as year,
-    quarter(settlement_date) as quarter
-from fail_events
-where quantity_failed > 0 and price_usd > 0 and settlement_lag_days between 1 and 10
+-- The clean rows of the master table.
+with records as (from fail_events)
+from ({clean_rows_of_records})

@@ -1,6 +1,6 @@
 -- The valid records of the accepted files, with the derived columns of the clean table.
 -- uses: delivered_lines accepted_files
-with typed as (
+with records as (
     select
         file_name, line_no,
         try_cast(f[1] as date) as settlement_date,
@@ -15,14 +15,4 @@ with typed as (
     from delivered_lines semi join accepted_files using (file_name)
     where is_well_formed
 )
-select
-    *,
-    ['Green', 'Yellow', 'Yellow', 'Red'][least(settlement_lag_days, 4)] as slo_status,
-    ['Low', 'Medium', 'High', 'Critical'][1 + len([1 for bound in [1e5, 1e6, 1e7] if fail_value_usd >= bound])]
-        as fail_severity,
-    settlement_date - (isodow(settlement_date) - 1)::int as week_start,
-    settlement_date - (day(settlement_date) - 1)::int as month_start,
-    year(settlement_date) as year,
-    quarter(settlement_date) as quarter
-from typed
-where quantity_failed > 0 and price_usd > 0 and settlement_lag_days between 1 and 10
+from ({clean_rows_of_records})

@@ -4,18 +4,19 @@ import pytest
 
 from failwatch.queries.catalog import QUERIES
 from failwatch.queries.definitions import definition, has_definition
+from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 EXACT_QUERIES = list(filter(has_definition, QUERIES))
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"))
-    folder = data_root / request.param
-    return str(folder if folder.is_dir() else data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
+def data_dir(request, medium_dir, tmp_path_factory):
+    if request.param == "supplied":
+        return medium_dir
+    tables = awkward_tables(seed=1) if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
