@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from failwatch.plans import analysis, loading, updates
-from failwatch.plans.feed import ingest_archives, merge_history
+from failwatch.plans.feed import HISTORY, ingest_archives, merge_history, store_history
 from failwatch.queries.catalog import QUERIES
+from failwatch.queries.inputs import read_enriched_notices
+from failwatch.schemas import NOTICES
 from failwatch.session import build_session
 from failwatch.sources import csv_files, scratch
 from failwatch.sources.feed_archives import read_archives, watch_archives
@@ -85,10 +87,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
         command.add_argument("--output", help="write all rows as CSV into this new folder, in place of printing")
 
-    for name, action, jobs in (("deliveries", _deliveries, _DELIVERY_JOBS), ("archives", _archives, _ARCHIVE_JOBS)):
-        command = add(name, action)
-        command.add_argument("job", choices=jobs)
+    deliveries = add("deliveries", _deliveries)
+    deliveries.add_argument("job", choices=_DELIVERY_JOBS)
+    archives = add("archives", _archives)
+    archives.add_argument("job", choices=_ARCHIVE_JOBS)
+    archives.add_argument("--data", help="folder whose feed_fails.parquet starts the history, if there is none yet")
+    for command in (deliveries, archives, add("notices", _notices)):
         command.add_argument("--files", required=True, help="folder of the delivered files")
+    add("enrich", _enrich).add_argument("--data", required=True, help=_DATA_HELP)
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=(*_FAIL_STREAMS, "archives", *_STREAMS_WITH_REFERENCE_DATA))
@@ -125,7 +131,20 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _archives(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest downloaded feed archives, or merge them into the feed history."""
-    _ARCHIVE_JOBS[options.job](Warehouse(spark, options.warehouse), read_archives(spark, options.files))
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.job == "merge" and options.data and not warehouse.has(HISTORY):
+        store_history(warehouse, read_table(spark, options.data, "feed_fails"))
+    _ARCHIVE_JOBS[options.job](warehouse, read_archives(spark, options.files))
+
+
+def _notices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply Parquet files of notices to the table of current revisions."""
+    updates.upsert_notices(Warehouse(spark, options.warehouse), spark.read.schema(NOTICES).parquet(options.files))
+
+
+def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build a master file from the notices and the reference data."""
+    loading.publish_master(Warehouse(spark, options.warehouse), read_enriched_notices(spark, options.data))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

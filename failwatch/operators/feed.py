@@ -145,7 +145,8 @@ def book_reconciliation(clean: DataFrame, feed: DataFrame) -> DataFrame:
     """The firm's own failed shares against the market-wide total, per security and day of the feed's date range."""
     day, quantity = F.col("settlement_date"), F.col("quantity_failed")
     market = _with_shares(feed).select(*TICKER_DAY, quantity.alias("feed_shares"))
-    in_range = day.between(market.select(F.min(day)).scalar(), market.select(F.max(day)).scalar())
+    # As literals, the two dates let the scan skip the rest of the book.
+    in_range = day.between(*market.agg(F.min(day), F.max(day)).first())
     own = _with_shares(clean).where(in_range).select(*TICKER_DAY, quantity.alias("book_shares"))
 
     book, public = F.zeroifnull(F.sum("book_shares")), F.zeroifnull(F.sum("feed_shares"))

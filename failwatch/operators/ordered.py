@@ -44,13 +44,15 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, places: int)
     )
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``position`` in its group, and ``running_<amount>`` and ``total_<amount>`` for every amount.
 
     ``order`` must be unique within a group. The rows are cut into ordered slices of even size, which are written
     down so that a retry sees the same cuts. Each slice adds up its own rows and starts from the slices before it.
     """
-    sliced = scratch.materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
+    sliced = scratch.materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     sums = {"position": F.lit(1), **{f"running_{amount}": F.col(amount) for amount in amounts}}
 
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
@@ -62,7 +64,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amo
         *(F.sum(f"running_{amount}").over(windows.whole(by_slice)).alias(f"total_{amount}") for amount in amounts),
     )
 
-    in_slice = windows.so_far(Window.partitionBy(*keys, "_slice").orderBy(order))
+    in_slice = windows.so_far(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return (
         join_groups(sliced, scratch.materialize(starts), [*keys, "_slice"], "inner")
         .repartitionById(len(sliced.inputFiles()), "_slice")

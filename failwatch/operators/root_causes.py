@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import exact, measures, windows
+from failwatch.operators.ordered import with_running_totals
 
 # The levels of the rollup, outermost first, with the label that stands for all of a level's values.
 SUBTOTAL_LABELS = {"fail_reason": "ALL REASONS", "sector": "ALL SECTORS", "counterparty_type": "ALL COUNTERPARTIES"}
@@ -103,17 +104,17 @@ def breach_rate_by_reason(clean: DataFrame, high_pct: float = 8, elevated_pct: f
     reasons = clean.groupBy("fail_reason").agg(
         F.count("slo_breach").alias("labelled_records"), F.zeroifnull(F.sum("slo_breach")).alias("breaches")
     )
-    book = Window.partitionBy()
-    rate = measures.percent(F.col("breaches"), F.col("labelled_records"))
-    compared = reasons.withColumns(
-        {
-            "breach_pct": rate,
-            "band": F.when(rate > high_pct, "high").when(rate > elevated_pct, "elevated").otherwise("low"),
-            "overall_breach_pct": measures.percent(F.sum("breaches").over(book), F.sum("labelled_records").over(book)),
-        }
+    rated = reasons.withColumn("breach_pct", measures.percent(F.col("breaches"), F.col("labelled_records")))
+    # Fails without a reason count in the overall rate, so they are numbered last and dropped only then.
+    order = [F.isnull("fail_reason"), *windows.ascending("breach_pct", "fail_reason")]
+    numbered = with_running_totals(rated, [], order, ["breaches", "labelled_records"]).dropna(subset="fail_reason")
+    rate = F.col("breach_pct")
+    return numbered.select(
+        *rated.columns,
+        F.when(rate > high_pct, "high").when(rate > elevated_pct, "elevated").otherwise("low").alias("band"),
+        measures.percent(F.col("total_breaches"), F.col("total_labelled_records")).alias("overall_breach_pct"),
+        "position",
     )
-    position = windows.position(*windows.ascending("breach_pct", "fail_reason"))
-    return compared.dropna(subset="fail_reason").withColumn("position", position)
 
 
 def leading_reasons(clean: DataFrame, top: int = 3) -> DataFrame:

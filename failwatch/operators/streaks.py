@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from failwatch.functions import measures, rules, windows
 from failwatch.functions.calendar import TradingCalendar
+from failwatch.sources import scratch
 
 PAIR_DAY_KEY = ("ticker", "counterparty_id", "settlement_date")
 
@@ -29,7 +30,7 @@ def fail_streaks(fails: DataFrame, calendar: TradingCalendar) -> DataFrame:
     failed the security. ``pair_streak`` starts again after any trading day on which this pair did not fail.
     """
     day = F.col("settlement_date")
-    pair_days = (
+    pair_days = scratch.materialize(
         fails.dropna(subset=PAIR_DAY_KEY)
         .where(calendar.is_open(day))
         .groupBy(*PAIR_DAY_KEY)

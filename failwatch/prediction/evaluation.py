@@ -87,7 +87,7 @@ def with_breach_metrics(counts: DataFrame) -> DataFrame:
 def thresholds(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every distinct score of each group, highest first, with its own, running and total positives and negatives."""
     counts = scored.groupBy(*keys, "score").agg(*_class_sizes())
-    return with_running_totals(counts, keys, F.desc("score"), ["positives", "negatives"])
+    return with_running_totals(counts, keys, [F.desc("score")], ["positives", "negatives"])
 
 
 def roc_curve(points: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def code_book(fails: DataFrame) -> DataFrame:
         .groupBy("column_name", "label")
         .agg(F.sum("records").alias("records"))
     )
-    numbered = with_running_totals(counts, ["column_name"], F.asc_nulls_last("label"), [])
+    numbered = with_running_totals(counts, ["column_name"], [F.asc_nulls_last("label")])
     return numbered.select("column_name", (F.col("position") - 1).cast("int").alias("code"), "label", "records")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failwatch import schemas
@@ -13,18 +13,29 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # With a null marker that no text equals, an empty field is read as null and a quoted one as empty text.
 _NO_TEXT = "\x00null\x00"
 
+_RECORDS_PER_FILE = 1_000_000
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table of any size as a folder of CSV files, in which nulls are empty fields."""
+
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", order: Sequence[Column] = ()) -> None:
+    """Write a table as a folder of CSV files, in which nulls are empty fields.
+
+    With an ``order`` the folder holds one sorted file, which is meant for aggregated reports that people open.
+    """
+    if order:
+        rows = rows.repartition(1).sortWithinPartitions(*order)
     doubles = [field.name for field in rows.schema if field.dataType == schemas.DOUBLE]
     spelled_out = rows.withColumns({name: text.plain_number(F.col(name)) for name in doubles})
-    spelled_out.write.mode(mode).options(**_DIALECT).csv(path)
+    spelled_out.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=0 if order else _RECORDS_PER_FILE).csv(path)
+
 
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], split_files: bool = False) -> DataFrame:
+    """Read the fields of CSV files as text. Another header or a wrong number of fields is an error.
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the fields of CSV files as text. Another header or a wrong number of fields is an error."""
+    Each file is read by one task, which lets quoted text hold line breaks. With ``split_files`` many tasks share a
+    file, and such a line break is an error too.
+    """
     return (
         spark.read.schema(schemas.layout(**dict.fromkeys(columns, schemas.TEXT)))
-        .options(**_DIALECT, multiLine=True, nullValue=_NO_TEXT, enforceSchema=False, mode="FAILFAST")
-        .csv(path)
+        .options(**_DIALECT, nullValue=_NO_TEXT, enforceSchema=False, mode="FAILFAST")
+        .csv(path, multiLine=not split_files)
     )

@@ -9,6 +9,7 @@ from failwatch.schemas import MASTER, TEXT
 from failwatch.sources import csv_files, scratch
 
 HEADER = ",".join(MASTER.names)
+MAX_UNSPLIT_BYTES = 2**31
 
 # A field is either enclosed in quotes, with inner quotes doubled, or runs to the next comma.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
@@ -21,14 +22,18 @@ def write_master(events: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """Read a master file, or a folder of them, with the declared schema. A bad value fails the job."""
+    """Read a master file, or a folder of them, with the declared schema. A bad value fails the job.
+
+    ``write_master`` makes many moderate files. A huge one from elsewhere is split, and must have one record per line.
+    """
 
     def typed(field: StructField) -> Column:
         raw = F.col(field.name)
         complaint = F.raise_error(F.concat(F.lit(f"Bad value for {field.name}: "), raw))
         return F.when(raw != "", F.coalesce(text.parse(raw, field.dataType), complaint))
 
-    fields = csv_files.read_csv_text(spark, path, MASTER.names)
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    fields = csv_files.read_csv_text(spark, path, MASTER.names, split_files=largest > MAX_UNSPLIT_BYTES)
     return fields.withColumns({field.name: typed(field) for field in _TYPED_FIELDS})
 
 

@@ -100,9 +100,8 @@ class Warehouse:
         return self.read(name)
 
     def export(self, name: str, rows: DataFrame, order: Sequence[Column] = ()) -> None:
-        """Create or replace a CSV export. With an ``order``, it is one sorted file: a report for people to open."""
-        arranged = rows.repartition(1).sortWithinPartitions(*order) if order else rows
-        csv_files.write_csv(arranged, self.claim(_EXPORTS, name), "overwrite")
+        """Create or replace a CSV export. With an ``order``, it is one sorted file."""
+        csv_files.write_csv(rows, self.claim(_EXPORTS, name), "overwrite", order)
 
     def declare(self, name: str, schema: StructType, layout: Sequence[str] = ()) -> None:
         """Make the files in a table's folder readable by its name."""

@@ -31,6 +31,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(_same(found[name], wanted[name]) for name in found), f"\n{found}\n{wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last]).to_pylist()

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from failwatch.cli import main
 from failwatch.plans import feed as feed_jobs
-from failwatch.plans import loading
+from failwatch.plans import loading, updates
 from failwatch.sources.master_files import HEADER
 from failwatch.streaming import feed as feed_streams
 from tests.builders import FEED_HEADER, archive, csv_line, fail, values
@@ -54,6 +54,13 @@ def test_downloaded_archives_are_merged_and_streamed(warehouse, tmp_path):
     assert values(warehouse.read(feed_streams.MONTHLY_TOTALS), "total_fail_value") == [250.0]
 
 
+def test_notices_are_upserted_and_enriched(warehouse, small_dir):
+    main(["--quiet", "notices", "--files", f"{small_dir}/fail_notices.parquet", "--warehouse", warehouse.root])
+    main(["--quiet", "enrich", "--data", small_dir, "--warehouse", warehouse.root])
+    current, enriched = map(warehouse.read, (updates.CURRENT_NOTICES, loading.ENRICHED_NOTICES))
+    assert values(current, "notice_id", "quantity_failed") == values(enriched, "notice_id", "quantity_failed")
+
+
 def test_a_stream_that_needs_reference_data_says_so(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "exposure", "--landing", "in", "--warehouse", "out"])

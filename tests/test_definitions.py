@@ -1,12 +1,14 @@
 """Every exact query against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from failwatch.queries.catalog import QUERIES
 from failwatch.queries.definitions import definition, has_definition
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 EXACT_QUERIES = list(filter(has_definition, QUERIES))
 
@@ -20,5 +22,7 @@ def data_dir(request, medium_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(definition(name), data_dir))
+def test_query_matches_its_definition_without_pairing_all_rows_or_calling_python(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_rows(result, run_sql(definition(name), data_dir))

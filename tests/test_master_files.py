@@ -43,6 +43,17 @@ def test_a_master_file_from_elsewhere_may_write_whole_numbers_with_a_fraction(sp
     assert_same_rows(master_files.read_master(spark, str(path)), table(spark, "fail_events", [fail()]))
 
 
+def test_a_huge_master_file_is_read_by_many_tasks(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(master_files, "MAX_UNSPLIT_BYTES", 5000)
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    rows = [fail(quantity_failed=number, fail_reason='say "hi", then', sector=None) for number in range(200)]
+    path = tmp_path / "master.csv"
+    path.write_text("\n".join([HEADER, *map(csv_line, rows)]))
+    events = master_files.read_master(spark, str(path))
+    assert events.rdd.getNumPartitions() > 3
+    assert_same_rows(events, table(spark, "fail_events", rows))
+
+
 @pytest.mark.parametrize(
     "lines",
     [

@@ -31,7 +31,7 @@ def test_running_totals_carry_across_slices(spark, many_tasks):
     sizes = {"hot": 500, None: 40, "single": 1}
     keys = [key for key, size in sizes.items() for _ in range(size)]
     rows = frame(spark, key=keys, score=list(range(len(keys))), amount=[place % 7 for place in range(len(keys))])
-    totals = with_running_totals(rows, ["key"], F.desc("score"), ["amount"])
+    totals = with_running_totals(rows, ["key"], [F.desc("score")], ["amount"])
     for key in sizes:
         amounts = [place % 7 for place in reversed(range(len(keys))) if keys[place] == key]
         expected = [(place, running, sum(amounts)) for place, running in enumerate(accumulate(amounts), 1)]

@@ -10,19 +10,13 @@ from failwatch.functions.calendar import WEEKDAYS
 from failwatch.operators import notices
 from failwatch.operators.keyed import supersede
 from failwatch.prediction import features
-from failwatch.queries import jobs
 from failwatch.queries.catalog import QUERIES
-from failwatch.queries.definitions import has_definition
 from failwatch.sources import scratch
 from failwatch.sources.tables import read_table
 from tests.builders import fail, notice
+from tests.comparing import plan_of
 
 ROWS = 60_000
-REPORTS = [name for name, query in QUERIES.items() if has_definition(name) and query.__module__ != jobs.__name__]
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan_of(rows):
@@ -47,11 +41,6 @@ def large_tables(configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_calls_python(spark, small_dir, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(QUERIES[name](spark, small_dir)))
-
-
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     plan = plan_of(QUERIES["severity_trend"](spark, small_dir))
