@@ -89,7 +89,10 @@ def _least_squares(differences: np.ndarray, lengths: np.ndarray, max_iterations:
 
 
 def _step(errors: np.ndarray, lengths: np.ndarray, coefficients: np.ndarray, damping: np.ndarray) -> np.ndarray:
-    """The damped Gauss-Newton step. A coefficient that presses against its limit is held there."""
+    """The damped Gauss-Newton step. A coefficient that presses against its limit is held there.
+
+    The damping is always positive, so no series can make the solver raise an error for the whole batch.
+    """
     ar, seasonal_ar, ma, seasonal_ma = coefficients
     factors = ((-ar, 1), (-seasonal_ar, SEASON), (ma, 1), (seasonal_ma, SEASON))
     descents = np.stack([_shift(_divide(errors, weight, lag), lag) for weight, lag in factors], axis=-1)

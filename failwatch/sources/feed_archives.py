@@ -54,10 +54,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     lines = spread.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")).withColumns(
         {"line_no": F.col("first_line_no") + F.col("offset"), "fields": F.split("line", r"\|")}
     )
-    values = {
-        field.name: text.parse(text.empty_as_null(F.get("fields", place)), field.dataType)
-        for place, field in enumerate(FEED)
-    }
+    values = {field.name: text.parse(F.get("fields", place), field.dataType) for place, field in enumerate(FEED)}
     values["settlement_date"] = text.parse_compact_date(F.get("fields", 0))
     kind = (
         F.when(F.col("line").isNull(), "archive")

@@ -20,15 +20,15 @@ def total_archives(archives: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
     """Keep monthly totals per security current as archives are downloaded, and list the unreadable archives.
 
     An unreadable archive passes through the aggregation as a group of its own, so that each is opened only once.
+    Lines that are no record end in one nameless group, as a filter on their kind would parse them all a second time.
     """
-    is_unreadable = F.col("status") == "unreadable"
+    is_record = F.col("kind") == "record"
     groups = (
         feed_archives.archive_lines(archives)
-        .where(is_unreadable | (F.col("kind") == "record"))
         .groupBy(
-            F.when(is_unreadable, F.col("archive_name")).alias("archive_name"),
-            F.trunc("settlement_date", "month").alias("month_start"),
-            "ticker",
+            F.when(F.col("status") == "unreadable", F.col("archive_name")).alias("archive_name"),
+            F.when(is_record, F.trunc("settlement_date", "month")).alias("month_start"),
+            F.when(is_record, F.col("ticker")).alias("ticker"),
         )
         .agg(
             measures.records().alias("records"),
