@@ -67,47 +67,63 @@ def trading_day_shares(feed: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return on_trading_days.groupBy(*TICKER_DAY).agg(F.sum("quantity_failed").alias("shares_failed"))
 
 
-def episodes(days: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Join rows of ``trading_day_shares`` into each security's longest possible runs, with the peak of each."""
-    runs = _with_run(days, calendar)
-    peak = F.max("shares_failed").over(Window.partitionBy("ticker", "start_index"))
+def ticker_streaks(feed: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Every run of trading days on which a security had fails. A run is open if it reaches the feed's last day."""
+    day, shares = F.col("settlement_date"), F.col("shares_failed")
+    last_day = _with_shares(feed).where(calendar.is_open(day)).select(F.max(day)).scalar()
+    is_peak = shares == F.max(shares).over(Window.partitionBy("ticker", "start_index"))
     return (
-        runs.withColumn("peak_date", F.when(F.col("shares_failed") == peak, F.col("settlement_date")))
+        _with_run(trading_day_shares(feed, calendar), calendar)
+        .withColumn("peak_date", F.when(is_peak, day))
         .groupBy("ticker", "start_index")
         .agg(
-            F.min("settlement_date").alias("first_date"),
-            F.max("settlement_date").alias("last_date"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
             measures.records().alias("days"),
-            F.max("shares_failed").alias("peak_shares"),
+            F.max(shares).alias("peak_shares"),
             F.min("peak_date").alias("peak_date"),
         )
         .drop("start_index")
+        .withColumn("is_open", F.col("last_date") == last_day)
     )
 
 
-def ticker_streaks(feed: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Every run of trading days on which a security had fails. A run is open if it reaches the feed's last day."""
-    day = F.col("settlement_date")
-    last_day = _with_shares(feed).where(calendar.is_open(day)).select(F.max(day)).scalar()
-    return episodes(trading_day_shares(feed, calendar), calendar).withColumn("is_open", F.col("last_date") == last_day)
-
-
 def threshold_alerts(
-    days: DataFrame,
+    large_days: DataFrame,
     calendar: TradingCalendar,
-    shares: int = rules.THRESHOLD_SHARES,
+    earlier_alerts: DataFrame | None = None,
     alert_days: int = rules.THRESHOLD_DAYS,
     escalation_days: int = rules.ESCALATION_DAYS,
 ) -> DataFrame:
-    """From rows of ``trading_day_shares``, the lasting runs of large fails, with their alert and escalation dates."""
-    first = F.col("first_date")
-    escalation = F.when(F.col("days") >= escalation_days, calendar.days_after(first, F.lit(escalation_days - 1)))
-    runs = episodes(days.where(F.col("shares_failed") >= shares), calendar)
-    return runs.where(F.col("days") >= alert_days).select(
+    """The lasting runs among large rows of ``trading_day_shares``, with their alert and escalation dates.
+
+    Earlier alerts stand in for the days that they cover, so new days extend or join them without those being read.
+    """
+    day, first, length = F.col("settlement_date"), F.col("first_date"), F.col("days")
+    peak = F.col("shares_failed").alias("peak_shares")
+    spans = large_days.select("ticker", day.alias("first_date"), day.alias("last_date"), peak)
+    if earlier_alerts is not None:
+        spans = spans.unionByName(earlier_alerts.select(*spans.columns))
+
+    history = Window.partitionBy("ticker").orderBy(first)
+    reached = F.max("last_index").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        spans.withColumn("last_index", calendar.index_of(F.col("last_date")))
+        .withColumn("opens_run", reached.isNull() | (calendar.index_of(first) > reached + 1))
+        .withColumn("first_date", F.max(F.when(F.col("opens_run"), first)).over(history))
+        .groupBy("ticker", first)
+        .agg(
+            F.max("last_date").alias("last_date"),
+            (F.max("last_index") - calendar.index_of(first) + 1).alias("days"),
+            F.max("peak_shares").alias("peak_shares"),
+        )
+    )
+    escalation = F.when(length >= escalation_days, calendar.days_after(first, F.lit(escalation_days - 1)))
+    return runs.where(length >= alert_days).select(
         "ticker",
         first,
         "last_date",
-        "days",
+        length,
         calendar.days_after(first, F.lit(alert_days - 1)).alias("alert_date"),
         escalation.alias("escalation_date"),
         "peak_shares",

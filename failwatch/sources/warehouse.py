@@ -117,7 +117,7 @@ class Warehouse:
         if not self.has(name):
             self.replace(name, rows, layout)
             return
-        self._finish_merge(name)
+        self.finish_merge(name)
         stored = self.read_partitions(name, rows)
         missing = rows.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns)
         self._write(name, missing, self._note(name)["layout"], "append", **_PUBLISH_PER_TASK)
@@ -142,15 +142,16 @@ class Warehouse:
         if not self.has(name):
             self.replace(name, combine(rows.limit(0), rows), layout)
             return
-        self._finish_merge(name)
+        self.finish_merge(name)
         staged = files.OwnFolder(self.spark, self.path("_staged"), name)
         with scratch.cached(rows):
             combine(self.read_partitions(name, rows), rows).write.parquet(staged.path)
         self._write_note(f"{name}.merge", {"staged": staged.path})
-        self._finish_merge(name)
+        self.finish_merge(name)
         staged.remove()
 
-    def _finish_merge(self, name: str) -> None:
+    def finish_merge(self, name: str) -> None:
+        """Publish a table's staged merge, if one is waiting. A writer that reads before it merges calls this first."""
         pending = self._note(f"{name}.merge")
         if pending:
             note = self._note(name)

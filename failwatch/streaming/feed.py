@@ -50,17 +50,29 @@ def total_archives(archives: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
 def track_threshold_alerts(records: DataFrame, sinks: Sinks, calendar: TradingCalendar) -> list[StreamingQuery]:
     """Keep the list of lasting large fails current. Late rows may start, extend or join runs.
 
-    The state is each security's daily sum, and the days that are large enough are kept in a table. The alerts of a
-    security that gained such a day are rebuilt from that table and replace its old ones. Sums only grow, so a
-    security that had an alert always gets one back.
+    The state is each security's daily sum, and the days that are large enough are kept in a table. A new such day can
+    touch only an alert or a run too short for one. So a batch reads back just the days close to its own, joins them to
+    the alerts of its securities, and replaces those. Sums only grow, so an alert never vanishes without a successor.
     """
     warehouse = sinks.warehouse
+    month = F.trunc("settlement_date", "month").alias("month_start")
     large_days = feed.trading_day_shares(records, calendar).where(F.col("shares_failed") >= rules.THRESHOLD_SHARES)
 
     def store(changed: DataFrame) -> None:
-        monthly = changed.withColumn("month_start", F.trunc("settlement_date", "month"))
-        warehouse.upsert(LARGE_FAIL_DAYS, monthly, feed.TICKER_DAY, layout=("month_start", "ticker"))
-        histories = warehouse.read(LARGE_FAIL_DAYS).join(changed, "ticker", "left_semi")
-        warehouse.upsert(THRESHOLD_ALERTS, feed.threshold_alerts(histories, calendar), ["ticker"])
+        def concerned(rows: DataFrame) -> DataFrame:
+            return rows.join(changed, "ticker", "left_semi")
+
+        warehouse.upsert(LARGE_FAIL_DAYS, changed.select("*", month), feed.TICKER_DAY, layout=("month_start", "ticker"))
+        close_by = warehouse.read_partitions(LARGE_FAIL_DAYS, _dates_within_reach(changed, calendar).select(month))
+        warehouse.finish_merge(THRESHOLD_ALERTS)
+        earlier = concerned(warehouse.read(THRESHOLD_ALERTS)) if warehouse.has(THRESHOLD_ALERTS) else None
+        warehouse.upsert(THRESHOLD_ALERTS, feed.threshold_alerts(concerned(close_by), calendar, earlier), ["ticker"])
 
     return [sinks.update(THRESHOLD_ALERTS, large_days, store)]
+
+
+def _dates_within_reach(days: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The dates that a run without an alert can cover if it borders on one of the days."""
+    day, reach = F.col("settlement_date"), rules.THRESHOLD_DAYS - 1
+    around = F.sequence(calendar.days_after(day, F.lit(-reach)), calendar.days_after(day, F.lit(reach)))
+    return days.select(day).distinct().select(F.explode(around).alias("settlement_date"))

@@ -1,6 +1,7 @@
 """Every exact query against the SQL that states its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,8 +22,20 @@ def data_dir(request, medium_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir):
+    """Each query's plan and rows. On small tables they mostly wait for the scheduler, so they run side by side."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in EXACT_QUERIES}
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_definition_without_pairing_all_rows_or_calling_python(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_same_rows(result, run_sql(definition(name), data_dir))
+def test_query_matches_its_definition_without_pairing_all_rows_or_calling_python(outcomes, data_dir, name):
+    plan, rows = outcomes[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert_same_rows(rows, run_sql(definition(name), data_dir))

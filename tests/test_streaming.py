@@ -1,5 +1,6 @@
 """Streams across stops, replays and late rows."""
 
+import random
 import uuid
 from datetime import date
 from functools import partial
@@ -9,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from failwatch.functions.calendar import WEEKDAYS
+from failwatch.functions.calendar import WEEKDAYS, TradingCalendar
+from failwatch.operators.feed import ticker_streaks
 from failwatch.plans import modelling
 from failwatch.prediction.model import Settings
 from failwatch.sources.tables import read_arrivals
@@ -103,6 +105,32 @@ def test_late_shares_join_two_runs_and_withdraw_the_later_alert(warehouse, deliv
     ]
 
 
+def test_alerts_do_not_depend_on_how_months_of_days_are_delivered(spark, warehouse, deliver):
+    chance, calendar = random.Random(1), TradingCalendar([weekday(19), weekday(43)])
+    rows = [
+        feed_record(ticker=f"T{ticker}", settlement_date=weekday(day), quantity_failed=chance.randint(8_000, 20_000))
+        for ticker in range(30)
+        for day in range(85)
+    ]
+    for month in (8, 6, 9, 7):
+        batch = [row for row in rows if row["settlement_date"].month == month]
+        deliver(partial(feed.track_threshold_alerts, calendar=calendar), "feed_fails", batch)
+    runs = ticker_streaks(table(spark, "feed_fails", rows).where("quantity_failed >= 10000"), calendar)
+    expected = runs.where("days >= 5").drop("peak_date", "is_open")
+    assert_same_rows(warehouse.read(feed.THRESHOLD_ALERTS).select(*expected.columns), expected)
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    landing = str(tmp_path / "arrivals")
+    table(spark, "fail_events", [fail()]).write.parquet(landing)
+    [query] = fails.track_daily_health(read_arrivals(spark, landing, "fail_events"), Sinks(warehouse, "1 second"))
+    try:
+        query.processAllAvailable()
+        assert query.isActive and warehouse.read(fails.DAILY_HEALTH).count() == 1
+    finally:
+        query.stop()
+
+
 def test_a_revision_moves_exposure_even_if_its_batch_is_interrupted(spark, warehouse, deliver, monkeypatch):
     parties = table(spark, "counterparties", [{"counterparty_id": "P2", "counterparty_type": "Fund"}])
     arrive = partial(deliver, partial(notices.track_exposure, counterparties=parties), "fail_notices")
