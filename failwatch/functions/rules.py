@@ -127,7 +127,7 @@ def closeout_days(side: Column) -> Column:
 
 
 def compliance_status(compliant: Column, records: Column) -> Column:
-    """Judge the share of compliant records against its target and alert level, without dividing."""
+    """Grade the share of compliant records against its target and alert level, without dividing."""
     return (
         F.when(compliant * 100 >= records * COMPLIANCE_TARGET_PCT, "ok")
         .when(compliant * 100 < records * COMPLIANCE_ALERT_PCT, "alert")

@@ -219,20 +219,20 @@ def volume_weighted_rate(clean: DataFrame) -> DataFrame:
 
 
 def kpi_alerts(clean: DataFrame) -> DataFrame:
-    """Judge four daily indicators against their targets and alert levels."""
+    """Grade four daily indicators against their targets and alert levels."""
     critical, flagged = measures.severity_records("Critical"), F.count_if(F.col("threshold_flag") == 1)
     compliant, records = measures.compliant_records(), measures.records()
     indicators = {
-        "fail_rate_pct": (measures.mean_rate(), _judge(measures.rate_total(), FAIL_RATE_LIMITS, measures.rate_count())),
+        "fail_rate_pct": (measures.mean_rate(), _grade(measures.rate_total(), FAIL_RATE_LIMITS, measures.rate_count())),
         "slo_compliance_pct": (measures.percent(compliant, records), rules.compliance_status(compliant, records)),
-        "critical_fails": (critical, _judge(critical, CRITICAL_FAIL_LIMITS)),
-        "threshold_securities": (flagged, _judge(flagged, THRESHOLD_EVENT_LIMITS)),
+        "critical_fails": (critical, _grade(critical, CRITICAL_FAIL_LIMITS)),
+        "threshold_securities": (flagged, _grade(flagged, THRESHOLD_EVENT_LIMITS)),
     }
     cases = {name: {"value": value.cast("double"), "status": status} for name, (value, status) in indicators.items()}
     return clean.where(F.col("settlement_date").isNotNull()).groupBy("settlement_date").agg(stack("kpi", cases))
 
 
-def _judge(total: Column, limits: tuple[float, float], count: Column | int = 1) -> Column:
+def _grade(total: Column, limits: tuple[float, float], count: Column | int = 1) -> Column:
     """The status of ``total / count`` against its limits, found without dividing."""
     target, alert = (exact.constant(limit) * count for limit in limits)
     status = F.when(total > alert, "alert").when(total > target, "off_target").when(total <= target, "ok")

@@ -32,9 +32,10 @@ def supersede(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], orde
 
     Stored rows that came from a delivery still compete, so an old file that is sent again undoes no later one.
     """
-    rivals = join_groups(stored.where(F.col(order[0]).isNotNull()), delivered.select(*keys), keys, "left_semi")
+    delivered_keys = delivered.select(*keys).distinct()
+    rivals = join_groups(stored.where(F.col(order[0]).isNotNull()), delivered_keys, keys, "left_semi")
     winners = latest_per_key(rivals.unionByName(delivered), keys, order)
-    return without_keys(stored, delivered, keys).unionByName(winners)
+    return without_keys(stored, delivered_keys, keys).unionByName(winners)
 
 
 def matching_values(rows: DataFrame, column: str) -> Column:

@@ -86,7 +86,7 @@ def breach_attribution(
         measures.breach_pct_of_all().alias("breach_rate_pct"),
         exact.round_ratio(exact.total(breached_value, exact.MONEY_PLACES), measures.MILLION, 2).alias("breach_value_m"),
     )
-    # Free-text reasons make segments without end. Every task passes on only those that can affect the result.
+    # Each task passes on only the segments that can affect the result, so the final ranking stays small.
     contenders = (
         segments.where(F.col("total_records") >= min_records)
         .withColumn("standing", F.rank().over(Window.orderBy(F.desc("breach_rate_pct"))))

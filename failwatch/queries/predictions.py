@@ -37,7 +37,7 @@ def train_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breach_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the breach model and judge it on its held-out rows."""
+    """Train the breach model and evaluate it on its held-out rows."""
     return modelling.evaluate(Warehouse.temporary(spark), *model.train(read_clean(spark, data_dir)))
 
 
