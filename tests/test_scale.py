@@ -14,7 +14,7 @@ from failwatch.queries.catalog import QUERIES
 from failwatch.sources import scratch
 from failwatch.sources.tables import read_table
 from tests.builders import fail, notice
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 ROWS = 60_000
 
@@ -79,3 +79,14 @@ def test_a_large_code_book_is_joined_without_a_broadcast(spark, large_tables, mo
 def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, large_tables):
     warehouse.replace("items", spark.range(ROWS, numPartitions=12).withColumn("part", F.lit(1)), ["part"])
     assert len(list(Path(warehouse.path("items", "part=1")).glob("*.parquet"))) > 3
+
+
+@pytest.mark.parametrize("name", ["roc_curve", "fail_streaks", "stratified_split"])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dir, many_tasks, name):
+    result = QUERIES[name](spark, small_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result, before)
