@@ -133,7 +133,7 @@ def recent_fail_trend(daily: DataFrame, days: int = 60, benchmark: float = rules
 def rolling_rate_anomalies(
     clean: DataFrame, rolling_days: int = ROLLING_DAYS, deviations: float = windows.ANOMALY_DEVIATIONS
 ) -> DataFrame:
-    """Score the rolling mean of the fail rate, which flags lasting rises and ignores single bad days."""
+    """Score the rolling mean of the fail rate, which reacts to lasting rises more than to single bad days."""
     history = Window.orderBy("settlement_date")
     rolling = F.avg(exact.widen(F.col("avg_fail_rate_pct"))).over(windows.trailing(history, rolling_days))
     return (

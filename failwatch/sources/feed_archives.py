@@ -1,7 +1,7 @@
 """The public fails feed, delivered as ZIP archives of pipe-delimited Latin-1 text.
 
-Python only inflates the archives, into blocks of whole lines. The blocks are spread over the cluster, so one huge
-archive does not hold up the job, and are split and typed with Spark's own functions.
+Python only inflates the archives, into blocks of whole lines. The blocks are spread over the cluster, so that many
+tasks share the parsing of a huge archive, and are split and typed with Spark's own functions.
 """
 
 import io
