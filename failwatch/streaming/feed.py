@@ -51,8 +51,8 @@ def track_threshold_alerts(records: DataFrame, sinks: Sinks, calendar: TradingCa
     """Keep the list of lasting large fails current. Late rows may start, extend or join runs.
 
     The state is each security's daily sum, and the days that are large enough are kept in a table. A new such day can
-    touch only an alert or a run too short for one. So a batch reads back just the days close to its own, joins them to
-    the alerts of its securities, and replaces those. Sums only grow, so an alert never vanishes without a successor.
+    touch only an alert or a run too short for one. So a batch reads back just the months around its days, joins them
+    to the alerts of its securities, and replaces those. Sums only grow, so an alert never vanishes without a successor.
     """
     warehouse = sinks.warehouse
     month = F.trunc("settlement_date", "month").alias("month_start")

@@ -64,6 +64,13 @@ def test_a_very_late_row_still_changes_its_day(warehouse, deliver):
     assert days == [(1, None, "ok"), (21, 21_000.0, "off_target")]
 
 
+def test_a_stream_sizes_its_state_without_changing_the_session(spark, warehouse, deliver, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    deliver(fails.track_daily_health, "fail_events", [fail()])
+    state = Path(warehouse.path("_checkpoints", fails.DAILY_HEALTH, "state", "0"))
+    assert len(list(state.glob("[0-9]*"))) == 4 and spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_arrivals_are_scored_as_the_saved_model_scores_a_table(spark, warehouse, deliver):
     known = [fail(quantity_failed=size, slo_breach=int(size > 150)) for size in range(1, 200)]
     modelling.train_and_save(warehouse, clean(spark, known), Settings(max_rounds=2))
