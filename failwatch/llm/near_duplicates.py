@@ -54,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each group of ``find_groups``, with the smallest id, even where ids or whole rows repeat."""
     firsts = _labelled(docs, similarity).where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
     chosen = stored(firsts.groupBy("root").agg(F.min("key").alias("key")).select("key"))
-    return keyed_rows(docs).join(chosen, "key", "left_semi").groupBy("key").agg(F.min("doc").alias("doc")).select("doc.*")
+    one = F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc")
+    return keyed_rows(docs).join(chosen, "key", "left_semi").groupBy("key").agg(one).select("doc.*")
 
 
 def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -100,9 +101,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = list(shingle_sets(rows["text"], words))
             buckets = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, minhash.buckets(sets).ravel())
             fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-            yield pa.record_batch(
-                {"key": rows["key"], "n_shingles": list(map(len, sets)), "fingerprint": fingerprints, "buckets": buckets}
-            )
+            columns = [rows["key"], list(map(len, sets)), fingerprints, buckets]
+            yield pa.record_batch(columns, ["key", "n_shingles", "fingerprint", "buckets"])
 
     return texts.mapInArrow(sketch, f"key {KEY_TYPE}, n_shingles long, fingerprint binary, buckets array<long>")
 

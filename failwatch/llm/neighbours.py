@@ -115,8 +115,8 @@ def _blocks(rows: DataFrame, sql_type: str, block_values: int) -> tuple[DataFram
         return pa.table({"dimension": [key[0]], "number": [key[1]], "block": [block]})
 
     numbered = vectors.join(counts, "dimension").withColumn("number", F.pmod(F.xxhash64("id"), "blocks"))
-    blocks = numbered.groupBy("dimension", "number").applyInArrow(pack, "dimension int, number long, block array<binary>")
-    return blocks, counts
+    layout = "dimension int, number long, block array<binary>"
+    return numbered.groupBy("dimension", "number").applyInArrow(pack, layout), counts
 
 
 def _unpacked(parts: list[bytes], dimension: int, dtype: str) -> Block:
@@ -144,7 +144,8 @@ def _search_tile(all_queries: Block, candidates: Block, k: int) -> Iterator[pa.R
         order = np.lexsort((candidates.ids[columns], -scores, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         offsets = np.searchsorted(rows[best], np.arange(len(queries.ids) + 1))
-        ids, costs = (pa.ListArray.from_arrays(offsets, part) for part in (candidates.ids[columns[best]], -scores[best]))
+        ids = pa.ListArray.from_arrays(offsets, candidates.ids[columns[best]])
+        costs = pa.ListArray.from_arrays(offsets, -scores[best])
         yield pa.record_batch({"query_id": queries.ids, "ids": ids, "costs": costs})
 
 

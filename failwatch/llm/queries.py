@@ -73,7 +73,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as range-coded token ids, and give each document's place and checksum as read back."""
     folder = scratch.new_folder(spark, "tokens")
     token_files.write_tokens(read_corpus(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER), end_id=2)
-    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    tokens = token_files.read_tokens(spark, folder)
+    return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

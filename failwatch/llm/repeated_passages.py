@@ -98,9 +98,8 @@ def _window_hashes(texts: DataFrame, variants: DataFrame, window: int) -> DataFr
             anchors, contents, firsts, windows = (field.to_numpy() for field in rows["asked"].flatten().flatten())
             starts = ranges(firsts + np.repeat(offsets[:-1], rows["asked"].value_lengths()), windows)
             hashes = name_spans(words, starts, starts + window).view(np.int64)
-            yield pa.record_batch(
-                {"anchor": anchors, "content": contents, "hashes": pa.ListArray.from_arrays(offsets_of(windows), hashes)}
-            )
+            lists = pa.ListArray.from_arrays(offsets_of(windows), hashes)
+            yield pa.record_batch({"anchor": anchors, "content": contents, "hashes": lists})
 
     holders = texts.join(stored(requests), "key").dropDuplicates(["key"])
     return holders.mapInArrow(look_up, "anchor long, content long, hashes array<long>")

@@ -80,7 +80,8 @@ def _medians(points: DataFrame) -> DataFrame:
     past_middle = 2 * F.sum("count").over(axis.orderBy("value")) >= F.sum("count").over(axis)
     upper_halves = counts.count().withColumn("past_middle", past_middle).where("past_middle")
     medians = upper_halves.groupBy("group", "axis").agg(F.min("value").alias("value"))
-    return medians.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    return medians.groupBy("group").agg(centre.alias("centre"))
 
 
 def _concentrated(points: DataFrame, dimensions: int, support: float) -> DataFrame:
@@ -108,7 +109,7 @@ def _concentrated(points: DataFrame, dimensions: int, support: float) -> DataFra
 
 
 def _inverted(matrix: Column, size: int) -> Column:
-    """The inverse (``precision``) and ``log_determinant`` of a positive definite matrix, by Gauss-Jordan elimination."""
+    """The inverse (``precision``) and ``log_determinant`` of a positive definite matrix, by Gauss-Jordan steps."""
 
     def eliminate(state: Column, k: Column) -> Column:
         cells = state["precision"]

@@ -71,7 +71,8 @@ def scan(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     fields = ("start", "end", "kind", "verdict", "owners", "repositories")
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", F.struct(*fields).alias("finding"))))
     findings = _findings(matches, ownership).groupBy("row").agg(ordered["finding"].alias("findings"))
-    return matches.join(findings, "row", "left").select("key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
+    listed = F.coalesce("findings", F.array()).alias("findings")
+    return matches.join(findings, "row", "left").select("key.doc_id", listed)
 
 
 def redact(docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[SECRET]") -> DataFrame:
@@ -141,7 +142,8 @@ def _findings(matches: DataFrame, ownership: Ownership) -> DataFrame:
     """One row per reported span."""
     each = matches.select("*", F.posexplode("matches").alias("number", "match")).select("*", "match.*")
     so_far = Window.partitionBy("row", "rank").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    end, end_byte = (F.sum(F.col(f"{unit}_before") + F.col(unit)).over(so_far).cast("int") for unit in ("chars", "bytes"))
+    end = F.sum(F.col("chars_before") + F.col("chars")).over(so_far).cast("int")
+    end_byte = F.sum(F.col("bytes_before") + F.col("bytes")).over(so_far).cast("int")
     spans = each.select(
         "row",
         "key",

@@ -44,6 +44,9 @@ def _repeated_words(words: Column) -> Column:
     def window_at(start: Column) -> list[Column]:
         return [words[start + step] for step in range(REPEAT_WINDOW)]
 
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
+
     def repeated_starts(windows: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
             return window["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
@@ -55,6 +58,6 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window_at(start)))
-    windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window_at(at)).alias("words"), at.alias("start")))
+    windows = F.transform(starts, spelled_out)
     may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
     return F.when(may_repeat, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)

@@ -50,7 +50,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For each ``context_limit``: the ``documents_cut``, and the ``tokens_kept`` and ``tokens_lost`` by cutting."""
     limit, is_longer = F.col("context_limit"), F.col("length") > F.col("context_limit")
     asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
-    documents, tokens = (F.max(F.when(is_longer, F.col(f"{name}_at_least")).otherwise(0)) for name in ("documents", "tokens"))
+    documents = F.max(F.when(is_longer, F.col("documents_at_least")).otherwise(0))
+    tokens = F.max(F.when(is_longer, F.col("tokens_at_least")).otherwise(0))
     lost = tokens - limit * documents
     return asked.groupBy(limit).agg(
         documents.alias("documents_cut"), (F.max("total_tokens") - lost).alias("tokens_kept"), lost.alias("tokens_lost")

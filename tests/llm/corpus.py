@@ -58,11 +58,13 @@ def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -
     """Rows of id and text, optionally with language and source, beside columns with clashing names."""
     full = [dict(zip(SCHEMA.names, (*row, *("en", "web")[len(row) - 2 :]))) for row in rows]
     docs = spark.createDataFrame(pa.Table.from_pylist(full, SCHEMA)).repartition(partitions)
-    return docs.select("*", F.length("text").cast("long").alias("n_chars"), *(F.lit("x").alias(name) for name in CLASHING))
+    further = {"n_chars": F.length("text").cast("long")} | dict.fromkeys(CLASHING, F.lit("x"))
+    return docs.withColumns(further)
 
 
 def supplied_rows(data_dir: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/documents.parquet", columns=SCHEMA.names).to_pylist()]
+    table = pq.read_table(f"{data_dir}/documents.parquet", columns=SCHEMA.names)
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:

@@ -81,8 +81,9 @@ def test_no_documents(spark):
 def test_components_of_long_shuffled_paths(spark):
     nodes = random.Random(1).sample(range(1000), 60)
     paths = nodes[:45], nodes[45:]
-    links = spark.createDataFrame([link for path in paths for link in zip(path, path[1:])] + [(1001, 1001)], "a long, b long")
-    assert bag(connected_components(links)) == bag((node, min(path)) for path in paths for node in set(path) - {min(path)})
+    links = [link for path in paths for link in zip(path, path[1:])] + [(1001, 1001)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert bag(found) == bag((node, min(path)) for path in paths for node in set(path) - {min(path)})
 
 
 def test_coordinates_are_shifts_of_one_permutation_and_agree_as_often_as_sets_overlap():

@@ -48,7 +48,8 @@ def test_odd_rows(spark):
     usable = [(0, [1.0, 2.0]), (1, [-1.0, 0.0]), (2, [3e38, 3e38]), (3, [1e-45, 0.0]), (20, [1.0]), (40, [1.0] * 2000)]
     usable += [(41, [0.5] * 2000)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = usable * 2 + [(60 + 20 * n, vector) for n, vector in enumerate(unusable)] + [(None, [9.0, 9.0]), (1, [-2.0, 5.0])]
+    rows = usable * 2 + [(60 + 20 * n, vector) for n, vector in enumerate(unusable)]
+    rows += [(None, [9.0, 9.0]), (1, [-2.0, 5.0])]
     assert search(spark, rows, 20) == bag(plain_neighbours(usable, 20))
 
 

@@ -54,7 +54,8 @@ def test_junk_cannot_mask_itself_and_is_judged_among_its_peers(spark):
 
 def test_the_estimate_is_a_fixed_point_of_concentration_and_ignores_outliers(spark):
     draw, covariance = np.random.default_rng(1), np.array([[100.0, 80, 0], [80, 100, 20], [0, 20, 50]])
-    values = np.vstack([draw.multivariate_normal([5, 0, -5], covariance, 4000), draw.normal([40, -40, 0], 2, (1000, 3))])
+    outliers = draw.normal([40, -40, 0], 2, (1000, 3))
+    values = np.vstack([draw.multivariate_normal([5, 0, -5], covariance, 4000), outliers])
     points = spark.createDataFrame(values.tolist(), "a double, b double, c double")
     points = points.select(F.lit(0).alias("group"), robust_scatter.feature_vector([F.col(name) for name in "abc"]))
     model = robust_scatter.fit(points, dimensions=3, support=0.6).first()

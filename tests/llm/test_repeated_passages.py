@@ -19,7 +19,8 @@ def plain_removal(rows, window):
     counts = Counter(passage for own in windows for passage in own)
     for row, words, own in zip(rows, texts, windows):
         removed = {at + step for at, passage in enumerate(own) if counts[passage] > 1 for step in range(window)}
-        yield row[0], len(words), len(removed), frozenset(removed), *(w for at, w in enumerate(words) if at not in removed)
+        kept = (word for at, word in enumerate(words) if at not in removed)
+        yield row[0], len(words), len(removed), frozenset(removed), *kept
 
 
 def removal(spark, rows, window):

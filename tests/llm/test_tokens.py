@@ -4,7 +4,6 @@ import json
 import math
 import random
 import zlib
-from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from failwatch.llm import packing, queries, token_counts, token_files
 from failwatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from failwatch.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from failwatch.llm.tokenizing import Encoder, tokenizer_file
-from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose, supplied_rows
+from tests.llm.corpus import bag, documents, library_ids, odd_rows, supplied_rows
 
 
 def packed(ids):
@@ -73,7 +72,8 @@ def test_each_order_of_context_saves_bits():
     skewed = draw.choice(256, 4096, p=[0.9] + [0.1 / 255] * 255)
     follows_one = np.tile(draw.permutation(64), 64)
     follows_two = np.tile([symbol for step in range(1, 17) for symbol in (0, step)], 128)
-    bits = [len(block) * 8 / 4096 for block in encode_blocks([draw.integers(0, 256, 4096), skewed, follows_one, follows_two])]
+    coded = encode_blocks([draw.integers(0, 256, 4096), skewed, follows_one, follows_two])
+    bits = [len(block) * 8 / 4096 for block in coded]
     assert 8 < bits[0] < 8.4 and bits[1] < 2.2 and bits[2] < 0.4 and bits[3] < 0.4
 
 
@@ -121,7 +121,7 @@ def test_the_histogram_answers_any_limit_and_quantile(spark):
     histogram = token_counts.length_histogram(documents(spark, odd_rows()), tokenizer_file(BYTE_TOKENIZER))
     limits, shares = [0, 1, 100, lengths[-2], 10**12], [0, 0.25, 0.5, 0.99, 1]
     kept = {limit: sum(min(length, limit) for length in lengths) for limit in limits}
-    totals = [(limit, sum(length > limit for length in lengths), kept[limit], sum(lengths) - kept[limit]) for limit in limits]
+    totals = [(limit, sum(n > limit for n in lengths), kept[limit], sum(lengths) - kept[limit]) for limit in limits]
     assert bag(token_counts.truncated_totals(histogram, limits)) == bag(totals)
     quantiles = np.quantile(lengths, shares, method="inverted_cdf")
     assert bag(token_counts.length_quantiles(histogram, shares)) == bag(zip(shares, quantiles))
@@ -144,9 +144,10 @@ def test_odd_rows_are_packed_into_numbered_buckets(spark, tmp_path):
     sequences = packing.pack(documents(spark, odd_rows()), tokenizer_file(BYTE_TOKENIZER), 0, max_length=64)
     packing.write_buckets(sequences, str(tmp_path / "buckets"))
     found = spark.read.parquet(str(tmp_path / "buckets")).orderBy("sequence_id").collect()
-    assert bag((row.doc_id, row.start, row.length, row.ids, row.doc_tokens) for row in found) == bag(plain_pieces(odd_rows(), 64))
+    pieces = ((row.doc_id, row.start, row.length, row.ids, row.doc_tokens) for row in found)
+    assert bag(pieces) == bag(plain_pieces(odd_rows(), 64))
     assert [row.sequence_id for row in found] == list(range(len(found)))
-    assert [row.length for row in found] == sorted(Counter(row.length for row in found).elements(), reverse=True)
+    assert [row.length for row in found] == sorted((row.length for row in found), reverse=True)
 
 
 def test_packing_no_documents_or_to_another_length(spark):

@@ -22,7 +22,8 @@ def test_the_trie_finds_the_longest_of_many_rules():
     draw = random.Random(1)
 
     def address():
-        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4))), "/" + "".join(draw.choices("ab/", k=draw.randrange(5)))
+        host = ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("ab/", k=draw.randrange(5)))
 
     rules = [Rule(draw.choice(["allow", "block"]), *address()) for _ in range(300)] + [Rule("block", "ab", "")]
     trie = build_trie(rules)
