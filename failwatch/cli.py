@@ -3,26 +3,30 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from failwatch.operators.notices import open_notice_actions
 from failwatch.plans import analysis, loading, updates
-from failwatch.plans.feed import HISTORY, ingest_archives, merge_history, store_history
+from failwatch.plans.feed import HISTORY, analyze_downloads, ingest_archives, merge_history, store_history
+from failwatch.prediction.model import Settings
 from failwatch.queries.catalog import QUERIES
-from failwatch.queries.inputs import read_enriched_notices
+from failwatch.queries.inputs import read_current_notices, read_enriched_notices
 from failwatch.schemas import NOTICES
 from failwatch.session import build_session
 from failwatch.sources import csv_files, scratch
 from failwatch.sources.feed_archives import read_archives, watch_archives
 from failwatch.sources.master_files import read_lines
 from failwatch.sources.tables import read_arrivals, read_calendar, read_table
-from failwatch.sources.warehouse import Warehouse
+from failwatch.sources.warehouse import DATE_LAYOUTS, Warehouse
 from failwatch.streaming import fails, feed, notices
 from failwatch.streaming.sinks import Sinks, await_all
 
 _DELIVERY_JOBS = {
     "load": loading.load_deliveries,
     "merge": updates.merge_deliveries,
+    "restate": updates.restate,
     "append": updates.append_deliveries,
 }
 _ARCHIVE_JOBS = {"ingest": ingest_archives, "merge": merge_history}
@@ -44,8 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:<30}{query.__doc__}")
         return
-    if options.command == "run" and options.master_file and (options.source == "feed" or options.reload):
-        parser.error("--source feed and --reload need --data")
+    if options.command == "run" and options.reload and not options.data:
+        parser.error("--reload needs --data")
+    if options.command == "run" and (options.master_file if options.source == "feed" else options.files):
+        parser.error("--master-file goes with --source master, and --files with --source feed")
     if options.command == "stream" and options.name in _STREAMS_WITH_REFERENCE_DATA and not options.data:
         parser.error(f"the stream {options.name} needs --data")
 
@@ -67,23 +73,31 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         if in_warehouse:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables and exports")
+            command.add_argument("--partition-by", choices=DATE_LAYOUTS, default="month", help="for new dated tables")
         return command
 
     run = add("run", _run)
     inputs = run.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--data", help=_DATA_HELP)
     inputs.add_argument("--master-file", help="an existing master CSV file, or a folder of them")
+    inputs.add_argument("--files", help="a folder of downloaded feed archives")
     run.add_argument("--source", choices=analysis.SOURCES, default="master", help="own fails or the public feed")
     run.add_argument("--phases", nargs="+", choices=analysis.PHASES, default=analysis.PHASES)
     run.add_argument("--reload", action="store_true", help="write the master file again")
     run.add_argument("--resume", action="store_true", help="keep what the previous start finished")
+    run.add_argument("--one-record-per-line", action="store_true", help="lets many tasks share a huge --master-file")
+    run.add_argument("--max-fit-rows", type=int, default=Settings.max_fit_rows, help="bound on the model's sample")
+    run.add_argument("--stop-on", choices=("loss", "auc"), default=Settings.stop_on, help="what ends boosting")
 
     query = add("query", _query, in_warehouse=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' shows")
     query.add_argument("--data", required=True, help=_DATA_HELP)
     show = add("show", _show)
     show.add_argument("table")
-    for command in (query, show):
+    actions = add("actions", _actions, in_warehouse=False)
+    actions.add_argument("--data", required=True, help=_DATA_HELP)
+    actions.add_argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd; by default the latest settlement date")
+    for command in (query, show, actions):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
         command.add_argument("--output", help="write all rows as CSV into this new folder, in place of printing")
 
@@ -92,7 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     archives = add("archives", _archives)
     archives.add_argument("job", choices=_ARCHIVE_JOBS)
     archives.add_argument("--data", help="folder whose feed_fails.parquet starts the history, if there is none yet")
-    for command in (deliveries, archives, add("notices", _notices)):
+    revisions = add("notices", _notices)
+    revisions.add_argument("--compact", action="store_true", help="afterwards drop the replaced revisions from storage")
+    for command in (deliveries, archives, revisions):
         command.add_argument("--files", required=True, help="folder of the delivered files")
     add("enrich", _enrich).add_argument("--data", required=True, help=_DATA_HELP)
 
@@ -107,11 +123,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the analysis, or some of its phases."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.master_file:
-        analysis.analyze_master(warehouse, options.master_file, options.phases, options.resume)
+    warehouse = _warehouse(spark, options)
+    settings = Settings(max_fit_rows=options.max_fit_rows, stop_on=options.stop_on)
+    how = {"phases": options.phases, "resume": options.resume, "settings": settings}
+    if options.files:
+        analyze_downloads(warehouse, options.files)
+    elif options.master_file:
+        analysis.analyze_master(warehouse, options.master_file, one_record_per_line=options.one_record_per_line, **how)
     else:
-        analysis.run_analysis(warehouse, options.data, options.source, options.phases, options.reload, options.resume)
+        analysis.run_analysis(warehouse, options.data, options.source, reload=options.reload, **how)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,18 +140,25 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show a stored table."""
-    _present(Warehouse(spark, options.warehouse).read(options.table), options)
+    """Show a stored table, or current_notices."""
+    warehouse, table = _warehouse(spark, options), options.table
+    _present(updates.current_notices(warehouse) if table == "current_notices" else warehouse.read(table), options)
+
+
+def _actions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the undelivered trades, and what to do about each on a given day."""
+    current, calendar = read_current_notices(spark, options.data), read_calendar(spark, options.data)
+    _present(open_notice_actions(current, calendar, options.as_of), options)
 
 
 def _deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load delivered master CSV files, or merge or append them to the clean table."""
-    _DELIVERY_JOBS[options.job](Warehouse(spark, options.warehouse), read_lines(spark, options.files))
+    """Load delivered master CSV files, or merge or append them to the clean table; restate also reports the impact."""
+    _DELIVERY_JOBS[options.job](_warehouse(spark, options), read_lines(spark, options.files))
 
 
 def _archives(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest downloaded feed archives, or merge them into the feed history."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     if options.job == "merge" and options.data and not warehouse.has(HISTORY):
         store_history(warehouse, read_table(spark, options.data, "feed_fails"))
     _ARCHIVE_JOBS[options.job](warehouse, read_archives(spark, options.files))
@@ -139,17 +166,20 @@ def _archives(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _notices(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply Parquet files of notices to the table of current revisions."""
-    updates.upsert_notices(Warehouse(spark, options.warehouse), spark.read.schema(NOTICES).parquet(options.files))
+    warehouse = _warehouse(spark, options)
+    updates.upsert_notices(warehouse, spark.read.schema(NOTICES).parquet(options.files))
+    if options.compact:
+        updates.compact_notices(warehouse)
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a master file from the notices and the reference data."""
-    loading.publish_master(Warehouse(spark, options.warehouse), read_enriched_notices(spark, options.data))
+    loading.publish_master(_warehouse(spark, options), read_enriched_notices(spark, options.data))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process arriving files, continuing from the last checkpoint."""
-    sinks = Sinks(Warehouse(spark, options.warehouse), options.every)
+    sinks = Sinks(_warehouse(spark, options), options.every)
 
     def arrivals(table: str) -> DataFrame:
         return read_arrivals(spark, options.landing, table, options.files_per_batch)
@@ -166,6 +196,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     await_all(streams)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, partition_by=options.partition_by)
+
+
 def _present(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         csv_files.write_csv(rows, options.output)

@@ -125,7 +125,10 @@ def backtest(
     min_training_points: int = 60,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """Hold back each long series' last points and forecast them from the rest. A constant rest forecasts itself."""
+    """Hold back each long series' last points and forecast them from the rest.
+
+    A constant rest forecasts itself. A failed fit gives no forecast, no interval and no ``covered``.
+    """
     known = F.size("values") - horizon
     cut = (
         _pack(series, keys)
@@ -145,7 +148,9 @@ def backtest(
         actual="held_values",
         forecast="forecasts",
         standard_error="standard_errors",
-    ).withColumns({"forecast": F.coalesce("forecast", "naive"), "standard_error": F.zeroifnull("standard_error")})
+    )
+    for name, if_constant in (("forecast", F.col("naive")), ("standard_error", 0.0)):
+        steps = steps.withColumn(name, F.when(F.col("status") == "skipped", if_constant).otherwise(F.col(name)))
     judged = steps.select(*keys, "step", "settlement_date", "actual", "naive", "forecast", *_interval(confidence))
     return judged.withColumn("covered", F.col("actual").between(F.col("lower"), F.col("upper")))
 

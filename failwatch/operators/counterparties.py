@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import measures, windows
+from failwatch.schemas import MASTER_KEY
 
 COUNTERPARTY_KEY = ("counterparty_id", "counterparty_type", "counterparty_size")
+MONTH_KEY = ("month_start", "counterparty_id")
 
 # What each figure's percent rank contributes to a score.
 RISK_WEIGHTS = {"fail_value_millions": 0.4, "slo_breach_rate_pct": 0.4, "avg_fail_rate_pct": 0.2}
 EFFICIENCY_WEIGHTS = {"avg_lag": 0.35, "avg_fail_rate": 0.35, "slo_breach_pct": 0.3}
 
+_STANDING = ("records", "breaches", "fail_value", "rank")
+
 
 def risk_ranking(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
     """Rank counterparties by a composite of fail value, breach rate and fail rate, riskiest first."""
@@ -85,21 +89,54 @@ def efficiency(clean: DataFrame, weights: Mapping[str, float] = EFFICIENCY_WEIGH
 
 def monthly_review(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
     """The risk ranking of every month, with each counterparty's rank in the calendar month before."""
-    keys, month = ("month_start", "counterparty_id"), ["month_start"]
+    history = Window.partitionBy("counterparty_id").orderBy("month_start")
+    follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+    previous_rank = F.when(follows_on, F.lag("risk_rank").over(history))
+    return _ranked_by_month(clean, weights).withColumn("previous_rank", previous_rank)
+
+
+def monthly_standing(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
+    """The unrounded figures behind each counterparty's place in the monthly review, and that ``rank``."""
+    breaches = F.count_if(F.col("slo_breach") == 1).alias("breaches")
+    value = F.zeroifnull(measures.value_total()).cast("double").alias("fail_value")
+    ranked = _ranked_by_month(clean, weights, breaches, value)
+    renamed = ranked.withColumnsRenamed({"total_fail_events": "records", "risk_rank": "rank"})
+    return renamed.select(*MONTH_KEY, *_STANDING)
+
+
+def delivered_keys(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per month and counterparty, how many delivered keys are new and how many replace stored rows."""
+    keys = delivered.select("month_start", *MASTER_KEY).distinct()
+    known = stored.join(keys, list(MASTER_KEY), "left_semi").select(*MASTER_KEY, F.lit(1).alias("known")).distinct()
+    return (
+        keys.join(known, list(MASTER_KEY), "left")
+        .groupBy(*MONTH_KEY)
+        .agg(F.count_if(F.isnull("known")).alias("new_keys"), F.count("known").alias("replaced_keys"))
+    )
+
+
+def restatement_impact(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
+    """Two versions of ``monthly_standing`` side by side, with the ``delivered_keys`` that led from one to the other."""
+    versions = {"before": before, "after": after}
+    for version, standing in versions.items():
+        keys = keys.join(standing.select(*MONTH_KEY, F.struct(*_STANDING).alias(version)), list(MONTH_KEY), "full")
+    figures = {name: F.col(name) for name in ("new_keys", "replaced_keys")}
+    figures |= {f"{name}_{version}": F.col(version)[name] for name in _STANDING for version in versions}
+    figures |= {name: F.zeroifnull(value) for name, value in figures.items() if not name.startswith("rank")}
+    return keys.withColumns(figures).select(*MONTH_KEY, *figures)
+
+
+def _ranked_by_month(clean: DataFrame, weights: Mapping[str, float], *further: Column) -> DataFrame:
     figures = (
-        clean.dropna(subset=keys)
-        .groupBy(*keys)
+        clean.dropna(subset=MONTH_KEY)
+        .groupBy(*MONTH_KEY)
         .agg(
             measures.records().alias("total_fail_events"),
             measures.value_in(measures.MILLION).alias("fail_value_millions"),
             measures.breach_pct_of_all().alias("slo_breach_rate_pct"),
             measures.rounded_mean_rate().alias("avg_fail_rate_pct"),
+            *further,
         )
     )
-    history = Window.partitionBy("counterparty_id").orderBy("month_start")
-    follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
-    return (
-        figures.withColumn("composite_risk_score", windows.weighted_percent_rank(weights, 4, within=month))
-        .withColumn("risk_rank", windows.rank_descending("composite_risk_score", within=month))
-        .withColumn("previous_rank", F.when(follows_on, F.lag("risk_rank").over(history)))
-    )
+    scored = figures.withColumn("composite_risk_score", windows.weighted_percent_rank(weights, 4, ["month_start"]))
+    return scored.withColumn("risk_rank", windows.rank_descending("composite_risk_score", ["month_start"]))

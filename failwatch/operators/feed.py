@@ -1,17 +1,18 @@
 """Analyses of the public, market-wide feed, which has no counterparty, lag or reason."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import exact, measures, rules, windows
-from failwatch.functions.calendar import TradingCalendar
+from failwatch.functions.calendar import WEEKDAYS, TradingCalendar
 from failwatch.operators.streaks import run_start_index
+from failwatch.sources import scratch
 
 TICKER_DAY = ["ticker", "settlement_date"]
 
 
-def daily_report(feed: DataFrame) -> DataFrame:
-    """Each date's records, and the value and severity of those with a positive quantity and price."""
+def daily_report(feed: DataFrame, **further: Column) -> DataFrame:
+    """Each date's records, the value and severity of those with valid amounts, and any ``further`` aggregates."""
     valid = rules.has_valid_amounts()
     valued = (
         feed.where(F.col("settlement_date").isNotNull())
@@ -25,15 +26,43 @@ def daily_report(feed: DataFrame) -> DataFrame:
         F.sum(F.when(valid, F.col("quantity_failed")).otherwise(0)).alias("total_shares_failed"),
         F.zeroifnull(measures.value_total()).alias("total_fail_value"),
         *(measures.severity_records(band).alias(f"{band.lower()}_fails") for band in rules.SEVERITIES),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
     running = F.sum("total_fail_value").over(windows.so_far(Window.orderBy("settlement_date")))
-    return days.withColumns(
+    days = days.withColumns(
         {
             "total_fail_value": F.col("total_fail_value").cast("double"),
             "is_post_t1": rules.is_post_t1(F.col("settlement_date")),
             "running_fail_value": running.cast("double"),
         }
     )
+    return days.select(*days.drop(*further).columns, *further)
+
+
+def checked_daily_report(records: DataFrame) -> DataFrame:
+    """The daily report of downloaded records, with what shows a bad load: overlaps, repeats, odd prices and gaps."""
+    days = daily_report(
+        records,
+        archives=F.count_distinct("archive_name"),
+        repeated_records=F.count("cusip") - F.count_distinct("cusip"),
+        min_price=F.min("price_usd"),
+        max_price=F.max("price_usd"),
+    )
+    day = F.col("settlement_date")
+    skipped = WEEKDAYS.index_of(F.date_sub(day, 1)) - F.lag(WEEKDAYS.index_of(day)).over(Window.orderBy(day))
+    return days.withColumn("skipped_weekdays", F.zeroifnull(skipped))
+
+
+def load_checks(days: DataFrame) -> DataFrame:
+    """One row that sums up the checks of ``checked_daily_report``."""
+    totals = (F.sum(name).alias(name) for name in ("records", "valid_records", "repeated_records", "skipped_weekdays"))
+    return days.agg(
+        F.min("settlement_date").alias("first_date"),
+        F.max("settlement_date").alias("last_date"),
+        *totals,
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
 
 
 def fail_rates(feed: DataFrame, volumes: DataFrame, securities: DataFrame) -> DataFrame:
@@ -157,6 +186,35 @@ def threshold_securities(
     return listed.where(F.col("qualifying_days") >= days)
 
 
+def threshold_exposure(clean: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each counterparty's own fails on the days of each listing of ``threshold_securities``, and how many lack a flag.
+
+    Fails are summed per day before they meet the list, so a hot security reaches the join as few rows.
+    """
+    listing, day, shares = ["ticker", "listed_since"], F.col("settlement_date"), F.col("book_shares")
+    whole = Window.partitionBy(*listing)
+    extent = F.max(day).over(whole).alias("listed_until"), F.sum("shares_failed").over(whole).alias("market_shares")
+    listed_days = scratch.materialize(listed.select(*listing, day, *extent))
+
+    # As literals, the two dates let the scan skip the rest of the book.
+    in_range = day.between(*listed_days.agg(F.min(day), F.max(day)).first())
+    own_days = clean.where(in_range).groupBy(*TICKER_DAY, "counterparty_id").agg(
+        measures.records().alias("records"),
+        F.sum("quantity_failed").alias("book_shares"),
+        measures.value_total().alias("fail_value"),
+        F.count_if(~F.col("threshold_flag").eqNullSafe(1)).alias("unflagged_records"),
+    )
+    contributors = own_days.join(listed_days, TICKER_DAY).groupBy(*listing, "counterparty_id", "listed_until")
+    return contributors.agg(
+        F.sum("records").alias("records"),
+        measures.records().alias("fail_days"),
+        F.sum(shares).alias("book_shares"),
+        F.sum("fail_value").cast("double").alias("fail_value"),
+        F.sum("unflagged_records").alias("unflagged_records"),
+        measures.percent(F.sum(shares), F.max("market_shares")).alias("market_share_pct"),
+    ).withColumn("contributor_rank", windows.rank_descending("book_shares", within=listing))
+
+
 def book_reconciliation(clean: DataFrame, feed: DataFrame) -> DataFrame:
     """The firm's own failed shares against the market-wide total, per security and day of the feed's date range."""
     day, quantity = F.col("settlement_date"), F.col("quantity_failed")

@@ -11,6 +11,9 @@ from failwatch.operators.keyed import latest_per_key
 from failwatch.operators.regimes import with_regime
 from failwatch.operators.streaks import PAIR_DAY_KEY, fail_streaks
 from failwatch.schemas import MASTER
+from failwatch.sources import scratch
+
+_SECONDS_PER_DAY = 86_400
 
 
 def current_revisions(notices: DataFrame) -> DataFrame:
@@ -31,6 +34,8 @@ def enrich(
     A streak lasts while anybody fails the security, or with ``strict_streaks`` only while this counterparty does.
     """
     quantity, streak = F.col("quantity_failed"), F.col("pair_streak" if strict_streaks else "ticker_reset_streak")
+    observed = [name for name in notices.columns if name in MASTER.names]
+    notices = scratch.materialize(notices.select("notice_id", *observed))
     streaks = fail_streaks(notices, calendar).select(*PAIR_DAY_KEY, streak)
     described = (
         notices.join(streaks, list(PAIR_DAY_KEY), "left")
@@ -68,9 +73,11 @@ def closeout_deadlines(notices: DataFrame, calendar: TradingCalendar) -> DataFra
 def open_notice_actions(notices: DataFrame, calendar: TradingCalendar, as_of: date | None = None) -> DataFrame:
     """The desk's work list: each undelivered trade with its age, the trading days left to close it, and what to do.
 
-    Ages are taken on ``as_of``, which by default is the latest settlement date of any notice.
+    Ages are taken on ``as_of``, by default the latest settlement date. A notice cannot set that date if its amounts
+    are invalid, or if it was reported before the day on which it claims to have failed.
     """
-    as_of = as_of or notices.agg(F.max("settlement_date")).first()[0]
+    had_failed = F.unix_date("settlement_date") <= F.unix_seconds("reported_at") / _SECONDS_PER_DAY
+    as_of = as_of or notices.where(rules.has_valid_amounts() & had_failed).agg(F.max("settlement_date")).first()[0]
     today, traded, age, left = F.lit(as_of).cast("date"), F.col("trade_date"), F.col("age_days"), F.col("days_left")
     action = (
         F.when(left <= 0, "close out")

@@ -15,12 +15,12 @@ _BANDS_PER_LOG_UNIT = 32
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, places: int) -> DataFrame:
     """The interpolated ``median`` of each group that has values, as an exact decimal.
 
-    A first pass counts each group's rows per logarithmic band, which shuffles next to nothing and shows the one or
-    two bands that hold the middle. A second pass counts the values inside those bands, and only these are sorted.
+    The rows are read once, to count each group's values. Summing these counts per logarithmic band shows the one or
+    two bands that hold the middle, and only the values inside those are sorted.
     """
     value, size, before = F.col(column), F.col("count"), F.col("before")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    banded = rows.where(value.isNotNull()).select(*keys, value, band.alias("band"))
+    banded = scratch.materialize(rows.where(value.isNotNull()).groupBy(*keys, value).count()).withColumn("band", band)
     holds_middle = (before * 2 <= F.col("all")) & ((before + size) * 2 >= F.col("all"))
 
     by_band = Window.partitionBy(*keys).orderBy("band")
@@ -28,15 +28,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, places: int)
         "before": F.sum(size).over(windows.so_far(by_band)) - size,
         "all": F.sum(size).over(windows.whole(by_band)),
     }
-    bands = banded.groupBy(*keys, "band").count().withColumns(places_of_bands)
+    bands = banded.groupBy(*keys, "band").agg(F.sum(size).alias("count")).withColumns(places_of_bands)
     middle_bands = scratch.materialize(bands.where(holds_middle).drop(size))
 
     by_value = windows.so_far(Window.partitionBy(*keys, "band").orderBy(value))
     both_ends = exact.units(F.min(value), places) + exact.units(F.max(value), places)
     return (
         join_groups(banded, middle_bands, [*keys, "band"], "inner")
-        .groupBy(*middle_bands.columns, value)
-        .count()
         .withColumn("before", before + F.sum(size).over(by_value) - size)
         .where(holds_middle)
         .groupBy(*keys)

@@ -28,6 +28,22 @@ def data_quality_audit(events: DataFrame) -> DataFrame:
     )
 
 
+def master_summary(master: DataFrame) -> DataFrame:
+    """The control totals by which the receiver of a master file can check it. Invalid rows count too."""
+    return master.agg(
+        measures.records().alias("records"),
+        F.min("settlement_date").alias("earliest_date"),
+        F.max("settlement_date").alias("latest_date"),
+        F.count_distinct("ticker").alias("tickers"),
+        F.count_distinct("counterparty_id").alias("counterparties"),
+        (measures.value_total().cast("double") / measures.BILLION).alias("total_fail_value_b"),
+        F.count_if(F.col("threshold_flag") == 1).alias("threshold_flags"),
+        F.count_if(F.col("slo_breach") == 1).alias("slo_breaches"),
+        measures.percent(F.sum("slo_breach"), F.count("slo_breach")).alias("slo_breach_pct"),
+        measures.mean_rate().alias("avg_fail_rate"),
+    )
+
+
 def integrity_checks(clean: DataFrame) -> DataFrame:
     """How many clean fails lack a ticker, a counterparty or a positive value."""
     checks = {

@@ -11,12 +11,13 @@ from failwatch.plans.steps import report, side_by_side
 from failwatch.schemas import FEED, FEED_KEY
 from failwatch.sources import feed_archives, scratch
 from failwatch.sources.feed_archives import ORIGIN
-from failwatch.sources.warehouse import Warehouse, date_layout
+from failwatch.sources.warehouse import Warehouse
 
 RECORDS = "feed_records"
 UNREADABLE = "unreadable_archives"
 COMBINED = "feed_combined"
 DAILY_REPORT = "feed_daily_report"
+LOAD_CHECKS = "feed_load_checks"
 HISTORY = "feed_history"
 QUARANTINED_RECORDS = "quarantined_feed_records"
 
@@ -28,28 +29,47 @@ def unpack(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     return feed_archives.records(unpacked)
 
 
+def store_records(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+    """Replace the table of records by those of the archives, and report the unreadable ones.
+
+    An unreadable archive has no records, so only the few archives without any are opened a second time.
+    """
+    records = warehouse.replace(RECORDS, feed_archives.records(feed_archives.archive_lines(archives)))
+    barren = archives.select("archive_name").subtract(records.select("archive_name").distinct())
+    suspects = archives.join(scratch.materialize(barren), "archive_name", "left_semi")
+    report(warehouse, UNREADABLE, feed_archives.unreadable_archives(feed_archives.archive_lines(suspects)))
+    return records
+
+
 def ingest_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Store the records of all archives as one table, and export them as CSV."""
-    records = unpack(warehouse, archives)
-    steps = [
-        lambda: warehouse.replace(RECORDS, records),
-        lambda: warehouse.export(RECORDS, records.select(*FEED.names)),
-    ]
-    return side_by_side(warehouse.spark, steps)[0]
+    records = store_records(warehouse, archives)
+    warehouse.export(RECORDS, records.select(*FEED.names))
+    return records
 
 
 def analyze_feed(warehouse: Warehouse, loaded: DataFrame, archives: DataFrame) -> DataFrame:
     """Read the archives afresh, add them to the feed as loaded so far, and store and export the daily report."""
     combined = warehouse.replace(COMBINED, loaded.unionByName(unpack(warehouse, archives).select(*FEED.names)))
-    daily = warehouse.replace(DAILY_REPORT, feed.daily_report(combined))
-    warehouse.export(DAILY_REPORT, daily, [F.asc("settlement_date")])
+    return _publish_daily_report(warehouse, feed.daily_report(combined))
+
+
+def analyze_downloads(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Like ``analyze_feed``, from the ZIP files now in a folder alone, and with checks of the load in the report."""
+    records = unpack(warehouse, feed_archives.read_archives(warehouse.spark, folder))
+    steps = [
+        lambda: _publish_daily_report(warehouse, feed.checked_daily_report(records)),
+        lambda: warehouse.replace(COMBINED, records.select(*FEED.names)),
+    ]
+    daily = side_by_side(warehouse.spark, steps)[0]
+    report(warehouse, LOAD_CHECKS, feed.load_checks(daily))
     return daily
 
 
 def store_history(warehouse: Warehouse, loaded: DataFrame) -> None:
     """Start the feed history from the feed as loaded so far. These rows have no origin."""
     no_origin = dict(zip(ORIGIN, (F.lit(None).cast(kind) for kind in ("string", "string", "long"))))
-    warehouse.replace(HISTORY, _with_month(loaded).withColumns(no_origin), date_layout(loaded))
+    warehouse.replace(HISTORY, _with_month(loaded).withColumns(no_origin), warehouse.date_layout)
 
 
 def merge_history(warehouse: Warehouse, archives: DataFrame) -> None:
@@ -59,10 +79,16 @@ def merge_history(warehouse: Warehouse, archives: DataFrame) -> None:
     last_wins = partial(supersede, keys=FEED_KEY, order=ORIGIN)
     steps = [
         lambda: warehouse.append_missing(QUARANTINED_RECORDS, records.where(~has_key), ORIGIN),
-        lambda: warehouse.merge(HISTORY, _with_month(records.where(has_key)), last_wins, date_layout(records)),
+        lambda: warehouse.merge(HISTORY, _with_month(records.where(has_key)), last_wins, warehouse.date_layout),
     ]
     side_by_side(warehouse.spark, steps)
 
 
+def _publish_daily_report(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    daily = warehouse.replace(DAILY_REPORT, days)
+    warehouse.export(DAILY_REPORT, daily, [F.asc("settlement_date")])
+    return daily
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_start", F.trunc("settlement_date", "month"))

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.functions import measures
 from failwatch.operators import quality
 from failwatch.operators.cleaning import CLEAN_COLUMNS, clean_fails, rejected_fails
 from failwatch.plans.steps import report, side_by_side
 from failwatch.schemas import MASTER
 from failwatch.sources import master_files, scratch
-from failwatch.sources.warehouse import Warehouse, date_layout
+from failwatch.sources.warehouse import Warehouse
 
 RAW = "ftd_raw"
 CLEAN = "ftd_clean"
@@ -17,6 +16,7 @@ REJECTED = "ftd_rejected"
 QUARANTINED_LINES = "quarantined_lines"
 APPLIED_FILES = "applied_files"
 ENRICHED_NOTICES = "enriched_notices"
+MASTER_SUMMARY = "notice_master_summary"
 
 # Where a delivered row came from. The stored clean table has both columns, null for rows of the master file.
 ORIGIN = ("file_name", "line_no")
@@ -28,7 +28,7 @@ def store_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         warehouse.withdraw(APPLIED_FILES)
     if "file_name" not in raw.columns:
         raw = raw.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
-    return warehouse.replace(CLEAN, clean_fails(raw).select(*ORIGIN, *CLEAN_COLUMNS), date_layout(raw))
+    return warehouse.replace(CLEAN, clean_fails(raw).select(*ORIGIN, *CLEAN_COLUMNS), warehouse.date_layout)
 
 
 def store_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -69,17 +69,9 @@ def well_formed_records(parsed: DataFrame) -> DataFrame:
 def publish_master(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     """Store enriched notices, export them as a master file and report what it holds."""
     stored = warehouse.replace(ENRICHED_NOTICES, enriched)
-    summary = stored.agg(
-        measures.records().alias("records"),
-        F.min("settlement_date").alias("earliest_date"),
-        F.max("settlement_date").alias("latest_date"),
-        measures.value_total().cast("double").alias("total_fail_value"),
-        F.sum("threshold_flag").alias("threshold_flags"),
-        F.sum("slo_breach").alias("slo_breaches"),
-    )
     steps = [
         lambda: warehouse.export("notice_master", stored.select(*MASTER.names)),
-        lambda: report(warehouse, "notice_master_summary", summary),
+        lambda: report(warehouse, MASTER_SUMMARY, quality.master_summary(stored)),
     ]
     side_by_side(warehouse.spark, steps)
     return stored

@@ -126,5 +126,5 @@ def publish_monthly_review(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Store the monthly counterparty rankings, and export them in order of month and rank."""
     name = "monthly_counterparty_review"
     review = warehouse.replace(name, counterparties.monthly_review(clean))
-    warehouse.export(name, review, windows.ascending("month_start", "risk_rank", "counterparty_id"))
+    warehouse.export(name, review.orderBy(*windows.ascending("month_start", "risk_rank", "counterparty_id")))
     return review

@@ -1,12 +1,13 @@
 """Incremental jobs that bring stored tables up to date. Each can be repeated, also after a crash, with one result."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failwatch.functions import rules
-from failwatch.operators import health
+from failwatch.operators import counterparties, health
 from failwatch.operators.cleaning import clean_fails
 from failwatch.operators.keyed import matching_values, supersede, without_keys
 from failwatch.operators.notices import current_revisions
@@ -14,32 +15,59 @@ from failwatch.plans.loading import APPLIED_FILES, CLEAN, ORIGIN, QUARANTINED_LI
 from failwatch.plans.reporting import DAILY, build_tables
 from failwatch.schemas import MASTER_KEY
 from failwatch.sources import master_files, scratch
-from failwatch.sources.warehouse import Warehouse, date_layout
+from failwatch.sources.warehouse import Warehouse
 
-CURRENT_NOTICES = "current_notices"
+RESTATEMENT_IMPACT = "restatement_impact"
+STANDING_BEFORE = "standing_before_restatement"
+RESTATED_KEYS = "restated_keys"
+NOTICE_REVISIONS = "notice_revisions"
 NOTICE_BUCKET = "notice_bucket"
 
-# Neighbouring ids share a bucket, so a batch of recent notices rewrites few of them.
+# Neighbouring ids share a bucket, so a batch of recent notices looks into few of them.
 _IDS_PER_BUCKET = 10_000_000
 _NOTICE_BUCKETS = 256
 
 
-def merge_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
+def merge_deliveries(
+    warehouse: Warehouse, lines: DataFrame, beforehand: Callable[[DataFrame], None] | None = None
+) -> None:
     """Upsert late and restated master records into the stored clean table, by date, ticker and counterparty.
 
     The last delivery of a key wins. Malformed lines and valid records with an incomplete key are quarantined.
-    A stored daily health table is brought up to date as well.
+    A stored daily health table is brought up to date as well. ``beforehand`` is shown the rows about to be merged.
     """
     lacks_key = F.greatest(*map(F.isnull, MASTER_KEY))
     fault = F.coalesce("fault", F.when(rules.is_valid() & lacks_key, "incomplete key"))
     with scratch.cached(master_files.parse_deliveries(lines).withColumn("fault", fault)) as parsed:
         warehouse.append_missing(QUARANTINED_LINES, faulty_lines(parsed), ORIGIN)
         delivered = clean_fails(well_formed_records(parsed))
-        warehouse.merge(CLEAN, delivered, partial(supersede, keys=MASTER_KEY, order=ORIGIN), date_layout(lines))
+        if beforehand:
+            beforehand(delivered)
+        warehouse.merge(CLEAN, delivered, partial(supersede, keys=MASTER_KEY, order=ORIGIN), warehouse.date_layout)
         if warehouse.has(DAILY):
             _refresh_days(warehouse, delivered)
 
 
+def restate(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Merge deliveries, and store how that changed each counterparty's monthly figures and risk rank.
+
+    The earlier figures stay stored until the comparison is, so a job that stops in between still compares with them.
+    """
+
+    def keep_figures(delivered: DataFrame) -> None:
+        warehouse.finish_merge(CLEAN)
+        touched = warehouse.read_partitions(CLEAN, delivered)
+        warehouse.replace(RESTATED_KEYS, counterparties.delivered_keys(touched, delivered))
+        warehouse.replace(STANDING_BEFORE, counterparties.monthly_standing(warehouse.read(CLEAN)))
+
+    merge_deliveries(warehouse, lines, None if warehouse.has(STANDING_BEFORE) else keep_figures)
+    before, after = warehouse.read(STANDING_BEFORE), counterparties.monthly_standing(warehouse.read(CLEAN))
+    changes = counterparties.restatement_impact(before, after, warehouse.read(RESTATED_KEYS))
+    impact = warehouse.replace(RESTATEMENT_IMPACT, changes)
+    warehouse.withdraw(STANDING_BEFORE)
+    return impact
+
+
 def append_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append the clean rows of new files to the clean table, and refresh the daily health table.
 
@@ -51,7 +79,7 @@ def append_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     with scratch.cached(master_files.parse_deliveries(lines)) as parsed:
         warehouse.append_missing(QUARANTINED_LINES, faulty_lines(parsed), ORIGIN)
         delivered = clean_fails(well_formed_records(parsed))
-        warehouse.append_missing(CLEAN, delivered, ORIGIN, date_layout(lines))
+        warehouse.append_missing(CLEAN, delivered, ORIGIN, warehouse.date_layout)
         if warehouse.has(DAILY):
             _refresh_days(warehouse, delivered)
         else:
@@ -70,16 +98,53 @@ def _refresh_days(warehouse: Warehouse, delivered: DataFrame) -> None:
     warehouse.merge(DAILY, health.with_median_rate(health.daily_figures(affected), affected), combine)
 
 
-def with_notice_bucket(notices: DataFrame) -> DataFrame:
-    """Add the column that partitions a table of notices."""
-    bucket = F.pmod(F.floor(F.col("notice_id") / _IDS_PER_BUCKET), F.lit(_NOTICE_BUCKETS))
-    return notices.withColumn(NOTICE_BUCKET, bucket.cast("int"))
+def upsert_notices(warehouse: Warehouse, notices: DataFrame) -> None:
+    """Apply a batch of notices to the stored revisions. Copies and outdated revisions change nothing.
+
+    No stored file is rewritten: the batch's winners are appended, and ``current_notices`` skips what they replace.
+    """
+    winners, _ = notice_changes(warehouse, notices)
+    append_revisions(warehouse, winners)
+
 
+def current_notices(warehouse: Warehouse, table: str = NOTICE_REVISIONS) -> DataFrame:
+    """The highest stored revision of every notice."""
+    return current_revisions(warehouse.read(table).drop(NOTICE_BUCKET))
 
-def upsert_notices(warehouse: Warehouse, notices: DataFrame, table: str = CURRENT_NOTICES) -> None:
-    """Apply a batch of notices to the table of current revisions. Copies and outdated revisions change nothing."""
 
-    def keep_highest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return current_revisions(stored.unionByName(batch))
+def notice_changes(
+    warehouse: Warehouse, notices: DataFrame, table: str = NOTICE_REVISIONS
+) -> tuple[DataFrame, DataFrame]:
+    """The revisions of a batch that are higher than any stored one, and the stored ones that they replace.
 
-    warehouse.merge(table, with_notice_bucket(notices), keep_highest, layout=(NOTICE_BUCKET, "notice_id"))
+    The lookup reads two columns, and only from the buckets and the sorted files that the batch's ids can lie in.
+    """
+    batch = scratch.materialize(_with_bucket(current_revisions(notices)))
+    if not warehouse.has(table):
+        return batch, batch.limit(0)
+    warehouse.finish_merge(table)
+    in_range = F.col("notice_id").between(*batch.agg(F.min("notice_id"), F.max("notice_id")).first())
+    stored = warehouse.read_partitions(table, batch).where(in_range)
+
+    known = stored.select(F.col("notice_id").alias("known_id"), F.col("revision").alias("known_revision"))
+    is_outdated = (F.col("notice_id") == F.col("known_id")) & (F.col("revision") <= F.col("known_revision"))
+    outdated = known.join(batch, is_outdated).select("notice_id")
+    winners = batch.join(scratch.materialize(outdated), "notice_id", "left_anti")
+    return winners, current_revisions(stored.join(winners, "notice_id", "left_semi"))
+
+
+def append_revisions(warehouse: Warehouse, winners: DataFrame, table: str = NOTICE_REVISIONS) -> None:
+    """Store the winners of ``notice_changes``."""
+    warehouse.append(table, winners, layout=(NOTICE_BUCKET, "notice_id"))
+
+
+def compact_notices(warehouse: Warehouse, table: str = NOTICE_REVISIONS) -> None:
+    """Rewrite the buckets that hold replaced revisions without them. This saves space and changes no result."""
+    warehouse.finish_merge(table)
+    revised = warehouse.read(table).groupBy(NOTICE_BUCKET, "notice_id").count().where("count > 1")
+    warehouse.merge(table, revised.select(NOTICE_BUCKET).distinct(), lambda stored, _: current_revisions(stored))
+
+
+def _with_bucket(notices: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.floor(F.col("notice_id") / _IDS_PER_BUCKET), F.lit(_NOTICE_BUCKETS))
+    return notices.withColumn(NOTICE_BUCKET, bucket.cast("int"))

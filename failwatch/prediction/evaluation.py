@@ -9,7 +9,8 @@ from failwatch.functions import rules, windows
 from failwatch.functions.reshape import stack
 from failwatch.operators.ordered import with_running_totals
 from failwatch.prediction.features import LABEL, labelled
-from failwatch.prediction.model import CUTOFF
+
+CUTOFF = 0.5
 
 # The columns that each serve, on their own, as a baseline for the model.
 BASELINE_COLUMNS = (

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 
 from failwatch.functions import windows
 from failwatch.functions.reshape import stack
+from failwatch.prediction.ensembles import log_odds_trees
 from failwatch.prediction.features import FEATURES
 from failwatch.prediction.model import BreachModel, feature_values
-from failwatch.prediction.shapley import Node, expected_value, shapley_values, tabulate
-from failwatch.sources import scratch
-
-# MLlib's probability is the logistic function of twice the weighted sum of the trees.
-_LOG_ODDS_PER_MARGIN = 2
+from failwatch.prediction.shapley import expected_value, shapley_values, tabulate
 
 
 def explain(model: BreachModel, fails: DataFrame) -> DataFrame:
@@ -20,7 +17,7 @@ def explain(model: BreachModel, fails: DataFrame) -> DataFrame:
 
     Tasks are sent the tabulated trees, whose size follows from the settings alone: 6 MB for 300 trees of depth 5.
     """
-    trees = log_odds_trees(model)
+    trees = log_odds_trees(fails.sparkSession, model.trees)
     for tree in trees:
         tabulate(tree)
     width = len(FEATURES)
@@ -42,21 +39,3 @@ def feature_importance(explained: DataFrame) -> DataFrame:
     }
     position = windows.position(F.desc("mean_abs_shap"), F.asc("feature"))
     return explained.select(stack("feature", cases)).withColumn("position", position)
-
-
-def log_odds_trees(model: BreachModel) -> list[Node]:
-    """The model's trees with leaf values in log-odds, read from the node table that MLlib saves."""
-    spark = model.codes.sparkSession
-    folder = scratch.new_folder(spark, "trees")
-    model.trees.save(folder)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
-
-    def build(tree: int, number: int, scale: float) -> Node:
-        saved = nodes[tree, number]
-        if saved.leftChild < 0:
-            return Node(saved.prediction * scale, saved.rawCount)
-        children = (build(tree, saved.leftChild, scale), build(tree, saved.rightChild, scale))
-        rows = sum(child.rows for child in children)
-        return Node(0.0, rows, saved.split.featureIndex, saved.split.leftCategoriesOrThreshold[0], children)
-
-    return [build(tree, 0, weight * _LOG_ODDS_PER_MARGIN) for tree, weight in enumerate(model.trees.treeWeights)]

@@ -58,3 +58,8 @@ def threshold_securities(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_book_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the firm's own fails against the market-wide totals."""
     return feed.book_reconciliation(read_clean(spark, data_dir), read_table(spark, data_dir, "feed_fails"))
+
+
+def threshold_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who kept failing a security while it was on the threshold list, and how often the firm's own flag missed it."""
+    return feed.threshold_exposure(read_clean(spark, data_dir), threshold_securities(spark, data_dir))

@@ -75,6 +75,11 @@ def merge_master_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(loading.CLEAN).select(*CLEAN_COLUMNS, F.col("file_name").alias("source_file"))
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered files into the clean table, and show whose monthly figures and risk ranks that changed."""
+    return updates.restate(_with_clean_table(spark, data_dir), read_table(spark, data_dir, "master_csv_lines"))
+
+
 def refresh_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean and daily tables, append the delivered files, and return the refreshed daily table."""
     warehouse = _with_clean_table(spark, data_dir)

@@ -25,6 +25,13 @@ def build_fail_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.publish_master(Warehouse.temporary(spark), read_enriched_notices(spark, data_dir))
 
 
+def fail_master_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the notices as a master file, and return the control totals that go with it."""
+    warehouse = Warehouse.temporary(spark)
+    loading.publish_master(warehouse, read_enriched_notices(spark, data_dir))
+    return warehouse.read(loading.MASTER_SUMMARY)
+
+
 def fail_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how many trading days each counterparty has been failing each security."""
     return streaks.fail_streaks(read_current_notices(spark, data_dir), read_calendar(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from failwatch.functions import rules
 from failwatch.plans import modelling
-from failwatch.prediction import evaluation, explanation, features, model, splitting
+from failwatch.prediction import evaluation, explanation, features, model, monitoring, splitting
 from failwatch.prediction.features import DESCRIPTION
 from failwatch.queries.inputs import read_clean, read_enriched_notices
 from failwatch.sources import scratch
@@ -24,10 +24,15 @@ def breach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_features(clean, codes).select(*DESCRIPTION, *features.FEATURES)
 
 
+def breach_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has shifted in each quarter from all earlier ones, which tells when to retrain."""
+    return monitoring.feature_drift(breach_features(spark, data_dir))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a fifth of each class, repeatably, and weight the rare breaches for training."""
-    rows = splitting.stratified_split(read_clean(spark, data_dir).select(*features.INPUTS))
-    return rows.select(*DESCRIPTION, "split", "weight")
+    split = splitting.stratified_split(read_clean(spark, data_dir).select(*features.INPUTS))
+    return split.rows.select(*DESCRIPTION, "split", "weight")
 
 
 def train_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +71,17 @@ def breach_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.backtest(read_clean(spark, data_dir)).select(*DESCRIPTION, "probability", "predicted")
 
 
+def breach_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the breach model with early stopping on ROC area, and show round by round why it stopped where it did."""
+    settings = model.Settings(stop_on="auc")
+    return monitoring.learning_curve(*model.train(read_clean(spark, data_dir), settings), settings.max_rounds)
+
+
+def breach_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the breach model, and compare its scores, read as risks, with the breach rates of the held-out rows."""
+    return monitoring.calibration(*model.train(read_clean(spark, data_dir)))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric column alone separates breaches."""
     return evaluation.baseline_areas(read_clean(spark, data_dir))

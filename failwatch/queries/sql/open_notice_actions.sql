@@ -1,8 +1,13 @@
--- Undelivered trades on the latest settlement date, with what to do about each.
+-- Undelivered trades on the latest credible settlement date, with what to do about each.
 -- uses: current_notices trading_days
-with aged as (
+with credible as (
+    select max(settlement_date) as as_of
+    from current_notices
+    where quantity_failed > 0 and price_usd > 0 and epoch(settlement_date) <= epoch(reported_at)
+),
+aged as (
     select notices.*, today.number - traded.number as age_days
-    from (select *, max(settlement_date) over () as as_of from current_notices) as notices
+    from (select *, (select as_of from credible) as as_of from current_notices) as notices
     asof left join trading_days as today on as_of >= today.day
     asof left join trading_days as traded on trade_date >= traded.day
 )

@@ -9,7 +9,6 @@ from failwatch.schemas import MASTER, TEXT
 from failwatch.sources import csv_files, scratch
 
 HEADER = ",".join(MASTER.names)
-MAX_UNSPLIT_BYTES = 2**31
 
 # A field is either enclosed in quotes, with inner quotes doubled, or runs to the next comma.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
@@ -21,10 +20,11 @@ def write_master(events: DataFrame, path: str, mode: str = "errorifexists") -> N
     csv_files.write_csv(events.select(*MASTER.names), path, mode)
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame:
+def read_master(spark: SparkSession, path: str, one_record_per_line: bool = False) -> DataFrame:
     """Read a master file, or a folder of them, with the declared schema. A bad value fails the job.
 
-    ``write_master`` makes many moderate files. A huge one from elsewhere is split, and must have one record per line.
+    Quoted text may hold line breaks, so each file is read by one task, and ``write_master`` makes many moderate ones.
+    For a huge file from elsewhere, promising ``one_record_per_line`` lets many tasks share it.
     """
 
     def typed(field: StructField) -> Column:
@@ -32,8 +32,7 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
         complaint = F.raise_error(F.concat(F.lit(f"Bad value for {field.name}: "), raw))
         return F.when(raw != "", F.coalesce(text.parse(raw, field.dataType), complaint))
 
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-    fields = csv_files.read_csv_text(spark, path, MASTER.names, split_files=largest > MAX_UNSPLIT_BYTES)
+    fields = csv_files.read_csv_text(spark, path, MASTER.names, split_files=one_record_per_line)
     return fields.withColumns({field.name: typed(field) for field in _TYPED_FIELDS})
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +13,10 @@ from pyspark.sql.types import StructType
 from failwatch.operators.keyed import matching_values, without_keys
 from failwatch.sources import csv_files, files, scratch
 
-# From this size on, a day of fails fills whole files and deserves its own partition.
-DAILY_PARTITIONS_FROM_BYTES = 128 * 2**30
+log = logging.getLogger(__name__)
+
+# Days suit a book in which one day fills whole files, which is from about 100 GB on.
+DATE_LAYOUTS = {"month": ("month_start", "settlement_date"), "day": ("settlement_date",)}
 
 _EXPORTS = "exports"
 _WRITERS_PER_PARTITION = 8
@@ -26,12 +30,6 @@ class UnfinishedTable(LookupError):
     """The table was never written, or the job that was writing it stopped and must be run again."""
 
 
-def date_layout(rows: DataFrame) -> tuple[str, ...]:
-    """The layout for dated rows: daily partitions for a large book, otherwise monthly ones sorted by day."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return ("settlement_date",) if size >= DAILY_PARTITIONS_FROM_BYTES else ("month_start", "settlement_date")
-
-
 class Warehouse:
     """Plain Parquet folders under one root, for one writer per table at a time.
 
@@ -39,18 +37,27 @@ class Warehouse:
     A *layout* names the column that partitions a table, followed by those that sort its files.
 
     Given a ``run_id``, each table is replaced only once under it, so a restarted run skips what it has finished.
+    New tables of dated rows are partitioned by ``month`` or ``day``. A stored table keeps the layout that it has.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None, partition_by: str = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
+        self.date_layout = DATE_LAYOUTS[partition_by]
+        self._staged: dict[str, files.OwnFolder] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    def for_run(self, run_id: str | None) -> Warehouse:
+        """The same warehouse, opened for another run or for none."""
+        opened = copy.copy(self)
+        opened.run_id = run_id
+        return opened
+
     def path(self, *parts: str) -> str:
         """The location of a table or of another output."""
         return "/".join((self.root, *parts))
@@ -112,6 +119,15 @@ class Warehouse:
         for note in filter(self._note, (name, f"{name}.merge")):
             self._write_note(note, None)
 
+    def append(self, name: str, rows: DataFrame, layout: Sequence[str] = ()) -> None:
+        """Add rows without rewriting any file. If the job stops meanwhile, some of them may have been added."""
+        if not self.has(name):
+            self.replace(name, rows, layout)
+            return
+        self.finish_merge(name)
+        self._write(name, rows, self._note(name)["layout"], "append", **_PUBLISH_PER_TASK)
+        self._refresh_view(name)
+
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Sequence[str] = ()) -> None:
         """Add the rows whose non-null key is not stored yet, without rewriting any file."""
         if not self.has(name):
@@ -119,9 +135,7 @@ class Warehouse:
             return
         self.finish_merge(name)
         stored = self.read_partitions(name, rows)
-        missing = rows.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns)
-        self._write(name, missing, self._note(name)["layout"], "append", **_PUBLISH_PER_TASK)
-        self._refresh_view(name)
+        self.append(name, rows.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Sequence[str] = ()) -> None:
         """Let rows replace all stored rows with the same key. The key must determine the partition."""
@@ -144,11 +158,11 @@ class Warehouse:
             return
         self.finish_merge(name)
         staged = files.OwnFolder(self.spark, self.path("_staged"), name)
+        self._staged[staged.path] = staged
         with scratch.cached(rows):
             combine(self.read_partitions(name, rows), rows).write.parquet(staged.path)
         self._write_note(f"{name}.merge", {"staged": staged.path})
         self.finish_merge(name)
-        staged.remove()
 
     def finish_merge(self, name: str) -> None:
         """Publish a table's staged merge, if one is waiting. A writer that reads before it merges calls this first."""
@@ -159,6 +173,10 @@ class Warehouse:
             self._write(name, staged, note["layout"], "overwrite", partitionOverwriteMode="dynamic")
             self._write_note(f"{name}.merge", None)
             self._refresh_view(name)
+            if pending["staged"] in self._staged:
+                self._staged.pop(pending["staged"]).remove()
+            else:
+                log.warning("%s, left by an earlier run, is no longer needed and can be deleted.", pending["staged"])
 
     def _refresh_view(self, name: str) -> None:
         """A view remembers the files that it has listed, so it is made anew whenever they change."""

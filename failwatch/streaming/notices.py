@@ -5,39 +5,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from failwatch.functions import measures, rules
-from failwatch.plans.updates import NOTICE_BUCKET, upsert_notices, with_notice_bucket
+from failwatch.plans.updates import append_revisions, compact_notices, notice_changes
 from failwatch.streaming.sinks import Sinks
 
 NOTICES = "live_notices"
-BUCKET_EXPOSURE = "live_bucket_exposure"
+TOTALS = "live_exposure_totals"
 EXPOSURE = "live_counterparty_exposure"
 
 _KEPT = ("notice_id", "revision", "counterparty_id", "quantity_failed", "price_usd", "settlement_lag_days")
 _FIGURES = ("notices", "open_notices", "breaches", "shares_failed", "fail_value")
+_BATCHES_PER_COMPACTION = 500
 
 
 def track_exposure(notices: DataFrame, sinks: Sinks, counterparties: DataFrame) -> list[StreamingQuery]:
     """Keep each counterparty's exposure current, counting only the highest revision of every notice.
 
-    A revision takes back what its predecessor added, which a running sum cannot do. So the current revisions are
-    stored in buckets with a subtotal for each, and a batch has only the buckets that it touches added up again.
+    A batch changes the totals by what its winning revisions add, less what the replaced ones had added. The totals
+    carry the id of the last batch applied, and are stored before the winners. So a batch that is repeated after a
+    crash either finds the same winners again, or finds its change already made.
     """
     warehouse = sinks.warehouse
 
-    def store(batch: DataFrame) -> None:
-        upsert_notices(warehouse, batch, NOTICES)
-        touched = warehouse.read_partitions(NOTICES, with_notice_bucket(batch))
-        warehouse.upsert(BUCKET_EXPOSURE, _subtotals(touched), [NOTICE_BUCKET])
-        warehouse.replace(EXPOSURE, _exposure(warehouse.read(BUCKET_EXPOSURE), counterparties))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        def add(totals: DataFrame, change: DataFrame) -> DataFrame:
+            return _summed(totals.unionByName(change)).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-    return [sinks.update(EXPOSURE, notices.select(*_KEPT), store)]
+        winners, replaced = notice_changes(warehouse, batch, NOTICES)
+        warehouse.finish_merge(TOTALS)
+        if not warehouse.has(TOTALS) or warehouse.read(TOTALS).where(F.col("batch_id") == batch_id).isEmpty():
+            withdrawn = _contributions(replaced).withColumns({figure: -F.col(figure) for figure in _FIGURES})
+            change = _contributions(winners).unionByName(withdrawn)
+            warehouse.merge(TOTALS, change.withColumn("batch_id", F.lit(batch_id)), add)
+        append_revisions(warehouse, winners, NOTICES)
+        warehouse.replace(EXPOSURE, _exposure(warehouse.read(TOTALS), counterparties))
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            compact_notices(warehouse, NOTICES)
 
+    return [sinks.update_numbered(EXPOSURE, notices.select(*_KEPT), store)]
 
-def _subtotals(notices: DataFrame) -> DataFrame:
-    """Notices that do not count go under a null id, so that every bucket keeps a row to replace its old ones."""
+
+def _contributions(notices: DataFrame) -> DataFrame:
     lag = F.col("settlement_lag_days")
-    debtor = F.when(rules.has_valid_amounts(), F.col("counterparty_id")).alias("counterparty_id")
-    return notices.groupBy(NOTICE_BUCKET, debtor).agg(
+    owing = notices.where(rules.has_valid_amounts()).dropna(subset="counterparty_id")
+    return owing.groupBy("counterparty_id").agg(
         measures.records().alias("notices"),
         F.count_if(lag.isNull()).alias("open_notices"),
         F.count_if(lag.between(rules.BREACH_LAG, rules.MAX_LAG)).alias("breaches"),
@@ -46,11 +56,14 @@ def _subtotals(notices: DataFrame) -> DataFrame:
     )
 
 
-def _exposure(subtotals: DataFrame, counterparties: DataFrame) -> DataFrame:
+def _summed(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(figure).cast(parts.schema[figure].dataType).alias(figure) for figure in _FIGURES)
+    return parts.groupBy("counterparty_id").agg(*sums)
+
+
+def _exposure(totals: DataFrame, counterparties: DataFrame) -> DataFrame:
     return (
-        subtotals.dropna(subset="counterparty_id")
-        .groupBy("counterparty_id")
-        .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
+        totals.where(F.col("notices") > 0)
         .join(counterparties, "counterparty_id", "left")
         .select("counterparty_id", "counterparty_type", *_FIGURES)
         .withColumn("fail_value", F.col("fail_value").cast("double"))

@@ -35,14 +35,18 @@ class Sinks:
         return query
 
     def update(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to ``apply``, which may see a batch twice after a crash.
+        """Hand each batch's new or changed rows to ``apply``, which may see a batch twice after a crash."""
+        return self.update_numbered(name, rows, lambda changed, _: apply(changed))
+
+    def update_numbered(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Like ``update``, and ``apply`` also gets the batch's id, by which it can tell that it has seen it before.
 
         The batch is written down first, so the state is updated once however often ``apply`` reads it.
         """
 
-        def process(batch: DataFrame, _batch_id: int) -> None:
+        def process(batch: DataFrame, batch_id: int) -> None:
             with scratch.written(batch, self.warehouse.spark) as changed:
-                apply(changed)
+                apply(changed, batch_id)
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(process))
 

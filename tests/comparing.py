@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(_same(found[name], wanted[name]) for name in found), f"\n{found}\n{wanted}"
 
 
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The ROC area by the rank-sum formula."""
+    ranks, positives = scores.rank(), labels.sum()
+    return (ranks[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

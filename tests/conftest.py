@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from failwatch.prediction import model
+from failwatch.queries.inputs import read_clean
 from failwatch.session import build_session
 from failwatch.sources.warehouse import Warehouse
 
@@ -40,6 +42,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +57,23 @@ def medium_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def trained(spark: SparkSession, medium_dir: str) -> tuple[model.BreachModel, DataFrame]:
+    """The breach model with its production settings, and the split that it was trained on."""
+    return model.train(read_clean(spark, medium_dir))
+
+
+@pytest.fixture
+def shared_fit(trained: tuple[model.BreachModel, DataFrame], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Hand that model to jobs on ``medium_dir``. Training is repeatable, so they would only fit the same one again."""
+
+    def already_trained(_clean: DataFrame, settings: model.Settings = model.Settings()) -> tuple:
+        assert settings == model.Settings()
+        return trained
+
+    monkeypatch.setattr(model, "train", already_trained)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

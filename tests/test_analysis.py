@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkRuntimeError
+from pyspark.ml.classification import GBTClassifier
 
 from failwatch.operators.cleaning import CLEAN_COLUMNS
 from failwatch.plans import analysis, dashboard, loading, modelling, reporting
-from failwatch.prediction.model import Settings
+from failwatch.prediction.model import BreachModel, Settings
 from failwatch.queries import jobs
 from failwatch.queries.definitions import definition
 from failwatch.sources import master_files
@@ -113,10 +114,23 @@ def test_a_failed_model_leaves_its_figure_empty_and_the_run_goes_on(spark, finis
         raise PySparkRuntimeError("no fit")
 
     warehouse = Warehouse(spark, shutil.copytree(finished.root, str(tmp_path / "copy")))
-    monkeypatch.setattr(modelling, "build_breach_model", fail_to_fit)
+    monkeypatch.setattr(GBTClassifier, "fit", fail_to_fit)
     analysis.run_analysis(warehouse, small_dir, phases=["model", "dashboard"])
     summary = warehouse.read(analysis.SUMMARY).first()
     assert summary.auc is None and summary.mape is not None
+    assert all(map(finished.has, modelling.MODEL_TABLES)) and not any(map(warehouse.has, modelling.MODEL_TABLES))
+    with pytest.raises(FileNotFoundError):
+        modelling.saved_model(warehouse)
+
+
+def test_a_model_that_cannot_be_stored_stops_the_run(spark, finished, small_dir, tmp_path, monkeypatch):
+    def fail_to_write(*_arguments):
+        raise PySparkRuntimeError("disk full")
+
+    warehouse = Warehouse(spark, shutil.copytree(finished.root, str(tmp_path / "copy")))
+    monkeypatch.setattr(BreachModel, "save", fail_to_write)
+    with pytest.raises(PySparkRuntimeError, match="disk full"):
+        analysis.run_analysis(warehouse, small_dir, phases=["model", "dashboard"], settings=Settings(max_rounds=1))
 
 
 def test_awkward_text_survives_the_exports(spark, warehouse):

@@ -1,5 +1,7 @@
 """The command line, on files as they are delivered."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -57,7 +59,7 @@ def test_downloaded_archives_are_merged_and_streamed(warehouse, tmp_path):
 def test_notices_are_upserted_and_enriched(warehouse, small_dir):
     main(["--quiet", "notices", "--files", f"{small_dir}/fail_notices.parquet", "--warehouse", warehouse.root])
     main(["--quiet", "enrich", "--data", small_dir, "--warehouse", warehouse.root])
-    current, enriched = map(warehouse.read, (updates.CURRENT_NOTICES, loading.ENRICHED_NOTICES))
+    current, enriched = updates.current_notices(warehouse), warehouse.read(loading.ENRICHED_NOTICES)
     assert values(current, "notice_id", "quantity_failed") == values(enriched, "notice_id", "quantity_failed")
 
 
@@ -65,3 +67,32 @@ def test_a_stream_that_needs_reference_data_says_so(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "exposure", "--landing", "in", "--warehouse", "out"])
     assert "needs --data" in capsys.readouterr().err
+
+
+def test_the_feed_report_follows_the_current_files_of_a_download_folder(warehouse, tmp_path):
+    def report(folder):
+        main(["--quiet", "run", "--source", "feed", "--files", folder, "--warehouse", warehouse.root])
+        [export] = Path(warehouse.export_path(feed_jobs.DAILY_REPORT)).glob("*.csv")
+        return export.read_text().splitlines()
+
+    lines = ["20240603|1|AAA|100|A|2.50", "20240603|1|AAA|0|A|9", "20240608||BBB|5|B|.", "20240611|2|BBB|1|B|1"]
+    downloads = folder_with(tmp_path / "downloads", *archive("cnsfails1.zip", [FEED_HEADER, *lines]).values())
+    header, *days = report(downloads)
+    assert header.endswith("running_fail_value,archives,repeated_records,min_price,max_price,skipped_weekdays")
+    checks = "records", "running_fail_value", "repeated_records", "min_price", "max_price", "skipped_weekdays"
+    assert [row[1:] for row in values(warehouse.read(feed_jobs.DAILY_REPORT), "settlement_date", *checks)] == [
+        (2, 250.0, 1, 2.5, 9.0, 0),
+        (1, 250.0, 0, None, None, 4),
+        (1, 251.0, 0, 1.0, 1.0, 1),
+    ]
+    assert len(days) == 3 and warehouse.read(feed_jobs.LOAD_CHECKS).first().skipped_weekdays == 5
+
+    # This download is damaged on purpose.
+    assert report(folder_with(tmp_path / "later", "cnsfails2.zip", b"cut short")) == [header]
+    assert values(warehouse.read(feed_jobs.UNREADABLE), "archive_name") == ["cnsfails2.zip"]
+    assert warehouse.read(feed_jobs.COMBINED).isEmpty()
+
+
+def test_the_work_list_can_be_taken_on_any_day(spark, small_dir, tmp_path):
+    main(["actions", "--data", small_dir, "--as-of", "2024-07-01", "--output", str(tmp_path / "list")])
+    assert set(values(spark.read.csv(str(tmp_path / "list"), header=True), "as_of")) == {"2024-07-01"}

@@ -121,6 +121,11 @@ def test_held_back_points_do_not_influence_their_forecast(spark):
     assert set(steps["flat"].forecast) == {3} and list(steps["flat"].covered) == [True] * 29 + [False]
 
 
+def test_a_failed_fit_never_shows_as_a_forecast(spark):
+    steps = models.backtest(as_series(spark, overflowing=[1e300, -1e300] * 45), KEYS)
+    assert values(steps, "forecast", "lower", "upper", "covered") == [(None,) * 4] * 30
+
+
 def test_the_volume_series_fills_quiet_trading_days_with_zero(spark):
     days = [("A", 0), ("A", 0), ("A", 1), ("B", 3), (None, 9)]
     fails = clean(spark, [fail(counterparty_type=kind, settlement_date=weekday(day)) for kind, day in days])

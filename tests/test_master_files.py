@@ -43,13 +43,20 @@ def test_a_master_file_from_elsewhere_may_write_whole_numbers_with_a_fraction(sp
     assert_same_rows(master_files.read_master(spark, str(path)), table(spark, "fail_events", [fail()]))
 
 
-def test_a_huge_master_file_is_read_by_many_tasks(spark, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr(master_files, "MAX_UNSPLIT_BYTES", 5000)
+@pytest.mark.parametrize("records", [1, 200])
+def test_a_quoted_line_break_survives_in_a_file_of_any_size(spark, tmp_path, configure, records):
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    events = table(spark, "fail_events", [fail(fail_reason="two\nlines")] * records).coalesce(1)
+    master_files.write_master(events, str(tmp_path / "master"))
+    assert_same_rows(master_files.read_master(spark, str(tmp_path / "master")), events)
+
+
+def test_a_file_with_one_record_per_line_is_read_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "5000")
     rows = [fail(quantity_failed=number, fail_reason='say "hi", then', sector=None) for number in range(200)]
     path = tmp_path / "master.csv"
     path.write_text("\n".join([HEADER, *map(csv_line, rows)]))
-    events = master_files.read_master(spark, str(path))
+    events = master_files.read_master(spark, str(path), one_record_per_line=True)
     assert events.rdd.getNumPartitions() > 3
     assert_same_rows(events, table(spark, "fail_events", rows))
 

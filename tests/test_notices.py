@@ -1,7 +1,7 @@
 """Streaks, enrichment, deadlines and backlog of trade-level notices."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -134,3 +134,13 @@ def test_the_action_on_an_open_notice_follows_its_age_and_side(spark):
     actions = notices.open_notice_actions(table(spark, "fail_notices", [*rows, notice(99)]), WEEKDAYS, weekday(10))
     expected = ["wait", "monitor", "escalate", "close out", "escalate", "close out", "complete the notice"]
     assert values(actions, "notice_id", "action") == list(enumerate(expected))
+
+
+def test_a_misdated_notice_changes_no_other_action(spark):
+    def actions(*further):
+        rows = [notice(1, settlement_lag_days=None), *further]
+        return notices.open_notice_actions(table(spark, "fail_notices", rows), WEEKDAYS).collect()
+
+    far_off = date(2052, 1, 2)
+    invalid = notice(3, settlement_date=far_off, reported_at=datetime(2052, 1, 3, tzinfo=UTC), quantity_failed=-1)
+    assert actions() == actions(notice(2, settlement_date=far_off), invalid) and actions()[0].action == "wait"

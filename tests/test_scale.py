@@ -53,6 +53,23 @@ def test_limits_per_group_apply_before_the_shuffle(spark, small_dir, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, small_dir)))
 
 
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [
+        ("build_fail_master", "fail_notices", 1),
+        ("daily_portfolio_health", "fail_events", 2),
+        ("regime_comparison", "fail_events", 2),
+    ],
+)
+def test_the_facts_are_scanned_no_more_often_than_needed(spark, small_dir, configure, monkeypatch, name, table, scans):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    plans.append(plan_of(QUERIES[name](spark, small_dir)))
+    assert "".join(plans).count(f"{table}.parquet") == scans
+
+
 def test_enrichment_splits_a_hot_security(spark, small_dir, large_tables):
     hot = with_hot_key(spark, notice(0), "ticker").withColumn("notice_id", F.col("id"))
     reference_data = (read_table(spark, small_dir, name) for name in ("securities", "counterparties", "market_regimes"))

@@ -138,7 +138,9 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
         query.stop()
 
 
-def test_a_revision_moves_exposure_even_if_its_batch_is_interrupted(spark, warehouse, deliver, monkeypatch):
+@pytest.mark.parametrize("step", ["merge", "append", "replace"])
+def test_a_revision_moves_exposure_even_if_its_batch_is_interrupted(spark, warehouse, deliver, monkeypatch, step):
+    monkeypatch.setattr(notices, "_BATCHES_PER_COMPACTION", 2)
     parties = table(spark, "counterparties", [{"counterparty_id": "P2", "counterparty_type": "Fund"}])
     arrive = partial(deliver, partial(notices.track_exposure, counterparties=parties), "fail_notices")
     arrive([notice(1), notice(1), notice(10**9, counterparty_id="P3")])
@@ -149,7 +151,7 @@ def test_a_revision_moves_exposure_even_if_its_batch_is_interrupted(spark, wareh
 
     moved = notice(1, revision=3, counterparty_id="P2", settlement_lag_days=None)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Warehouse, "upsert", stop)
+        patch.setattr(Warehouse, step, stop)
         arrive([moved, notice(10**9, revision=2, counterparty_id="P3", quantity_failed=0)])
     arrive([notice(1, revision=2)])
     exposure = warehouse.read(notices.EXPOSURE)

@@ -5,45 +5,51 @@ from pathlib import Path
 
 import pytest
 
-from failwatch.operators import health
+from failwatch.operators import counterparties, health
 from failwatch.plans import loading, reporting, updates
 from failwatch.sources.master_files import HEADER
-from failwatch.sources.warehouse import Warehouse
+from failwatch.sources.warehouse import DATE_LAYOUTS, Warehouse
 from tests.builders import clean, csv_line, delivery, fail, notice, table, values, weekday
 from tests.comparing import assert_same_rows
 
 JANUARY = date(2024, 1, 10)
 
 
+@pytest.fixture(params=DATE_LAYOUTS)
+def book(request, spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "book"), partition_by=request.param)
+
+
 def delivered(spark, **files):
     lines = [row for name, fails in files.items() for row in delivery(name, [HEADER, *map(csv_line, fails)])]
     return table(spark, "master_csv_lines", lines)
 
 
-def test_the_last_valid_delivery_of_a_key_replaces_all_its_rows(spark, warehouse):
+def test_the_last_valid_delivery_of_a_key_replaces_all_its_rows(spark, book):
     stored = [fail(), fail(), *[fail(ticker="KEPT")] * 2, fail(ticker=None)]
-    loading.store_clean(warehouse, table(spark, "fail_events", stored))
+    loading.store_clean(book, table(spark, "fail_events", stored))
     early = [fail(quantity_failed=1), fail(ticker="NEW", settlement_date=JANUARY), fail(ticker=None)]
     late = [fail(quantity_failed=2), fail(quantity_failed=3, sector=None), fail(quantity_failed=-4)]
     for files in ({"b": late}, {"a": early}, {"a": early, "b": late}):
-        updates.merge_deliveries(warehouse, delivered(spark, **files))
-    assert values(warehouse.read(loading.CLEAN), "ticker", "quantity_failed", "sector", "file_name") == [
+        updates.merge_deliveries(book, delivered(spark, **files))
+    assert values(book.read(loading.CLEAN), "ticker", "quantity_failed", "sector", "file_name") == [
         ("AAA", 3, None, "b"),
         *[("KEPT", 100, "Software", None)] * 2,
         ("NEW", 100, "Software", "a"),
         (None, 100, "Software", None),
     ]
-    assert values(warehouse.read(loading.QUARANTINED_LINES), *loading.ORIGIN, "fault") == [("a", 4, "incomplete key")]
+    assert values(book.read(loading.QUARANTINED_LINES), *loading.ORIGIN, "fault") == [("a", 4, "incomplete key")]
 
 
-def test_a_refresh_survives_an_interruption_and_never_reads_other_months(spark, warehouse, monkeypatch):
+def test_a_refresh_survives_an_interruption_and_never_reads_other_months(spark, book, monkeypatch):
     stored = [fail(settlement_date=day, fail_rate_pct=rate) for day, rate in ((JANUARY, 4.0), (weekday(0), 1.0))]
     first = [fail(ticker="BBB", fail_rate_pct=2.0)] * 2 + [fail(settlement_date=None)]
     second = [fail(settlement_date=weekday(30), fail_rate_pct=9.0)]
-    loading.store_clean(warehouse, table(spark, "fail_events", stored))
-    reporting.build_tables(warehouse, [reporting.DAILY])
+    loading.store_clean(book, table(spark, "fail_events", stored))
+    reporting.build_tables(book, [reporting.DAILY])
     # January's files are spoilt on purpose: reading them would fail the job.
-    for path in Path(warehouse.path(loading.CLEAN, "month_start=2024-01-01")).glob("*.parquet"):
+    [january] = Path(book.path(loading.CLEAN)).glob(f"{book.date_layout[0]}=2024-01-*")
+    for path in january.glob("*.parquet"):
         path.write_bytes(b"spoilt")
 
     def stop_before_the_daily_table(self, name, *arguments):
@@ -54,22 +60,39 @@ def test_a_refresh_survives_an_interruption_and_never_reads_other_months(spark,
     merge = Warehouse.merge
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "merge", stop_before_the_daily_table)
-        updates.append_deliveries(warehouse, delivered(spark, a=first))
-    updates.append_deliveries(warehouse, delivered(spark, a=first))
-    updates.append_deliveries(warehouse, delivered(spark, a=first + second, b=second))
+        updates.append_deliveries(book, delivered(spark, a=first))
+    updates.append_deliveries(book, delivered(spark, a=first))
+    updates.append_deliveries(book, delivered(spark, a=first + second, b=second))
     expected = health.daily_portfolio_health(clean(spark, stored + first + second))
-    assert_same_rows(warehouse.read(reporting.DAILY), expected)
+    assert_same_rows(book.read(reporting.DAILY), expected)
 
 
-def test_the_daily_table_follows_restatements_and_a_rebuild_forgets_appended_files(spark, warehouse):
+def test_the_daily_table_follows_restatements_and_a_rebuild_forgets_appended_files(spark, book):
     stored, late = [fail(is_post_t1=None), fail(settlement_date=JANUARY)], [fail(settlement_date=weekday(9))]
     for _ in range(2):
-        loading.store_clean(warehouse, table(spark, "fail_events", stored))
-        updates.append_deliveries(warehouse, delivered(spark, a=late))
-    updates.merge_deliveries(warehouse, delivered(spark, b=[fail()]))
-    assert warehouse.read(loading.CLEAN).count() == 3
+        loading.store_clean(book, table(spark, "fail_events", stored))
+        updates.append_deliveries(book, delivered(spark, a=late))
+    updates.merge_deliveries(book, delivered(spark, b=[fail()]))
+    assert book.read(loading.CLEAN).count() == 3
     expected = health.daily_portfolio_health(clean(spark, [fail(), stored[1], *late]))
-    assert_same_rows(warehouse.read(reporting.DAILY), expected)
+    assert_same_rows(book.read(reporting.DAILY), expected)
+
+
+def test_an_interrupted_restatement_still_compares_with_the_earlier_figures(spark, warehouse, monkeypatch):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    stored = [fail(counterparty_id=party, fail_value_usd=1e6) for party in ("P1", "P1", "P2")]
+    loading.store_clean(warehouse, table(spark, "fail_events", stored))
+    lines = delivered(spark, a=[fail(fail_value_usd=5.0), fail(ticker="NEW", fail_value_usd=None)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(counterparties, "restatement_impact", stop)
+        updates.restate(warehouse, lines)
+    impact = updates.restate(warehouse, lines)
+    assert values(impact, *impact.columns[1:]) == [
+        ("P1", 1, 1, 2, 2, 0, 0, 2e6, 5.0, 1, 2),
+        ("P2", 0, 0, 1, 1, 0, 0, 1e6, 1e6, 2, 1),
+    ]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0, 2)])
@@ -82,5 +105,22 @@ def test_notices_end_at_their_highest_revision_in_any_order(spark, warehouse, or
     ]
     for number in order:
         updates.upsert_notices(warehouse, table(spark, "fail_notices", batches[number]))
-    current = values(warehouse.read(updates.CURRENT_NOTICES), "notice_id", "revision", "remark")
+    current = values(updates.current_notices(warehouse), "notice_id", "revision", "remark")
     assert current == [(far_id, 1, "far"), (1, 3, None), (2, 1, " two\nlines ✓")]
+
+
+def test_a_small_batch_of_notices_adds_only_its_winners_and_rewrites_no_file(spark, warehouse):
+    def files():
+        return set(Path(warehouse.path(updates.NOTICE_REVISIONS)).rglob("*.parquet"))
+
+    updates.upsert_notices(warehouse, table(spark, "fail_notices", map(notice, range(5000))))
+    before = files()
+    for batch in ([notice(7, revision=2), notice(8), notice(5000)], [notice(7, revision=2)], []):
+        updates.upsert_notices(warehouse, table(spark, "fail_notices", batch))
+    assert before < files() and warehouse.read(updates.NOTICE_REVISIONS).count() == 5002
+
+    current = updates.current_notices(warehouse).toArrow()
+    for _ in range(2):
+        updates.compact_notices(warehouse)
+    assert warehouse.read(updates.NOTICE_REVISIONS).count() == len(current) == 5001
+    assert_same_rows(updates.current_notices(warehouse), current)
