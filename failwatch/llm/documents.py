@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from failwatch.sources import scratch
 
-KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
+_KEY_FIELDS = "doc_id: bigint, digest: bigint"
+KEY_TYPE = f"struct<{_KEY_FIELDS}>"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -18,9 +19,12 @@ def whole_text() -> Column:
 
 
 def document_key(*columns: str) -> Column:
-    """A ``key`` that is never null, and is equal for rows that agree in id, text and the given columns."""
-    identity = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest")
-    return F.struct(*identity, *columns).alias("key")
+    """A ``key`` that is never null, and is equal for rows that agree in id, text and the given columns.
+
+    It has the very type that it is read back with, so rows stay partitioned by it after a join with a stored table.
+    """
+    fields = ", ".join([_KEY_FIELDS, *(f"{name}: string" for name in columns)])
+    return F.struct("doc_id", F.xxhash64(whole_text()), *columns).cast(f"struct<{fields}>").alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
