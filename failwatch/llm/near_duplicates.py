@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from failwatch.llm.components import connected_components, with_roots
 from failwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, stored
 from failwatch.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, spanning_links
+from failwatch.llm.sifting import sift, sifted_join
 from failwatch.llm.words import offsets_of, text_slices
 
 
@@ -51,11 +52,18 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group of ``find_groups``, with the smallest id, even where ids or whole rows repeat."""
-    firsts = _labelled(docs, similarity).where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
-    chosen = stored(firsts.groupBy("root").agg(F.min("key").alias("key")).select("key"))
+    """One row of each group of ``find_groups``, with the smallest id. Rows equal in id and text count as one."""
+    labelled = stored(_labelled(docs, similarity))
+    firsts = labelled.where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
+    chosen = firsts.groupBy("root").agg(F.min("key").alias("key")).select("key", F.lit(True).alias("stays"))
+    keys = chosen.union(labelled.select("key", F.lit(False))).groupBy("key")
+    fates = keys.agg(F.max("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+    losing = stored(fates.where("rows > 1 or not stays"))
+
+    doubtful, untouched = sift(keyed_rows(docs), losing, "key")
     one = F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc")
-    return keyed_rows(docs).join(chosen, "key", "left_semi").groupBy("key").agg(one).select("doc.*")
+    spared = doubtful.join(losing, "key", "left").where("stays is not false").groupBy("key").agg(one)
+    return untouched.union(spared).select("doc.*")
 
 
 def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -74,10 +82,11 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     members = stored(_shared_buckets(nodes))
     wanted = stored(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    sets = stored(_sets(texts.join(wanted, "key").dropDuplicates(["key"]), similarity))
+    sets = stored(_sets(sifted_join(texts, wanted, "key").dropDuplicates(["key"]), similarity))
 
     components = connected_components(_links_to_first_nodes(members, sets, similarity))
     unsettled = stored(_unsettled(stored(with_roots(members.where("node > first"), components).drop("first"))))
+    sets = stored(sets.join(unsettled.select("node", "root").distinct(), "node"))
     hopeful = stored(_able_to_link(unsettled, sets, similarity))
     components = connected_components(components.union(_links_in_blocks(hopeful, sets, similarity)))
 
@@ -123,7 +132,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of all buckets with several nodes, each with the bucket's ``first`` node."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    return members.join(stored(ends.where("first < last").drop("last")), "bucket")
+    return sifted_join(members, stored(ends.where("first < last").drop("last")), "bucket")
 
 
 def _links_to_first_nodes(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,8 +155,7 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     Such a link can draw only on shingles that occur in several components. These must suffice for the threshold even
     against the smallest set of the bucket.
     """
-    nodes = members.select("node", "root").distinct().join(sets, "node")
-    uses = nodes.select("node", "root", F.size("shingles").cast("long").alias("size"), F.explode("shingles"))
+    uses = sets.select("node", "root", F.size("shingles").cast("long").alias("size"), F.explode("shingles"))
     spread = uses.groupBy("col").agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
     reach = uses.join(spread, "col", "left_semi").groupBy("node", "size").agg(F.count("*").alias("shared"))
 
@@ -172,7 +180,7 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity
     partners = F.sequence(F.lit(0), F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks) - 1)
     tiles = (
         members.join(plans.where(other_blocks > 0), "bucket")
-        .join(sets, "node")
+        .join(sets.drop("root"), "node")
         .select("bucket", "root", "shingles", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
         .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})

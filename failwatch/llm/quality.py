@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from failwatch.llm import robust_scatter
 from failwatch.llm.documents import document_key, keyed_rows, stored, whole_text
+from failwatch.llm.sifting import sift
 from failwatch.llm.text_statistics import text_statistics
 
 _PEERS = ("lang", "source")
@@ -40,7 +41,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 def keep_typical(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps."""
     rejected = stored(_judged(docs, rules).where("not kept").select("key").distinct())
-    return keyed_rows(docs, *_PEERS).join(rejected, "key", "left_anti").select("doc.*")
+    doubtful, untouched = sift(keyed_rows(docs, *_PEERS), rejected, "key")
+    return untouched.union(doubtful.join(rejected, "key", "left_anti")).select("doc.*")
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:

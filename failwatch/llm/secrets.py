@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.llm.documents import document_key, keyed_rows, let, stored, whole_text
+from failwatch.llm.sifting import sift
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ def redact(docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[
     earlier = Window.partitionBy("key").orderBy("first_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
     gaps = findings.withColumn("from", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
     gap = F.when(F.col("first_byte") >= F.col("from"), F.struct("from", F.col("first_byte").alias("to")))
-    edits = gaps.groupBy("key").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end_byte").alias("tail"))
+    in_order = F.sort_array(F.collect_list(gap))
+    edits = stored(gaps.groupBy("key").agg(in_order.alias("gaps"), F.max("end_byte").alias("tail")))
 
     def rebuilt(text: Column) -> Column:
         # Cutting by bytes takes constant time, while cutting by code points would scan the text for every gap.
@@ -95,8 +97,9 @@ def redact(docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[
     doc = F.col("doc").withField("text", let(F.col("doc.text").cast("binary"), rebuilt))
     if (count_type := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
         doc = let(doc, lambda new: new.withField("n_chars", F.length(new["text"]).cast(count_type)))
-    joined = keyed_rows(docs).join(stored(edits), "key", "left")
-    return joined.select(F.inline(F.array(F.when(F.col("gaps").isNull(), F.col("doc")).otherwise(doc))))
+    doubtful, untouched = sift(keyed_rows(docs), edits, "key")
+    edited = F.inline(F.array(F.when(F.col("gaps").isNull(), F.col("doc")).otherwise(doc)))
+    return untouched.select("doc.*").union(doubtful.join(edits, "key", "left").select(edited))
 
 
 def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Joins in which only the rows that may have a partner are shuffled.
+
+Most documents are neither rejected, nor candidates, nor redacted. A Bloom filter of the few that are lets the texts of
+the others stay where they were read, long after the keys themselves have grown too many to broadcast.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter is broadcast, so it has at most this many 64-bit words.
+MAX_FILTER_WORDS = 2**23
+
+# About one row in thirty passes without having a partner.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+
+
+def sift(rows: DataFrame, partners: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value of ``on`` may occur in the stored table ``partners``, and those whose value does not.
+
+    If the partners are too many for a filter, all rows are of the first kind.
+    """
+    words = partners.count() // _KEYS_PER_WORD + 1
+    if words > MAX_FILTER_WORDS:
+        return rows, rows.limit(0)
+    digest = F.xxhash64(on)
+    word, bits = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % words, F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    bloom = partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
+def sifted_join(rows: DataFrame, partners: DataFrame, on: str) -> DataFrame:
+    """The inner join of many rows with a stored table that holds partners for few of them."""
+    return sift(rows, partners, on)[0].join(partners, on)
