@@ -10,8 +10,8 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failwatch.llm import near_duplicates, packing, quality, queries, secrets
-from failwatch.llm.documents import stored
+from failwatch.llm import mixing, near_duplicates, packing, quality, secrets
+from failwatch.llm.tokenizing import tokenizer_file
 from failwatch.session import build_session
 from failwatch.sources import scratch
 
@@ -33,12 +33,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at their target shares. A row comes up to twice, and never if it has no words."""
-    return queries.standard_mix(docs).documents(docs)
+    sizes = mixing.measure(docs)
+    weights = mixing.repeating_weights(sizes, (5, 2, 1))
+    return mixing.plan_mix(sizes, weights, budget_share=1.5, max_epochs=2).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the token ids of every row, repeated ones included, into sequences whose lengths are powers of two."""
-    return queries.standard_sequences(docs)
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, max_length=1024)
 
 
 STAGES = [
@@ -52,9 +54,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads what the one before it wrote to the shared folder as Parquet."""
-    docs = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES[:-1]:
+        folder = scratch.new_folder(spark, name)
+        with scratch.released_afterwards():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
