@@ -1,6 +1,7 @@
 """Incremental jobs that bring stored tables up to date. Each can be repeated, also after a crash, with one result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,21 @@ from failwatch.operators import counterparties, health
 from failwatch.operators.cleaning import clean_fails
 from failwatch.operators.keyed import matching_values, supersede, without_keys
 from failwatch.operators.notices import current_revisions
-from failwatch.plans.loading import APPLIED_FILES, CLEAN, ORIGIN, QUARANTINED_LINES, faulty_lines, well_formed_records
+from failwatch.plans.loading import (
+    APPLIED_FILES,
+    CLEAN,
+    ORIGIN,
+    QUARANTINED_LINES,
+    STANDING_BEFORE,
+    faulty_lines,
+    well_formed_records,
+)
 from failwatch.plans.reporting import DAILY, build_tables
 from failwatch.schemas import MASTER_KEY
 from failwatch.sources import master_files, scratch
 from failwatch.sources.warehouse import Warehouse
 
 RESTATEMENT_IMPACT = "restatement_impact"
-STANDING_BEFORE = "standing_before_restatement"
 RESTATED_KEYS = "restated_keys"
 NOTICE_REVISIONS = "notice_revisions"
 NOTICE_BUCKET = "notice_bucket"
@@ -103,8 +111,8 @@ def upsert_notices(warehouse: Warehouse, notices: DataFrame) -> None:
 
     No stored file is rewritten: the batch's winners are appended, and ``current_notices`` skips what they replace.
     """
-    winners, _ = notice_changes(warehouse, notices)
-    append_revisions(warehouse, winners)
+    with notice_changes(warehouse, notices) as (winners, _):
+        append_revisions(warehouse, winners)
 
 
 def current_notices(warehouse: Warehouse, table: str = NOTICE_REVISIONS) -> DataFrame:
@@ -112,25 +120,25 @@ def current_notices(warehouse: Warehouse, table: str = NOTICE_REVISIONS) -> Data
     return current_revisions(warehouse.read(table).drop(NOTICE_BUCKET))
 
 
+@contextmanager
 def notice_changes(
     warehouse: Warehouse, notices: DataFrame, table: str = NOTICE_REVISIONS
-) -> tuple[DataFrame, DataFrame]:
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The revisions of a batch that are higher than any stored one, and the stored ones that they replace.
 
     The lookup reads two columns, and only from the buckets and the sorted files that the batch's ids can lie in.
     """
-    batch = scratch.materialize(_with_bucket(current_revisions(notices)))
-    if not warehouse.has(table):
-        return batch, batch.limit(0)
-    warehouse.finish_merge(table)
-    in_range = F.col("notice_id").between(*batch.agg(F.min("notice_id"), F.max("notice_id")).first())
-    stored = warehouse.read_partitions(table, batch).where(in_range)
-
-    known = stored.select(F.col("notice_id").alias("known_id"), F.col("revision").alias("known_revision"))
-    is_outdated = (F.col("notice_id") == F.col("known_id")) & (F.col("revision") <= F.col("known_revision"))
-    outdated = known.join(batch, is_outdated).select("notice_id")
-    winners = batch.join(scratch.materialize(outdated), "notice_id", "left_anti")
-    return winners, current_revisions(stored.join(winners, "notice_id", "left_semi"))
+    with scratch.written(_with_bucket(current_revisions(notices)), warehouse.spark) as batch:
+        stored = batch.limit(0)
+        if warehouse.has(table):
+            warehouse.finish_merge(table)
+            in_range = F.col("notice_id").between(*batch.agg(F.min("notice_id"), F.max("notice_id")).first())
+            stored = warehouse.read_partitions(table, batch).where(in_range)
+
+        known = stored.select("notice_id", F.col("revision").alias("known")).join(batch, "notice_id")
+        with scratch.written(known.where("revision <= known").select("notice_id"), warehouse.spark) as outdated:
+            winners = batch.join(outdated, "notice_id", "left_anti")
+            yield winners, current_revisions(stored.join(winners, "notice_id", "left_semi"))
 
 
 def append_revisions(warehouse: Warehouse, winners: DataFrame, table: str = NOTICE_REVISIONS) -> None:

@@ -30,13 +30,14 @@ def track_exposure(notices: DataFrame, sinks: Sinks, counterparties: DataFrame)
         def add(totals: DataFrame, change: DataFrame) -> DataFrame:
             return _summed(totals.unionByName(change)).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-        winners, replaced = notice_changes(warehouse, batch, NOTICES)
         warehouse.finish_merge(TOTALS)
-        if not warehouse.has(TOTALS) or warehouse.read(TOTALS).where(F.col("batch_id") == batch_id).isEmpty():
-            withdrawn = _contributions(replaced).withColumns({figure: -F.col(figure) for figure in _FIGURES})
-            change = _contributions(winners).unionByName(withdrawn)
-            warehouse.merge(TOTALS, change.withColumn("batch_id", F.lit(batch_id)), add)
-        append_revisions(warehouse, winners, NOTICES)
+        is_new = not warehouse.has(TOTALS) or warehouse.read(TOTALS).where(F.col("batch_id") == batch_id).isEmpty()
+        with notice_changes(warehouse, batch, NOTICES) as (winners, replaced):
+            if is_new:
+                withdrawn = _contributions(replaced).withColumns({figure: -F.col(figure) for figure in _FIGURES})
+                change = _contributions(winners).unionByName(withdrawn)
+                warehouse.merge(TOTALS, change.withColumn("batch_id", F.lit(batch_id)), add)
+            append_revisions(warehouse, winners, NOTICES)
         warehouse.replace(EXPOSURE, _exposure(warehouse.read(TOTALS), counterparties))
         if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
             compact_notices(warehouse, NOTICES)
