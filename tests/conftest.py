@@ -21,6 +21,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The jobs of the tests end before the optimizing compiler would pay off.
+_SHORT_JOBS = "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -29,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _SHORT_JOBS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -59,8 +62,10 @@ def medium_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def trained(spark: SparkSession, medium_dir: str) -> tuple[model.BreachModel, DataFrame]:
-    """The breach model with its production settings, and the split that it was trained on."""
-    return model.train(read_clean(spark, medium_dir))
+    """The production breach model and its split. It stops early, so the rounds that are spared change nothing."""
+    fitted, rows = model.train(read_clean(spark, medium_dir), model.Settings(max_rounds=100))
+    assert len(fitted.validation) < 100
+    return fitted, rows
 
 
 @pytest.fixture

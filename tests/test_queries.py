@@ -1,10 +1,13 @@
 """The columns, types and laws of the queries whose results SQL cannot state."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
 from failwatch.plans import reporting
+from failwatch.prediction import model
 from failwatch.queries.catalog import QUERIES
 from failwatch.queries.definitions import definition
 from tests.comparing import roc_area, run_sql
@@ -84,7 +87,8 @@ def test_every_valid_notice_gets_a_warning_score(run, shared_fit, stated):
     assert roc_area(settled.settlement_lag_days >= 4, settled.probability) >= 0.7
 
 
-def test_the_past_predicts_the_latest_quarter(run, stated):
+def test_the_past_predicts_the_latest_quarter(run, stated, monkeypatch):
+    monkeypatch.setattr(model, "backtest", partial(model.backtest, settings=model.Settings(max_rounds=100)))
     rows, labelled = run("breach_model_backtest", f"{FAIL}, {SCORE}"), stated("ftd_clean").query("slo_breach in (0, 1)")
     assert len(rows) == labelled.groupby(["year", "quarter"]).size().iloc[-1]
     assert roc_area(rows.slo_breach, rows.probability) >= 0.72 and rows.predicted[rows.slo_breach == 1].mean() >= 0.45
@@ -149,5 +153,5 @@ def test_the_approximate_curve_has_exact_rates_at_its_thresholds(run, stated):
     assert sorted(curve.alert_pct) == list(range(1, 101))
     for point in curve.itertuples():
         alerts = scores.score >= point.threshold
-        assert [point.fpr, point.tpr] == pytest.approx(list(alerts.groupby(scores.label).mean()))
+        assert [point.fpr, point.tpr] == pytest.approx(list(alerts.groupby(scores.actual).mean()))
         assert (scores.score > point.threshold).mean() - 0.005 <= point.alert_pct / 100 <= alerts.mean() + 0.005
