@@ -1,13 +1,14 @@
 """The stages, one after the other. The credential and the junk here are made up for the test."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from failwatch.llm.queries import BYTE_TOKENIZER
+from failwatch.llm import queries
 from failwatch.llm.tokenizing import tokenizer_file
 from failwatch.sources import scratch
 from tests.comparing import plan_of
@@ -22,16 +23,30 @@ def test_every_decision_reaches_the_sequences(spark, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = bag(corpus_pipeline.run(spark, str(tmp_path)).where("doc_id >= 50").select("doc_id", "start", "ids"))
-    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     ids = {doc_id: b"".join(piece[2] for piece in sorted(pieces) if piece[0] == doc_id) for doc_id, *_ in pieces}
     texts = {doc_id: tokenizer.decode(np.frombuffer(own, "<u4")[:-1].tolist()) for doc_id, own in ids.items()}
     assert texts == clean | {60: prose(200, 60) + " [SECRET]"}
     assert set(pieces.values()) == {2}
 
 
-def test_no_documents(spark, tmp_path):
+def test_the_command_handles_no_documents_and_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    assert [path.name for path in (tmp_path / "sequences").glob("[!.]*")] == ["_SUCCESS"]
+    assert set(shared.iterdir()) == before
+
+
+@pytest.mark.parametrize("query", [queries.packed_sequences, queries.secret_spans, queries.repeated_passage_removal])
+def test_results_survive_the_loss_of_all_shuffle_files(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = bag(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(result) == before
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.redact_secrets])
