@@ -20,6 +20,7 @@ from failwatch.llm.documents import stored
 # Features are rounded to binary fractions, whose sums are exact and so do not depend on the order of the rows.
 _STEPS_PER_UNIT = 16
 _SHELLS_PER_LOG_UNIT = 32
+_PARTS_PER_SHELL = 64
 _LEAST_GAIN = 0.01
 
 
@@ -85,7 +86,10 @@ def _medians(points: DataFrame) -> DataFrame:
 
 
 def _concentrated(points: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """Each group's ``new`` estimate, from the fewest inner shells that hold its support."""
+    """Each group's ``new`` estimate, from the inner shells that hold its support.
+
+    The outermost of them counts in part, so that every step rests on the same weight and determinants compare.
+    """
     axes, feature = range(dimensions), F.col("features")
     moments = {"n": F.lit(1.0)} | {f"sum_{axis}": feature[axis] for axis in axes}
     moments |= {f"sum_{a}_{b}": feature[a] * feature[b] for a, b in combinations_with_replacement(axes, 2)}
@@ -93,9 +97,11 @@ def _concentrated(points: DataFrame, dimensions: int, support: float) -> DataFra
     shells = points.groupBy("group", shell).agg(*(F.sum(value).alias(name) for name, value in moments.items()))
 
     group = Window.partitionBy("group")
-    is_inner = F.sum("n").over(group.orderBy("shell")) - F.col("n") < F.sum("n").over(group) * support
-    inner = shells.withColumn("is_inner", is_inner).where("is_inner")
-    means = inner.groupBy("group").agg(*((F.sum(name) / F.sum("n")).alias(name) for name in moments))
+    lacking = F.sum("n").over(group) * support - (F.sum("n").over(group.orderBy("shell")) - F.col("n"))
+    parts = F.ceil(F.least(lacking / F.col("n"), F.lit(1.0)) * _PARTS_PER_SHELL)
+    inner = shells.withColumn("parts", parts).where("parts > 0")
+    totals = {name: F.sum(F.col(name) * F.col("parts")) for name in moments}
+    means = inner.groupBy("group").agg(*((total / totals["n"]).alias(name) for name, total in totals.items()))
 
     # The inner rows of normal data vary less than all of them, by this factor.
     consistency = support / chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2)
