@@ -11,6 +11,7 @@ _KEY_FIELDS = "doc_id: bigint, digest: bigint"
 KEY_TYPE = f"struct<{_KEY_FIELDS}>"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def whole_text() -> Column:
@@ -38,14 +39,20 @@ def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and continue from there, releasing the shuffle files that produced them."""
+    """Write rows to the shared folder and continue from there, releasing the shuffle files that produced them.
+
+    Hot join keys are split on the way, whatever the session's settings. Spark cannot split a join that reads an
+    aggregate by the same key directly, so such an aggregate must itself be stored before it is joined back.
+    """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    earlier = {name: settings.get(name) for name in (_RELEASE_SHUFFLES, _SPLIT_HOT_KEYS)}
+    for name in earlier:
+        settings.set(name, "true")
     try:
         return scratch.materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            settings.set(name, value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

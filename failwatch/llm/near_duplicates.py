@@ -91,7 +91,7 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(components.union(_links_in_blocks(hopeful, sets, similarity)))
 
     rooted = stored(with_roots(nodes.select("fingerprint", "node", "first_id"), components))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    named = rooted.join(stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))), "root")
     return sketches.join(named, "fingerprint", "left").select(
         "key",
         "n_shingles",
@@ -146,7 +146,7 @@ def _links_to_first_nodes(members: DataFrame, sets: DataFrame, similarity: Simil
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets that still span several components."""
     spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_open"))
-    return members.join(spans.where("is_open"), "bucket", "left_semi")
+    return members.join(stored(spans.where("is_open").select("bucket")), "bucket", "left_semi")
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,12 +156,13 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     against the smallest set of the bucket.
     """
     uses = sets.select("node", "root", F.size("shingles").cast("long").alias("size"), F.explode("shingles"))
-    spread = uses.groupBy("col").agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
+    spans = uses.groupBy("col").agg((F.min("root") < F.max("root")).alias("is_shared"))
+    spread = stored(spans.where("is_shared").select("col"))
     reach = uses.join(spread, "col", "left_semi").groupBy("node", "size").agg(F.count("*").alias("shared"))
 
     shared, size = F.col("shared"), F.col("size")
     possible = members.join(stored(reach.where(shared * 100 >= size * similarity.percent)), "node")
-    smallest = possible.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    smallest = stored(possible.groupBy("bucket").agg(F.min(size).alias("smallest")))
     suffices = shared * (100 + similarity.percent) >= (size + F.col("smallest")) * similarity.percent
     return possible.join(smallest, "bucket").where(suffices).select("bucket", "node", "root", "size")
 
@@ -179,7 +180,7 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity
     own = F.when(in_core, other_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks) - 1)
     tiles = (
-        members.join(plans.where(other_blocks > 0), "bucket")
+        members.join(stored(plans.where(other_blocks > 0)), "bucket")
         .join(sets.drop("root"), "node")
         .select("bucket", "root", "shingles", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
@@ -193,4 +194,6 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity
         links = list(spanning_links(shingles.flatten().to_numpy(), offsets, tile["root"].to_numpy(), percent))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, root long")
+    # Rows that a join left partitioned by bucket would satisfy the grouping, and all its tiles would share a task.
+    tile_key = "bucket", "low", "high"
+    return tiles.repartition(*tile_key).groupBy(*tile_key).applyInArrow(compare, "node long, root long")

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from failwatch.llm import queries
 from failwatch.llm.components import connected_components
 from failwatch.llm.minhash import CirculantMinHash, bands_needed
 from failwatch.llm.near_duplicates import Similarity, drop_near_duplicates, find_groups
+from failwatch.sources import scratch
 from tests.llm.corpus import bag, documents, odd_rows, prose, supplied_rows, words_of
 
 
@@ -86,6 +88,27 @@ def test_components_of_long_shuffled_paths(spark):
     assert bag(found) == bag((node, min(path)) for path in paths for node in set(path) - {min(path)})
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_links_of_a_hub_are_split_over_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    plans, materialize = [], scratch.materialize
+
+    def recording(rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        plans.append(plan.toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(scratch, "materialize", recording)
+    found = connected_components(spark.range(20_000).withColumn("hub", F.lit(20_000)))
+    assert bag(found) == bag((node, 0) for node in range(1, 20_001))
+    assert any("skew=true" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
 def test_coordinates_are_shifts_of_one_permutation_and_agree_as_often_as_sets_overlap():
     minhash, items = CirculantMinHash(bands=200, seed=1), np.random.default_rng(1).integers(-(2**63), 2**63, 1000)
     places, circle = minhash.scattering[items % len(minhash.scattering)], minhash.ranking
