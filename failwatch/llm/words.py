@@ -59,12 +59,16 @@ def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return halves[:, 0], halves[:, 1]
 
 
-def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    in_word = np.zeros(len(data) + 2, bool)
-    in_word[1:-1] = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
-    is_edge = in_word[1:] != in_word[:-1]
+def find_runs(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of marked bytes. None crosses the ``bounds`` between texts."""
+    padded = np.pad(in_word, 1)
+    is_edge = padded[1:] != padded[:-1]
     is_edge[bounds] = True
-    return np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
+    return np.flatnonzero(is_edge & padded[1:]), np.flatnonzero(is_edge & padded[:-1])
+
+
+def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return find_runs((data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09), bounds)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
