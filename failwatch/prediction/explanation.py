@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from failwatch.functions import windows
 from failwatch.functions.reshape import stack
-from failwatch.prediction.ensembles import log_odds_trees
+from failwatch.prediction.ensembles import feature_matrix, feature_values, linked
 from failwatch.prediction.features import FEATURES
-from failwatch.prediction.model import BreachModel, feature_values
+from failwatch.prediction.model import BreachModel
 from failwatch.prediction.shapley import expected_value, shapley_values, tabulate
 
 
@@ -17,14 +17,14 @@ def explain(model: BreachModel, fails: DataFrame) -> DataFrame:
 
     Tasks are sent the tabulated trees, whose size follows from the settings alone: 6 MB for 300 trees of depth 5.
     """
-    trees = log_odds_trees(fails.sparkSession, model.trees)
+    trees = list(map(linked, model.trees))
     for tree in trees:
         tabulate(tree)
     width = len(FEATURES)
 
     @F.arrow_udf("array<double>")
     def contributions(rows: pa.Array) -> pa.Array:
-        values = shapley_values(trees, rows.flatten().to_numpy().reshape(-1, width))
+        values = shapley_values(trees, feature_matrix(rows))
         return pa.FixedSizeListArray.from_arrays(values.ravel(), width).cast(pa.list_(pa.float64()))
 
     base_value = F.lit(float(sum(map(expected_value, trees))))

@@ -15,13 +15,14 @@ import numpy as np
 
 @dataclass
 class Node:
-    """A leaf, or a split whose second child takes the values above the threshold."""
+    """A leaf, or a split whose second child takes the values above the threshold, and NaN unless ``nulls_left``."""
 
     value: float
     rows: int
     feature: int = -1
     threshold: float = 0.0
     children: tuple[Node, ...] = ()
+    nulls_left: bool = True
     lookups: dict[int, np.ndarray] = field(default_factory=dict)
 
 
@@ -57,7 +58,8 @@ def shapley_values(trees: list[Node], rows: np.ndarray) -> np.ndarray:
     pending = [(tree, 0) for tree in trees if tree.children]
     while pending:
         node, above = pending.pop()
-        pattern = above * 2 + (columns[node.feature] > node.threshold)
+        column = columns[node.feature]
+        pattern = above * 2 + (column > node.threshold if node.nulls_left else ~(column <= node.threshold))
         for feature, lookup in node.lookups.items():
             values[feature] += lookup.take(pattern)
         pending.extend((child, pattern) for child in node.children if child.children)

@@ -7,6 +7,7 @@ from failwatch.functions import rules
 from failwatch.plans import modelling
 from failwatch.prediction import evaluation, explanation, features, model, monitoring, splitting
 from failwatch.prediction.features import DESCRIPTION
+from failwatch.prediction.settings import Settings
 from failwatch.queries.inputs import read_clean, read_enriched_notices
 from failwatch.sources import scratch
 from failwatch.sources.warehouse import Warehouse
@@ -73,10 +74,16 @@ def breach_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breach_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the breach model with early stopping on ROC area, and show round by round why it stopped where it did."""
-    settings = model.Settings(stop_on="auc")
+    settings = Settings(stop_on="auc")
     return monitoring.learning_curve(*model.train(read_clean(spark, data_dir), settings), settings.max_rounds)
 
 
+def breach_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the breach model, and list every split and leaf with the totals behind it, for model review."""
+    trained, _ = model.train(read_clean(spark, data_dir))
+    return monitoring.tree_listing(trained)
+
+
 def breach_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the breach model, and compare its scores, read as risks, with the breach rates of the held-out rows."""
     return monitoring.calibration(*model.train(read_clean(spark, data_dir)))

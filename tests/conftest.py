@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from failwatch.prediction import model
+from failwatch.prediction.settings import Settings
 from failwatch.queries.inputs import read_clean
 from failwatch.session import build_session
 from failwatch.sources.warehouse import Warehouse
@@ -62,18 +63,16 @@ def medium_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def trained(spark: SparkSession, medium_dir: str) -> tuple[model.BreachModel, DataFrame]:
-    """The production breach model and its split. It stops early, so the rounds that are spared change nothing."""
-    fitted, rows = model.train(read_clean(spark, medium_dir), model.Settings(max_rounds=100))
-    assert len(fitted.validation) < 100
-    return fitted, rows
+    """The production breach model and its split."""
+    return model.train(read_clean(spark, medium_dir))
 
 
 @pytest.fixture
 def shared_fit(trained: tuple[model.BreachModel, DataFrame], monkeypatch: pytest.MonkeyPatch) -> None:
     """Hand that model to jobs on ``medium_dir``. Training is repeatable, so they would only fit the same one again."""
 
-    def already_trained(_clean: DataFrame, settings: model.Settings = model.Settings()) -> tuple:
-        assert settings == model.Settings()
+    def already_trained(_clean: DataFrame, settings: Settings = Settings()) -> tuple:
+        assert settings == Settings()
         return trained
 
     monkeypatch.setattr(model, "train", already_trained)

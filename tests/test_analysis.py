@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkRuntimeError
-from pyspark.ml.classification import GBTClassifier
 
 from failwatch.operators.cleaning import CLEAN_COLUMNS
 from failwatch.plans import analysis, dashboard, loading, modelling, reporting
-from failwatch.prediction.model import BreachModel, Settings
+from failwatch.prediction import boosting
+from failwatch.prediction.model import BreachModel
+from failwatch.prediction.settings import Settings
 from failwatch.queries import jobs
 from failwatch.queries.definitions import definition
 from failwatch.sources import master_files
@@ -114,7 +115,7 @@ def test_a_failed_model_leaves_its_figure_empty_and_the_run_goes_on(spark, finis
         raise PySparkRuntimeError("no fit")
 
     warehouse = Warehouse(spark, shutil.copytree(finished.root, str(tmp_path / "copy")))
-    monkeypatch.setattr(GBTClassifier, "fit", fail_to_fit)
+    monkeypatch.setattr(boosting, "_one_pass", fail_to_fit)
     analysis.run_analysis(warehouse, small_dir, phases=["model", "dashboard"])
     summary = warehouse.read(analysis.SUMMARY).first()
     assert summary.auc is None and summary.mape is not None

@@ -1,13 +1,10 @@
 """The columns, types and laws of the queries whose results SQL cannot state."""
 
-from functools import partial
-
 import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
 from failwatch.plans import reporting
-from failwatch.prediction import model
 from failwatch.queries.catalog import QUERIES
 from failwatch.queries.definitions import definition
 from tests.comparing import roc_area, run_sql
@@ -87,8 +84,7 @@ def test_every_valid_notice_gets_a_warning_score(run, shared_fit, stated):
     assert roc_area(settled.settlement_lag_days >= 4, settled.probability) >= 0.7
 
 
-def test_the_past_predicts_the_latest_quarter(run, stated, monkeypatch):
-    monkeypatch.setattr(model, "backtest", partial(model.backtest, settings=model.Settings(max_rounds=100)))
+def test_the_past_predicts_the_latest_quarter(run, stated):
     rows, labelled = run("breach_model_backtest", f"{FAIL}, {SCORE}"), stated("ftd_clean").query("slo_breach in (0, 1)")
     assert len(rows) == labelled.groupby(["year", "quarter"]).size().iloc[-1]
     assert roc_area(rows.slo_breach, rows.probability) >= 0.72 and rows.predicted[rows.slo_breach == 1].mean() >= 0.45
@@ -102,6 +98,40 @@ def test_risks_match_the_observed_rates(run, shared_fit, scored, held_out):
     assert set(bands.labelled_rows) == {len(scored)} and set(bands.class_weight) == {scored.weight.max()}
     assert bands.breaches[5:].sum() * 2 >= bands.breaches.sum() == held_out.slo_breach.sum()
     assert ((bands.mean_risk - bands.observed_rate).abs() * bands.records).sum() <= 0.05 * len(held_out)
+    assert roc_area(held_out.slo_breach, held_out.probability * 10 // 1) >= 0.68
+
+
+def test_the_learning_curve_covers_all_300_rounds(run, shared_fit, held_out_area):
+    columns = "round int, labelled_rows bigint, status string, validation_auc double, test_auc double"
+    curve = run("breach_learning_curve", columns).set_index("round").sort_index()
+    best = curve.validation_auc.idxmax()
+    assert list(curve.status) == ["kept"] * best + ["dropped"] * 25 + ["not_run"] * (275 - best)
+    assert 0.73 <= curve.test_auc[best] <= 0.95 and curve.test_auc[best] == held_out_area
+
+
+def test_the_published_trees_add_up_and_give_the_scores(run, shared_fit, held_out):
+    splits = "round int, node int, feature string, threshold double, nulls_left boolean"
+    totals = ["node_rows", "gradient_sum", "hessian_sum"]
+    figures = "node_rows bigint, gradient_sum double, hessian_sum double, leaf_value double, rounds_fitted int"
+    nodes = run("breach_model_trees", f"{splits}, {figures}")
+    assert set(nodes.rounds_fitted) == {nodes["round"].max() + 25}
+    assert nodes.groupby("round").feature.nunique().max() <= 9
+
+    leaves, children = nodes[nodes.feature.isna()], nodes[nodes.node > 1]
+    pull = np.sign(leaves.gradient_sum) * (leaves.gradient_sum.abs() - 0.1).clip(lower=0)
+    np.testing.assert_allclose(leaves.leaf_value, -0.05 * pull / (leaves.hessian_sum + 1))
+    parents = nodes.dropna(subset="feature").sort_values(["round", "node"])
+    np.testing.assert_array_equal(children.groupby(["round", children.node // 2])[totals].sum(), parents[totals])
+
+    by_number = {(node.round, node.node): node for node in nodes.itertuples()}
+    for _, row in held_out.sort_values("fail_rate_pct", na_position="first").head(200).iterrows():
+        log_odds = 0
+        for node in (by_number[tree, 1] for tree in range(1, nodes["round"].max() + 1)):
+            while node.feature:
+                goes_left = node.nulls_left if np.isnan(row[node.feature]) else row[node.feature] <= node.threshold
+                node = by_number[node.round, 2 * node.node + (not goes_left)]
+            log_odds += node.leaf_value
+        assert row.probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 def test_the_full_run_sums_up_its_phases(run, shared_fit, stated, held_out_area):
