@@ -3,8 +3,12 @@
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_SPARE = ".spare"
+_UNREADABLE = object()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,26 +21,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from that system's root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+
 def write_note(spark: SparkSession, path: str, note: dict | None) -> None:
-    """Write a small JSON note. ``None`` withdraws the note that was there."""
+    """Write a small JSON note. ``None`` withdraws the note that was there.
+
+    A note is kept twice, and one copy is whole while the other is written. Readers therefore find the old or the new
+    note wherever a crash comes, also on file systems that cannot rename over a file in one step.
+    """
+    copies = [path + _SPARE, path]
+    for copy in reversed(copies) if _read_copy(spark, path) is _UNREADABLE else copies:
+        _write_copy(spark, copy, json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """Read a note; ``None`` if it was withdrawn or never written to the end."""
+    copies = (_read_copy(spark, copy) for copy in (path, path + _SPARE))
+    return next((note for note in copies if note is not _UNREADABLE), None)
+
+
+def _write_copy(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> dict | None:
-    """Read a note; ``None`` if it is absent, withdrawn or was cut short by a crash."""
+def _read_copy(spark: SparkSession, path: str) -> object:
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return None
+        return _UNREADABLE
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
-        return None
+        return _UNREADABLE
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return _UNREADABLE
     finally:
         stream.close()
 
@@ -46,7 +81,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""

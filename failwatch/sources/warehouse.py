@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import copy
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from failwatch.operators.keyed import matching_values, without_keys
@@ -19,6 +23,8 @@ log = logging.getLogger(__name__)
 DATE_LAYOUTS = {"month": ("month_start", "settlement_date"), "day": ("settlement_date",)}
 
 _EXPORTS = "exports"
+_NOTES = "_tables"
+_VERSION = "version"
 _WRITERS_PER_PARTITION = 8
 
 # By default, the finished tasks of a crashed append stay hidden until the next append publishes them with its own.
@@ -30,10 +36,19 @@ class UnfinishedTable(LookupError):
     """The table was never written, or the job that was writing it stopped and must be run again."""
 
 
+class StoredTable(NamedTuple):
+    """Where the current version of a table lies, and how to read it."""
+
+    folder: str
+    schema: StructType
+    layout: Sequence[str]
+
+
 class Warehouse:
     """Plain Parquet folders under one root, for one writer per table at a time.
 
-    A table counts as finished only once a note in ``_tables`` describes it, so a half-written one is never read.
+    A note in ``_tables`` names the folder of each table's current version. A replacement is written into a new folder
+    and the note is switched afterwards, so readers see all of the old rows or all of the new ones, wherever it stops.
     A *layout* names the column that partitions a table, followed by those that sort its files.
 
     Given a ``run_id``, each table is replaced only once under it, so a restarted run skips what it has finished.
@@ -46,6 +61,7 @@ class Warehouse:
         self.run_id = run_id
         self.date_layout = DATE_LAYOUTS[partition_by]
         self._staged: dict[str, files.OwnFolder] = {}
+        self._own_versions: dict[str, list[files.OwnFolder]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -79,43 +95,93 @@ class Warehouse:
         """Whether a table was written to the end."""
         return self._note(name) is not None
 
+    def tables(self) -> list[str]:
+        """The names of the tables that can be read now."""
+        notes = (note.removesuffix(".json") for note in files.names_in(self.spark, self.path(_NOTES)))
+        return [name for name in notes if "." not in name and self.has(name) and not self._pending_merge(name)]
+
+    def unused_folders(self) -> list[str]:
+        """The versions that no table points to. A run removes only its own, and leaves the others to the owner."""
+        versions = (self.path(name, entry) for name in self.tables() for entry in self._versions(name))
+        return sorted(set(versions) - {self.describe(name).folder for name in self.tables()})
+
     def is_done(self, name: str) -> bool:
         """Whether the current run has already written a table."""
         return self.run_id is not None and (self._note(name) or {}).get("run_id") == self.run_id
 
+    def describe(self, name: str) -> StoredTable:
+        """The folder, schema and layout of a finished table."""
+        if self._pending_merge(name):
+            raise UnfinishedTable(self.path(name))
+        return self._stored(name)
+
     def read(self, name: str) -> DataFrame:
         """Read a finished table, and offer it to Spark SQL as a view of the same name."""
-        note = self._note(name)
-        if note is None or self._note(f"{name}.merge"):
-            raise UnfinishedTable(self.path(name))
-        schema = StructType.fromJson(note["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        rows = self._scan(name)
         rows.createOrReplaceTempView(name)
         return rows
 
     def read_partitions(self, name: str, touched_by: DataFrame) -> DataFrame:
         """Read only the partitions of a table that the given rows fall into."""
-        stored, layout = self.read(name), self._note(name)["layout"]
+        stored, layout = self.read(name), self._stored(name).layout
         return stored.where(matching_values(touched_by, layout[0])) if layout else stored
 
     def replace(self, name: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table, and return it read back."""
+        """Create or replace a table, and return it read back. The rows may be derived from the table itself."""
         if not self.is_done(name):
-            self.withdraw(name)
-            self._write(name, rows, layout, "overwrite", partitionOverwriteMode="static")
-            self.declare(name, rows.schema, layout)
+            self._write_version(name, _arranged(rows, layout), layout)
         return self.read(name)
 
+    def replace_observing(
+        self, name: str, rows: DataFrame, figures: Mapping[str, Column], layout: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Like ``replace``, and also return one row of aggregates, none of them distinct, for no further scan.
+
+        The writing tasks take them, after the last shuffle. There a task counts once, however often it is retried.
+        """
+        aggregates, seen = [figure.alias(label) for label, figure in figures.items()], {}
+        if not self.is_done(name):
+            observation = Observation()
+            self._write_version(name, _arranged(rows, layout).observe(observation, *aggregates), layout)
+            seen = observation.get
+        stored = self.read(name)
+        scanned = stored.agg(*aggregates)
+        if not seen:
+            return stored, scanned
+        return stored, self.spark.createDataFrame(pa.Table.from_pylist([seen], to_arrow_schema(scanned.schema)))
+
+    @contextmanager
+    def drafting(self) -> Iterator[Warehouse]:
+        """A view of the warehouse in which tables can be replaced, withdrawn and checked without others seeing it.
+
+        If the block ends normally, its changes are published in the order in which they were made, which takes one
+        small note each. If it raises, every table stays as it was. Appends, merges and exports are not held back.
+        """
+        draft = _Draft(self)
+        try:
+            yield draft
+        except BaseException:
+            for _, version in draft.versions:
+                version.remove()
+            raise
+        for name, note in draft.notes.items():
+            self._write_note(name, note)
+        for name, version in draft.versions:
+            self._adopt(name, version)
+            if self.has(name):
+                self._refresh_view(name)
+
     def export(self, name: str, rows: DataFrame, order: Sequence[Column] = ()) -> None:
         """Create or replace a CSV export. With an ``order``, it is one sorted file."""
         csv_files.write_csv(rows, self.claim(_EXPORTS, name), "overwrite", order)
 
-    def declare(self, name: str, schema: StructType, layout: Sequence[str] = ()) -> None:
-        """Make the files in a table's folder readable by its name."""
-        self._write_note(name, {"schema": schema.jsonValue(), "layout": list(layout), "run_id": self.run_id})
+    def declare(self, name: str, schema: StructType, layout: Sequence[str] = (), version: str | None = None) -> None:
+        """Make the files in a table's folder, or in one ``version`` inside it, readable by its name."""
+        note = {"schema": schema.jsonValue(), "layout": list(layout), "version": version, "run_id": self.run_id}
+        self._write_note(name, note)
 
     def withdraw(self, name: str) -> None:
-        """Stop offering a table that is outdated. Its files stay until it is replaced."""
+        """Stop offering a table that is outdated. Its files stay."""
         for note in filter(self._note, (name, f"{name}.merge")):
             self._write_note(note, None)
 
@@ -125,7 +191,7 @@ class Warehouse:
             self.replace(name, rows, layout)
             return
         self.finish_merge(name)
-        self._write(name, rows, self._note(name)["layout"], "append", **_PUBLISH_PER_TASK)
+        self._write(name, rows, "append", **_PUBLISH_PER_TASK)
         self._refresh_view(name)
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Sequence[str] = ()) -> None:
@@ -161,16 +227,14 @@ class Warehouse:
         self._staged[staged.path] = staged
         with scratch.cached(rows):
             combine(self.read_partitions(name, rows), rows).write.parquet(staged.path)
-        self._write_note(f"{name}.merge", {"staged": staged.path})
+        self._write_note(f"{name}.merge", {"staged": staged.path, "version": self._note(name).get("version")})
         self.finish_merge(name)
 
     def finish_merge(self, name: str) -> None:
         """Publish a table's staged merge, if one is waiting. A writer that reads before it merges calls this first."""
-        pending = self._note(f"{name}.merge")
-        if pending:
-            note = self._note(name)
-            staged = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(pending["staged"])
-            self._write(name, staged, note["layout"], "overwrite", partitionOverwriteMode="dynamic")
+        if pending := self._pending_merge(name):
+            staged = self.spark.read.schema(self._stored(name).schema).parquet(pending["staged"])
+            self._write(name, staged, "overwrite", partitionOverwriteMode="dynamic")
             self._write_note(f"{name}.merge", None)
             self._refresh_view(name)
             if pending["staged"] in self._staged:
@@ -182,12 +246,44 @@ class Warehouse:
         """A view remembers the files that it has listed, so it is made anew whenever they change."""
         self.read(name)
 
-    def _write(self, name: str, rows: DataFrame, layout: Sequence[str], mode: str, **options: str) -> None:
-        if layout:
-            # A partition is gathered into a few files. Rebalancing splits it further for as long as they are too large.
-            salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
-            rows = salted.hint("rebalance", layout[0], "_salt").drop("_salt").sortWithinPartitions(*layout)
-        rows.write.mode(mode).options(**options).partitionBy(*layout[:1]).parquet(self.claim(name))
+    def _stored(self, name: str) -> StoredTable:
+        if (note := self._note(name)) is None:
+            raise UnfinishedTable(self.path(name))
+        folder = self.path(name, note["version"]) if note.get("version") else self.path(name)
+        return StoredTable(folder, StructType.fromJson(note["schema"]), note["layout"])
+
+    def _scan(self, name: str) -> DataFrame:
+        folder, schema, _ = self.describe(name)
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+    def _versions(self, name: str) -> list[str]:
+        return [entry for entry in files.names_in(self.spark, self.path(name)) if entry.startswith(f"{_VERSION}-")]
+
+    def _pending_merge(self, name: str) -> dict | None:
+        """A merge that stopped halfway is void once its table has been replaced."""
+        pending = self._note(f"{name}.merge")
+        return pending if pending and pending.get("version") == (self._note(name) or {}).get("version") else None
+
+    def _write_version(self, name: str, rows: DataFrame, layout: Sequence[str]) -> None:
+        version = files.OwnFolder(self.spark, self.claim(name), _VERSION)
+        try:
+            rows.write.partitionBy(*layout[:1]).parquet(version.path)
+        except BaseException:
+            version.remove()
+            raise
+        self.declare(name, rows.schema, layout, version.name)
+        self._adopt(name, version)
+
+    def _adopt(self, name: str, version: files.OwnFolder) -> None:
+        """Of the versions that this run has published, keep the current one and, for readers still at it, the last."""
+        own = self._own_versions.setdefault(name, [])
+        own.append(version)
+        while len(own) > 2:
+            own.pop(0).remove()
+
+    def _write(self, name: str, rows: DataFrame, mode: str, **options: str) -> None:
+        folder, _, layout = self._stored(name)
+        _arranged(rows, layout).write.mode(mode).options(**options).partitionBy(*layout[:1]).parquet(folder)
 
     def _note(self, name: str) -> dict | None:
         return files.read_note(self.spark, self._note_path(name))
@@ -196,4 +292,34 @@ class Warehouse:
         files.write_note(self.spark, self._note_path(name), note)
 
     def _note_path(self, name: str) -> str:
-        return self.path("_tables", f"{name}.json")
+        return self.path(_NOTES, f"{name}.json")
+
+
+class _Draft(Warehouse):
+    """Keeps its notes to itself, and makes no views."""
+
+    def __init__(self, warehouse: Warehouse):
+        vars(self).update(vars(warehouse))
+        self.notes: dict[str, dict | None] = {}
+        self.versions: list[tuple[str, files.OwnFolder]] = []
+        self._published = warehouse
+
+    def read(self, name: str) -> DataFrame:
+        return self._scan(name)
+
+    def _adopt(self, name: str, version: files.OwnFolder) -> None:
+        self.versions.append((name, version))
+
+    def _note(self, name: str) -> dict | None:
+        return self.notes[name] if name in self.notes else self._published._note(name)
+
+    def _write_note(self, name: str, note: dict | None) -> None:
+        self.notes[name] = note
+
+
+def _arranged(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Gather each partition into a few sorted files. Rebalancing splits it further as long as they are too large."""
+    if not layout:
+        return rows
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    return salted.hint("rebalance", layout[0], "_salt").drop("_salt").sortWithinPartitions(*layout)

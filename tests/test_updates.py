@@ -48,7 +48,7 @@ def test_a_refresh_survives_an_interruption_and_never_reads_other_months(spark,
     loading.store_clean(book, table(spark, "fail_events", stored))
     reporting.build_tables(book, [reporting.DAILY])
     # January's files are spoilt on purpose: reading them would fail the job.
-    [january] = Path(book.path(loading.CLEAN)).glob(f"{book.date_layout[0]}=2024-01-*")
+    [january] = Path(book.describe(loading.CLEAN).folder).glob(f"{book.date_layout[0]}=2024-01-*")
     for path in january.glob("*.parquet"):
         path.write_bytes(b"spoilt")
 
