@@ -28,14 +28,10 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", order: Se
     spelled_out.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=0 if order else _RECORDS_PER_FILE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], split_files: bool = False) -> DataFrame:
-    """Read the fields of CSV files as text. Another header or a wrong number of fields is an error.
-
-    Each file is read by one task, which lets quoted text hold line breaks. With ``split_files`` many tasks share a
-    file, and such a line break is an error too.
-    """
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read the fields of an export as text, in order. Another header or a wrong number of fields is an error."""
     return (
         spark.read.schema(schemas.layout(**dict.fromkeys(columns, schemas.TEXT)))
         .options(**_DIALECT, nullValue=_NO_TEXT, enforceSchema=False, mode="FAILFAST")
-        .csv(path, multiLine=not split_files)
+        .csv(path, multiLine=True)
     )

@@ -1,17 +1,15 @@
 """The 20-column master file, and later deliveries in its layout."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from failwatch.functions import text, windows
+from failwatch.functions import text
 from failwatch.schemas import MASTER, TEXT
-from failwatch.sources import csv_files, scratch
+from failwatch.sources import csv_files, scratch, text_files
 
 HEADER = ",".join(MASTER.names)
 
-# A field is either enclosed in quotes, with inner quotes doubled, or runs to the next comma.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _TYPED_FIELDS = [field for field in MASTER if field.dataType != TEXT]
 
 
@@ -20,40 +18,25 @@ def write_master(events: DataFrame, path: str, mode: str = "errorifexists") -> N
     csv_files.write_csv(events.select(*MASTER.names), path, mode)
 
 
-def read_master(spark: SparkSession, path: str, one_record_per_line: bool = False) -> DataFrame:
-    """Read a master file, or a folder of them, with the declared schema. A bad value fails the job.
+def read_master(spark: SparkSession, path: str) -> DataFrame:
+    """Read a master file, or a folder of them, with the declared schema. A malformed record fails the job.
 
-    Quoted text may hold line breaks, so each file is read by one task, and ``write_master`` makes many moderate ones.
-    For a huge file from elsewhere, promising ``one_record_per_line`` lets many tasks share it.
+    Many tasks share each file, also if its quoted text holds line breaks. Empty text is null unless it is quoted.
     """
+    line, fields = F.col("line"), F.col("fields")
 
     def typed(field: StructField) -> Column:
         raw = F.col(field.name)
-        complaint = F.raise_error(F.concat(F.lit(f"Bad value for {field.name}: "), raw))
+        if field.dataType == TEXT:
+            return F.when((raw != "") | F.col("has_quotes"), raw)
+        complaint = text_files.complaint(f"Bad value for {field.name}", raw)
         return F.when(raw != "", F.coalesce(text.parse(raw, field.dataType), complaint))
 
-    fields = csv_files.read_csv_text(spark, path, MASTER.names, split_files=one_record_per_line)
-    return fields.withColumns({field.name: typed(field) for field in _TYPED_FIELDS})
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of delivered files as ``file_name``, ``line_no`` (from 1) and ``line``.
-
-    A large file is read in splits. Each split numbers its own lines, and only the splits' sizes are added up in order.
-    """
-    lines = scratch.materialize(
-        spark.read.text(path).select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = lines.groupBy("file_name", "split").agg(F.max("serial").alias("last"), F.count("*").alias("lines"))
-    lines_so_far = F.sum("lines").over(windows.so_far(Window.partitionBy("file_name").orderBy("split")))
-    shifts = scratch.materialize(splits.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift")))
-    numbered = lines.join(shifts, ["file_name", "split"])
-    return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    whole = F.when(F.array_size(fields) == len(MASTER), fields).otherwise(text_files.complaint("Bad record", line))
+    columns = (fields[place].alias(name) for place, name in enumerate(MASTER.names))
+    records = text_files.read_records(spark, path, HEADER).withColumn("fields", text_files.split_fields(line))
+    raw = records.withColumn("fields", whole).select("file", line.contains('"').alias("has_quotes"), *columns)
+    return raw.select(*(typed(field).alias(field.name) for field in MASTER))
 
 
 def is_good_header() -> Column:
@@ -71,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The fields become columns before they are typed. Otherwise the generated code grows too long for the JVM to compile.
     """
-    fields = lines.withColumn("fields", _split_fields(F.col("line"))).select(
+    fields = lines.withColumn("fields", text_files.split_fields(F.col("line"))).select(
         *lines.columns,
         F.array_size("fields").alias("width"),
         *(F.get("fields", place).alias(f"raw_{name}") for place, name in enumerate(MASTER.names)),
@@ -89,15 +72,3 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(lines.where(is_data_line()).join(accepted, "file_name", "left"))
     fault = F.when(F.col("accepted"), F.col("fault")).otherwise("refused file")
     return parsed.withColumn("fault", fault).drop("accepted")
-
-
-def _split_fields(line: Column) -> Column:
-    """A line's fields, or null if its quotes do not pair up. Most lines have no quotes and are simply split."""
-    closed = F.concat(line, F.lit(","))
-    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")), _unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), unquoted)
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

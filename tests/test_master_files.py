@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from failwatch.operators import quality
 from failwatch.plans import loading
 from failwatch.schemas import MASTER
-from failwatch.sources import master_files
+from failwatch.sources import master_files, text_files
 from failwatch.sources.master_files import HEADER
 from tests.builders import csv_line, delivery, fail, table, values
 from tests.comparing import assert_same_rows
@@ -56,7 +56,7 @@ def test_a_file_with_one_record_per_line_is_read_by_many_tasks(spark, tmp_path,
     rows = [fail(quantity_failed=number, fail_reason='say "hi", then', sector=None) for number in range(200)]
     path = tmp_path / "master.csv"
     path.write_text("\n".join([HEADER, *map(csv_line, rows)]))
-    events = master_files.read_master(spark, str(path), one_record_per_line=True)
+    events = master_files.read_master(spark, str(path))
     assert events.rdd.getNumPartitions() > 3
     assert_same_rows(events, table(spark, "fail_events", rows))
 
@@ -67,6 +67,8 @@ def test_a_file_with_one_record_per_line_is_read_by_many_tasks(spark, tmp_path,
         [HEADER, csv_line(fail(price_usd="n/a"))],
         [HEADER, csv_line(fail(settlement_date="2024-02-30"))],
         [HEADER, csv_line(fail()) + ",extra"],
+        [HEADER, csv_line(fail()), HEADER],
+        [HEADER, csv_line(fail()).replace("Software", '"Soft"ware')],
         [HEADER.replace("ticker,sector", "sector,ticker"), csv_line(fail())],
     ],
 )
@@ -137,4 +139,4 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     for name, lines in files.items():
         Path(tmp_path, name).write_bytes("\r\n".join(lines).encode())
     expected = table(spark, "master_csv_lines", [row for name, lines in files.items() for row in delivery(name, lines)])
-    assert_same_rows(master_files.read_lines(spark, str(tmp_path)), expected)
+    assert_same_rows(text_files.read_lines(spark, str(tmp_path)), expected)
