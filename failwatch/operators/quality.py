@@ -7,24 +7,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import exact, measures, rules, windows
-from failwatch.functions.calendar import TradingCalendar, is_weekday
+from failwatch.functions.calendar import WEEKDAYS, TradingCalendar, is_weekday
 from failwatch.functions.reshape import stack
 from failwatch.schemas import MASTER, MASTER_KEY
 from failwatch.sources import master_files, scratch
 
+SLO_STATUSES = ("Green", "Yellow", "Red")
 
-def data_quality_audit(events: DataFrame) -> DataFrame:
-    """A one-row profile of the raw fails. Use ``rejected_fails`` to account for every row that cleaning drops."""
-    return events.agg(
-        measures.records().alias("total_records"),
-        F.count_distinct("ticker").alias("unique_tickers"),
-        F.count_distinct("counterparty_id").alias("unique_counterparties"),
-        F.count_distinct("settlement_date").alias("unique_dates"),
-        F.count_if(F.col("quantity_failed").isNull()).alias("null_quantity"),
-        F.count_if(F.col("price_usd") <= 0).alias("zero_or_neg_price"),
-        F.count_if(~rules.has_valid_lag()).alias("invalid_lag"),
-        F.min("settlement_date").alias("earliest_date"),
-        F.max("settlement_date").alias("latest_date"),
+
+def data_quality_audit(events: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """A one-row profile of the raw fails. Use ``rejected_fails`` to account for every row that cleaning drops.
+
+    If their ``raw_figures`` have been ``observed`` already, only the two id columns are read.
+    """
+    ids = {"unique_tickers": F.count_distinct("ticker"), "unique_counterparties": F.count_distinct("counterparty_id")}
+    if observed is None:
+        figures = events.agg(*_named(raw_figures() | ids))
+    else:
+        figures = observed.withColumn("ids", events.select(F.struct(*_named(ids))).scalar()).select("*", "ids.*")
+    faults = "null_quantity", "zero_or_neg_price", "invalid_lag"
+    return figures.select("total_records", *ids, "unique_dates", *faults, "earliest_date", "latest_date")
+
+
+def raw_figures() -> dict[str, Column]:
+    """Aggregates of the raw fails that can be observed while these are written."""
+    return coverage_figures() | {
+        "unique_dates": F.size(F.collect_set("settlement_date")).cast("long"),
+        "null_quantity": F.count_if(F.col("quantity_failed").isNull()),
+        "zero_or_neg_price": F.count_if(F.col("price_usd") <= 0),
+        "invalid_lag": F.count_if(~rules.has_valid_lag()),
+    }
+
+
+def coverage_figures() -> dict[str, Column]:
+    """The row count, price range and date continuity of any load. The calendar bounds the set of its dates.
+
+    ``skipped_weekdays`` counts the Mondays to Fridays without rows between the first date and the last.
+    """
+    day = F.col("settlement_date")
+    spanned = WEEKDAYS.index_of(F.max(day)) - WEEKDAYS.index_of(F.date_sub(F.min(day), 1))
+    return {
+        "total_records": measures.records(),
+        "min_price": F.min("price_usd"),
+        "max_price": F.max("price_usd"),
+        "earliest_date": F.min(day),
+        "latest_date": F.max(day),
+        "skipped_weekdays": F.coalesce(spanned, F.lit(0)) - F.size(F.collect_set(F.when(is_weekday(day), day))),
+    }
+
+
+def clean_figures() -> dict[str, Column]:
+    """Aggregates of the clean fails that can be observed while these are written."""
+    figures = {"clean_records": measures.records(), **_integrity_counts()}
+    for status in SLO_STATUSES:
+        has_status = F.col("slo_status") == status
+        figures[f"{status}_records"] = F.count_if(has_status)
+        figures[f"{status}_value"] = exact.total(F.when(has_status, F.col("fail_value_usd")), exact.MONEY_PLACES)
+    return figures
+
+
+def load_totals(fails: DataFrame) -> DataFrame:
+    """The control totals by which a stored table can be held against the master that it was loaded from."""
+    coverage = coverage_figures()
+    return fails.agg(
+        measures.records().alias("row_count"),
+        F.sum("quantity_failed").alias("total_shares_failed"),
+        measures.value_total().cast("double").alias("total_fail_value"),
+        *(coverage[name].alias(name) for name in ("min_price", "max_price", "earliest_date", "latest_date")),
     )
 
 
@@ -44,24 +93,42 @@ def master_summary(master: DataFrame) -> DataFrame:
     )
 
 
-def integrity_checks(clean: DataFrame) -> DataFrame:
-    """How many clean fails lack a ticker, a counterparty or a positive value."""
-    checks = {
-        "Records with missing ticker": F.col("ticker").isNull(),
-        "Records with missing counterparty": F.col("counterparty_id").isNull(),
-        "Records with zero fail value": F.col("fail_value_usd") <= 0,
-    }
-    counts = clean.agg(*(F.count_if(failed).alias(name) for name, failed in checks.items()))
+def integrity_checks(clean: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """How many clean fails lack a ticker, a counterparty or a positive value.
+
+    If their ``clean_figures`` have been ``observed`` already, the fails are not read.
+    """
+    checks = _integrity_counts()
+    counts = clean.agg(*_named(checks)) if observed is None else observed
     return counts.unpivot([], list(checks), "check_name", "failures")
 
 
-def slo_summary(clean: DataFrame) -> DataFrame:
-    """How records and value divide among the Green, Yellow and Red statuses."""
-    statuses = clean.groupBy("slo_status").agg(
-        measures.records().alias("records"), measures.value_in(measures.BILLION).alias("fail_value_billions")
-    )
+def slo_summary(clean: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """How records and value divide among the Green, Yellow and Red statuses.
+
+    If their ``clean_figures`` have been ``observed`` already, the fails are not read.
+    """
+    totals = {"records": measures.records(), "value": measures.value_total()}
+    if observed is None:
+        statuses = clean.groupBy("slo_status").agg(*_named(totals))
+    else:
+        cases = {status: {name: F.col(f"{status}_{name}") for name in totals} for status in SLO_STATUSES}
+        statuses = observed.select(stack("slo_status", cases)).where(F.col("records") > 0)
     share = windows.share("records").alias("pct_of_total")
-    return statuses.select("slo_status", "records", share, "fail_value_billions").orderBy("slo_status")
+    billions = exact.round_ratio(F.col("value"), measures.BILLION, 2).alias("fail_value_billions")
+    return statuses.select("slo_status", "records", share, billions).orderBy("slo_status")
+
+
+def _integrity_counts() -> dict[str, Column]:
+    return {
+        "Records with missing ticker": F.count_if(F.col("ticker").isNull()),
+        "Records with missing counterparty": F.count_if(F.col("counterparty_id").isNull()),
+        "Records with zero fail value": F.count_if(F.col("fail_value_usd") <= 0),
+    }
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def repeated_keys(events: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
 """From master files to the stored raw and clean tables, with the checks that accompany every load."""
 
-from pyspark.sql import DataFrame
+import logging
+import re
+from dataclasses import dataclass
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from failwatch.operators import quality
@@ -10,9 +17,13 @@ from failwatch.schemas import MASTER
 from failwatch.sources import master_files, scratch
 from failwatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RAW = "ftd_raw"
 CLEAN = "ftd_clean"
 REJECTED = "ftd_rejected"
+LOAD_CHECKS = "load_checks"
+LOAD_ATTEMPTS = "load_attempts"
 QUARANTINED_LINES = "quarantined_lines"
 APPLIED_FILES = "applied_files"
 STANDING_BEFORE = "standing_before_restatement"
@@ -22,15 +33,46 @@ MASTER_SUMMARY = "notice_master_summary"
 # Where a delivered row came from. The stored clean table has both columns, null for rows of the master file.
 ORIGIN = ("file_name", "line_no")
 
+_CAUSE_LENGTH = 1000
+
+
+class LoadRefused(ValueError):
+    """A master was read without fault, but is outside the limits."""
+
+
+@dataclass(frozen=True)
+class Limits:
+    """What a master must meet before it replaces the stored one. A file that was cut short often still parses."""
+
+    min_records: int = 0
+    max_price: float = float("inf")
+    max_skipped_weekdays: float = float("inf")
+
+    def enforce(self, checks: Row) -> None:
+        """Refuse a load, given its row of ``LOAD_CHECKS``."""
+        is_outside = {
+            "total_records": checks.total_records < self.min_records,
+            "max_price": (checks.max_price or 0) > self.max_price,
+            "skipped_weekdays": checks.skipped_weekdays > self.max_skipped_weekdays,
+        }
+        if faults := [f"{name} is {checks[name]}" for name in is_outside if is_outside[name]]:
+            raise LoadRefused(f"Outside the limits: {', '.join(faults)}")
+
 
 def store_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Create or replace the clean table, partitioned by date. Files appended to the old one count as new again."""
+    """Create or replace the clean table, partitioned by date."""
+    with warehouse.drafting() as draft:
+        return draft.replace(CLEAN, _superseding_clean(draft, raw), draft.date_layout)
+
+
+def _superseding_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The rows of a new clean table. Files that were appended to the old one count as new again."""
     if not warehouse.is_done(CLEAN):
         warehouse.withdraw(APPLIED_FILES)
         warehouse.withdraw(STANDING_BEFORE)
     if "file_name" not in raw.columns:
         raw = raw.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
-    return warehouse.replace(CLEAN, clean_fails(raw).select(*ORIGIN, *CLEAN_COLUMNS), warehouse.date_layout)
+    return clean_fails(raw).select(*ORIGIN, *CLEAN_COLUMNS)
 
 
 def store_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -38,17 +80,58 @@ def store_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.replace(REJECTED, rejected_fails(raw))
 
 
-def load_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Store typed records as the raw table, audit it, then store and check the clean table, which is returned."""
-    raw = warehouse.replace(RAW, records)
-    report(warehouse, "data_quality_audit", quality.data_quality_audit(raw))
-    clean = store_clean(warehouse, raw)
-    checks = [
-        lambda: report(warehouse, "integrity_checks", quality.integrity_checks(clean)),
-        lambda: report(warehouse, "slo_summary", quality.slo_summary(clean)),
-    ]
-    side_by_side(warehouse.spark, checks)
-    return clean
+def load_records(warehouse: Warehouse, records: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Store typed records as the raw and the clean table, with the checks of both, and return the clean one.
+
+    No stored table changes until all are written and the limits are met. The checks are taken by the tasks that write
+    the two tables; only the exact numbers of distinct ids need a scan of their own.
+    """
+    with warehouse.drafting() as draft:
+        raw, of_raw = draft.replace_observing(RAW, records, quality.raw_figures())
+        coverage = of_raw.select(*quality.coverage_figures())
+        limits.enforce(coverage.first())
+        rows = _superseding_clean(draft, raw)
+        clean, of_clean = draft.replace_observing(CLEAN, rows, quality.clean_figures(), draft.date_layout)
+        checks = {
+            "data_quality_audit": quality.data_quality_audit(raw, of_raw),
+            LOAD_CHECKS: coverage.withColumn("clean_records", of_clean.select("clean_records").scalar()),
+            "integrity_checks": quality.integrity_checks(clean, of_clean),
+            "slo_summary": quality.slo_summary(clean, of_clean),
+        }
+        side_by_side(draft.spark, [partial(report, draft, *check) for check in checks.items()])
+    return warehouse.read(CLEAN)
+
+
+def reload_master(warehouse: Warehouse, path: str, limits: Limits = Limits()) -> Row:
+    """Try to load a master file, and return the row that this adds to ``LOAD_ATTEMPTS``.
+
+    Its ``status`` is ``loaded``, or ``failed`` with a ``cause``, in which case the last good tables stay in use.
+    ``loaded_by`` is the number of the latest attempt that succeeded.
+    """
+    spark, cause = warehouse.spark, None
+    try:
+        load_records(warehouse.for_run(None), master_files.read_master(spark, path), limits)
+    except (LoadRefused, PySparkException, Py4JJavaError) as error:
+        cause = _cause(error)
+        log.error("%s was not loaded, and the stored tables stay as they were. %s", path, cause)
+
+    last = warehouse.read(LOAD_ATTEMPTS).orderBy(F.desc("attempt")).first() if warehouse.has(LOAD_ATTEMPTS) else None
+    number, loaded_before = (last.attempt + 1, last.loaded_by) if last else (1, None)
+    attempt = spark.range(1, numPartitions=1).select(
+        F.lit(number).alias("attempt"),
+        F.lit(path).alias("master"),
+        F.lit("failed" if cause else "loaded").alias("status"),
+        F.lit(loaded_before if cause else number).cast("int").alias("loaded_by"),
+        F.lit(cause).cast("string").alias("cause"),
+    )
+    warehouse.append(LOAD_ATTEMPTS, attempt)
+    return attempt.first()
+
+
+def _cause(error: Exception) -> str:
+    """The reader's own complaint if there is one, however deep Spark has wrapped it, or else the error's beginning."""
+    complaint = re.search(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", str(error), re.DOTALL)
+    return (complaint[1] if complaint else f"{type(error).__name__}: {error}")[:_CAUSE_LENGTH]
 
 
 def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
