@@ -168,22 +168,47 @@ def threshold_securities(
     pct_of_outstanding: float = rules.THRESHOLD_PCT_OF_OUTSTANDING,
 ) -> DataFrame:
     """The daily threshold list under the full rule: large fails, a share of the stock outstanding, days running."""
-    failed, outstanding = F.col("shares_failed"), F.col("shares_outstanding")
-    is_material = failed * exact.constant(100) >= outstanding * exact.constant(pct_of_outstanding)
-    qualifying = (
-        trading_day_shares(feed, calendar)
-        .where(failed >= shares)
-        .join(securities.where(outstanding > 0).select("ticker", outstanding), "ticker")
-        .where(is_material)
-    )
-    listed = _with_run(qualifying, calendar).select(
+    qualifying = _qualifying_days(feed, securities, calendar, shares, pct_of_outstanding)
+    return qualifying.where(F.col("qualifying_days") >= days).select(
         *TICKER_DAY,
-        failed,
-        measures.percent(failed, outstanding).alias("pct_of_outstanding"),
-        (F.col("day_index") - F.col("start_index") + 1).alias("qualifying_days"),
+        "shares_failed",
+        measures.percent(F.col("shares_failed"), F.col("shares_outstanding")).alias("pct_of_outstanding"),
+        "qualifying_days",
         calendar.date_of(F.col("start_index") + (days - 1)).alias("listed_since"),
     )
-    return listed.where(F.col("qualifying_days") >= days)
+
+
+def threshold_warnings(
+    feed: DataFrame,
+    securities: DataFrame,
+    calendar: TradingCalendar,
+    days: int = rules.THRESHOLD_DAYS,
+    shares: int = rules.THRESHOLD_SHARES,
+    pct_of_outstanding: float = rules.THRESHOLD_PCT_OF_OUTSTANDING,
+) -> DataFrame:
+    """The days on which a security is on its way to ``threshold_securities``, with the date it would be listed on.
+
+    ``was_listed`` says how the run ended, once the feed reaches that date. ``listing_chance`` is the share of listings
+    among the ``precedents``: the warnings of the same age whose date had come by then. So it uses no later knowledge.
+    """
+    day, age, listing_date = F.col("settlement_date"), F.col("qualifying_days"), F.col("listing_date")
+    last_day = feed.where(calendar.is_open(day)).select(F.max(day)).scalar()
+    warnings = scratch.materialize(
+        _qualifying_days(feed, securities, calendar, shares, pct_of_outstanding)
+        .withColumn("run_days", F.max(age).over(Window.partitionBy("ticker", "start_index")))
+        .where(age < days)
+        .withColumn("listing_date", calendar.date_of(F.col("start_index") + (days - 1)))
+        .withColumn("was_listed", F.when(listing_date <= last_day, F.col("run_days") >= days))
+        .select(*TICKER_DAY, "shares_failed", age, listing_date, "was_listed")
+    )
+    # Each warning asks on its own date and answers on its listing date. Summed per date, the calendar bounds them.
+    answers = warnings.select(age, listing_date.alias("settlement_date"), "was_listed")
+    timeline = answers.unionByName(warnings.select(age, day), allowMissingColumns=True).groupBy(age, day)
+    so_far = windows.so_far(Window.partitionBy(age).orderBy(day))
+    precedents, listings = (F.sum(tally("was_listed")).over(so_far) for tally in (F.count, F.count_if))
+    record = timeline.agg(precedents.alias("precedents"), F.try_divide(listings, precedents).alias("listing_chance"))
+    judged = warnings.join(scratch.materialize(record), ["qualifying_days", "settlement_date"])
+    return judged.select(*warnings.columns, "precedents", "listing_chance")
 
 
 def threshold_exposure(clean: DataFrame, listed: DataFrame) -> DataFrame:
@@ -239,6 +264,21 @@ def book_reconciliation(clean: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _qualifying_days(
+    feed: DataFrame, securities: DataFrame, calendar: TradingCalendar, shares: int, pct_of_outstanding: float
+) -> DataFrame:
+    """The days on which a security's fails are large and material, with the number of such days in a row so far."""
+    failed, outstanding = F.col("shares_failed"), F.col("shares_outstanding")
+    is_material = failed * exact.constant(100) >= outstanding * exact.constant(pct_of_outstanding)
+    qualifying = (
+        trading_day_shares(feed, calendar)
+        .where(failed >= shares)
+        .join(securities.where(outstanding > 0).select("ticker", outstanding), "ticker")
+        .where(is_material)
+    )
+    return _with_run(qualifying, calendar).withColumn("qualifying_days", F.col("day_index") - F.col("start_index") + 1)
+
+
 def _with_shares(fails: DataFrame) -> DataFrame:
     return fails.where(F.col("quantity_failed") > 0).dropna(subset=TICKER_DAY)
 

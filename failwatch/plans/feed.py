@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.operators import feed
+from failwatch.operators import feed, quality
 from failwatch.operators.keyed import supersede
 from failwatch.plans.steps import report, side_by_side
 from failwatch.schemas import FEED, FEED_KEY
@@ -18,6 +18,8 @@ UNREADABLE = "unreadable_archives"
 COMBINED = "feed_combined"
 DAILY_REPORT = "feed_daily_report"
 LOAD_CHECKS = "feed_load_checks"
+PLAIN_RECORDS = "feed_file_records"
+PLAIN_LOAD_CHECKS = "feed_file_checks"
 HISTORY = "feed_history"
 QUARANTINED_RECORDS = "quarantined_feed_records"
 
@@ -48,6 +50,15 @@ def ingest_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     return records
 
 
+def load_plain_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Replace a table by the records of the unzipped feed files now in a folder, and report the checks of that load."""
+    rows = feed_archives.read_plain_records(warehouse.spark, folder)
+    with warehouse.drafting() as draft:
+        records, checks = draft.replace_observing(PLAIN_RECORDS, rows, quality.coverage_figures())
+        report(draft, PLAIN_LOAD_CHECKS, checks)
+    return records
+
+
 def analyze_feed(warehouse: Warehouse, loaded: DataFrame, archives: DataFrame) -> DataFrame:
     """Read the archives afresh, add them to the feed as loaded so far, and store and export the daily report."""
     combined = warehouse.replace(COMBINED, loaded.unionByName(unpack(warehouse, archives).select(*FEED.names)))

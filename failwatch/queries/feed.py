@@ -63,3 +63,9 @@ def feed_book_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who kept failing a security while it was on the threshold list, and how often the firm's own flag missed it."""
     return feed.threshold_exposure(read_clean(spark, data_dir), threshold_securities(spark, data_dir))
+
+
+def threshold_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The securities on their way to the threshold list, and how often earlier runs of that length got there."""
+    records, securities = (read_table(spark, data_dir, name) for name in ("feed_fails", "securities"))
+    return feed.threshold_warnings(records, securities, read_calendar(spark, data_dir))

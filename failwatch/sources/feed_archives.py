@@ -1,46 +1,43 @@
-"""The public fails feed, delivered as ZIP archives of pipe-delimited Latin-1 text.
+"""The public fails feed, delivered as pipe-delimited Latin-1 text in ZIP archives or in plain files.
 
 Python only inflates the archives, into blocks of whole lines. The blocks are spread over the cluster, so that many
-tasks share the parsing of a huge archive, and are split and typed with Spark's own functions.
+tasks share the parsing of a huge member, and are split and typed with Spark's own functions.
 """
 
-import io
-import lzma
-import zipfile
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from failwatch.functions import text
-from failwatch.schemas import FEED, LONG, TEXT, layout
+from failwatch.schemas import FEED
+from failwatch.sources import text_files, zip_members
 from failwatch.sources.tables import stream_reader
 
 ARCHIVE_PREFIX = "cnsfails"
 ARCHIVE_SUFFIX = ".zip"
 ORIGIN = ("archive_name", "member_name", "line_no")
 
-_BLOCK_BYTES = 2**18
-_BATCH_BYTES = 2**24
-_BLOCKS = layout(archive_name=TEXT, status=TEXT, member_name=TEXT, first_line_no=LONG, text=TEXT)
+# Fetching a small archive at once costs less than fetching its directory and its members one by one.
+WHOLE_ARCHIVE_BYTES = 2**25
+
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _TRAILER = r"\AEND records \d+\z"
 
-# What a truncated, corrupt, encrypted or oddly compressed archive raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
+def read_archives(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_ARCHIVE_BYTES) -> DataFrame:
+    """The archives in a download folder, each with its ``archive_name`` and either its ``content`` or its ``path``.
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the archives in a download folder as rows of ``archive_name`` and ``content``."""
-    return _load_archives(spark.read, folder)
+    Those above ``whole_bytes`` have the path. They may have any size, and are read member by member, by many tasks.
+    """
+    downloads, is_small = _load_archives(spark.read, folder), F.col("length") <= whole_bytes
+    small = downloads.where(is_small).select("archive_name", "content")
+    large = downloads.where(~is_small).select("archive_name", F.col("_metadata.file_path").alias("path"))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def watch_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the archives of a download folder. A download is picked up once it has its final name."""
-    return _load_archives(stream_reader(spark, files_per_batch), folder)
+    """Stream the archives of a download folder, each of 2 GB at most. One is picked up once it has its final name."""
+    return _load_archives(stream_reader(spark, files_per_batch), folder).select("archive_name", "content")
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -49,24 +46,21 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     The kinds are ``header``, ``record``, ``trailer``, ``empty`` and ``dropped``. Each archive also has one row of the
     kind ``archive``, which is all that an ``ignored`` or ``unreadable`` one has.
     """
-    blocks = archives.select("archive_name", "content").mapInArrow(_inflate, _BLOCKS)
+    name = F.col("archive_name")
+    is_wanted = name.startswith(ARCHIVE_PREFIX) & name.endswith(ARCHIVE_SUFFIX)
+    archives = archives.withColumn("content", F.when(is_wanted, F.col("content")))
+    if "path" in archives.columns:
+        small, large = archives.where("path is null"), archives.where("path is not null")
+        blocks = zip_members.inflate_contents(small).union(zip_members.inflate_files(large))
+    else:
+        blocks = zip_members.inflate_contents(archives)
+
     spread = blocks.repartition("archive_name", "member_name", "first_line_no")
-    lines = spread.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")).withColumns(
-        {"line_no": F.col("first_line_no") + F.col("offset"), "fields": F.split("line", r"\|")}
-    )
-    values = {field.name: text.parse(F.get("fields", place), field.dataType) for place, field in enumerate(FEED)}
-    values["settlement_date"] = text.parse_compact_date(F.get("fields", 0))
-    kind = (
-        F.when(F.col("line").isNull(), "archive")
-        .when(F.col("line_no") == 1, "header")
-        .when(F.col("settlement_date").isNotNull() & (F.size("fields") <= len(FEED)), "record")
-        .when(F.col("line").rlike(_TRAILER), "trailer")
-        .when(F.col("line") == "", "empty")
-        .otherwise("dropped")
-    )
+    lines = spread.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line"))
+    typed = _typed(lines.withColumn("line_no", F.col("first_line_no") + F.col("offset")))
+    status = F.when(is_wanted, F.col("status")).otherwise("ignored")
     declared = F.when(F.col("kind") == "trailer", F.substring_index("line", " ", -1).try_cast("long"))
-    typed = lines.withColumns(values).withColumn("kind", kind)
-    return typed.select(*ORIGIN, *FEED.names, "status", "kind", declared.alias("declared_records"))
+    return typed.select(*ORIGIN, *FEED.names, status.alias("status"), "kind", declared.alias("declared_records"))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -79,60 +73,27 @@ def unreadable_archives(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == "unreadable").select("archive_name")
 
 
+def read_plain_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a folder of unzipped feed files, with their ``file_name``, read like an archive's members."""
+    lines = _typed(text_files.read_lines(spark, folder, "ISO-8859-1"))
+    return lines.where(F.col("kind") == "record").select("file_name", *FEED.names)
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    values = {field.name: text.parse(F.get("fields", place), field.dataType) for place, field in enumerate(FEED)}
+    values["settlement_date"] = text.parse_compact_date(F.get("fields", 0))
+    kind = (
+        F.when(F.col("line").isNull(), "archive")
+        .when(F.col("line_no") == 1, "header")
+        .when(F.col("settlement_date").isNotNull() & (F.size("fields") <= len(FEED)), "record")
+        .when(F.col("line").rlike(_TRAILER), "trailer")
+        .when(F.col("line") == "", "empty")
+        .otherwise("dropped")
+    )
+    return lines.withColumn("fields", F.split("line", r"\|")).withColumns(values).withColumn("kind", kind)
+
+
 def _load_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     pattern = f"{ARCHIVE_PREFIX}*{ARCHIVE_SUFFIX}"
     downloads = reader.load(folder, format="binaryFile", schema=_BINARY_FILES, pathGlobFilter=pattern)
-    return downloads.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
-
-
-def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks, size = [], 0
-        for name, content in zip(*batch.columns):
-            for block in _archive_blocks(name.as_py(), content.as_py()):
-                blocks.append(block)
-                size += len(block[-1] or "")
-                if size >= _BATCH_BYTES:
-                    yield _as_batch(blocks)
-                    blocks, size = [], 0
-        if blocks:
-            yield _as_batch(blocks)
-
-
-def _as_batch(blocks: list[tuple]) -> pa.RecordBatch:
-    schema = pa.schema((field.name, pa.int64() if field.dataType == LONG else pa.string()) for field in _BLOCKS)
-    return pa.record_batch([list(column) for column in zip(*blocks)], schema=schema)
-
-
-def _archive_blocks(name: str, content: bytes) -> Iterator[tuple]:
-    is_wanted = name.startswith(ARCHIVE_PREFIX) and name.endswith(ARCHIVE_SUFFIX)
-    archive = _open_if_intact(content) if is_wanted else None
-    status = "ok" if archive else "unreadable" if is_wanted else "ignored"
-    yield name, status, None, None, None
-    for member in archive.infolist() if archive else ():
-        if not member.is_dir():
-            for line_no, block in _member_blocks(archive, member):
-                yield name, status, member.filename, line_no, block
-
-
-def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
-    """Read all members through before any is used, since a damaged archive must give no records at all."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(_BLOCK_BYTES):
-                    pass
-    except _DAMAGE:
-        return None
-    return archive
-
-
-def _member_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
-    """Blocks of whole lines, each with the number of its first line. An empty member has one empty line."""
-    line_no = 1
-    with archive.open(member) as stream:
-        while (chunk := stream.read(_BLOCK_BYTES) + stream.readline()) or line_no == 1:
-            block = chunk.decode("latin-1").replace("\r\n", "\n").removesuffix("\n")
-            yield line_no, block
-            line_no += block.count("\n") + 1
+    return downloads.withColumn("archive_name", F.substring_index("path", "/", -1))

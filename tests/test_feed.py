@@ -1,5 +1,6 @@
 """The public feed: archives, analyses and jobs. All damaged archives here are made up for the tests."""
 
+import zipfile
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -12,7 +13,7 @@ from failwatch.operators import feed, quality
 from failwatch.plans import feed as jobs
 from failwatch.queries import feed as queries
 from failwatch.schemas import FEED
-from failwatch.sources import csv_files
+from failwatch.sources import csv_files, zip_members
 from failwatch.sources.feed_archives import ORIGIN, archive_lines, read_archives, records
 from tests.builders import FEED_HEADER, MONDAY, archive, clean, fail, feed_record, table, values, weekday
 from tests.comparing import assert_same_rows
@@ -79,6 +80,65 @@ def test_archives_are_read_from_a_download_folder(spark, tmp_path):
     assert values(downloaded, "archive_name") == ["cnsfails202406a.zip"]
 
 
+def test_archives_read_by_member_equal_those_read_whole_and_one_bad_member_voids_all(spark, tmp_path):
+    good = archive("", *([FEED_HEADER, *[LINE] * count, f"END records {count}"] for count in range(5)), [])["content"]
+    last = zipfile.ZipFile(pa.BufferReader(good)).infolist()[-2]
+    flaw = last.header_offset + len(last.FileHeader()) + 20
+    contents = {"good 100%+": good, "cut": good[:-30], "flawed": good[:flaw] + b"!!" + good[flaw + 2 :], "tiny": b"P"}
+    for name, content in (contents | {"empty": archive("")["content"]}).items():
+        (tmp_path / f"cnsfails_{name}.zip").write_bytes(content)
+    whole, by_member = (archive_lines(read_archives(spark, str(tmp_path), size)).toArrow() for size in (10**6, 0))
+    assert_same_rows(by_member, whole)
+    statuses = Counter((row["archive_name"][9:-4], row["status"]) for row in by_member.to_pylist())
+    assert statuses.pop(("good 100%+", "ok")) == 22 and statuses.pop(("empty", "ok")) == 1
+    assert statuses == {(name, "unreadable"): 1 for name in ("cut", "flawed", "tiny")}
+
+
+def test_the_members_of_an_archive_beyond_two_gigabytes_are_inflated_by_several_tasks(spark, tmp_path):
+    # A hole in front of the members makes the file large without taking any room.
+    with (tmp_path / "cnsfails_all.zip").open("wb") as file:
+        file.seek(3 * 2**30)
+        file.write(archive("", *[[FEED_HEADER, LINE]] * 6)["content"])
+    archives = read_archives(spark, str(tmp_path))
+    blocks = zip_members.inflate_files(archives).selectExpr("text", "spark_partition_id() as task").dropna()
+    assert len(set(values(blocks, "task"))) >= min(3, spark.sparkContext.defaultParallelism)
+    assert records(archive_lines(archives)).count() == 6
+
+
+def test_plain_files_are_read_like_members_and_checked(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "200")
+    accented = '20240610|012345678||n/a|"SOCIÉTÉ"\rGÉNÉRALE |.'
+    texts = {
+        "no header+.txt": "\n".join([LINE] * 12),
+        "blank first.txt": f"\r\n{accented}\r\n20240231|X\r\n{LINE}|extra\r\n20240608|Y\r\nEND records 4\r\n",
+    }
+    (tmp_path / "feed").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "feed" / name).write_bytes(text.encode("latin-1"))
+    loaded = jobs.load_plain_files(warehouse, str(tmp_path / "feed"))
+    assert values(loaded, *loaded.columns) == [
+        ("blank first.txt", date(2024, 6, 8), "Y", None, None, None, None),
+        ("blank first.txt", weekday(5), "012345678", None, None, '"SOCIÉTÉ"\rGÉNÉRALE ', None),
+        *[("no header+.txt", MONDAY, "000000001", "AAA", 100, "AAA INC", 2.5)] * 11,
+    ]
+    assert tuple(warehouse.read(jobs.PLAIN_LOAD_CHECKS).first()) == (13, 2.5, 2.5, MONDAY, weekday(5), 4)
+
+    (tmp_path / "nothing").mkdir()
+    assert jobs.load_plain_files(warehouse, str(tmp_path / "nothing")).count() == 0
+
+
+def test_a_warning_knows_only_the_runs_that_had_ended_by_its_day(spark):
+    securities = table(spark, "securities", [{"ticker": "AAA", "shares_outstanding": 1_000_000}])
+    days = feed_days(spark, [(day, 10_000) for day in (0, 1, 2, 3, 4, 6, 7, 9, 11, 12)])
+    found = feed.threshold_warnings(days, securities, TradingCalendar([weekday(14)])).where("qualifying_days = 1")
+    assert values(found, "settlement_date", "listing_date", "was_listed", "precedents", "listing_chance") == [
+        (weekday(0), weekday(4), True, 0, None),
+        (weekday(6), weekday(10), False, 1, 1.0),
+        (weekday(9), weekday(13), None, 1, 1.0),
+        (weekday(11), weekday(16), None, 2, 0.5),
+    ]
+
+
 def test_ingesting_equals_the_plain_reader(spark, medium_dir):
     expected = list(plain_records(medium_dir))
     assert_same_rows(queries.ingest_feed_archives(spark, medium_dir), pa.Table.from_pylist(expected))
