@@ -1,11 +1,14 @@
-"""Orderings, ranks and trends over rows that are already aggregated. Nulls always sort last."""
+"""Orderings, ranks and trends over small groups of aggregated rows. Nulls always sort last.
 
-from collections.abc import Mapping, Sequence
+Groups that may be large are ranked by ``operators.ranking``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from failwatch.functions import exact, measures
+from failwatch.functions import measures
 
 ANOMALY_DEVIATIONS = 2.0
 
@@ -47,21 +50,6 @@ def share(figure: str, within: Sequence[str] = ()) -> Column:
     return measures.rounded_percent(F.col(figure), F.sum(figure).over(Window.partitionBy(*within)))
 
 
-def weighted_percent_rank(
-    weights: Mapping[str, float], places: int, within: Sequence[str] = (), base: float = 0
-) -> Column:
-    """``base`` plus the weighted sum of several figures' ascending percent ranks, rounded exactly.
-
-    The percent ranks share their denominator, so the weights apply to whole ranks and there is a single division.
-    """
-    group = Window.partitionBy(*within)
-    others = F.greatest(F.count(F.lit(1)).over(group) - 1, F.lit(1))
-    points = others * exact.constant(base)
-    for figure, weight in weights.items():
-        points += (F.rank().over(group.orderBy(*ascending(figure))) - 1) * exact.constant(weight)
-    return exact.round_ratio(points, others, places)
-
-
 def zscore(figure: Column, window: WindowSpec) -> Column:
     """Sample deviations from the mean of the whole window; null if the deviation is zero or undefined."""
     everything = whole(window)

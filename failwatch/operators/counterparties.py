@@ -1,6 +1,6 @@
 """Counterparty scores: whom to call first, and who settles well.
 
-Ranks are taken over one row per counterparty, and on the rounded figures that readers see.
+Ranks are taken on the rounded figures that readers see, and over any number of counterparties.
 """
 
 from collections.abc import Mapping
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import measures, windows
+from failwatch.operators import ranking
 from failwatch.schemas import MASTER_KEY
+from failwatch.sources import scratch
 
 COUNTERPARTY_KEY = ("counterparty_id", "counterparty_type", "counterparty_size")
 MONTH_KEY = ("month_start", "counterparty_id")
@@ -18,6 +20,7 @@ MONTH_KEY = ("month_start", "counterparty_id")
 RISK_WEIGHTS = {"fail_value_millions": 0.4, "slo_breach_rate_pct": 0.4, "avg_fail_rate_pct": 0.2}
 EFFICIENCY_WEIGHTS = {"avg_lag": 0.35, "avg_fail_rate": 0.35, "slo_breach_pct": 0.3}
 
+_SCORE = "composite_risk_score"
 _STANDING = ("records", "breaches", "fail_value", "rank")
 
 
@@ -36,39 +39,31 @@ def risk_ranking(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS)
         F.max("days_failed_consecutive").alias("max_consecutive_fails"),
         measures.severity_records("Critical").alias("critical_fail_events"),
     )
-    by_value = Window.orderBy(F.desc_nulls_last("fail_value_millions"), *windows.ascending(*COUNTERPARTY_KEY))
-    ranked = figures.withColumns(
-        {
-            "rank_by_value": windows.rank_descending("fail_value_millions"),
-            "rank_by_slo_breach": windows.rank_descending("slo_breach_rate_pct"),
-            "rank_by_fail_rate": windows.rank_descending("avg_fail_rate_pct"),
-            "risk_quartile": F.ntile(4).over(by_value).cast("long"),
-            "risk_percentile": windows.weighted_percent_rank({"fail_value_millions": 100}, 1),
-            "composite_risk_score": windows.weighted_percent_rank(weights, 4),
-        }
-    )
+    ranks = {
+        "rank_by_value": ranking.rank("fail_value_millions"),
+        "rank_by_slo_breach": ranking.rank("slo_breach_rate_pct"),
+        "rank_by_fail_rate": ranking.rank("avg_fail_rate_pct"),
+        "risk_quartile": ranking.ntile("fail_value_millions", 4),
+        "risk_percentile": ranking.weighted_percent_rank({"fail_value_millions": 100}, 1),
+        _SCORE: ranking.weighted_percent_rank(weights, 4),
+    }
+    ranked = ranking.with_ranks(figures, ranks, list({**RISK_WEIGHTS, **weights}), COUNTERPARTY_KEY)
     return ranked.orderBy(*riskiest_first())
 
 
 def riskiest_first() -> list[Column]:
     """The order of the risk ranking."""
-    return [F.desc_nulls_last("composite_risk_score"), *windows.ascending(*COUNTERPARTY_KEY)]
+    return [F.desc_nulls_last(_SCORE), *windows.ascending(*COUNTERPARTY_KEY)]
 
 
-def risk_matrix(ranking: DataFrame) -> DataFrame:
+def risk_matrix(ranked: DataFrame) -> DataFrame:
     """Each counterparty's triage band, which follows value alone, and its place in the call order."""
     quartile = F.col("risk_quartile")
     band = F.when(quartile == 1, "Highest risk").when(quartile == 2, "Elevated risk").otherwise("Managed risk")
-    placed = ranking.select(
-        *COUNTERPARTY_KEY,
-        "fail_value_millions",
-        "slo_breach_rate_pct",
-        "avg_settlement_lag",
-        "composite_risk_score",
-        band.alias("risk_band"),
-        windows.position(*riskiest_first()).alias("position"),
-    )
-    return placed.withColumn("is_top_six", F.col("position") <= 6)
+    figures = "fail_value_millions", "slo_breach_rate_pct", "avg_settlement_lag", _SCORE
+    banded = ranked.select(*COUNTERPARTY_KEY, *figures, band.alias("risk_band"))
+    places = {"position": ranking.position(_SCORE), "is_top_six": ranking.position(_SCORE) <= 6}
+    return ranking.with_ranks(banded, places, [_SCORE], COUNTERPARTY_KEY)
 
 
 def efficiency(clean: DataFrame, weights: Mapping[str, float] = EFFICIENCY_WEIGHTS) -> DataFrame:
@@ -80,11 +75,10 @@ def efficiency(clean: DataFrame, weights: Mapping[str, float] = EFFICIENCY_WEIGH
         measures.breach_pct_of_labelled().alias("slo_breach_pct"),
     )
     penalties = {figure: -weight for figure, weight in weights.items()}
-    return (
-        figures.withColumn("efficiency_score", windows.weighted_percent_rank(penalties, 4, base=1))
-        .withColumn("efficiency_rank", windows.rank_descending("efficiency_score"))
-        .orderBy(*windows.ascending("efficiency_rank", *keys))
-    )
+    score = {"efficiency_score": ranking.weighted_percent_rank(penalties, 4, base=1)}
+    scored = ranking.with_ranks(figures, score, list(weights), keys)
+    ranked = ranking.with_ranks(scored, {"efficiency_rank": ranking.rank("efficiency_score")}, list(score), keys)
+    return ranked.orderBy(*windows.ascending("efficiency_rank", *keys))
 
 
 def monthly_review(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
@@ -92,16 +86,39 @@ def monthly_review(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS
     history = Window.partitionBy("counterparty_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
     previous_rank = F.when(follows_on, F.lag("risk_rank").over(history))
-    return _ranked_by_month(clean, weights).withColumn("previous_rank", previous_rank)
+    return _ranked_by_month(clean, weights, risk_rank=ranking.rank(_SCORE)).withColumn("previous_rank", previous_rank)
 
 
 def monthly_standing(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
     """The unrounded figures behind each counterparty's place in the monthly review, and that ``rank``."""
-    breaches = F.count_if(F.col("slo_breach") == 1).alias("breaches")
-    value = F.zeroifnull(measures.value_total()).cast("double").alias("fail_value")
-    ranked = _ranked_by_month(clean, weights, breaches, value)
-    renamed = ranked.withColumnsRenamed({"total_fail_events": "records", "risk_rank": "rank"})
-    return renamed.select(*MONTH_KEY, *_STANDING)
+    ranked = _monthly_outcomes(clean, weights, rank=ranking.rank(_SCORE))
+    return ranked.withColumn("fail_value", F.col("fail_value").cast("double")).select(*MONTH_KEY, *_STANDING)
+
+
+def score_backtest(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
+    """What each month's quartiles of the risk score, riskiest first, did in the calendar month after.
+
+    ``breach_capture_pct`` is their part of all breaches of that month, those of newcomers included. A score that picks
+    the right counterparties gives its first quartile far more than a quarter. Months without a successor have no rows.
+    """
+    members = scratch.materialize(_monthly_outcomes(clean, weights, score_quartile=ranking.ntile(_SCORE, 4)))
+    outcome = F.struct("score_quartile", "records", "breaches", "fail_value").alias("next")
+    later = members.select(F.add_months("month_start", -1).alias("month_start"), "counterparty_id", outcome)
+    months = later.groupBy("month_start").agg(F.sum("next.breaches").alias("all_breaches"))
+    quartiles = members.join(later, list(MONTH_KEY), "left").groupBy("month_start", "score_quartile")
+    followed = quartiles.agg(
+        measures.records().alias("counterparties"),
+        F.count("next").alias("still_failing"),
+        F.count_if(F.col("next.score_quartile") == F.col("score_quartile")).alias("same_quartile"),
+        F.zeroifnull(F.sum("next.records")).alias("next_records"),
+        F.zeroifnull(F.sum("next.breaches")).alias("next_breaches"),
+        F.zeroifnull(F.sum("next.fail_value")).cast("double").alias("next_fail_value"),
+    )
+    return followed.join(months, "month_start").select(
+        *followed.columns,
+        measures.percent(F.col("next_breaches"), F.col("next_records")).alias("next_breach_rate_pct"),
+        measures.percent(F.col("next_breaches"), F.col("all_breaches")).alias("breach_capture_pct"),
+    )
 
 
 def delivered_keys(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -126,7 +143,14 @@ def restatement_impact(before: DataFrame, after: DataFrame, keys: DataFrame) ->
     return keys.withColumns(figures).select(*MONTH_KEY, *figures)
 
 
-def _ranked_by_month(clean: DataFrame, weights: Mapping[str, float], *further: Column) -> DataFrame:
+def _monthly_outcomes(clean: DataFrame, weights: Mapping[str, float], **places: Column) -> DataFrame:
+    breaches = F.count_if(F.col("slo_breach") == 1).alias("breaches")
+    value = F.zeroifnull(measures.value_total()).alias("fail_value")
+    return _ranked_by_month(clean, weights, breaches, value, **places).withColumnRenamed("total_fail_events", "records")
+
+
+def _ranked_by_month(clean: DataFrame, weights: Mapping[str, float], *further: Column, **places: Column) -> DataFrame:
+    """The monthly figures with ``further`` aggregates, the risk score, and ``places`` by that score."""
     figures = (
         clean.dropna(subset=MONTH_KEY)
         .groupBy(*MONTH_KEY)
@@ -138,5 +162,6 @@ def _ranked_by_month(clean: DataFrame, weights: Mapping[str, float], *further: C
             *further,
         )
     )
-    scored = figures.withColumn("composite_risk_score", windows.weighted_percent_rank(weights, 4, ["month_start"]))
-    return scored.withColumn("risk_rank", windows.rank_descending("composite_risk_score", ["month_start"]))
+    ordering = {"keys": ["counterparty_id"], "within": ["month_start"]}
+    scored = ranking.with_ranks(figures, {_SCORE: ranking.weighted_percent_rank(weights, 4)}, list(weights), **ordering)
+    return ranking.with_ranks(scored, places, [_SCORE], **ordering)

@@ -1,9 +1,10 @@
-"""Why trades fail: breakdowns by operational reason."""
+"""Why trades fail: breakdowns by operational reason. Reasons are free text, so there may be any number of them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import exact, measures, windows
+from failwatch.operators import ranking
 from failwatch.operators.ordered import with_running_totals
 
 # The levels of the rollup, outermost first, with the label that stands for all of a level's values.
@@ -23,10 +24,11 @@ def reason_analysis(clean: DataFrame) -> DataFrame:
         measures.value_total().alias("value"),
     )
     within_type = {
-        "rank_within_cp_type": windows.rank_descending("value", ["counterparty_type"]),
-        "pct_of_cp_type_fails": windows.share("value", ["counterparty_type"]),
+        "rank_within_cp_type": ranking.rank("value"),
+        "pct_of_cp_type_fails": measures.rounded_percent(F.col("value"), ranking.total("value")),
     }
-    return reasons.withColumns(within_type).drop("value").orderBy(*largest_reasons_first())
+    ranked = ranking.with_ranks(reasons, within_type, ["value"], ["fail_reason"], within=["counterparty_type"])
+    return ranked.drop("value").orderBy(*largest_reasons_first())
 
 
 def largest_reasons_first() -> list[Column]:
@@ -68,10 +70,11 @@ def reason_monthly_trend(clean: DataFrame) -> DataFrame:
         {
             "mom_change_m": (millions - F.lag(millions).over(history)).cast("double"),
             "cumulative_fail_value_m": F.sum(millions).over(windows.so_far(history)).cast("double"),
-            "monthly_rank": windows.rank_descending("fail_value_m", ["month_start"]),
         }
     )
-    return trend.orderBy(*windows.ascending("month_start", "monthly_rank", "fail_reason"))
+    in_month = {"monthly_rank": ranking.rank("fail_value_m")}
+    ranked = ranking.with_ranks(trend, in_month, ["fail_value_m"], ["fail_reason"], within=["month_start"])
+    return ranked.orderBy(*windows.ascending("month_start", "monthly_rank", "fail_reason"))
 
 
 def breach_attribution(

@@ -26,3 +26,8 @@ def counterparty_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_counterparty_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and export the risk ranking of every month, showing who moved."""
     return reporting.publish_monthly_review(Warehouse.temporary(spark), read_clean(spark, data_dir))
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the risk score by what each month's quartiles of it did in the following month."""
+    return counterparties.score_backtest(read_clean(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failwatch.operators import health, sketches
+from failwatch.operators import attribution, health, sketches
 from failwatch.queries.inputs import read_clean
 from failwatch.sources.warehouse import Warehouse
 
@@ -17,6 +17,11 @@ def fail_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.fail_rate_anomalies(_days(spark, data_dir))
 
 
+def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which securities, counterparties and reasons moved the fail rate on each anomalous day."""
+    return attribution.anomaly_effects(read_clean(spark, data_dir), fail_rate_anomalies(spark, data_dir))
+
+
 def rolling_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the seven-day mean of the fail rate, to flag rises that last."""
     return health.rolling_rate_anomalies(read_clean(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failwatch.operators import portfolio
+from failwatch.operators import attribution, portfolio
 from failwatch.queries.inputs import read_clean
 
 
@@ -34,3 +34,8 @@ def regime_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def regime_benchmark_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each settlement cycle's fail rate is from the industry benchmarks."""
     return portfolio.benchmark_gap(read_clean(spark, data_dir))
+
+
+def fail_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of security and counterparty on the cumulative curve of fail value."""
+    return attribution.concentration(read_clean(spark, data_dir))

@@ -95,10 +95,10 @@ def test_a_large_code_book_is_joined_without_a_broadcast(spark, large_tables, mo
 
 def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, large_tables):
     warehouse.replace("items", spark.range(ROWS, numPartitions=12).withColumn("part", F.lit(1)), ["part"])
-    assert len(list(Path(warehouse.path("items", "part=1")).glob("*.parquet"))) > 3
+    assert len(list(Path(warehouse.describe("items").folder, "part=1").glob("*.parquet"))) > 3
 
 
-@pytest.mark.parametrize("name", ["roc_curve", "fail_streaks", "stratified_split"])
+@pytest.mark.parametrize("name", ["roc_curve", "fail_streaks", "stratified_split", "fail_concentration"])
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dir, many_tasks, name):
     result = QUERIES[name](spark, small_dir)
     before = result.toArrow()
