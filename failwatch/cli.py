@@ -3,22 +3,24 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from failwatch.operators.notices import open_notice_actions
+from failwatch.operators.profiling import profile
 from failwatch.plans import analysis, loading, updates
-from failwatch.plans.feed import HISTORY, analyze_downloads, ingest_archives, merge_history, store_history
-from failwatch.prediction.model import Settings
+from failwatch.plans import feed as feed_jobs
+from failwatch.prediction.settings import Settings
 from failwatch.queries.catalog import QUERIES
 from failwatch.queries.inputs import read_current_notices, read_enriched_notices
 from failwatch.schemas import NOTICES
 from failwatch.session import build_session
-from failwatch.sources import csv_files, scratch
+from failwatch.sources import catalog, csv_files, scratch
 from failwatch.sources.feed_archives import read_archives, watch_archives
-from failwatch.sources.master_files import read_lines
 from failwatch.sources.tables import read_arrivals, read_calendar, read_table
+from failwatch.sources.text_files import read_lines
 from failwatch.sources.warehouse import DATE_LAYOUTS, Warehouse
 from failwatch.streaming import fails, feed, notices
 from failwatch.streaming.sinks import Sinks, await_all
@@ -29,7 +31,7 @@ _DELIVERY_JOBS = {
     "restate": updates.restate,
     "append": updates.append_deliveries,
 }
-_ARCHIVE_JOBS = {"ingest": ingest_archives, "merge": merge_history}
+_ARCHIVE_JOBS = {"ingest": feed_jobs.ingest_archives, "merge": feed_jobs.merge_history}
 _FAIL_STREAMS = {
     "clean": fails.clean_arrivals,
     "daily-health": fails.track_daily_health,
@@ -85,9 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--phases", nargs="+", choices=analysis.PHASES, default=analysis.PHASES)
     run.add_argument("--reload", action="store_true", help="write the master file again")
     run.add_argument("--resume", action="store_true", help="keep what the previous start finished")
-    run.add_argument("--one-record-per-line", action="store_true", help="lets many tasks share a huge --master-file")
     run.add_argument("--max-fit-rows", type=int, default=Settings.max_fit_rows, help="bound on the model's sample")
-    run.add_argument("--stop-on", choices=("loss", "auc"), default=Settings.stop_on, help="what ends boosting")
+    run.add_argument("--stop-on", choices=("auc", "loss"), default=Settings.stop_on, help="what ends boosting")
+
+    reload = add("reload", _reload)
+    reload.add_argument("--master-file", required=True, help="a master CSV file, or a folder of them")
+    for limit in fields(loading.Limits):
+        flag = f"--{limit.name.replace('_', '-')}"
+        reload.add_argument(flag, type=limit.type, default=limit.default, help="refuse a master beyond this")
 
     query = add("query", _query, in_warehouse=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' shows")
@@ -97,7 +104,12 @@ def _parser() -> argparse.ArgumentParser:
     actions = add("actions", _actions, in_warehouse=False)
     actions.add_argument("--data", required=True, help=_DATA_HELP)
     actions.add_argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd; by default the latest settlement date")
-    for command in (query, show, actions):
+    sql = add("sql", _sql)
+    sql.add_argument("statement")
+    columns = add("profile", _profile)
+    columns.add_argument("tables", nargs="*", help="by default all stored tables")
+    add("tables", _tables).add_argument("--unused", action="store_true", help="list the folders of replaced versions")
+    for command in (query, show, actions, sql, columns):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
         command.add_argument("--output", help="write all rows as CSV into this new folder, in place of printing")
 
@@ -108,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     archives.add_argument("--data", help="folder whose feed_fails.parquet starts the history, if there is none yet")
     revisions = add("notices", _notices)
     revisions.add_argument("--compact", action="store_true", help="afterwards drop the replaced revisions from storage")
-    for command in (deliveries, archives, revisions):
+    for command in (deliveries, archives, add("feed-files", _feed_files), revisions):
         command.add_argument("--files", required=True, help="folder of the delivered files")
     add("enrich", _enrich).add_argument("--data", required=True, help=_DATA_HELP)
 
@@ -127,13 +139,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = Settings(max_fit_rows=options.max_fit_rows, stop_on=options.stop_on)
     how = {"phases": options.phases, "resume": options.resume, "settings": settings}
     if options.files:
-        analyze_downloads(warehouse, options.files)
+        feed_jobs.analyze_downloads(warehouse, options.files)
     elif options.master_file:
-        analysis.analyze_master(warehouse, options.master_file, one_record_per_line=options.one_record_per_line, **how)
+        analysis.analyze_master(warehouse, options.master_file, **how)
     else:
         analysis.run_analysis(warehouse, options.data, options.source, reload=options.reload, **how)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the raw and clean tables by a new master, or keep them and exit with the cause if it is bad."""
+    limits = loading.Limits(*(getattr(options, limit.name) for limit in fields(loading.Limits)))
+    if cause := loading.reload_master(_warehouse(spark, options), options.master_file, limits).cause:
+        raise SystemExit(cause)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on the input tables."""
     _present(QUERIES[options.name](spark, options.data), options)
@@ -145,6 +164,27 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(updates.current_notices(warehouse) if table == "current_notices" else warehouse.read(table), options)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement, in which the stored tables go by their names."""
+    catalog.attach(spark, options.warehouse)
+    _present(spark.sql(options.statement), options)
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the type, nulls, distinct values and range of every column of stored tables."""
+    names = catalog.attach(spark, options.warehouse)
+    columns = profile({name: spark.table(name) for name in options.tables or names})
+    _present(columns.orderBy("table_name", "column_name"), options)
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the stored tables with their folders."""
+    warehouse = _warehouse(spark, options)
+    current = (f"{name:<30}{warehouse.describe(name).folder}" for name in warehouse.tables())
+    for line in warehouse.unused_folders() if options.unused else current:
+        print(line)
+
+
 def _actions(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the undelivered trades, and what to do about each on a given day."""
     current, calendar = read_current_notices(spark, options.data), read_calendar(spark, options.data)
@@ -159,11 +199,16 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
 def _archives(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest downloaded feed archives, or merge them into the feed history."""
     warehouse = _warehouse(spark, options)
-    if options.job == "merge" and options.data and not warehouse.has(HISTORY):
-        store_history(warehouse, read_table(spark, options.data, "feed_fails"))
+    if options.job == "merge" and options.data and not warehouse.has(feed_jobs.HISTORY):
+        feed_jobs.store_history(warehouse, read_table(spark, options.data, "feed_fails"))
     _ARCHIVE_JOBS[options.job](warehouse, read_archives(spark, options.files))
 
 
+def _feed_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the public feed from unzipped, pipe-delimited files."""
+    feed_jobs.load_plain_files(_warehouse(spark, options), options.files)
+
+
 def _notices(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply Parquet files of notices to the table of current revisions."""
     warehouse = _warehouse(spark, options)

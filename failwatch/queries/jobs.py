@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from failwatch.operators import profiling
 from failwatch.operators.cleaning import CLEAN_COLUMNS
 from failwatch.plans import analysis, dashboard, loading, modelling, reporting, updates
 from failwatch.plans.steps import side_by_side
 from failwatch.queries.inputs import read_clean
+from failwatch.sources import catalog
 from failwatch.sources.tables import read_table
 from failwatch.sources.warehouse import Warehouse
 
@@ -48,6 +50,19 @@ def build_root_cause_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.control_totals(warehouse, reporting.ROOT_CAUSE_TABLES)
 
 
+def stored_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw, clean and report tables. A new session then opens them by name and profiles their columns."""
+    warehouse = Warehouse.temporary(spark)
+    loading.load_records(warehouse, read_table(spark, data_dir, "fail_events"))
+    reporting.build_tables(warehouse, reporting.REPORT_TABLES)
+
+    later = spark.newSession()
+    catalog.attach(later, warehouse.root)
+    names = loading.RAW, loading.CLEAN, *reporting.REPORT_TABLES
+    tables = {name: later.table(name).drop(*loading.ORIGIN) for name in names}
+    return warehouse.replace("table_catalog", profiling.profile(tables))
+
+
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export four reports as sorted CSV files, and list the records that the files hold."""
     warehouse = Warehouse.temporary(spark)

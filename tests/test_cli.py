@@ -47,6 +47,23 @@ def test_a_master_file_is_loaded_and_then_corrected(warehouse, tmp_path, caplog)
     assert values(warehouse.read(loading.CLEAN), "quantity_failed", "file_name") == [(7, "late.csv"), (100, None)]
 
 
+def test_a_reload_is_guarded_and_its_tables_can_be_queried(spark, warehouse, tmp_path, capsys, monkeypatch):
+    master = folder_with(tmp_path / "master", "master.csv", master_file(fail(), fail(ticker="BBB")))
+    here = ["--warehouse", warehouse.root]
+    main(["--quiet", "reload", "--master-file", master, *here])
+    with pytest.raises(SystemExit, match="total_records is 2"):
+        main(["--quiet", "reload", "--master-file", master, "--min-records", "3", *here])
+
+    monkeypatch.setattr("failwatch.cli.build_session", spark.newSession)
+    for *command, expected in (
+        ("sql", "select max(ticker) from ftd_clean", "BBB"),
+        ("profile", loading.LOAD_ATTEMPTS, "loaded_by"),
+        ("tables", warehouse.describe(loading.RAW).folder),
+    ):
+        main([*command, *here])
+        assert expected in capsys.readouterr().out
+
+
 def test_downloaded_archives_are_merged_and_streamed(warehouse, tmp_path):
     packed = archive("cnsfails202406a.zip", [FEED_HEADER, "20240603|000000001|AAA|100|AAA INC|2.50"])
     downloads = folder_with(tmp_path / "downloads", *packed.values())
