@@ -1,8 +1,11 @@
 """Telling documents apart, and bringing results that were computed without their texts back to them."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failwatch.sources import scratch
@@ -13,6 +16,10 @@ KEY_TYPE = f"struct<{_KEY_FIELDS}>"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_storing_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str]] = {}
+
 
 def whole_text() -> Column:
     """The document's ``text``, empty where it is null."""
@@ -44,15 +51,28 @@ def stored(rows: DataFrame) -> DataFrame:
     Hot join keys are split on the way, whatever the session's settings. Spark cannot split a join that reads an
     aggregate by the same key directly, so such an aggregate must itself be stored before it is joined back.
     """
-    settings = rows.sparkSession.conf
-    earlier = {name: settings.get(name) for name in (_RELEASE_SHUFFLES, _SPLIT_HOT_KEYS)}
-    for name in earlier:
-        settings.set(name, "true")
-    try:
+    with _while_storing(rows.sparkSession):
         return scratch.materialize(rows)
+
+
+@contextmanager
+def _while_storing(spark: SparkSession) -> Iterator[None]:
+    """The settings are the session's, so of several threads the first turns them on and the last restores them."""
+    with _storing_lock:
+        if not _writers[spark]:
+            _usual_settings[spark] = {name: spark.conf.get(name) for name in (_RELEASE_SHUFFLES, _SPLIT_HOT_KEYS)}
+            for name in _usual_settings[spark]:
+                spark.conf.set(name, "true")
+        _writers[spark] += 1
+    try:
+        yield
     finally:
-        for name, value in earlier.items():
-            settings.set(name, value)
+        with _storing_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                for name, value in _usual_settings.pop(spark).items():
+                    spark.conf.set(name, value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -7,10 +7,10 @@ the others stay where they were read, long after the keys themselves have grown
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter is broadcast, so it has at most this many 64-bit words.
-MAX_FILTER_WORDS = 2**23
+# The filter is broadcast, so it has at most this many 64-bit words. Spark holds them in about 80 MB.
+MAX_FILTER_WORDS = 2**21
 
-# About one row in thirty passes without having a partner.
+# At this load, about one row in thirty passes without having a partner.
 _KEYS_PER_WORD = 8
 _BITS_PER_KEY = 4
 
@@ -18,11 +18,9 @@ _BITS_PER_KEY = 4
 def sift(rows: DataFrame, partners: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose value of ``on`` may occur in the stored table ``partners``, and those whose value does not.
 
-    If the partners are too many for a filter, all rows are of the first kind.
+    The plan is the same at every size. Once the filter has its full size, further partners only let more rows pass.
     """
-    words = partners.count() // _KEYS_PER_WORD + 1
-    if words > MAX_FILTER_WORDS:
-        return rows, rows.limit(0)
+    words = min(partners.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     digest = F.xxhash64(on)
     word, bits = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % words, F.lit(0)
     for number in range(_BITS_PER_KEY):

@@ -9,6 +9,8 @@ def test_every_row_with_a_partner_passes_and_few_others_do(spark):
     assert 42_500 < others.count() == 50_000 - doubtful.count()
 
 
-def test_no_filter_is_broadcast_for_too_many_partners(spark, monkeypatch):
-    monkeypatch.setattr(sifting, "MAX_FILTER_WORDS", 2)
-    assert [part.count() for part in sifting.sift(spark.range(100), spark.range(50), "id")] == [100, 0]
+def test_a_filter_that_has_its_full_size_only_lets_more_rows_pass(spark, monkeypatch):
+    monkeypatch.setattr(sifting, "MAX_FILTER_WORDS", 200)
+    doubtful, others = sifting.sift(spark.range(50_000), spark.range(0, 50_000, 10), "id")
+    assert doubtful.where("id % 10 = 0").count() == 5000
+    assert 20_000 < others.count() == 50_000 - doubtful.count() < 35_000
