@@ -23,8 +23,8 @@ class QualityRules:
     support: float = 0.6
     # The share of normally distributed documents that the distance limit keeps.
     confidence: float = 0.9999
-    # Sources with fewer documents in a language have too few for a covariance, and share one for that language.
-    min_group: int = 30
+    # An estimate that rests on so many documents counts 63%, and that of the wider group around it the rest.
+    trust_rows: float = 20
 
 
 def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -32,8 +32,11 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
     A document fails the base rules if it is too short or repeats itself, as null and empty texts do. The others are
     kept unless their Mahalanobis ``distance`` from the robust centre of their ``lang`` and ``source`` is too large.
+    A source's estimate leans on its language's, and that on the corpus's, the more so the fewer documents it has. The
+    rates of a document shorter than the median vary more by chance, and its distance is scaled down to match.
+
     A null language or source is one like any other. Repeated rows all count and get the same verdict, whatever their
-    ids, and rows at the same distance enter an estimate together.
+    ids, and rows at the same distance enter an estimate together. An empty table gives no rows.
     """
     return _judged(docs, rules).select("key.doc_id", "*").drop("key")
 
@@ -52,33 +55,35 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     statistics = stored(counted.withColumn("base_failed", base_failed))
 
     features = _features()
-    rows = statistics.withColumn("peers", F.xxhash64(F.xxhash64("key.lang"), F.xxhash64("key.source")))
-    sizes = rows.groupBy("peers", "key.lang").agg(F.count_if(~F.col("base_failed")).alias("size"))
-    group = F.when(F.col("size") >= rules.min_group, F.col("peers")).otherwise(F.xxhash64("lang"))
-    rows = rows.join(stored(sizes.select("peers", group.alias("group"))), "peers")
-    rows = rows.withColumn("features", F.when(~F.col("base_failed"), robust_scatter.feature_vector(features)))
-
-    points = stored(rows.where("not base_failed").select("group", "features"))
-    models = robust_scatter.fit(points, len(features), rules.support)
+    resolutions = [nudged - value for nudged, value in zip(_features(nudge=1), features)]
+    language = F.xxhash64(F.lit("lang"), "key.lang")
+    groups = F.array(F.lit(0), language, F.xxhash64(language, "key.source"))
+    columns = robust_scatter.point_columns(features, resolutions) | {"groups": groups}
+    points = stored(statistics.where("not base_failed").withColumns(columns).select("n_words", *columns))
+    estimates = robust_scatter.fit_nested(points, len(features), 3, rules.support, rules.trust_rows)
+
+    usual_words = points.agg(F.median(words)).first()[0] or 1
+    squared = F.abs(robust_scatter.squared_distance(len(features))) * F.least(words / usual_words, F.lit(1.0))
     limit = robust_scatter.chi_square_quantile(rules.confidence, len(features)) ** 0.5
     return (
-        rows.join(models, "group", "left")
-        .select(*statistics.columns, F.sqrt(F.abs(robust_scatter.squared_distance(len(features)))).alias("distance"))
+        statistics.withColumns({"group": groups[2], "features": F.when(~F.col("base_failed"), columns["features"])})
+        .join(estimates, "group", "left")
+        .select(*statistics.columns, F.sqrt(squared).alias("distance"))
         .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
     )
 
 
-def _features() -> list[Column]:
-    """Logarithms and square roots steady the variances. Each divisor is a difference that says nothing of quality.
+def _features(nudge: int = 0) -> list[Column]:
+    """Rates under logarithms and square roots, which steady their variances, with ``nudge`` added to each count.
 
     Length itself is no feature, since a long document is not a bad one.
     """
     chars, words = F.col("word_chars"), F.col("n_words")
     return [
-        F.log(chars / words) / 0.12,
-        F.sqrt(F.col("n_symbols") / chars) / 0.04,
-        F.sqrt(F.col("n_non_letters") / chars) / 0.10,
-        F.sqrt(F.col("n_capitals") / chars) / 0.08,
-        F.sqrt(F.col("n_dup_lines") / F.col("n_lines")) / 0.15,
-        F.log1p("n_distinct_words") / F.log1p(words) / 0.04,
+        F.log((chars + nudge) / words),
+        F.sqrt((F.col("n_symbols") + nudge) / chars),
+        F.sqrt((F.col("n_mixed_words") + nudge) / words),
+        F.sqrt((F.col("n_capital_words") + nudge) / words),
+        F.sqrt((F.col("n_dup_lines") + nudge) / F.col("n_lines")),
+        F.log1p(F.col("n_distinct_words") + nudge) / F.log1p(words),
     ]

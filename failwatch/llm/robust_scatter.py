@@ -4,13 +4,14 @@ Starting at the medians, concentration steps (Rousseeuw and Van Driessen, 1999)
 to the current estimate, until the determinant stops falling. A step is one pass: tasks sum the moments of their rows
 per thin shell of distance, and only these sums are shuffled, so a group may have any size.
 
-Features come in units of the smallest spread that matters. The identity is added to every covariance, as in the
-regularized estimator of Boudt et al. (2020), so that constant features and tiny groups still give a distance.
+No scale is set by hand. The start takes its spreads from the quartiles. The only ridge is the median *resolution* of a
+feature, the step that one more count would make, which gives constant features and single rows a distance.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,36 +19,77 @@ from pyspark.sql import functions as F
 from failwatch.llm.documents import stored
 
 # Features are rounded to binary fractions, whose sums are exact and so do not depend on the order of the rows.
-_STEPS_PER_UNIT = 16
+_STEPS_PER_UNIT = 1024
 _SHELLS_PER_LOG_UNIT = 32
 _PARTS_PER_SHELL = 64
 _LEAST_GAIN = 0.01
+_QUARTILE_OF_NORMAL = NormalDist().inv_cdf(0.75)
 
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """The ``features`` column that ``fit`` and ``squared_distance`` read."""
-    return F.array(*(F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for value in features)).alias("features")
+def point_columns(features: Sequence[Column], resolutions: Sequence[Column]) -> dict[str, Column]:
+    """The ``features`` and ``resolutions`` that a fit reads, rounded so that their quantiles are sums of few counts."""
+    coarse = (F.pow(2, F.rint(2 * F.log2(F.greatest(step, F.lit(1 / _STEPS_PER_UNIT)))) / 2) for step in resolutions)
+    rounded = (F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for value in features)
+    return {"features": F.array(*rounded), "resolutions": F.array(*coarse)}
 
 
 def fit(points: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """The ``centre`` and flat ``precision`` matrix of each ``group``, from the tightest ``support`` of its rows."""
+    """For each ``group``, its ``size``, and the ``centre`` and ``scatter`` of the tightest ``support`` of its rows.
+
+    A point lists the ``groups`` that it belongs to. Matrices are flat, and ``precision`` is the scatter's inverse.
+    """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least a half and below 1.")
-    identity = [float(row == column) for row in range(dimensions) for column in range(dimensions)]
-    start = {"precision": F.lit(identity), "log_determinant": F.lit(math.inf), "is_improving": F.lit(True)}
-    models = stored(_medians(points).withColumns(start))
-    while models.where("is_improving").count():
-        refitted = _concentrated(points.join(models.where("is_improving"), "group"), dimensions, support)
-        gain = F.col("log_determinant") - F.col("new.log_determinant")
-        fields = ("centre", "precision", "log_determinant")
-        models = stored(
-            models.join(refitted, "group", "left").select(
-                "group",
-                *(F.when(gain > 0, F.col("new")[name]).otherwise(F.col(name)).alias(name) for name in fields),
-                F.coalesce(gain > _LEAST_GAIN, F.lit(False)).alias("is_improving"),
-            )
-        )
-    return models.drop("is_improving")
+    scatter = F.zip_with("covariance", "ridge", lambda cell, more: cell + more)
+    new = F.struct(F.col("mean").alias("centre"), scatter.alias("scatter"))
+    inverse = _inverted(F.col("new.scatter"), dimensions)
+    gain = F.col("log_determinant") - F.col("inverse.log_determinant")
+    sources = {"centre": "new", "scatter": "new", "precision": "inverse", "log_determinant": "inverse"}
+    better = {name: F.when(gain > 0, F.col(source)[name]).otherwise(F.col(name)) for name, source in sources.items()}
+    better["is_improving"] = F.coalesce(gain > _LEAST_GAIN, F.lit(False))
+
+    members = points.select(F.explode("groups").alias("group"), "features")
+    models = stored(_starts(points, dimensions))
+    while not models.where("is_improving").isEmpty():
+        refitted = _concentrated(members.join(models.where("is_improving"), "group"), dimensions, support)
+        compared = models.join(refitted, "group", "left").withColumn("new", new).withColumn("inverse", inverse)
+        models = stored(compared.withColumns(better).select(models.columns))
+    return models.select("group", "size", *sources)
+
+
+def fit_nested(points: DataFrame, dimensions: int, levels: int, support: float, trust_rows: float) -> DataFrame:
+    """The ``centre`` and ``precision`` of each narrowest ``group``, where ``groups`` goes from the widest inwards.
+
+    Every estimate is mixed with that of the group around it, as two populations would be. Its own part rises smoothly
+    with the rows that it rests on, to 63% at ``trust_rows`` and 98% at twice as many. So a few rows are judged as
+    members of the wider group and many by themselves, by one formula. Since few rows always look tighter than their
+    population, a scatter is first widened by its number of parameters per row.
+    """
+    rows, parameters = F.col("size") * support, dimensions * (dimensions + 3) // 2
+    own = fit(points, dimensions, support).select(
+        "group",
+        (-F.expm1(-((rows / trust_rows) ** 2))).alias("part"),
+        F.col("centre").alias("own_centre"),
+        F.transform("scatter", lambda cell: cell * (1 + parameters / rows)).alias("own_scatter"),
+    )
+    part, gaps = F.col("part"), F.col("gaps")
+
+    def mixed(cell: Column, place: Column) -> Column:
+        between = gaps[(place / dimensions).cast("int")] * gaps[place % dimensions]
+        return part * F.col("own_scatter")[place] + (1 - part) * (cell + part * between)
+
+    def at_level(rows: DataFrame, level: int) -> DataFrame:
+        return rows.withColumn("group", F.col("groups")[level]).join(own, "group")
+
+    names = "groups", "group", "centre", "scatter"
+    widest = at_level(stored(points.select("groups").distinct()), 0)
+    estimates = widest.select("groups", "group", "own_centre", "own_scatter").toDF(*names)
+    for level in range(1, levels):
+        both = at_level(estimates, level).withColumn("gaps", F.zip_with("own_centre", "centre", lambda a, b: a - b))
+        centre = F.zip_with("centre", gaps, lambda value, gap: value + part * gap)
+        estimates = both.select("groups", "group", centre, F.transform("scatter", mixed)).toDF(*names)
+    precision = _inverted(F.col("scatter"), dimensions)["precision"]
+    return stored(estimates.select("group", "centre", precision.alias("precision")))
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -75,18 +117,37 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def _medians(points: DataFrame) -> DataFrame:
-    counts = points.select("group", F.posexplode("features").alias("axis", "value")).groupBy("group", "axis", "value")
+def _starts(points: DataFrame, dimensions: int) -> DataFrame:
+    """Each group's medians, with the distance to the nearer quartile as spread. Junk on one side cannot widen that."""
+    values = points.select("groups", F.posexplode(F.concat("features", "resolutions")).alias("axis", "value"))
+    by_group = values.groupBy(values.columns).count().withColumn("group", F.explode("groups"))
+    counts = by_group.groupBy("group", "axis", "value").agg(F.sum("count").alias("count"))
     axis = Window.partitionBy("group", "axis")
-    past_middle = 2 * F.sum("count").over(axis.orderBy("value")) >= F.sum("count").over(axis)
-    upper_halves = counts.count().withColumn("past_middle", past_middle).where("past_middle")
-    medians = upper_halves.groupBy("group", "axis").agg(F.min("value").alias("value"))
-    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
-    return medians.groupBy("group").agg(centre.alias("centre"))
+    totals = {"size": F.sum("count").over(axis), "reached": F.sum("count").over(axis.orderBy("value"))}
+    low, middle, high = (F.min(F.when(4 * F.col("reached") >= k * F.col("size"), F.col("value"))) for k in (1, 2, 3))
+    spread = F.least(middle - low, high - middle) / _QUARTILE_OF_NORMAL
+    summary = F.struct("axis", middle.alias("median"), spread.alias("spread")).alias("summary")
+    by_axis = counts.withColumns(totals).groupBy("group", "size", "axis").agg(summary)
+    axes = by_axis.groupBy("group", "size").agg(F.sort_array(F.collect_list("summary")).alias("axes"))
+
+    def diagonal(entries: Sequence[Column]) -> Column:
+        return F.array(*(entry if a == b else F.lit(0.0) for a, entry in enumerate(entries) for b in range(dimensions)))
+
+    ridge = [F.col("axes")[dimensions + number]["median"] ** 2 for number in range(dimensions)]
+    weights = [1 / (F.col("axes")[number]["spread"] ** 2 + ridge[number]) for number in range(dimensions)]
+    start = {
+        "centre": F.slice("axes.median", 1, dimensions),
+        "scatter": F.lit(None).cast("array<double>"),
+        "precision": diagonal(weights),
+        "log_determinant": F.lit(math.inf),
+        "ridge": diagonal(ridge),
+        "is_improving": F.lit(True),
+    }
+    return axes.withColumns(start).drop("axes")
 
 
 def _concentrated(points: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """Each group's ``new`` estimate, from the inner shells that hold its support.
+    """Each group's ``mean`` and ``covariance``, from the inner shells that hold its support.
 
     The outermost of them counts in part, so that every step rests on the same weight and determinants compare.
     """
@@ -108,10 +169,10 @@ def _concentrated(points: DataFrame, dimensions: int, support: float) -> DataFra
 
     def scatter(a: int, b: int) -> Column:
         covariance = F.col(f"sum_{min(a, b)}_{max(a, b)}") - F.col(f"sum_{a}") * F.col(f"sum_{b}")
-        return covariance * consistency + float(a == b)
+        return covariance * consistency
 
-    inverted = _inverted(F.array(*(scatter(a, b) for a in axes for b in axes)), dimensions)
-    return means.select("group", inverted.withField("centre", F.array(*(f"sum_{axis}" for axis in axes))).alias("new"))
+    mean = F.array(*(f"sum_{axis}" for axis in axes)).alias("mean")
+    return means.select("group", mean, F.array(*(scatter(a, b) for a in axes for b in axes)).alias("covariance"))
 
 
 def _inverted(matrix: Column, size: int) -> Column:

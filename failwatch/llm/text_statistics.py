@@ -13,7 +13,8 @@ def text_statistics(text: Column) -> Column:
     """A struct of longs for a text that is not null.
 
     - ``n_words``, ``n_distinct_words``, and ``word_chars``: the code points in words;
-    - ``n_symbols``, ``n_non_letters`` and ``n_capitals`` among these;
+    - ``n_symbols`` among these;
+    - ``n_mixed_words`` that hold more than letters, and ``n_capital_words`` that hold a capital;
     - ``n_lines`` that hold a word, and ``n_dup_lines``: those that equal an earlier one;
     - ``n_repeat_words``: the words in windows of five that occur twice or more, the first occurrence included.
     """
@@ -24,8 +25,8 @@ def text_statistics(text: Column) -> Column:
             "n_distinct_words": F.size(F.array_distinct(words)),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_mixed_words": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]\S*")),
+            "n_capital_words": F.regexp_count(text, F.lit(r"\p{Lu}\S*")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),

@@ -4,14 +4,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from failwatch.llm import queries, robust_scatter
 from failwatch.llm.quality import judge, keep_typical
-from tests.llm.corpus import bag, documents, odd_rows, prose, supplied_rows, words_of
+from tests.llm.corpus import SCHEMA, bag, documents, odd_rows, prose, supplied_rows, words_of
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+CONSISTENCY = 0.6 / robust_scatter.chi_square_share(robust_scatter.chi_square_quantile(0.6, 6), 8)
+LIMIT = 27.856**0.5
 
 
 def plain_statistics(doc_id, text, *_):
@@ -24,8 +28,57 @@ def plain_statistics(doc_id, text, *_):
     return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_features(text, nudge=0):
+    words, lines = words_of(text), list(filter(words_of, text.split("\n")))
+    chars, symbols = len("".join(words)), sum(map(text.count, "#*$%&|<>"))
+    mixed, capital = (sum(bool(regex.search(kind, word)) for word in words) for kind in (r"[^\pL\pM]", r"\p{Lu}"))
+    counts = np.array([symbols, mixed, capital, len(lines) - len(set(lines))]) + nudge
+    rates = np.sqrt(counts / [chars, len(words), len(words), len(lines)])
+    return [np.log((chars + nudge) / len(words)), *rates, np.log1p(len(set(words)) + nudge) / np.log1p(len(words))]
+
+
+def squared_distances(points, centre, scatter):
+    return np.einsum("ni,ij,nj->n", points - centre, np.linalg.inv(scatter), points - centre)
+
+
+def plain_estimate(points, resolutions, around=None):
+    """Concentration steps from the medians, mixed with the estimate of the group around."""
+    low, centre, high = np.quantile(points, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    ridge = np.diag(np.quantile(resolutions, 0.5, axis=0, method="inverted_cdf") ** 2)
+    scatter = np.diag((np.minimum(centre - low, high - centre) / 0.6744897501960817) ** 2) + ridge
+    rows, determinant, gain = 0.6 * len(points), np.inf, np.inf
+    while gain > 0.01:
+        shells = np.floor(np.log1p(squared_distances(points, centre, scatter)) * 32)
+        lacking = (rows - (shells < shells[:, None]).sum(axis=1)) / (shells == shells[:, None]).sum(axis=1)
+        weights = np.ceil(lacking.clip(0, 1) * 64)
+        mean = np.average(points, axis=0, weights=weights)
+        covariance = (points - mean).T * weights @ (points - mean) / weights.sum() * CONSISTENCY + ridge
+        if (gain := determinant - np.linalg.slogdet(covariance)[1]) > 0:
+            centre, scatter, determinant = mean, covariance, np.linalg.slogdet(covariance)[1]
+    scatter, part = scatter * (1 + 27 / rows), 1 - np.exp(-((rows / 20) ** 2))
+    if around is None:
+        return centre, scatter
+    gap = centre - around[0]
+    return around[0] + part * gap, part * scatter + (1 - part) * (around[1] + part * np.outer(gap, gap))
+
+
+def plain_distances(rows):
+    docs = pd.DataFrame([row for row in rows if not plain_statistics(*row)[-1]], columns=SCHEMA.names)
+    exact, nudged = (np.array([plain_features(text, nudge) for text in docs.text]) for nudge in (0, 1))
+    points, steps = np.rint(exact * 1024) / 1024, 2 ** (np.rint(2 * np.log2(np.maximum(nudged - exact, 2**-10))) / 2)
+    corpus, squares = plain_estimate(points, steps), np.zeros(len(docs))
+    for _, speakers in docs.groupby("lang"):
+        language = plain_estimate(points[speakers.index], steps[speakers.index], corpus)
+        for own in speakers.groupby("source").groups.values():
+            squares[own] = squared_distances(points[own], *plain_estimate(points[own], steps[own], language))
+    lengths = docs.text.map(words_of).map(len)
+    return dict(zip(docs.doc_id, np.sqrt(squares * np.minimum(lengths / lengths.median(), 1))))
+
+
 def test_supplied_documents_and_their_labels(spark, medium_dir):
-    found = queries.quality_verdicts(spark, medium_dir)
+    found, distances = queries.quality_verdicts(spark, medium_dir), plain_distances(supplied_rows(medium_dir))
+    assert dict(found.select("doc_id", "distance").dropna().collect()) == pytest.approx(distances, rel=1e-6)
+    assert bag(found.where("kept").select("doc_id")) == bag([own] for own in distances if distances[own] <= LIMIT)
     assert bag(found.select(BASE)) == bag(plain_statistics(*row) for row in supplied_rows(medium_dir))
     assert found.where("kept and base_failed").count() == 0
     labelled = found.where("not base_failed").join(queries.read_corpus(spark, medium_dir, "labels"), "doc_id")
@@ -33,6 +86,7 @@ def test_supplied_documents_and_their_labels(spark, medium_dir):
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 
+@pytest.mark.usefixtures("saturated_filter")
 def test_odd_rows_and_self_repeating_texts(spark):
     draw = random.Random(1)
     rows = odd_rows() + [(100 + n, "".join(draw.choices(["a ", "b ", "#\n", " \n"], k=n))) for n in range(80)]
@@ -52,12 +106,29 @@ def test_junk_cannot_mask_itself_and_is_judged_among_its_peers(spark):
     assert {row.doc_id for row in judge(documents(spark, rows)).where("not kept").collect()} == set(range(30))
 
 
+def test_small_sources_and_broken_correlations(spark):
+    def styled(seed, capitals, commas):
+        words = prose(400, seed).lower().replace(".", "").split()
+        marked = (word.capitalize() if at < capitals else word for at, word in enumerate(words))
+        return " ".join(word + "," * (at < commas) for at, word in enumerate(marked))
+
+    # The junk is made up. In the second language, capitals and commas come together in all texts but the last.
+    junk = prose(400, 1).upper(), prose(400, 2).replace(" ", "$$$ "), " ".join(map(str, range(1000, 1400)))
+    rows = [(n, text, "en", f"small {n}") for n, text in enumerate([*junk, prose(400, 3)])]
+    rows += [(n, prose(400, n), "en", "large") for n in range(100, 200)]
+    marks = {n: round(random.Random(n).gauss(120, 25)) for n in range(200, 400)}
+    rows += [(n, styled(n, count, count), "de", "large") for n, count in marks.items()]
+    rows += [(400, styled(400, 90, 150), "de", "large")]
+    assert {row.doc_id for row in judge(documents(spark, rows)).where("not kept").collect()} == {0, 1, 2, 400}
+
+
 def test_the_estimate_is_a_fixed_point_of_concentration_and_ignores_outliers(spark):
     draw, covariance = np.random.default_rng(1), np.array([[100.0, 80, 0], [80, 100, 20], [0, 20, 50]])
     outliers = draw.normal([40, -40, 0], 2, (1000, 3))
     values = np.vstack([draw.multivariate_normal([5, 0, -5], covariance, 4000), outliers])
     points = spark.createDataFrame(values.tolist(), "a double, b double, c double")
-    points = points.select(F.lit(0).alias("group"), robust_scatter.feature_vector([F.col(name) for name in "abc"]))
+    columns = robust_scatter.point_columns([F.col(name) for name in "abc"], [F.lit(1.0)] * 3)
+    points = points.withColumns(columns | {"groups": F.lit([0])})
     model = robust_scatter.fit(points, dimensions=3, support=0.6).first()
 
     precision, offsets = np.reshape(model.precision, (3, 3)), values - model.centre
