@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from failwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, let, stored, whole_text
 from failwatch.llm.sifting import sift
-from failwatch.llm.words import find_runs, offsets_of, ranges, starts_of_runs, text_bytes, text_slices
+from failwatch.llm.words import offsets_of, ranges, split_words, starts_of_runs, text_slices
 from failwatch.llm.wu_manber import Matcher
 from failwatch.operators.ordered import with_running_totals
 
@@ -38,7 +38,7 @@ class Shard:
 
     def __init__(self, items: pa.Table, window: int):
         self.item_ids = items["item_id"].combine_chunks()
-        words, offsets = split_words(items["text"].combine_chunks())
+        words, offsets = split_words(pc.ascii_lower(items["text"].combine_chunks()), _IN_WORD)
         self._codes = {word: code for code, word in enumerate(words.dictionary.to_pylist(), _UNKNOWN_WORD + 1)}
         codes, sizes = self._encode(words), np.diff(offsets)
 
@@ -57,7 +57,7 @@ class Shard:
 
     def search(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The ``n_words`` of each text, the ``spans`` that occurrences cover, and the ``item_ids`` that they are of."""
-        words, offsets = split_words(texts)
+        words, offsets = split_words(pc.ascii_lower(texts), _IN_WORD)
         starts, ends, windows = self._occurrences(self._encode(words))
         # The texts were searched as one, so an occurrence may run from one into the next.
         owners = np.searchsorted(offsets, starts, "right") - 1
@@ -125,16 +125,6 @@ def drop_contaminated(
     return untouched.union(doubtful.join(hit, "key", "left_anti")).select("doc.*")
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in one array, and the offsets at which each text's words begin and end."""
-    data, bounds = text_bytes(pc.ascii_lower(texts))
-    in_word = _IN_WORD[data]
-    starts, ends = find_runs(in_word, bounds)
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[in_word])]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-    return words.dictionary_encode(), np.searchsorted(starts, bounds)
-
-
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")

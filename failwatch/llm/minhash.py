@@ -4,22 +4,19 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from failwatch.llm.words import name_spans, name_words, offsets_of, ranges, scramble, starts_of_runs
+from failwatch.llm.words import name_spans, offsets_of, ranges, scramble, starts_of_runs
 
 _PLACES = 2**20
 _ROWS_PER_BAND = 6
 _SHINGLES_AT_ONCE = 512
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text, with A to Z in lower case, as sorted 64-bit hashes.
+def shingle_sets(names: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text as sorted 64-bit hashes, given those of the words of all texts.
 
     A text with fewer words than a shingle has them all as one shingle, and a text without words has none.
     """
-    names, offsets = name_words(pc.ascii_lower(texts))
     lengths = np.diff(offsets)
     counts = np.maximum(lengths - words + 1, lengths > 0)
     starts = ranges(offsets[:-1], counts)
@@ -64,21 +61,22 @@ class CirculantMinHash:
 
 
 def spanning_links(
-    shingles: np.ndarray, offsets: np.ndarray, roots: np.ndarray, percent: int
+    differences: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, roots: np.ndarray, percent: int
 ) -> Iterator[tuple[int, int]]:
     """Just enough links between the ``roots`` of some sets to connect all that an exact comparison would link.
 
-    Sets that are already connected need no comparison, so those of the largest group are only compared with others.
+    Each set comes as its size and its symmetric difference from one common set, of the given length. Two sets differ
+    exactly where these differences do. Those of the largest group are connected already, and only meet the others.
     """
-    distinct, codes = np.unique(shingles, return_inverse=True)
+    _, codes, uses = np.unique(differences, return_inverse=True, return_counts=True)
+    holders, first_holders = np.repeat(np.arange(len(sizes)), lengths)[np.argsort(codes)], offsets_of(uses)
     names, groups, members = np.unique(roots, return_inverse=True, return_counts=True)
-    sizes, is_own = np.diff(offsets), np.zeros(len(distinct), np.int32)
+    offsets = offsets_of(lengths)
     for row in np.flatnonzero(groups != members.argmax()):
         own = codes[offsets[row] : offsets[row + 1]]
-        is_own[own] = 1
-        common = np.add.reduceat(is_own.take(codes), offsets[:-1], dtype=np.int32).astype(np.int64)
-        is_own[own] = 0
-        reached = np.unique(groups[100 * common >= percent * (sizes + sizes[row] - common)])
+        in_both = np.bincount(holders[ranges(first_holders[own], uses[own])], minlength=len(sizes))
+        in_one, total = lengths + lengths[row] - 2 * in_both, sizes + sizes[row]
+        reached = np.unique(groups[100 * (total - in_one) >= percent * (total + in_one)])
         for group in reached[1:]:
             yield int(names[reached[0]]), int(names[group])
             groups[groups == group] = reached[0]

@@ -6,7 +6,9 @@ No bucket is capped and no pairs within a bucket are listed. Instead, each step
 2. Each node is compared with the first node of each of its buckets, which connects most near copies in linear work.
 3. A bucket is settled once all of its nodes are connected. Nodes with too many shingles of their own to reach the
    threshold, such as those that only share boilerplate, leave the remaining buckets.
-4. What is left is cut into blocks of bounded size, whose tasks compare exactly and return only spanning links.
+4. Buckets that share nodes form a *crowd*, such as the pages of one template. A crowd is compared once and not in each
+   band, and each of its sets travels as its few differences from what most of them hold.
+5. What is left is cut into blocks of bounded size, whose tasks compare exactly and return only spanning links.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,10 @@ from failwatch.llm.components import connected_components, with_roots
 from failwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, stored
 from failwatch.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, spanning_links
 from failwatch.llm.sifting import sift, sifted_join
-from failwatch.llm.words import offsets_of, text_slices
+from failwatch.llm.words import name_words, new_secret, offsets_of, text_slices
+
+# What a node weighs in a block beside its differences, so that a block's nodes are bounded too.
+_NODE_WEIGHT = 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,8 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
     ``component_id`` is the smallest id that links reach, and ``kept`` says whether that is the document's own. A
     null or wordless text has no shingles and is linked with nothing. Rows with a repeated id are judged by their own
-    texts, and repeated rows get the same answer. A null id counts as larger than any other.
+    texts, and repeated rows get the same answer. A null id counts as larger than any other. An empty table gives no
+    rows, and further columns are ignored.
     """
     labelled = _labelled(docs, similarity)
     kept = F.col("key.doc_id").eqNullSafe(F.col("component_id"))
@@ -69,8 +76,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not 0 < similarity.percent <= 100:
         raise ValueError("The similarity must be a percentage above 0.")
-    texts = keyed_texts(docs)
-    sketches = stored(_sketches(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
+    texts, secret = keyed_texts(docs), new_secret()
+    sketches = stored(_sketches(texts, similarity, secret).withColumn("row", F.monotonically_increasing_id()))
     nodes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
@@ -82,13 +89,13 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     members = stored(_shared_buckets(nodes))
     wanted = stored(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    sets = stored(_sets(sifted_join(texts, wanted, "key").dropDuplicates(["key"]), similarity))
+    sets = stored(_sets(sifted_join(texts, wanted, "key").dropDuplicates(["key"]), similarity, secret))
 
     components = connected_components(_links_to_first_nodes(members, sets, similarity))
     unsettled = stored(_unsettled(stored(with_roots(members.where("node > first"), components).drop("first"))))
     sets = stored(sets.join(unsettled.select("node", "root").distinct(), "node"))
     hopeful = stored(_able_to_link(unsettled, sets, similarity))
-    components = connected_components(components.union(_links_in_blocks(hopeful, sets, similarity)))
+    components = connected_components(components.union(_links_in_blocks(_by_crowd(hopeful, sets), similarity)))
 
     rooted = stored(with_roots(nodes.select("fingerprint", "node", "first_id"), components))
     named = rooted.join(stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))), "root")
@@ -100,15 +107,16 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketches(texts: DataFrame, similarity: Similarity, secret: int) -> DataFrame:
     bands = bands_needed(similarity.percent / 100, similarity.miss_rate)
     words, seed = similarity.shingle_words, similarity.seed
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = CirculantMinHash(bands, seed)
         for rows in text_slices(batches):
-            sets = list(shingle_sets(rows["text"], words))
-            buckets = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, minhash.buckets(sets).ravel())
+            *hashes, offsets = name_words(pc.ascii_lower(rows["text"]), secret)
+            named, sets = (list(shingle_sets(own, offsets, words)) for own in hashes)
+            buckets = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, minhash.buckets(named).ravel())
             fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
             columns = [rows["key"], list(map(len, sets)), fingerprints, buckets]
             yield pa.record_batch(columns, ["key", "n_shingles", "fingerprint", "buckets"])
@@ -116,12 +124,13 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, f"key {KEY_TYPE}, n_shingles long, fingerprint binary, buckets array<long>")
 
 
-def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets(texts: DataFrame, similarity: Similarity, secret: int) -> DataFrame:
     words = similarity.shingle_words
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            sets = list(shingle_sets(rows["text"], words))
+            _, checks, offsets = name_words(pc.ascii_lower(rows["text"]), secret)
+            sets = list(shingle_sets(checks, offsets, words))
             shingles = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
             yield pa.record_batch({"node": rows["node"], "shingles": shingles})
 
@@ -167,13 +176,39 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     return possible.join(smallest, "bucket").where(suffices).select("bucket", "node", "root", "size")
 
 
-def _links_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _by_crowd(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members with their ``differences`` from the shingles that most of their crowd holds.
+
+    A crowd becomes a single bucket if that has no more pairs than its buckets have together. It has more where the
+    crowd is only a long chain of small buckets, and then these stay.
+    """
+    buckets = stored(members.groupBy("bucket").agg(F.min("node").alias("first"), (F.count("*") ** 2).alias("pairs")))
+    joined = members.join(buckets, "bucket")
+    crowd_of = connected_components(joined.select("node", "first")).toDF("node", "crowd")
+    placed = stored(joined.join(crowd_of, "node", "left").withColumn("crowd", F.coalesce("crowd", "node")))
+
+    nodes, pairs = F.count_distinct("node"), F.sum(F.when(F.col("node") == F.col("first"), F.col("pairs")))
+    figures = placed.groupBy("crowd").agg(nodes.alias("nodes"), (nodes**2 <= pairs).alias("is_dense"))
+    crowds = stored(figures.where("nodes > 1"))
+    sets = stored(sets.join(placed.select("node", "crowd", "size").distinct(), "node"))
+
+    uses = sets.select("crowd", F.explode("shingles")).groupBy("crowd", "col").count().join(crowds, "crowd")
+    commons = stored(uses.where("2 * count > nodes").groupBy("crowd").agg(F.collect_list("col").alias("common")))
+    common = F.coalesce("common", F.array())
+    differences = F.concat(F.array_except("shingles", common), F.array_except(common, "shingles")).alias("differences")
+    reduced = sets.join(commons, "crowd", "left").select("node", "root", "size", differences)
+
+    bucket = F.when(F.col("is_dense"), F.col("crowd")).otherwise(F.col("bucket")).alias("bucket")
+    return stored(placed.join(crowds, "crowd").select(bucket, "node").distinct().join(reduced, "node"))
+
+
+def _links_in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the blocks of each bucket. Those of its largest component, the *core*, need not meet each other."""
-    parts = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
+    parts = members.groupBy("bucket", "root").agg(F.sum(F.size("differences") + _NODE_WEIGHT).alias("weight"))
     plans = parts.groupBy("bucket").agg(
-        F.max_by("root", F.struct("size", "root")).alias("core"),
-        F.ceil(F.max("size") / similarity.block_shingles).alias("core_blocks"),
-        F.ceil((F.sum("size") - F.max("size")) / similarity.block_shingles).alias("other_blocks"),
+        F.max_by("root", F.struct("weight", "root")).alias("core"),
+        F.ceil(F.max("weight") / similarity.block_shingles).alias("core_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / similarity.block_shingles).alias("other_blocks"),
     )
     core_blocks, other_blocks = F.col("core_blocks"), F.col("other_blocks")
     in_core, draw = F.col("root") == F.col("core"), F.xxhash64("node")
@@ -181,17 +216,16 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity
     partners = F.sequence(F.lit(0), F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks) - 1)
     tiles = (
         members.join(stored(plans.where(other_blocks > 0)), "bucket")
-        .join(sets.drop("root"), "node")
-        .select("bucket", "root", "shingles", own.alias("own"), F.explode(partners).alias("partner"))
+        .select("bucket", "root", "size", "differences", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
         .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
     )
     percent = similarity.percent
 
     def compare(tile: pa.Table) -> pa.Table:
-        shingles = tile["shingles"].combine_chunks()
-        offsets = offsets_of(shingles.value_lengths().to_numpy())
-        links = list(spanning_links(shingles.flatten().to_numpy(), offsets, tile["root"].to_numpy(), percent))
+        differences = tile["differences"].combine_chunks()
+        columns = differences.flatten(), differences.value_lengths(), tile["size"], tile["root"]
+        links = list(spanning_links(*(column.to_numpy() for column in columns), percent))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
     # Rows that a join left partitioned by bucket would satisfy the grouping, and all its tiles would share a task.

@@ -7,8 +7,9 @@ with one anchor form a *segment*, so the corpus is shuffled as about one row per
 2. The other segments are counted by content. All windows of a segment that occurs twice are repeats.
 3. Where different segments share an anchor, one copy of each is compared window by window.
 
-Words count as equal if both their anchor and a second 64-bit hash agree. Every round aggregates before it shuffles
-and joins the counts back, so a passage may have any number of copies.
+Passages count as equal if both their anchor and an independent, secretly keyed hash of their words agree. Every round
+aggregates before it shuffles and joins the counts back, so a passage may have any number of copies. Texts without a
+repeat are not shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,17 @@ from pyspark.sql import functions as F
 
 from failwatch.llm.documents import KEY_TYPE, keyed_texts, stored
 from failwatch.llm.recompression import window_anchors
-from failwatch.llm.words import name_spans, name_words, offsets_of, ranges, starts_of_runs, text_slices, word_starts
+from failwatch.llm.sifting import sift, sifted_join
+from failwatch.llm.words import (
+    name_spans,
+    name_words,
+    new_secret,
+    offsets_of,
+    ranges,
+    starts_of_runs,
+    text_slices,
+    word_starts,
+)
 
 # The repeated windows of a segment are the bits of one long.
 _LONGEST_SEGMENT = 62
@@ -34,11 +45,12 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     All copies go, also within one document, and windows are judged on the input. Repeated rows are copies of each
     other, whether their ids are equal, different or null. Texts shorter than a window stay; null ones become empty.
+    An empty table gives no rows, and further columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = keyed_texts(docs)
-    segments = stored(_segments(texts, window)).select("key", F.inline("segments"))
+    texts, secret = keyed_texts(docs), new_secret()
+    segments = stored(_segments(texts, window, secret)).select("key", F.inline("segments"))
 
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("varies")
@@ -50,21 +62,23 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("sample")
         )
     )
-    partly = _repeated_windows(stored(_window_hashes(texts, variants.where("varies"), window)))
+    partly = _repeated_windows(stored(_window_hashes(texts, variants.where("varies"), window, secret)))
     wholly = variants.where("copies > 1").selectExpr("anchor", "content", "shiftleft(1L, windows) - 1 as repeats")
     verdicts = stored(partly.union(wholly).groupBy("anchor", "content").agg(F.bit_or("repeats").alias("repeats")))
 
     found = shared.join(verdicts, ["anchor", "content"])
-    per_document = found.groupBy("key").agg(F.collect_set(F.struct("first", "repeats")).alias("found"))
-    return _without_repeats(texts.join(stored(per_document), "key", "left"), window)
+    per_document = stored(found.groupBy("key").agg(F.collect_set(F.struct("first", "repeats")).alias("found")))
+    doubtful, untouched = sift(texts, per_document, "key")
+    marked = doubtful.join(per_document, "key", "left").unionByName(untouched, allowMissingColumns=True)
+    return _without_repeats(marked, window)
 
 
-def _segments(texts: DataFrame, window: int) -> DataFrame:
+def _segments(texts: DataFrame, window: int, secret: int) -> DataFrame:
     def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             # An anchor depends on its window alone, so the texts can be parsed as one.
-            words, offsets = name_words(rows["text"])
-            anchors, occurrences = window_anchors(words, window)
+            names, checks, offsets = name_words(rows["text"], secret)
+            anchors, occurrences = window_anchors(names, window)
             counts = np.maximum(np.diff(offsets) - window + 1, 0)
             starts, first_windows = ranges(offsets[:-1], counts), offsets_of(counts)
 
@@ -77,7 +91,7 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
             bounds = np.searchsorted(firsts, first_windows)
             fields = {
                 "anchor": anchors[starts].view(np.int64),
-                "content": name_spans(words, starts, starts + windows + window - 1).view(np.int64),
+                "content": name_spans(checks, starts, starts + windows + window - 1).view(np.int64),
                 "first": (starts - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32),
                 "windows": windows.astype(np.int32),
             }
@@ -87,21 +101,21 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(segment, f"key {KEY_TYPE}, segments array<struct<{fields}>>")
 
 
-def _window_hashes(texts: DataFrame, variants: DataFrame, window: int) -> DataFrame:
+def _window_hashes(texts: DataFrame, variants: DataFrame, window: int, secret: int) -> DataFrame:
     """The ``hashes`` of the windows of each variant, taken from one document that holds it."""
     asked = F.struct("anchor", "content", "sample.first", "windows")
     requests = variants.groupBy("sample.key").agg(F.collect_list(asked).alias("asked"))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            words, offsets = name_words(rows["text"])
+            _, checks, offsets = name_words(rows["text"], secret)
             anchors, contents, firsts, windows = (field.to_numpy() for field in rows["asked"].flatten().flatten())
             starts = ranges(firsts + np.repeat(offsets[:-1], rows["asked"].value_lengths()), windows)
-            hashes = name_spans(words, starts, starts + window).view(np.int64)
+            hashes = name_spans(checks, starts, starts + window).view(np.int64)
             lists = pa.ListArray.from_arrays(offsets_of(windows), hashes)
             yield pa.record_batch({"anchor": anchors, "content": contents, "hashes": lists})
 
-    holders = texts.join(stored(requests), "key").dropDuplicates(["key"])
+    holders = sifted_join(texts, stored(requests), "key").dropDuplicates(["key"])
     return holders.mapInArrow(look_up, "anchor long, content long, hashes array<long>")
 
 

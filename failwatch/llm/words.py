@@ -1,15 +1,17 @@
 """The words of a batch of texts as flat arrays, for the operators that work on them inside tasks."""
 
+import random
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 LEADING_BYTES = 16
 
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _SLICE_BYTES = 2**19
 _BASE = 0x9E3779B97F4A7C15
 
@@ -34,20 +36,37 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The byte of its text at which each word starts, and the offsets at which each text's words begin and end."""
     data, bounds = text_bytes(texts)
-    starts, _ = _find_words(data, bounds)
+    starts, _ = _find_runs(_IN_WORD[data], bounds)
     offsets = np.searchsorted(starts, bounds)
     return starts - np.repeat(bounds[:-1], np.diff(offsets)), offsets
 
 
-def name_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, and the offsets at which each text's words begin and end."""
+def split_words(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of the bytes that ``in_word`` marks, and the offsets at which each text's runs begin and end."""
     data, bounds = text_bytes(texts)
-    starts, ends = _find_words(data, bounds)
-    head, tail = leading_bytes(data, starts, ends - starts)
-    names = name_pairs(scramble(head) + (ends - starts).view(np.uint64), tail)
-    (long,) = (ends - starts > LEADING_BYTES).nonzero()
-    names[long] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[long], ends[long])]
-    return names, np.searchsorted(starts, bounds)
+    marked = in_word[data]
+    starts, ends = _find_runs(marked, bounds)
+    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[marked])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return words.dictionary_encode(), np.searchsorted(starts, bounds)
+
+
+def new_secret() -> int:
+    """A key for ``name_words`` that no author of a text can have known."""
+    return random.SystemRandom().getrandbits(64)
+
+
+def name_words(texts: pa.Array, secret: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit *name* and *check* of each word, and the offsets at which each text's words begin and end.
+
+    Both come from a cryptographic digest of the word. Names are the same in every run, and serve to find candidates.
+    Checks confirm them. They depend on the secret, so neither a word nor a run of words can be made to match another.
+    """
+    words, offsets = split_words(texts)
+    digests = [blake2b(word, digest_size=16).digest() for word in words.dictionary.to_numpy(zero_copy_only=False)]
+    names, rests = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
+    checks, places = name_pairs(scramble(names ^ np.uint64(secret)), rests), words.indices.to_numpy()
+    return names[places], checks[places], offsets
 
 
 def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +78,7 @@ def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return halves[:, 0], halves[:, 1]
 
 
-def find_runs(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find_runs(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of marked bytes. None crosses the ``bounds`` between texts."""
     padded = np.pad(in_word, 1)
     is_edge = padded[1:] != padded[:-1]
@@ -67,10 +86,6 @@ def find_runs(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(is_edge & padded[1:]), np.flatnonzero(is_edge & padded[:-1])
 
 
-def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return find_runs((data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09), bounds)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values in which every input bit affects every output bit (the SplitMix64 finalizer)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -20,6 +20,9 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("key", "doc", "row", "node", "size", "start", "kept", "group", "position", "length", "n_words", "a.b")
 
+# The second word was solved for, to match the first under a hash that is linear in a word's bytes.
+TWIN_WORDS = ("internationalize", 'riqgfzots2*3"u#&')
+
 _SYLLABLES = ("an", "ble", "co", "der", "en", "fi", "ga", "hu", "ist", "jo", "ka", "lem", "mi", "nor", "os", "tion")
 
 

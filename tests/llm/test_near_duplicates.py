@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from failwatch.llm import queries
+from failwatch.llm import near_duplicates, queries
 from failwatch.llm.components import connected_components
 from failwatch.llm.minhash import CirculantMinHash, bands_needed
 from failwatch.llm.near_duplicates import Similarity, drop_near_duplicates, find_groups
 from failwatch.sources import scratch
-from tests.llm.corpus import bag, documents, odd_rows, prose, supplied_rows, words_of
+from tests.llm.corpus import TWIN_WORDS, bag, documents, odd_rows, prose, supplied_rows, words_of
 
 
 def shingles_of(text):
@@ -60,10 +60,22 @@ def test_crowded_buckets_lose_no_link_when_cut_into_small_blocks(spark):
     assert bag(found) == bag(plain_groups(rows, 85))
 
 
+@pytest.mark.usefixtures("saturated_filter")
+def test_the_pages_of_a_template_are_compared_once_and_by_their_differences(spark, monkeypatch):
+    compared, in_blocks = [], near_duplicates._links_in_blocks
+    monkeypatch.setattr(near_duplicates, "_links_in_blocks", lambda *given: compared.extend(given) or in_blocks(*given))
+    draw, template = random.Random(2), prose(200, 3)
+    rows = [(doc_id, edited(template, 3, draw)) for doc_id in range(500)]
+    assert bag(find_groups(documents(spark, rows), Similarity(percent=85))) == bag(plain_groups(rows, 85))
+    members = compared[0].collect()
+    assert 400 < len(members) == len({member.node for member in members})
+    assert max(len(member.differences) for member in members) <= 30
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     at, below = prose(104, 20).split(), prose(104, 21).split()
     rows = odd_rows() + [(20 + n, " ".join(words)) for n, words in enumerate((at, at[:84], below, below[:83]))]
-    rows += [(30, "É b"), (31, "é b")]
+    rows += [(30, "É b"), (31, "é b"), *enumerate(TWIN_WORDS, 40)]
     found = bag(find_groups(documents(spark, rows)))
     assert found == bag(plain_groups(rows, 80))
     assert {(21, 80, 20, False), (23, 79, 23, True), (31, 1, 31, True)} <= set(found)

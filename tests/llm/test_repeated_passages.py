@@ -1,5 +1,6 @@
 """Removal of repeated passages against a count of all windows."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ from failwatch.llm import definitions, queries
 from failwatch.llm.recompression import window_anchors
 from failwatch.llm.repeated_passages import remove_repeats
 from failwatch.llm.words import scramble, starts_of_runs
-from tests.llm.corpus import bag, documents, odd_rows, prose, stated_rows, words_of
+from tests.llm.corpus import TWIN_WORDS, bag, documents, odd_rows, prose, stated_rows, supplied_rows, words_of
 
 
 def plain_removal(rows, window):
@@ -32,9 +33,11 @@ def removal(spark, rows, window):
 def test_supplied_documents(spark, medium_dir):
     expected = stated_rows(definitions.REPEATED_PASSAGE_REMOVAL, medium_dir, "documents")
     assert bag(queries.repeated_passage_removal(spark, medium_dir)) == expected
+    plain = plain_removal(supplied_rows(medium_dir), 35)
+    assert bag((*row[:3], hashlib.sha256(" ".join(row[4:]).encode()).hexdigest()) for row in plain) == expected
 
 
-@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.usefixtures("many_tasks", "saturated_filter")
 @pytest.mark.parametrize("window", [3, 35, 100])
 def test_excerpts_of_every_length_runs_and_periodic_texts(spark, window):
     draw, source = random.Random(window), prose(6000, 1).split()
@@ -49,7 +52,8 @@ def test_excerpts_of_every_length_runs_and_periodic_texts(spark, window):
 
 
 def test_odd_rows(spark):
-    assert bag(removal(spark, odd_rows(), 35)) == bag(plain_removal(odd_rows(), 35))
+    rows = odd_rows() + [(8, f"{context} {word}") for context in (prose(34, 8), "a " * 34) for word in TWIN_WORDS]
+    assert bag(removal(spark, rows, 35)) == bag(plain_removal(rows, 35))
 
 
 def test_the_remaining_text_keeps_its_layout(spark):
