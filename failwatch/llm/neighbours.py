@@ -2,8 +2,11 @@
 
 Queries and candidates are packed into blocks and quantised to int8. A task takes one *tile*, a block of each, and
 multiplies the codes. The quantisation errors bound how far each product can be from the truth, so a pair is discarded
-only if it cannot be among a query's best. The survivors are recomputed in double precision, and the tiles' lists are
-merged by a heap. The result is therefore that of a full comparison.
+only if it cannot be among a query's best, and the result is that of a full comparison.
+
+Only codes travel to the tiles. Merging their bounds leaves each query a handful of blocks that can still matter,
+however many there are. The float vectors move only then, to those blocks, where the surviving pairs are recomputed in
+double precision. A heap merges the blocks' lists.
 """
 
 import heapq
@@ -14,13 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.llm.documents import stored
 
 _PRODUCTS_AT_ONCE = 2**18
 _LISTS_AT_ONCE = 64
+_LEAST_BLOCK_VALUES = 2**17
 # Sums of int8 products are exact in single precision up to 2**24, which lets the fast matrix routines form them.
 _EXACT_DIMENSIONS = 2**24 // 127**2
 # Covers the rounding in the bounds themselves and in the double-precision scores.
@@ -38,36 +42,39 @@ class Block(NamedTuple):
     vectors: np.ndarray
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 2**19) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 2**22) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. Ties go to the smaller id, and a query never finds its own id. Rows
     with a null id take no part, nor do vectors that are null, empty, zero or hold a null or non-finite component.
-    Vectors meet only those of their own length. Of rows with one id, the one with the greatest vector counts.
+    Vectors meet only those of their own length. Of rows with one id, the one with the greatest vector counts. Further
+    columns are ignored, and an empty table on either side gives no rows.
 
-    A block holds about ``block_values`` components. Larger blocks need more memory and less shuffling.
+    A block holds about ``block_values`` components at most. Larger blocks need more memory and less shuffling.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
     are_floats = all(dict(rows.dtypes)["embedding"] == "array<float>" for rows in (queries, candidates))
     sql_type, dtype = ("float", "<f4") if are_floats else ("double", "<f8")
-    query_blocks, query_counts = _blocks(queries, sql_type, block_values)
-    candidate_blocks, candidate_counts = _blocks(candidates, sql_type, block_values)
-
-    def for_each_tile(blocks: DataFrame, other_counts: DataFrame, own: str, other: str) -> DataFrame:
-        partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other}_block")
-        spread = blocks.join(other_counts, "dimension")
-        return spread.select("dimension", F.col("number").alias(f"{own}_block"), partners, F.col("block").alias(own))
-
-    tiles = for_each_tile(query_blocks, candidate_counts, "query", "candidate").join(
-        for_each_tile(candidate_blocks, query_counts, "candidate", "query").hint("merge"),
-        ["dimension", "query_block", "candidate_block"],
-    )
+    asking = stored(_usable(queries, sql_type))
+    # Copies of a vector tie, so only those with the smallest ids can be found. One of them may be the query's own.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    offered = stored(_usable(candidates, sql_type).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+
+    # Candidate blocks are made smaller where that is needed to give every core a tile.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks, counts = _blocks(offered, ["dimension"], block_values, cores)
+    blocks = stored(blocks.toDF("dimension", "block", "candidate", "candidate_vectors"))
+    query_blocks, query_counts = _blocks(asking, ["dimension"], block_values)
+    code_tiles = _tiles(_repeated(query_blocks, counts, "block"), blocks, query_counts)
+    promising = _promising(code_tiles.select("dimension", "block", "codes", "candidate"), k)
+    hopeful, hopeful_counts = _blocks(stored(asking.join(promising, "id")), ["dimension", "block"], block_values)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            sides = (_unpacked(tile[side], tile["dimension"], dtype) for side in ("query", "candidate"))
-            yield from _search_tile(*sides, k)
+            query = _unpacked(tile["codes"], tile["dimension"], tile["vectors"], dtype)
+            candidate = _unpacked(tile["candidate"], tile["dimension"], tile["candidate_vectors"], dtype)
+            yield from _search_tile(query, candidate, k)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -75,6 +82,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
         for rows in batched(_merged(lists, k), 10_000):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
+    tiles = _tiles(hopeful, blocks, hopeful_counts)
     partial = tiles.mapInArrow(search, "query_id long, ids array<long>, costs array<double>")
     together = partial.repartition("query_id").sortWithinPartitions("query_id")
     return together.mapInArrow(merge, "query_id long, rank int, vec_id long, score double")
@@ -100,41 +108,86 @@ def score_bounds(queries: Block, candidates: Block) -> tuple[np.ndarray, np.ndar
     return estimates - margins, estimates + margins
 
 
-def _blocks(rows: DataFrame, sql_type: str, block_values: int) -> tuple[DataFrame, DataFrame]:
-    """The usable vectors as numbered blocks, and the number of ``blocks`` of each ``dimension``."""
+def _usable(rows: DataFrame, sql_type: str) -> DataFrame:
     vector = F.col("embedding").cast(f"array<{sql_type}>")
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
     unique = usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
-    vectors = stored(unique.withColumn("dimension", F.size("vector")))
-    counts = stored(vectors.groupBy("dimension").agg(F.ceil(F.sum("dimension") / block_values).alias("blocks")))
+    return unique.withColumn("dimension", F.size("vector"))
+
+
+def _blocks(vectors: DataFrame, keys: list[str], block_values: int, wanted: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Each key's vectors in blocks with a ``number``, ``codes`` and ``vectors``, and its count of ``blocks``."""
+    values = F.sum("dimension")
+    count = F.greatest(F.ceil(values / block_values), F.least(F.ceil(values / _LEAST_BLOCK_VALUES), F.lit(wanted)))
+    counts = stored(vectors.groupBy(*keys).agg(count.alias("blocks")))
+    names = [*keys, "number", "codes", "vectors"]
 
     def pack(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         matrix = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-        block = [part.tobytes() for part in quantised(members["id"].to_numpy(), matrix)]
-        return pa.table({"dimension": [key[0]], "number": [key[1]], "block": [block]})
+        *codes, floats = (part.tobytes() for part in quantised(members["id"].to_numpy(), matrix))
+        return pa.table([[cell] for cell in (*key, codes, floats)], names)
 
-    numbered = vectors.join(counts, "dimension").withColumn("number", F.pmod(F.xxhash64("id"), "blocks"))
-    layout = "dimension int, number long, block array<binary>"
-    return numbered.groupBy("dimension", "number").applyInArrow(pack, layout), counts
+    numbered = vectors.join(counts, keys).withColumn("number", F.pmod(F.xxhash64("id"), "blocks"))
+    layout = f"{numbered.select(*keys, 'number').schema.toNullable().toDDL()}, codes array<binary>, vectors binary"
+    return numbered.repartition(*keys, "number").groupBy(*keys, "number").applyInArrow(pack, layout), counts
 
 
-def _unpacked(parts: list[bytes], dimension: int, dtype: str) -> Block:
-    *figures, codes, vectors = map(np.frombuffer, parts, ("<i8", "<f8", "<f8", "<f8", "i1", dtype))
-    return Block(*figures, codes.reshape(-1, dimension).astype(np.float32), vectors.reshape(-1, dimension))
+def _repeated(blocks: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """Each block once for every block of the other side, whose number it gets as ``name``."""
+    spread = blocks.join(counts, counts.drop("blocks").columns)
+    return spread.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
 
-def _search_tile(all_queries: Block, candidates: Block, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's best ``k`` of the tile, with negated scores as ``costs`` so that the lists ascend."""
-    step = max(_PRODUCTS_AT_ONCE // len(candidates.ids), 1)
-    kth = max(len(candidates.ids) - k, 0)
+def _tiles(query_blocks: DataFrame, candidate_blocks: DataFrame, query_counts: DataFrame) -> DataFrame:
+    """Each query block beside the candidate ``block`` that it names."""
+    partners = _repeated(candidate_blocks, query_counts, "number").hint("merge")
+    return query_blocks.join(partners, ["dimension", "block", "number"])
+
+
+def _promising(tiles: DataFrame, k: int) -> DataFrame:
+    """For each query ``id``, every ``block`` with an upper bound that reaches the query's k-th best lower bound."""
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            sides = (_unpacked(tile[side], tile["dimension"]) for side in ("codes", "candidate"))
+            for queries, floors, most in _bounded(*sides, k):
+                block = np.full(len(floors), tile["block"])
+                columns = [queries.ids, block, list(floors), most.max(axis=1)]
+                yield pa.record_batch(columns, ["id", "block", "floors", "ceiling"])
+
+    bounds = stored(tiles.mapInArrow(screen, "id long, block long, floors array<double>, ceiling double"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("floor")))
+    floors = bounds.select("id", F.explode("floors").alias("floor")).withColumn("place", place).where(f"place = {k}")
+    return bounds.join(floors, "id", "left").where("floor is null or ceiling >= floor").select("id", "block")
+
+
+def _unpacked(parts: list[bytes], dimension: int, vectors: bytes = b"", dtype: str = "<f4") -> Block:
+    ids, *figures, codes = map(np.frombuffer, parts, ("<i8", "<f8", "<f8", "<f8", "i1"))
+    floats = np.frombuffer(vectors, dtype).reshape(len(ids), -1)
+    return Block(ids, *figures, codes.reshape(-1, dimension).astype(np.float32), floats)
+
+
+def _bounded(all_queries: Block, candidates: Block, k: int) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+    """A few queries at a time, with the ``k`` highest lower bounds of each, and the upper bounds of all their pairs.
+
+    A query's own row has minus infinity for both. A bound that overflows rules nothing out.
+    """
+    step, kth = max(_PRODUCTS_AT_ONCE // len(candidates.ids), 1), max(len(candidates.ids) - k, 0)
     for first in range(0, len(all_queries.ids), step):
         queries = Block(*(part[first : first + step] for part in all_queries))
         least, most = score_bounds(queries, candidates)
         is_own = queries.ids[:, None] == candidates.ids
-        least[is_own] = -np.inf
+        least[is_own | np.isnan(least)] = most[is_own] = -np.inf
         least.partition(kth, axis=1)
-        rows, columns = np.nonzero(~(is_own | (most < least[:, kth, None])))
+        yield queries, least[:, kth:], most
+
+
+def _search_tile(all_queries: Block, candidates: Block, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` of the tile, with negated scores as ``costs`` so that the lists ascend."""
+    for queries, floors, most in _bounded(all_queries, candidates, k):
+        is_own = queries.ids[:, None] == candidates.ids
+        rows, columns = np.nonzero(~(is_own | (most < floors.min(axis=1, keepdims=True))))
 
         # Adding component by component gives equal vectors equal scores, in whichever tile they lie.
         scores = np.zeros(len(rows))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from failwatch.llm import queries
+from failwatch.llm import neighbours, queries
 from failwatch.llm.neighbours import nearest_neighbours, quantised, score_bounds
 from tests.llm.corpus import bag
 
@@ -44,6 +44,19 @@ def test_copies_and_differences_finer_than_the_codes_over_many_tiles(spark):
     assert search(spark, rows, 5, block_values=160) == bag(plain_neighbours(rows, 5))
 
 
+def test_floats_move_only_to_the_few_blocks_that_can_matter(spark, monkeypatch):
+    def recording(tiles, k):
+        assert not [name for name in tiles.columns if "vectors" in name]
+        visits.append(promising(tiles, k))
+        return visits[0]
+
+    visits, promising = [], neighbours._promising
+    monkeypatch.setattr(neighbours, "_promising", recording)
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(1000, 8)).tolist()))
+    assert search(spark, rows, 3, block_values=160) == bag(plain_neighbours(rows, 3))
+    assert visits[0].count() < 50 * 5
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 2.0]), (1, [-1.0, 0.0]), (2, [3e38, 3e38]), (3, [1e-45, 0.0]), (20, [1.0]), (40, [1.0] * 2000)]
     usable += [(41, [0.5] * 2000)]
