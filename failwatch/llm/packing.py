@@ -4,42 +4,52 @@ A document is split along the binary digits of its length, and pieces of equal l
 are drawn. No sequence crosses documents, and none needs padding.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.llm.documents import stored, whole_text
+from failwatch.llm.documents import keyed_texts, stored
 from failwatch.llm.tokenizing import as_binary, encode_batches, share_tokenizer
-from failwatch.llm.words import offsets_of
+from failwatch.llm.words import offsets_of, starts_of_runs
 from failwatch.operators.ordered import with_running_totals
 
-_PIECES = "task int, number long, doc_id long, start long, length long, doc_tokens long, ids binary"
+# A stretch of rows that one task reads in order.
+_STRETCH = ["file", "split", "task"]
+_PIECES = """
+    file string, split long, task int, number long, doc_id long, start long, length long, doc_tokens long, ids binary
+"""
 
 
-def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 1024) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 1024, in_file_order: bool = False
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``length``, ``doc_id``, ``start``, ``doc_tokens`` and ``ids``.
 
     A document is its token ids and ``end_id``, ``doc_tokens`` in all. It gives as many sequences of ``max_length`` as
     fit, and then one for each binary digit of the rest, longest first. ``start`` counts its ids before a sequence, and
     ``ids`` holds little-endian unsigned 32-bit integers.
 
-    Sequences are numbered from 0 without gaps, bucket by bucket from the longest, and within a bucket in the order in
-    which the input is read. So a range of numbers is a batch of equal lengths, and no token is sorted to get there.
+    Sequences are numbered from 0 without gaps, bucket by bucket from the longest, so a range of numbers is a batch of
+    equal lengths. Within a bucket they follow ``doc_id`` and ``start``, under any partitioning.
+
+    With ``in_file_order``, they follow the rows as they stand in the files that ``docs`` reads, in the order in which
+    Spark numbered these files. That keeps the order of a table that was written sorted, such as a mix, for no shuffle.
 
     A null or empty text is the end id alone. Every row is packed, even if it or its id is repeated or the id is null.
+    An empty table gives no rows, and further columns are ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = Counter()
-        for rows, ids, offsets in encode_batches(batches, tokenizer, end_id):
+        so_far = defaultdict(Counter)
+        for rows, ids, offsets in encode_batches(_by_stretch(batches), tokenizer, end_id):
+            filled = so_far[rows["file"][0].as_py(), rows["split"][0].as_py()]
             owners, lengths = decompose(np.diff(offsets), max_length)
             bounds, numbers = offsets_of(lengths), np.zeros_like(lengths)
             for length in np.unique(lengths):
@@ -48,9 +58,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 10
                 filled[length] += len(bucket)
             yield pa.record_batch(
                 {
-                    "task": np.full(len(lengths), TaskContext.get().partitionId(), np.int32),
+                    **{name: rows[name].take(owners) for name in _STRETCH},
                     "number": numbers,
-                    "doc_id": rows["doc_id"].take(owners),
+                    "doc_id": rows["key"].field("doc_id").take(owners),
                     "start": bounds[:-1] - offsets[owners],
                     "length": lengths,
                     "doc_tokens": np.diff(offsets)[owners],
@@ -58,12 +68,14 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 10
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    pieces = stored(texts.mapInArrow(cut, _PIECES))
-    shares = pieces.groupBy("length", "task").count()
-    shares = with_running_totals(shares, [], [F.desc("length"), F.col("task")], ["count"])
-    firsts = stored(shares.select("length", "task", (F.col("running_count") - F.col("count")).alias("first")))
-    return pieces.join(firsts, ["length", "task"]).select(
+    texts, place = keyed_texts(docs), (F.input_file_name(), F.input_file_block_start())
+    if not in_file_order:
+        texts, place = texts.repartitionByRange("key").sortWithinPartitions("key"), (F.lit(""), F.lit(0).cast("long"))
+    pieces = stored(texts.withColumns(dict(zip(_STRETCH, (*place, F.spark_partition_id())))).mapInArrow(cut, _PIECES))
+    order = [F.desc("length"), F.length("file"), *map(F.col, _STRETCH)]
+    shares = with_running_totals(pieces.groupBy("length", *_STRETCH).count(), [], order, ["count"])
+    firsts = stored(shares.select("length", *_STRETCH, (F.col("running_count") - F.col("count")).alias("first")))
+    return pieces.join(firsts, ["length", *_STRETCH]).select(
         (F.col("first") + F.col("number")).alias("sequence_id"), "length", "doc_id", "start", "doc_tokens", "ids"
     )
 
@@ -80,3 +92,11 @@ def decompose(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
     counts[:, 1:] &= 1
     owners = np.repeat(np.arange(len(doc_tokens)), counts.sum(axis=1))
     return owners, np.repeat(np.tile(powers, len(doc_tokens)), counts.ravel())
+
+
+def _by_stretch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches where a task goes on from one file, or split of a file, to another."""
+    for batch in batches:
+        files = batch["file"].dictionary_encode().indices.to_numpy()
+        cuts = np.flatnonzero(starts_of_runs(files) | starts_of_runs(batch["split"].to_numpy()))
+        yield from (batch[first:end] for first, end in zip(cuts, [*cuts[1:], len(batch)]))

@@ -9,13 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from failwatch.llm import packing, queries, token_counts, token_files
 from failwatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from failwatch.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from failwatch.llm.tokenizing import Encoder, tokenizer_file
-from tests.llm.corpus import bag, documents, library_ids, odd_rows, supplied_rows
+from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose, supplied_rows
 
 
 def packed(ids):
@@ -147,7 +148,21 @@ def test_odd_rows_are_packed_into_numbered_buckets(spark, tmp_path):
     pieces = ((row.doc_id, row.start, row.length, row.ids, row.doc_tokens) for row in found)
     assert bag(pieces) == bag(plain_pieces(odd_rows(), 64))
     assert [row.sequence_id for row in found] == list(range(len(found)))
-    assert [row.length for row in found] == sorted((row.length for row in found), reverse=True)
+    order = [(-row.length, row.doc_id is not None, row.doc_id or 0) for row in found]
+    assert order == sorted(order)
+
+
+def test_sequences_follow_sorted_files_of_unequal_size_however_they_are_read(spark, tmp_path, configure):
+    rows = [{"doc_id": number * 37 % 120, "text": prose(5 + number % 40, number)} for number in range(120)]
+    for part, own in {9: rows[:5], 99_999: rows[5:100], 100_000: rows[100:]}.items():
+        pq.write_table(pa.Table.from_pylist(own), tmp_path / f"part-{part:05}.parquet", row_group_size=10)
+    pieces = sorted(plain_pieces(map(dict.values, rows), 64), key=lambda piece: -piece[2])
+    for split_bytes, open_cost in (("128m", "4m"), ("6k", "0")):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        configure("spark.sql.files.openCostInBytes", open_cost)
+        docs = spark.read.parquet(str(tmp_path))
+        found = packing.pack(docs, tokenizer_file(BYTE_TOKENIZER), 0, max_length=64, in_file_order=True)
+        assert bag(found.select("sequence_id", "doc_id", "start")) == bag((n, *own[:2]) for n, own in enumerate(pieces))
 
 
 def test_packing_no_documents_or_to_another_length(spark):
