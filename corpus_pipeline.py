@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token ids of every row, repeated ones included, into sequences whose lengths are powers of two."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, max_length=1024)
+    """Cut every row into sequences whose lengths are powers of two, numbered in the order of the stored mix."""
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, max_length=1024, in_file_order=True)
 
 
 STAGES = [
