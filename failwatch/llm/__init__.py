@@ -5,5 +5,6 @@ They take DataFrames with ``doc_id`` and ``text``, and share these rules unless
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 - A null text is an empty one, and every text is processed whole.
 - ``doc_id`` may be null or repeat. Each row is still a document, and a repeated row is a copy.
+- A table without rows gives a result without rows.
 - Further columns are never read, whatever their names. Functions that return documents pass them through.
 """

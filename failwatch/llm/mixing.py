@@ -63,6 +63,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epoc
 
     A null source is one like any other, and one without a positive weight is not taken. Nor are documents without
     words. Rows that agree in id, text and source take their turns together. Equal times are ordered by document id.
+    An empty table gives an empty mix, and further columns pass through unread.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and at least one epoch is needed.")

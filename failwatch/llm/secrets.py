@@ -66,7 +66,8 @@ def scan(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     - ``weak``: a placeholder, or too plain for a generated credential;
     - ``live``: neither of these, and held by one owner; ``shared``: the same, but held by a few.
 
-    Null and empty texts have no findings. Rows with null or repeated ids each get their own row.
+    Null and empty texts have no findings. Rows with null or repeated ids each get their own row. An empty table
+    gives no rows, and columns other than the id, the text and those that ``ownership`` names are ignored.
     """
     matches = _matches(docs, ownership)
     fields = ("start", "end", "kind", "verdict", "owners", "repositories")

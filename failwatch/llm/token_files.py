@@ -32,6 +32,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
     A null or empty text is the end id alone. Null document ids come last, equal ones are ordered by a hash of their
     text, and a repeated row is written as often as it occurs. A long text spans as many blocks as it needs.
+    Further columns are ignored, and an empty table gives a folder that reads back as no rows.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)

@@ -30,6 +30,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     goes on to ``?``, ``#`` or the end. Both are empty for a null url or one without ``://``. Of the rules that fit,
     the one with the most characters decides; on a tie the longer host does, and then a block. Without one, ``rule``
     is null and the ``default`` holds. Rows are judged one by one, whatever their ids, and nothing is shuffled.
+    Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}.")

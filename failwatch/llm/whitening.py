@@ -43,7 +43,7 @@ class Whitening:
         return self.variances / self.total_variance
 
     def apply(self, embeddings: DataFrame) -> DataFrame:
-        """Add, or replace, the column ``whitened``. It is null where the ``embedding`` could not have been fitted on."""
+        """Add or replace the column ``whitened``. It is null where the ``embedding`` could not have been fitted on."""
         mean, width = self.sums / max(self.count, 1), len(self.variances)
         shared = embeddings.sparkSession.sparkContext.broadcast(self.axes / np.sqrt(self.variances))
 

@@ -1,9 +1,10 @@
 """Targets against repeated resharing, and the schedule against the laws of fair queueing."""
 
 from collections import Counter
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from failwatch.llm import mixing, queries
 from tests.llm.corpus import bag, documents, odd_rows, prose, supplied_rows, words_of
@@ -40,6 +41,21 @@ def test_supplied_documents(spark, medium_dir):
     assert_follows_targets(queries.source_mix(spark, medium_dir).collect(), supplied_rows(medium_dir))
 
 
+def test_the_schedule_is_that_of_a_plain_fair_queue(spark, small_dir):
+    mix = queries.standard_mix(queries.read_corpus(spark, small_dir))
+    targets = dict(mix.targets.select("source", "target").collect())
+    draws = F.array(*(F.xxhash64(F.lit(1), F.lit(epoch), "key") for epoch in (0, 1)))
+    served, finishing = Counter(), []
+    turns = mix.sizes.select(F.posexplode(draws), "key.doc_id", "source", "size").collect()
+    for *_, doc_id, source, size in sorted(turns):
+        served[source] += size
+        finishing += [(served[source] / targets[source], doc_id, size)] if size else []
+    finishing.sort()
+    totals = accumulate(size for *_, size in finishing)
+    taken = [doc_id for (_, doc_id, _), total in zip(finishing, totals) if total <= 1.5 * served.total() / 2]
+    assert bag(mix.schedule.select("position", "key.doc_id")) == bag(enumerate(taken, 1))
+
+
 def test_odd_rows_come_as_often_as_they_are_taken(spark):
     docs = documents(spark, odd_rows())
     mix = queries.standard_mix(docs)

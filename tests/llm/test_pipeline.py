@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,7 +13,7 @@ from failwatch.llm import queries
 from failwatch.llm.tokenizing import tokenizer_file
 from failwatch.sources import scratch
 from tests.comparing import plan_of
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose, words_of
 
 
 def test_every_decision_reaches_the_sequences(spark, tmp_path):
@@ -30,6 +31,22 @@ def test_every_decision_reaches_the_sequences(spark, tmp_path):
     assert set(pieces.values()) == {2}
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_odd_rows_pass_the_later_stages_and_keep_the_order_of_the_mix(spark, tmp_path):
+    docs = documents(spark, odd_rows() + [(100 + n, prose(20 + n, n), "en", "AB"[n % 2]) for n in range(60)])
+    for name, stage in corpus_pipeline.STAGES[2:]:
+        stage(spark, docs, "").write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    files = sorted((tmp_path / "source_mixing").glob("*.parquet"))
+    mix = [row for file in files for row in pq.read_table(file).to_pylist()]
+    sizes = [(row["doc_id"], len(library_ids(queries.BYTE_TOKENIZER, row["text"])) + 1) for row in mix]
+    sequences = docs.orderBy("sequence_id").select("length", "doc_id").collect()
+    assert len(files) > 3 and all(words_of(row["text"]) for row in mix)
+    for length in (1, 8, 64):
+        expected = [doc_id for doc_id, tokens in sizes if tokens & length]
+        assert [row.doc_id for row in sequences if row.length == length] == expected != []
+
+
 def test_the_command_handles_no_documents_and_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

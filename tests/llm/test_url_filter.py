@@ -1,7 +1,9 @@
 """The trie against trying every rule."""
 
 import random
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from failwatch.llm import definitions, queries
@@ -12,10 +14,19 @@ from tests.llm.corpus import bag, stated_rows
 PAGES = "page_id long, url string, host string, verdict int"
 
 
+def plain_verdict(page):
+    _, host, path, *_ = urlsplit(page["url"])
+    host = host.lower()
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    rules = [(rule.host + rule.path, rule.verdict) for rule in of_host if path.startswith(rule.path)]
+    return page["page_id"], host, path, *max(rules, key=lambda rule: len(rule[0]), default=(None, "allow"))
+
+
 def test_supplied_pages_are_judged_without_a_shuffle(spark, medium_dir):
     found = queries.url_verdicts(spark, medium_dir)
     assert "Exchange" not in plan_of(found) and "html" not in plan_of(found)
     assert bag(found) == stated_rows(definitions.URL_VERDICTS, medium_dir, "pages")
+    assert bag(found) == bag(map(plain_verdict, pq.read_table(f"{medium_dir}/pages.parquet").to_pylist()))
 
 
 def test_the_trie_finds_the_longest_of_many_rules():
