@@ -76,7 +76,8 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def _features(nudge: int = 0) -> list[Column]:
     """Rates under logarithms and square roots, which steady their variances, with ``nudge`` added to each count.
 
-    Length itself is no feature, since a long document is not a bad one.
+    Length itself is no feature, since a long document is not a bad one. The share of distinct words does fall with it,
+    so a text hundreds of times as long as its peers can still be rejected.
     """
     chars, words = F.col("word_chars"), F.col("n_words")
     return [

@@ -21,6 +21,8 @@ def test_every_decision_reaches_the_sequences(spark, tmp_path):
     junk, near_copy = prose(200, 50).replace(" ", "$$$ "), clean[100] + " Postscript."
     rows = [(doc_id, text, "en", "A") for doc_id, text in (clean | {50: junk, 200: near_copy}).items()]
     rows += [(60, prose(200, 60) + " token=Qz81mmTr4x", "en", "A"), *odd_rows()]
+    # A second large source makes the budget big enough for two whole epochs of the first.
+    rows += [(-n, prose(200, 1000 + n), "en", "a") for n in range(1, 61)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = bag(corpus_pipeline.run(spark, str(tmp_path)).where("doc_id >= 50").select("doc_id", "start", "ids"))
