@@ -23,15 +23,16 @@ def data_dir(request, medium_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, data_dir):
-    """Each query's plan and rows. On small tables they mostly wait for the scheduler, so they run side by side."""
+def outcomes(request, spark, data_dir):
+    """Each selected query's plan and rows. They mostly wait for the scheduler here, so they run side by side."""
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
         return plan_of(result), result.toArrow()
 
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(run, name) for name in EXACT_QUERIES}
+        return {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
