@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from failwatch.operators.notices import open_notice_actions
 from failwatch.operators.profiling import profile
-from failwatch.plans import analysis, loading, updates
+from failwatch.operators.turnover import period_turnover
+from failwatch.plans import analysis, loading, rosters, updates
 from failwatch.plans import feed as feed_jobs
 from failwatch.prediction.settings import Settings
 from failwatch.queries.catalog import QUERIES
@@ -109,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     columns = add("profile", _profile)
     columns.add_argument("tables", nargs="*", help="by default all stored tables")
     add("tables", _tables).add_argument("--unused", action="store_true", help="list the folders of replaced versions")
-    for command in (query, show, actions, sql, columns):
+    for command in (query, show, actions, sql, columns, add("turnover", _turnover)):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
         command.add_argument("--output", help="write all rows as CSV into this new folder, in place of printing")
 
@@ -177,6 +178,15 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(columns.orderBy("table_name", "column_name"), options)
 
 
+def _turnover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count who stayed, entered and cleared in each period. The first call after a load stores the daily rosters."""
+    warehouse = _warehouse(spark, options)
+    if not warehouse.has(loading.ROSTERS):
+        rosters.build_rosters(warehouse, warehouse.read(loading.CLEAN))
+    periods = period_turnover(warehouse.read(loading.ROSTERS))
+    _present(periods.orderBy(periods.period_start.desc(), "period", "subject"), options)
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the stored tables with their folders."""
     warehouse = _warehouse(spark, options)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import measures, windows
-from failwatch.operators import ranking
+from failwatch.operators import bitmaps, ranking
 from failwatch.schemas import MASTER_KEY
 from failwatch.sources import scratch
 
@@ -28,8 +28,6 @@ def risk_ranking(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS)
     """Rank counterparties by a composite of fail value, breach rate and fail rate, riskiest first."""
     figures = clean.groupBy(*COUNTERPARTY_KEY).agg(
         measures.records().alias("total_fail_events"),
-        F.count_distinct("ticker").alias("tickers_affected"),
-        F.count_distinct("settlement_date").alias("active_fail_days"),
         F.sum("quantity_failed").alias("total_shares_failed"),
         measures.value_in(measures.MILLION).alias("fail_value_millions"),
         measures.rounded_mean_rate().alias("avg_fail_rate_pct"),
@@ -39,6 +37,8 @@ def risk_ranking(clean: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS)
         F.max("days_failed_consecutive").alias("max_consecutive_fails"),
         measures.severity_records("Critical").alias("critical_fail_events"),
     )
+    counted = {"tickers_affected": "ticker", "active_fail_days": "settlement_date"}
+    figures = bitmaps.with_distinct_counts(figures, clean, COUNTERPARTY_KEY, counted, after="total_fail_events")
     ranks = {
         "rank_by_value": ranking.rank("fail_value_millions"),
         "rank_by_slo_breach": ranking.rank("slo_breach_rate_pct"),

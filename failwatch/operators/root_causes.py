@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions import exact, measures, windows
-from failwatch.operators import ranking
+from failwatch.operators import bitmaps, ranking
 from failwatch.operators.ordered import with_running_totals
+from failwatch.sources import scratch
 
 # The levels of the rollup, outermost first, with the label that stands for all of a level's values.
 SUBTOTAL_LABELS = {"fail_reason": "ALL REASONS", "sector": "ALL SECTORS", "counterparty_type": "ALL COUNTERPARTIES"}
@@ -13,16 +14,17 @@ SUBTOTAL_LABELS = {"fail_reason": "ALL REASONS", "sector": "ALL SECTORS", "count
 
 def reason_analysis(clean: DataFrame) -> DataFrame:
     """Fails by reason within each counterparty type, with the reason's rank and share of the type's value."""
-    reasons = clean.groupBy("fail_reason", "counterparty_type").agg(
+    keys = ("fail_reason", "counterparty_type")
+    reasons = clean.groupBy(*keys).agg(
         measures.records().alias("occurrences"),
         measures.value_in(measures.MILLION).alias("fail_value_m"),
         measures.rounded_mean_rate().alias("avg_fail_rate"),
         measures.mean_lag(2).alias("avg_lag_days"),
         measures.breach_pct_of_all().alias("slo_breach_pct"),
-        F.count_distinct("ticker").alias("tickers_affected"),
-        F.count_distinct("counterparty_id").alias("counterparties_involved"),
         measures.value_total().alias("value"),
     )
+    counted = {"tickers_affected": "ticker", "counterparties_involved": "counterparty_id"}
+    reasons = bitmaps.with_distinct_counts(reasons, clean, keys, counted, after="slo_breach_pct")
     within_type = {
         "rank_within_cp_type": ranking.rank("value"),
         "pct_of_cp_type_fails": measures.rounded_percent(F.col("value"), ranking.total("value")),
@@ -121,15 +123,18 @@ def breach_rate_by_reason(clean: DataFrame, high_pct: float = 8, elevated_pct: f
 
 
 def leading_reasons(clean: DataFrame, top: int = 3) -> DataFrame:
-    """Each counterparty's most frequent reasons. Ties share a rank without gaps, so they may give extra rows."""
-    keys = ("counterparty_id", "fail_reason")
-    counts = clean.dropna(subset=keys).groupBy(*keys).agg(measures.records().alias("occurrences"))
-    party = Window.partitionBy("counterparty_id")
-    ranked = counts.withColumns(
-        {
-            "reason_rank": F.dense_rank().over(party.orderBy(F.desc("occurrences"))).cast("long"),
-            "share_pct": measures.percent(F.col("occurrences"), F.sum("occurrences").over(party)),
-            "leading_reason": F.first_value("fail_reason").over(party.orderBy(F.desc("occurrences"), "fail_reason")),
-        }
-    )
-    return ranked.where(F.col("reason_rank") <= top)
+    """Each counterparty's most frequent reasons. Ties share a rank without gaps, so they may give extra rows.
+
+    The different counts are ranked, not the reasons. However many reasons n fails have, these are fewer than √(2n).
+    """
+    keys, level = ("counterparty_id", "fail_reason"), ["counterparty_id", "occurrences"]
+    counts = scratch.materialize(clean.dropna(subset=keys).groupBy(*keys).agg(measures.records().alias("occurrences")))
+    ties = counts.groupBy(*level).agg(F.sum("occurrences").alias("records"), F.min("fail_reason").alias("first"))
+    party = Window.partitionBy("counterparty_id").orderBy(F.desc("occurrences"))
+    standing = {
+        "reason_rank": F.dense_rank().over(party).cast("long"),
+        "share_pct": measures.percent(F.col("occurrences"), F.sum("records").over(windows.whole(party))),
+        "leading_reason": F.first_value("first").over(party),
+    }
+    leading = scratch.materialize(ties.withColumns(standing).where(F.col("reason_rank") <= top))
+    return counts.join(leading, level).select(*counts.columns, *standing)

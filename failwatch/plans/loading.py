@@ -27,6 +27,7 @@ LOAD_ATTEMPTS = "load_attempts"
 QUARANTINED_LINES = "quarantined_lines"
 APPLIED_FILES = "applied_files"
 STANDING_BEFORE = "standing_before_restatement"
+ROSTERS = "daily_rosters"
 ENRICHED_NOTICES = "enriched_notices"
 MASTER_SUMMARY = "notice_master_summary"
 
@@ -70,6 +71,7 @@ def _superseding_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     if not warehouse.is_done(CLEAN):
         warehouse.withdraw(APPLIED_FILES)
         warehouse.withdraw(STANDING_BEFORE)
+        warehouse.withdraw(ROSTERS)
     if "file_name" not in raw.columns:
         raw = raw.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
     return clean_fails(raw).select(*ORIGIN, *CLEAN_COLUMNS)

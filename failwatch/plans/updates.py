@@ -17,11 +17,13 @@ from failwatch.plans.loading import (
     CLEAN,
     ORIGIN,
     QUARANTINED_LINES,
+    ROSTERS,
     STANDING_BEFORE,
     faulty_lines,
     well_formed_records,
 )
 from failwatch.plans.reporting import DAILY, build_tables
+from failwatch.plans.rosters import extend_rosters
 from failwatch.schemas import MASTER_KEY
 from failwatch.sources import master_files, scratch
 from failwatch.sources.warehouse import Warehouse
@@ -42,7 +44,7 @@ def merge_deliveries(
     """Upsert late and restated master records into the stored clean table, by date, ticker and counterparty.
 
     The last delivery of a key wins. Malformed lines and valid records with an incomplete key are quarantined.
-    A stored daily health table is brought up to date as well. ``beforehand`` is shown the rows about to be merged.
+    Stored daily health and rosters are brought up to date too. ``beforehand`` is shown the rows about to be merged.
     """
     lacks_key = F.greatest(*map(F.isnull, MASTER_KEY))
     fault = F.coalesce("fault", F.when(rules.is_valid() & lacks_key, "incomplete key"))
@@ -54,6 +56,8 @@ def merge_deliveries(
         warehouse.merge(CLEAN, delivered, partial(supersede, keys=MASTER_KEY, order=ORIGIN), warehouse.date_layout)
         if warehouse.has(DAILY):
             _refresh_days(warehouse, delivered)
+        if warehouse.has(ROSTERS):
+            extend_rosters(warehouse, delivered)
 
 
 def restate(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def restate(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def append_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append the clean rows of new files to the clean table, and refresh the daily health table.
+    """Append the clean rows of new files to the clean table, and refresh the daily health table and any rosters.
 
     A file is recorded as applied only at the very end. If the job stops earlier, the next run finds the file new
     again, appends those of its lines that are not stored yet and refreshes the same days.
@@ -92,6 +96,8 @@ def append_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
             _refresh_days(warehouse, delivered)
         else:
             build_tables(warehouse, [DAILY])
+        if warehouse.has(ROSTERS):
+            extend_rosters(warehouse, delivered)
     warehouse.append_missing(APPLIED_FILES, lines.select("file_name").distinct(), ["file_name"])
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failwatch.operators import profiling
+from failwatch.operators import profiling, turnover
 from failwatch.operators.cleaning import CLEAN_COLUMNS
-from failwatch.plans import analysis, dashboard, loading, modelling, reporting, updates
+from failwatch.plans import analysis, dashboard, loading, modelling, reporting, rosters, updates
 from failwatch.plans.steps import side_by_side
 from failwatch.queries.inputs import read_clean
 from failwatch.sources import catalog
@@ -103,6 +103,19 @@ def refresh_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(reporting.DAILY)
 
 
+def fail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store who failed on each day, and count exactly who stayed, entered and cleared in each week to year."""
+    return turnover.period_turnover(rosters.build_rosters(Warehouse.temporary(spark), read_clean(spark, data_dir)))
+
+
+def refresh_fail_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean table and its rosters, merge the delivered files into both, and return the new turnover."""
+    warehouse = _with_clean_table(spark, data_dir)
+    rosters.build_rosters(warehouse, warehouse.read(loading.CLEAN))
+    updates.merge_deliveries(warehouse, read_table(spark, data_dir, "master_csv_lines"))
+    return turnover.period_turnover(warehouse.read(loading.ROSTERS))
+
+
 def _with_clean_table(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     loading.store_clean(warehouse, read_table(spark, data_dir, "fail_events"))
