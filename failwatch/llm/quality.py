@@ -76,15 +76,15 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def _features(nudge: int = 0) -> list[Column]:
     """Rates under logarithms and square roots, which steady their variances, with ``nudge`` added to each count.
 
-    Length itself is no feature, since a long document is not a bad one. The share of distinct words does fall with it,
-    so a text hundreds of times as long as its peers can still be rejected.
+    Length itself is no feature, since a long document is not a bad one. The share of distinct words would fall with
+    it, and is therefore that of the text's average segment.
     """
-    chars, words = F.col("word_chars"), F.col("n_words")
+    chars, words, segments = F.col("word_chars"), F.col("n_words"), F.col("n_segments")
     return [
         F.log((chars + nudge) / words),
         F.sqrt((F.col("n_symbols") + nudge) / chars),
         F.sqrt((F.col("n_mixed_words") + nudge) / words),
         F.sqrt((F.col("n_capital_words") + nudge) / words),
         F.sqrt((F.col("n_dup_lines") + nudge) / F.col("n_lines")),
-        F.log1p(F.col("n_distinct_words") + nudge) / F.log1p(words),
+        F.log1p((F.col("n_fresh_words") + nudge) / segments) / F.log1p(words / segments),
     ]

@@ -7,13 +7,16 @@ from failwatch.llm.documents import let
 from failwatch.llm.words import WORD
 
 REPEAT_WINDOW = 5
+SEGMENT_WORDS = 200
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of longs for a text that is not null.
 
-    - ``n_words``, ``n_distinct_words``, and ``word_chars``: the code points in words;
+    - ``n_words``, and ``word_chars``: the code points in words;
     - ``n_symbols`` among these;
+    - ``n_segments``: the fewest near-equal parts of at most ``SEGMENT_WORDS`` words, one at least;
+    - ``n_fresh_words`` that equal no earlier word of their segment;
     - ``n_mixed_words`` that hold more than letters, and ``n_capital_words`` that hold a capital;
     - ``n_lines`` that hold a word, and ``n_dup_lines``: those that equal an earlier one;
     - ``n_repeat_words``: the words in windows of five that occur twice or more, the first occurrence included.
@@ -22,7 +25,8 @@ def text_statistics(text: Column) -> Column:
     def counts(words: Column, lines: Column) -> Column:
         values = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_segments": _segments(words),
+            "n_fresh_words": _fresh_words(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_mixed_words": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]\S*")),
@@ -38,6 +42,20 @@ def text_statistics(text: Column) -> Column:
     return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
+def _segments(words: Column) -> Column:
+    return F.greatest(F.ceil(F.size(words) / SEGMENT_WORDS), F.lit(1))
+
+
+def _fresh_words(words: Column) -> Column:
+    segments = _segments(words)
+
+    def add_segment(total: Column, number: Column) -> Column:
+        start, end = (F.call_function("div", at * F.size(words), segments).cast("int") for at in (number - 1, number))
+        return total + F.size(F.array_distinct(F.slice(words, start + 1, end - start)))
+
+    return F.aggregate(F.sequence(F.lit(1), segments), F.lit(0), add_segment)
+
+
 def _repeated_words(words: Column) -> Column:
     """Hashes show cheaply that most texts repeat no window. The others sort their windows, so that copies meet."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)

@@ -34,7 +34,10 @@ def plain_features(text, nudge=0):
     mixed, capital = (sum(bool(regex.search(kind, word)) for word in words) for kind in (r"[^\pL\pM]", r"\p{Lu}"))
     counts = np.array([symbols, mixed, capital, len(lines) - len(set(lines))]) + nudge
     rates = np.sqrt(counts / [chars, len(words), len(words), len(lines)])
-    return [np.log((chars + nudge) / len(words)), *rates, np.log1p(len(set(words)) + nudge) / np.log1p(len(words))]
+    parts = -(-len(words) // 200)
+    fresh = sum(len(set(words[n * len(words) // parts : (n + 1) * len(words) // parts])) for n in range(parts))
+    variety = np.log1p((fresh + nudge) / parts) / np.log1p(len(words) / parts)
+    return [np.log((chars + nudge) / len(words)), *rates, variety]
 
 
 def squared_distances(points, centre, scatter):
@@ -122,6 +125,15 @@ def test_small_sources_and_broken_correlations(spark):
     assert {row.doc_id for row in judge(documents(spark, rows)).where("not kept").collect()} == {0, 1, 2, 400}
 
 
+def test_a_long_text_is_judged_by_its_style_and_not_by_its_length(spark):
+    # The last text is made-up keyword stuffing: sentences like the others, from a hundred words.
+    stuffing = random.Random(1).choices(prose(100, 1).lower().replace(".", "").split(), k=12_000)
+    sentences = (" ".join(stuffing[at : at + 12]).capitalize() + "." for at in range(0, len(stuffing), 12))
+    rows = [(n, prose(200, n)) for n in range(100)]
+    rows += [(100, prose(201, 100)), (101, prose(5_000, 101)), (102, prose(120_000, 102)), (103, " ".join(sentences))]
+    assert bag(judge(documents(spark, rows)).where("not kept").select("doc_id", "base_failed")) == bag([(103, False)])
+
+
 def test_the_estimate_is_a_fixed_point_of_concentration_and_ignores_outliers(spark):
     draw, covariance = np.random.default_rng(1), np.array([[100.0, 80, 0], [80, 100, 20], [0, 20, 50]])
     outliers = draw.normal([40, -40, 0], 2, (1000, 3))
