@@ -1,18 +1,31 @@
-"""Allows or blocks web pages by the longest rule that fits their address."""
+"""Allows or blocks web pages by the longest rule that fits their address.
+
+The rules become a trie in flat arrays. A task walks a whole batch through it at once, one level at a time: first each
+distinct host by its labels from right to left, and then, from every host that has rules, the paths by their segments.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from failwatch.llm.words import name_pairs, ranges
+
 VERDICTS = ("allow", "block")
 
-# The trie is broadcast, so its size is bounded. At this limit it takes about 1 GB in each worker.
+# The trie is broadcast, so its size is bounded. With both limits reached it takes about 250 MB in each worker.
 MAX_TRIE_NODES = 4_000_000
+MAX_RULE_BYTES = 2**26
 
 _ADDRESS = "://([^/?#]*)([^?#]*)"
+_ROOT = 0
+_NONE = -1
 
 
 class Rule(NamedTuple):
@@ -23,6 +36,76 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
+class Trie(NamedTuple):
+    """A step is a host's label, a path's segment with its closing slash, or the *stub* after a rule's last slash."""
+
+    # By node: how it is reached, the precedence of the rule that ends there, and whether stubs follow it.
+    parents: np.ndarray
+    steps: pa.Array
+    precedences: np.ndarray
+    has_stubs: np.ndarray
+    # The sorted hashes of parent and step, and the node of each.
+    keys: np.ndarray
+    keyed_nodes: np.ndarray
+    stub_lengths: Sequence[int]
+    # By precedence, lowest first.
+    texts: pa.Array
+    blocks: pa.Array
+
+    def longest_matches(self, hosts: pa.Array, paths: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The text and verdict of the rule that decides each address, or nulls."""
+        segments = pc.split_pattern(paths, "/")
+        offsets, best = segments.offsets.to_numpy(), np.full(len(hosts), _NONE, np.int32)
+        rows, nodes = self._host_nodes(hosts)
+        cursors = offsets[rows]
+        while len(rows):
+            np.maximum.at(best, rows, self.precedences[nodes])
+            current = segments.values.take(cursors)
+            for places, stubs in self._stubs(nodes, current):
+                np.maximum.at(best, rows[places], self.precedences[stubs])
+            places, nodes = self._children(nodes, pc.binary_join_element_wise(current, "", "/"))
+            rows, cursors = rows[places], cursors[places] + 1
+            had_slash = cursors < offsets[rows + 1]
+            rows, cursors, nodes = rows[had_slash], cursors[had_slash], nodes[had_slash]
+        chosen = pa.array(best, mask=best == _NONE)
+        return self.texts.take(chosen), pc.if_else(self.blocks.take(chosen), "block", "allow")
+
+    def _host_nodes(self, hosts: pa.Array) -> np.ndarray:
+        """Two rows: the place of an address, and the node of its host or of a domain that this lies in."""
+        hosts = hosts.dictionary_encode()
+        labels = pc.split_pattern(hosts.dictionary, ".")
+        offsets, codes = labels.offsets.to_numpy(), hosts.indices.to_numpy()
+        walking, nodes, found = np.arange(len(labels)), np.full(len(labels), _ROOT), [np.zeros((2, 0), np.int64)]
+        cursors = offsets[1:] - 1
+        while len(walking):
+            places, nodes = self._children(nodes, labels.values.take(cursors))
+            walking, cursors, reached = walking[places], cursors[places] - 1, np.full(len(labels), _NONE)
+            reached[walking] = nodes
+            (rows,) = (reached[codes] != _NONE).nonzero()
+            found.append(np.stack([rows, reached[codes[rows]]]))
+            has_more = cursors >= offsets[walking]
+            walking, cursors, nodes = walking[has_more], cursors[has_more], nodes[has_more]
+        return np.hstack(found)
+
+    def _stubs(self, nodes: np.ndarray, segments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Length by length: the places whose segment starts with a stub of their node, and the nodes of these stubs."""
+        (eligible,) = self.has_stubs[nodes].nonzero()
+        nodes, segments = nodes[eligible], segments.take(eligible)
+        for length in self.stub_lengths if len(eligible) else ():
+            places, stubs = self._children(nodes, pc.utf8_slice_codeunits(segments, 0, length))
+            yield eligible[places], stubs
+
+    def _children(self, nodes: np.ndarray, steps: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places whose node has their step, and where that leads. Hashes only decide where to look."""
+        keys = _edge_keys(nodes, steps)
+        firsts, ends = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        places = np.repeat(np.arange(len(nodes)), ends - firsts)
+        children = self.keyed_nodes[ranges(firsts, ends - firsts)]
+        agrees = pc.equal(self.steps.take(children), steps.take(places)).to_numpy(zero_copy_only=False)
+        agrees &= self.parents[children] == nodes[places]
+        return places[agrees], children[agrees]
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
     """One row per page: ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and ``verdict``.
 
@@ -34,59 +117,61 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}.")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
+    # As a plain tuple, the trie can be read by executors that lack the package.
+    arrays = pages.sparkSession.sparkContext.broadcast(tuple(build_trie(rules)))
 
     def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = Trie(*arrays.value)
         for rows in batches:
-            addresses = zip(rows["host"].to_pylist(), rows["path"].to_pylist())
-            found = [longest_match(trie.value, host, path) or (None, default) for host, path in addresses]
-            for place, name in enumerate(("rule", "verdict")):
-                rows = rows.append_column(name, pa.array([match[place] for match in found], pa.string()))
-            yield rows
+            texts, verdicts = trie.longest_matches(*(rows[name].cast(pa.string()) for name in ("host", "path")))
+            yield rows.append_column("rule", texts).append_column("verdict", verdicts.fill_null(default))
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     addresses = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.translate(F.regexp_extract(url, _ADDRESS, 1), capitals, capitals.lower()).alias("host"),
+        F.translate(F.regexp_extract(url, _ADDRESS, 1), ascii_uppercase, ascii_lowercase).alias("host"),
         F.regexp_extract(url, _ADDRESS, 2).alias("path"),
     )
     return addresses.mapInArrow(decide, "page_id long, host string, path string, rule string, verdict string")
 
 
-def build_trie(rules: Iterable[Rule], max_nodes: int = MAX_TRIE_NODES) -> tuple[dict, dict]:
-    """The edges ``(node, step) -> node`` and, per node, the rules that end there by the rest of their path.
-
-    Steps are a host's labels from right to left, and then a path's segments. A segment keeps its closing slash, so it
-    is never taken for a label.
-    """
-    edges, endings = {}, {}
+def build_trie(rules: Iterable[Rule], max_nodes: int = MAX_TRIE_NODES, max_bytes: int = MAX_RULE_BYTES) -> Trie:
+    """Compile the rules. A malformed one is an error, and so are more than can be broadcast."""
+    edges, endings, stubs, size = {(_NONE, ""): _ROOT}, {}, set(), 0
     for verdict, host, path in rules:
         if verdict not in VERDICTS or not host or "/" in host or path[:1] not in ("", "/"):
             raise ValueError(f"Not a rule: {verdict} {host}{path}")
         host = host.encode().lower().decode()
-        *segments, rest = path.split("/")
-        node = 0
+        *segments, stub = path.split("/")
+        node = _ROOT
         for step in (*reversed(host.split(".")), *(f"{segment}/" for segment in segments)):
-            node = edges.setdefault((node, step), len(edges) + 1)
-        if len(edges) > max_nodes:
-            raise ValueError(f"The rules need more than {max_nodes} nodes, which is too many to broadcast.")
-        ranked = len(host + path), len(host), host + path, verdict
-        own = endings.setdefault(node, {})
-        own[rest] = max(ranked, own.get(rest, ranked))
-    return edges, endings
-
-
-def longest_match(trie: tuple[dict, dict], host: str, path: str) -> tuple[str, str] | None:
-    """The text and verdict of the rule that decides an address."""
-    edges, endings = trie
-    fitting, host_node = [], 0
-    for label in reversed(host.split(".")):
-        if (host_node := edges.get((host_node, label))) is None:
-            break
-        node, at = host_node, 0
-        while node is not None:
-            fitting += [ranked for rest, ranked in endings.get(node, {}).items() if path.startswith(rest, at)]
-            end = path.find("/", at) + 1
-            node, at = edges.get((node, path[at:end])) if end else None, end
-    return max(fitting)[2:] if fitting else None
+            node = edges.setdefault((node, step), len(edges))
+        if stub:
+            stubs.add((node, len(stub)))
+            node = edges.setdefault((node, stub), len(edges))
+        size += len((host + path).encode())
+        if len(edges) > max_nodes or size > max_bytes:
+            raise ValueError(f"The rules exceed {max_nodes} nodes or {max_bytes} bytes: too many to broadcast.")
+        ranked = len(host + path), len(host), host + path, verdict == "block"
+        endings[node] = max(ranked, endings.get(node, ranked))
+
+    parents, steps = np.array([parent for parent, _ in edges], np.int32), pa.array([step for _, step in edges])
+    by_precedence, precedences = sorted(endings, key=endings.get), np.full(len(edges), _NONE, np.int32)
+    precedences[by_precedence] = np.arange(len(endings))
+    keys = _edge_keys(parents, steps)
+    return Trie(
+        parents=parents,
+        steps=steps,
+        precedences=precedences,
+        has_stubs=np.isin(np.arange(len(edges)), [node for node, _ in stubs]),
+        keys=np.sort(keys),
+        keyed_nodes=np.argsort(keys).astype(np.int32),
+        stub_lengths=sorted({length for _, length in stubs}),
+        texts=pa.array([endings[node][2] for node in by_precedence], pa.string()),
+        blocks=pa.array([endings[node][3] for node in by_precedence], pa.bool_()),
+    )
+
+
+def _edge_keys(parents: np.ndarray, steps: pa.Array) -> np.ndarray:
+    hashes = pd.util.hash_array(steps.to_numpy(zero_copy_only=False), categorize=False)
+    return name_pairs(parents.astype(np.uint64), hashes)

@@ -1,13 +1,16 @@
 """The trie against trying every rule."""
 
+import pickle
 import random
 from urllib.parse import urlsplit
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from failwatch.llm import definitions, queries
-from failwatch.llm.url_filter import Rule, build_trie, filter_urls, longest_match
+from failwatch.llm import definitions, queries, url_filter
+from failwatch.llm.url_filter import Rule, build_trie, filter_urls
 from tests.comparing import plan_of
 from tests.llm.corpus import bag, stated_rows
 
@@ -22,6 +25,11 @@ def plain_verdict(page):
     return page["page_id"], host, path, *max(rules, key=lambda rule: len(rule[0]), default=(None, "allow"))
 
 
+def decided(trie, addresses):
+    texts, verdicts = trie.longest_matches(*map(pa.array, zip(*addresses)))
+    return [text and (text, verdict) for text, verdict in zip(texts.to_pylist(), verdicts.to_pylist())]
+
+
 def test_supplied_pages_are_judged_without_a_shuffle(spark, medium_dir):
     found = queries.url_verdicts(spark, medium_dir)
     assert "Exchange" not in plan_of(found) and "html" not in plan_of(found)
@@ -29,7 +37,10 @@ def test_supplied_pages_are_judged_without_a_shuffle(spark, medium_dir):
     assert bag(found) == bag(map(plain_verdict, pq.read_table(f"{medium_dir}/pages.parquet").to_pylist()))
 
 
-def test_the_trie_finds_the_longest_of_many_rules():
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_the_trie_finds_the_longest_of_many_rules(hashes_collide, monkeypatch):
+    if hashes_collide:
+        monkeypatch.setattr(url_filter, "name_pairs", lambda parents, steps: steps % np.uint64(3))
     draw = random.Random(1)
 
     def address():
@@ -37,11 +48,20 @@ def test_the_trie_finds_the_longest_of_many_rules():
         return host, "/" + "".join(draw.choices("ab/", k=draw.randrange(5)))
 
     rules = [Rule(draw.choice(["allow", "block"]), *address()) for _ in range(300)] + [Rule("block", "ab", "")]
-    trie = build_trie(rules)
-    for host, path in [address() for _ in range(2000)] + [("a.ab", ""), ("a", ""), ("", "")]:
+    rules += [Rule("block", "é..c", "/é😀"), Rule("allow", "c", "/\x00")]
+    addresses = [address() for _ in range(2000)] + [("a.ab", ""), ("a", ""), ("", "")]
+    addresses += [("a.é..c", "/é😀b/"), ("é..c", "/é"), ("é.c", "/\x00a"), ("c.", "/\x00"), (".ab", "//")]
+    for (host, path), found in zip(addresses, decided(build_trie(rules), addresses), strict=True):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-        assert longest_match(trie, host, path) == (best and (best.host + best.path, best.verdict))
+        assert found == (best and (best.host + best.path, best.verdict))
+
+
+def test_a_long_block_list_stays_small():
+    trie = build_trie(Rule("block", f"site{number}.example") for number in range(50_000))
+    assert len(pickle.dumps(tuple(trie))) < 50 * len(trie.parents)
+    found = decided(trie, [("www.site49999.example", "/a"), ("site50000.example", "/a")])
+    assert found == [("site49999.example/", "block"), None]
 
 
 def test_odd_addresses(spark):
@@ -70,3 +90,5 @@ def test_bad_rules_and_oversized_tries_are_refused():
         build_trie([Rule("deny", "net")])
     with pytest.raises(ValueError, match="too many"):
         build_trie(queries.URL_RULES, max_nodes=5)
+    with pytest.raises(ValueError, match="too many"):
+        build_trie(queries.URL_RULES, max_bytes=20)
