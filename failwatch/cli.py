@@ -110,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     columns = add("profile", _profile)
     columns.add_argument("tables", nargs="*", help="by default all stored tables")
     add("tables", _tables).add_argument("--unused", action="store_true", help="list the folders of replaced versions")
+    add("exports", _exports)
     for command in (query, show, actions, sql, columns, add("turnover", _turnover)):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
         command.add_argument("--output", help="write all rows as CSV into this new folder, in place of printing")
@@ -195,6 +196,12 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
         print(line)
 
 
+def _exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the CSV exports with their current folders."""
+    for name, folder in _warehouse(spark, options).exports().items():
+        print(f"{name:<30}{folder}")
+
+
 def _actions(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the undelivered trades, and what to do about each on a given day."""
     current, calendar = read_current_notices(spark, options.data), read_calendar(spark, options.data)

@@ -13,9 +13,9 @@ HEADER = ",".join(MASTER.names)
 _TYPED_FIELDS = [field for field in MASTER if field.dataType != TEXT]
 
 
-def write_master(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the 20 master columns, in order, as CSV files with a header."""
-    csv_files.write_csv(events.select(*MASTER.names), path, mode)
+def write_master(events: DataFrame, path: str) -> None:
+    """Write the 20 master columns, in order, as a new folder of CSV files with a header."""
+    csv_files.write_csv(events.select(*MASTER.names), path)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from failwatch.operators.keyed import matching_values, without_keys
 from failwatch.sources import csv_files, files, scratch
+from failwatch.sources.outputs import Output, outputs_in
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +80,16 @@ class Warehouse:
         return "/".join((self.root, *parts))
 
     def export_path(self, name: str) -> str:
-        """The folder of a CSV export."""
-        return self.path(_EXPORTS, name)
+        """The folder of a finished CSV export's current version."""
+        output = Output(self.spark, self.path(_EXPORTS, name))
+        if (path := output.current()) is None:
+            raise UnfinishedTable(output.folder)
+        return path
+
+    def exports(self) -> dict[str, str]:
+        """The current folder of every finished CSV export, by name."""
+        found = outputs_in(self.spark, self.path(_EXPORTS))
+        return {name: path for name, output in found.items() if (path := output.current())}
 
     def claim(self, *parts: str) -> str:
         """The location of an output that may be replaced. One that the warehouse did not create is refused."""
@@ -101,9 +110,11 @@ class Warehouse:
         return [name for name in notes if "." not in name and self.has(name) and not self._pending_merge(name)]
 
     def unused_folders(self) -> list[str]:
-        """The versions that no table points to. A run removes only its own, and leaves the others to the owner."""
-        versions = (self.path(name, entry) for name in self.tables() for entry in self._versions(name))
-        return sorted(set(versions) - {self.describe(name).folder for name in self.tables()})
+        """The replaced versions of tables and other outputs. A run removes only its own, and leaves the others."""
+        versions = {self.path(name, entry) for name in self.tables() for entry in self._versions(name)}
+        for parent in (self.root, self.path(_EXPORTS)):
+            versions.update(*(output.unused_folders() for output in outputs_in(self.spark, parent).values()))
+        return sorted(versions - {self.describe(name).folder for name in self.tables()})
 
     def is_done(self, name: str) -> bool:
         """Whether the current run has already written a table."""
@@ -172,8 +183,9 @@ class Warehouse:
                 self._refresh_view(name)
 
     def export(self, name: str, rows: DataFrame, order: Sequence[Column] = ()) -> None:
-        """Create or replace a CSV export. With an ``order``, it is one sorted file."""
-        csv_files.write_csv(rows, self.claim(_EXPORTS, name), "overwrite", order)
+        """Create a CSV export, or replace it once the new one is complete. With an ``order``, it is one sorted file."""
+        with Output(self.spark, self.claim(_EXPORTS, name)).replacing() as path:
+            csv_files.write_csv(rows, path, order)
 
     def declare(self, name: str, schema: StructType, layout: Sequence[str] = (), version: str | None = None) -> None:
         """Make the files in a table's folder, or in one ``version`` inside it, readable by its name."""
