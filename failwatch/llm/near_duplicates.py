@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from failwatch.llm.components import connected_components, with_roots
 from failwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, stored
 from failwatch.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, spanning_links
-from failwatch.llm.sifting import sift, sifted_join
 from failwatch.llm.words import name_words, new_secret, offsets_of, text_slices
+from failwatch.operators.sifting import sift, sifted_join
 
 # What a node weighs in a block beside its differences, so that a block's nodes are bounded too.
 _NODE_WEIGHT = 16

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from failwatch.llm.documents import KEY_TYPE, keyed_texts, stored
 from failwatch.llm.recompression import window_anchors
-from failwatch.llm.sifting import sift, sifted_join
 from failwatch.llm.words import (
+from failwatch.operators.sifting import sift, sifted_join
     name_spans,
     name_words,
     new_secret,
