@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -25,6 +26,7 @@ DATE_LAYOUTS = {"month": ("month_start", "settlement_date"), "day": ("settlement
 
 _EXPORTS = "exports"
 _NOTES = "_tables"
+_SWITCH = "switch"
 _VERSION = "version"
 _WRITERS_PER_PARTITION = 8
 
@@ -165,8 +167,8 @@ class Warehouse:
     def drafting(self) -> Iterator[Warehouse]:
         """A view of the warehouse in which tables can be replaced, withdrawn and checked without others seeing it.
 
-        If the block ends normally, its changes are published in the order in which they were made, which takes one
-        small note each. If it raises, every table stays as it was. Appends, merges and exports are not held back.
+        If the block ends normally, all its changes take effect in the same instant. If it raises, or the job stops
+        before that instant, every table stays as it was. Appends, merges and exports are not held back.
         """
         draft = _Draft(self)
         try:
@@ -175,8 +177,7 @@ class Warehouse:
             for _, version in draft.versions:
                 version.remove()
             raise
-        for name, note in draft.notes.items():
-            self._write_note(name, note)
+        self._switch_together(draft.notes)
         for name, version in draft.versions:
             self._adopt(name, version)
             if self.has(name):
@@ -298,7 +299,17 @@ class Warehouse:
         _arranged(rows, layout).write.mode(mode).options(**options).partitionBy(*layout[:1]).parquet(folder)
 
     def _note(self, name: str) -> dict | None:
-        return files.read_note(self.spark, self._note_path(name))
+        note = files.read_note(self.spark, self._note_path(name))
+        if note and _SWITCH in note:
+            return note["after" if self._note(note[_SWITCH]) else "before"]
+        return note
+
+    def _switch_together(self, notes: Mapping[str, dict | None]) -> None:
+        """Each note first holds both states and names a further one, whose appearance then switches them all."""
+        switch = f"{uuid.uuid4().hex}.{_SWITCH}"
+        for name, note in notes.items():
+            self._write_note(name, {_SWITCH: switch, "before": self._note(name), "after": note})
+        self._write_note(switch, {"notes": list(notes)})
 
     def _write_note(self, name: str, note: dict | None) -> None:
         files.write_note(self.spark, self._note_path(name), note)
@@ -328,6 +339,9 @@ class _Draft(Warehouse):
     def _write_note(self, name: str, note: dict | None) -> None:
         self.notes[name] = note
 
+    def _switch_together(self, notes: Mapping[str, dict | None]) -> None:
+        self.notes.update(notes)
+
 
 def _arranged(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Gather each partition into a few sorted files. Rebalancing splits it further as long as they are too large."""
