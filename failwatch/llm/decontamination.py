@@ -125,6 +125,19 @@ def drop_contaminated(
     return untouched.union(doubtful.join(hit, "key", "left_anti")).select("doc.*")
 
 
+def leaked_items(findings: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``find_contamination`` by benchmark item, which tell an evaluation what it can still trust.
+
+    Each distinct ``item_id``, null included, gets a row with ``n_documents`` and the smallest of their ids as
+    ``first_doc_id``; these are 0 and null if it occurs nowhere. Repeated documents all count. Tasks count before the
+    shuffle, so one item may occur in any share of the corpus. An empty benchmark gives no rows.
+    """
+    found = findings.select(F.explode("item_ids").alias("item_id"), "doc_id", F.lit(1).alias("found"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"))
+    by_item = found.unionByName(items, allowMissingColumns=True).groupBy("item_id")
+    return by_item.agg(F.count("found").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+
+
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")

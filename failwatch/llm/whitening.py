@@ -7,22 +7,28 @@ hands on a single matrix. The leading eigenvectors of the covariance come from `
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failwatch.llm.documents import stored
 from failwatch.llm.feast import leading_eigenpairs
 from failwatch.llm.words import offsets_of
+from failwatch.sources.outputs import Output
 
 # The covariance is collected and broadcast, and takes 128 MB at this size.
 MAX_DIMENSION = 4096
 
 _VALUES_AT_ONCE = 2**21
 
+_SAVED_NUMBERS = {"count": pa.int64(), "total_variance": pa.float64(), "identity_error": pa.float64()}
+_SAVED_ARRAYS = dict.fromkeys(("sums", "variances", "axes"), pa.list_(pa.float64()))
+_LAYOUT = [*_SAVED_NUMBERS, *_SAVED_ARRAYS]
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -56,6 +62,22 @@ class Whitening:
         fits = _is_usable() & (F.size("embedding") == len(mean))
         return embeddings.withColumn("whitened", whiten(F.when(fits, F.col("embedding"))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the transform for vectors that come later, which a new fit would put into another space."""
+        row = {name: [value.ravel() if name in _SAVED_ARRAYS else value] for name, value in vars(self).items()}
+        with Output(spark, path, _LAYOUT).replacing() as version:
+            spark.createDataFrame(pa.table(row, pa.schema(_SAVED_NUMBERS | _SAVED_ARRAYS))).write.parquet(version)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The transform that ``save`` last finished in a folder, to the last bit."""
+        if (version := Output(spark, path, _LAYOUT).current()) is None:
+            raise FileNotFoundError(f"{path} holds no finished whitening.")
+        row = spark.read.parquet(version).toArrow()
+        sums, variances, axes = (row[name][0].values.to_numpy() for name in _SAVED_ARRAYS)
+        numbers = {name: row[name][0].as_py() for name in _SAVED_NUMBERS}
+        return cls(sums=sums, variances=variances, axes=axes.reshape(len(sums), len(variances)), **numbers)
+
 
 def fit(embeddings: DataFrame, components: int) -> Whitening:
     """Fit up to ``components`` on the distinct values of ``embedding``, an array of any numeric type.

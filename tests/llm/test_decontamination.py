@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from failwatch.llm import queries
-from failwatch.llm.decontamination import drop_contaminated, find_contamination
+from failwatch.llm.decontamination import drop_contaminated, find_contamination, leaked_items
 from failwatch.llm.wu_manber import Matcher
 from failwatch.sources import scratch
 from tests.comparing import plan_of
@@ -87,6 +87,14 @@ def test_odd_documents_and_items(spark):
     assert bag(kept.select("doc_id", "text")) == bag(row[:2] for row, own in zip(odd_rows(), expected) if not own[2])
 
 
+def test_every_item_learns_how_many_documents_hold_it(spark):
+    items = benchmark(spark, [(1, "red fox"), (1, "blue jay"), (2, "green frog"), (None, "jay"), (3, None)])
+    docs = documents(spark, [(7, "Red fox, blue jay"), (7, "Red fox, blue jay"), (None, "a jay"), (5, "red fox")])
+    findings = find_contamination(docs, items)
+    assert bag(leaked_items(findings, items)) == bag([("1", 3, 5), ("2", 0, None), (None, 3, 7), ("3", 0, None)])
+    assert leaked_items(findings.limit(0), items.limit(0)).isEmpty()
+
+
 def test_no_documents_or_no_items(spark):
     assert not list(overlap(spark, [], [(1, "a b")]))
     assert list(overlap(spark, [(1, "a b")], [])) == [(1, 2, 0, frozenset(), ())]
