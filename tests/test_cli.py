@@ -110,6 +110,13 @@ def test_the_feed_report_follows_the_current_files_of_a_download_folder(warehous
     assert warehouse.read(feed_jobs.COMBINED).isEmpty()
 
 
+def test_the_current_folder_of_each_export_is_listed(spark, warehouse, capsys):
+    for _ in range(2):
+        warehouse.export("numbers", spark.range(1))
+    main(["exports", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.split() == ["numbers", warehouse.export_path("numbers")]
+
+
 def test_the_work_list_can_be_taken_on_any_day(spark, small_dir, tmp_path):
     main(["actions", "--data", small_dir, "--as-of", "2024-07-01", "--output", str(tmp_path / "list")])
     assert set(values(spark.read.csv(str(tmp_path / "list"), header=True), "as_of")) == {"2024-07-01"}
