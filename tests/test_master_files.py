@@ -36,6 +36,13 @@ def test_any_text_survives_the_master_file(spark, tmp_path_factory, texts):
     assert_same_rows(master_files.read_master(spark, path), events)
 
 
+def test_a_compressed_master_file_holds_the_same_rows(spark, tmp_path):
+    events = table(spark, "fail_events", [fail(fail_reason=text) for text in (None, *AWKWARD, *LINE_BREAKS)])
+    master_files.write_master(events, str(tmp_path / "master"), compression="gzip")
+    assert {path.suffix for path in (tmp_path / "master").glob("part-*")} == {".gz"}
+    assert_same_rows(master_files.read_master(spark, str(tmp_path / "master")), events)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_master_file_from_elsewhere_may_write_whole_numbers_with_a_fraction(spark, tmp_path, line_end):
     path = tmp_path / "master.csv"

@@ -3,17 +3,20 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from failwatch.functions.calendar import WEEKDAYS
 from failwatch.operators import notices
 from failwatch.operators.keyed import supersede
+from failwatch.plans import loading
 from failwatch.prediction import features
 from failwatch.queries.catalog import QUERIES
+from failwatch.schemas import MASTER
 from failwatch.sources import scratch
 from failwatch.sources.tables import read_table
-from tests.builders import fail, notice
+from tests.builders import MONDAY, fail, notice
 from tests.comparing import assert_same_rows, plan_of
 
 ROWS = 60_000
@@ -31,6 +34,23 @@ def with_hot_key(spark, template, column):
     return spark.range(ROWS, numPartitions=12).withColumns(constants | {column: key})
 
 
+def stored_book(spark, days):
+    """Fails with a ticker each, in two files that both hold all of so many days, out of order."""
+    varied = {"ticker": F.col("id"), "settlement_date": F.date_add(F.lit(MONDAY), (F.col("id") % days).cast("int"))}
+    values = {name: F.lit(value) for name, value in fail().items()} | varied
+    columns = (values[field.name].cast(field.dataType).alias(field.name) for field in MASTER)
+    return scratch.materialize(spark.range(ROWS, numPartitions=2).select(*columns))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all rows that get written during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    return plans
+
+
 @pytest.fixture
 def large_tables(configure):
     """Scale Spark's size limits down, so that it treats the small test tables as it would huge ones."""
@@ -93,6 +113,20 @@ def test_a_large_code_book_is_joined_without_a_broadcast(spark, large_tables, mo
     assert encoded.where(F.col("fail_reason_enc") == ROWS * 2 // 3).count() == ROWS // 3
 
 
+@pytest.mark.parametrize(
+    "load, days, is_shuffled",
+    [(loading.load_records, 20, False), (loading.store_clean, 20, False), (loading.store_clean, 400, True)],
+)
+def test_a_load_shuffles_the_fails_only_to_avoid_small_files(spark, warehouse, written_plans, load, days, is_shuffled):
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert load(warehouse, stored_book(spark, days)).count() == ROWS
+    assert any("REBALANCE" in plan for plan in written_plans) == is_shuffled
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+    for path in Path(warehouse.describe(loading.CLEAN).folder).rglob("*.parquet"):
+        dates = pq.ParquetFile(path).read(["settlement_date"])[0].to_pylist()
+        assert dates == sorted(dates)
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, large_tables):
     warehouse.replace("items", spark.range(ROWS, numPartitions=12).withColumn("part", F.lit(1)), ["part"])
     assert len(list(Path(warehouse.describe("items").folder, "part=1").glob("*.parquet"))) > 3
