@@ -1,6 +1,8 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import io
 import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,6 +29,14 @@ def final_plan_of(rows):
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def most_rows_shuffled(rows):
+    """The size of the largest shuffle that computing the rows takes."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def with_hot_key(spark, template, column):
     """Numbered copies of a row, of which a third share one value in a text column and the rest have their own."""
     constants = {name: F.lit(value) for name, value in template.items() if value is not None}
@@ -104,6 +114,22 @@ def test_a_merge_splits_a_hot_key(spark, large_tables):
     assert re.search(r"SortMergeJoin\(skew=true\).*LeftAnti", final_plan_of(merged))
 
 
+def test_a_merge_leaves_the_rows_of_other_keys_where_they_were_read(spark, large_tables):
+    keys = spark.range(ROWS).select(F.nullif("id", F.lit(0)).alias("key"), F.lit("same").alias("book"))
+    stored = scratch.materialize(keys.withColumn("line", F.lit(None).cast("int")))
+    few = keys.where("key is null or key < 100").withColumns({"key": F.col("key").cast("int"), "line": F.lit(1)})
+    merged = supersede(stored, scratch.materialize(few), ["key", "book"], ["line"])
+    assert most_rows_shuffled(merged) < ROWS / 10
+    assert tuple(merged.agg(F.count("*"), F.count("line")).first()) == (ROWS, 100)
+
+
+def test_a_staged_merge_that_fills_its_files_is_published_without_a_shuffle(spark, warehouse, written_plans):
+    rows = spark.range(ROWS, numPartitions=1).withColumn("part", F.lit(1))
+    warehouse.replace("items", rows, ["part", "id"])
+    warehouse.upsert("items", rows.where("id < 10"), ["part", "id"])
+    assert "Exchange" not in written_plans[-1] and warehouse.read("items").count() == ROWS
+
+
 def test_a_large_code_book_is_joined_without_a_broadcast(spark, large_tables, monkeypatch):
     monkeypatch.setattr(features, "MAX_BROADCAST_BYTES", 10_000)
     fails = scratch.materialize(with_hot_key(spark, fail(), "fail_reason"))
