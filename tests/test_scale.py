@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from failwatch.functions.calendar import WEEKDAYS
-from failwatch.operators import notices
+from failwatch.operators import counterparties, notices
+from failwatch.operators.cleaning import clean_fails
 from failwatch.operators.keyed import supersede
 from failwatch.plans import loading
 from failwatch.prediction import features
@@ -130,6 +131,15 @@ def test_a_staged_merge_that_fills_its_files_is_published_without_a_shuffle(spar
     assert "Exchange" not in written_plans[-1] and warehouse.read("items").count() == ROWS
 
 
+def test_restated_keys_are_counted_without_shuffling_the_book(spark, large_tables):
+    stored = clean_fails(stored_book(spark, days=20))
+    restated = stored.where(F.length("ticker") == 1)
+    delivered = scratch.materialize(restated.union(restated.limit(3).withColumn("ticker", F.lit("NEW"))))
+    counts = counterparties.delivered_keys(stored, delivered)
+    assert most_rows_shuffled(counts) < ROWS / 10
+    assert counts.select("new_keys", "replaced_keys").collect() == [(3, 10)]
+
+
 def test_a_large_code_book_is_joined_without_a_broadcast(spark, large_tables, monkeypatch):
     monkeypatch.setattr(features, "MAX_BROADCAST_BYTES", 10_000)
     fails = scratch.materialize(with_hot_key(spark, fail(), "fail_reason"))
