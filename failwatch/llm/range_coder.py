@@ -13,21 +13,29 @@ A block holds, in order:
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from failwatch.llm.words import offsets_of, ranges, starts_of_runs
 
-MAX_BLOCK_IDS = 2**15
+_STEP_BITS = 15
+MAX_BLOCK_IDS = 2**_STEP_BITS
 
 _HEADER_BYTES = 12
 
 # Probabilities are whole numbers out of 2**22. The two contexts share at most 15/16 of that, so no id gets 0.
 _PROBABILITY_BITS = 22
 _CONTEXT_SHARE = np.int32(15 << (_PROBABILITY_BITS - 4))
+_FIRST_WEIGHT = _CONTEXT_SHARE // 16
 _LEARNING_SHIFT = 5
 _ORDER_2_BITS = 11
+# Order 0 is brought up to date after so many symbols: each time the history has doubled.
+_RECOUNTS = (0, *(2**power for power in range(6, _STEP_BITS + 1)))
+
+# The encoder takes so many whole blocks, or steps of all blocks, at a time. They fit into the processor's cache.
+_TILE = 16
 
 # The range starts 62 bits wide, and a word is shifted out whenever it falls below 30 bits.
 _FULL_RANGE = 2**62
@@ -44,6 +52,8 @@ class _Model:
     Order 0 is the frequency of each symbol so far. Orders 1 and 2 each name the symbol that last followed the same
     one or two symbols. Their weights follow how often they were right, separately for four situations: whether they
     agree, and whether order 2 was right last time. A symbol is the 16-bit place of an id in its block's alphabet.
+
+    Only the decoder must learn this step by step. The encoder gets the same from ``_surveyed`` and ``_intervals``.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
@@ -58,21 +68,20 @@ class _Model:
         self._after_two = np.zeros(len(lanes) << _ORDER_2_BITS, np.uint16)
         self._first_slot = self._slot = lanes << _ORDER_2_BITS
         self._last = self._guess_1 = np.zeros(len(lanes), np.uint16)
-        self._weights_1, self._weights_2 = np.full((2, 4 * len(lanes)), _CONTEXT_SHARE // 16, np.int32)
+        self._weights_1, self._weights_2 = np.full((2, 4 * len(lanes)), _FIRST_WEIGHT, np.int32)
         self._first_situation = lanes * 4
         self._was_right = np.zeros(len(lanes), np.int8)
         self._recount()
 
     def predict(self) -> None:
         """Set up the probabilities of the next symbols."""
-        if len(self._uncounted) >= max(64, self._counted):
+        if self._uncounted and self._counted + len(self._uncounted) in _RECOUNTS:
             self._recount()
         self._guess_2 = self._after_two[self._slot]
         agree = (self._guess_1 == self._guess_2).view(np.int8)
         self._situation = self._first_situation + (agree + agree + self._was_right)
         self._weight_1, self._weight_2 = self._weights_1[self._situation], self._weights_2[self._situation]
-        rest = (1 << _PROBABILITY_BITS) - self._weight_1 - self._weight_2
-        self._unit = (rest.view(np.uint32) // self._totals).view(np.int32)
+        self._unit = _unit(self._weight_1, self._weight_2, self._totals)
 
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the given cumulative probabilities."""
@@ -100,15 +109,14 @@ class _Model:
         sizes += self._weight_1 * right_1
         sizes += self._weight_2 * right_2
 
-        self._weights_1[self._situation] = _nudged(self._weight_1, right_1 > right_2)
-        self._weights_2[self._situation] = _nudged(self._weight_2, right_2)
-        self._slot = self._first_slot + ((self._last * 1237 + symbols) & ((1 << _ORDER_2_BITS) - 1))
+        self._weights_1[self._situation] = _nudged(self._weight_1, (right_1 > right_2) * _CONTEXT_SHARE)
+        self._weights_2[self._situation] = _nudged(self._weight_2, right_2 * _CONTEXT_SHARE)
+        self._slot = self._first_slot + _order_2_context(self._last, symbols)
         self._last, self._guess_1, self._was_right = symbols, after_one.copy(), right_2.view(np.int8)
         self._uncounted.append(symbols)
         return starts, sizes
 
     def _recount(self) -> None:
-        """Order 0 is brought up to date each time the history has doubled."""
         if self._uncounted:
             seen = _transposed(np.array(self._uncounted)) + self._first_entry[:, None]
             self._frequency += np.bincount(seen.ravel(), minlength=len(self._entries)).astype(np.uint16)
@@ -126,8 +134,18 @@ def _fields(entries: np.ndarray) -> np.ndarray:
     return entries.view(np.uint16).reshape(-1, 4).T
 
 
-def _nudged(weights: np.ndarray, was_right: np.ndarray) -> np.ndarray:
-    return weights + ((was_right * _CONTEXT_SHARE - weights) >> _LEARNING_SHIFT)
+def _nudged(weights: np.ndarray, aims: np.ndarray) -> np.ndarray:
+    return weights + ((aims - weights) >> _LEARNING_SHIFT)
+
+
+def _unit(weight_1: np.ndarray, weight_2: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The probability that the two contexts leave for each count of order 0."""
+    rest = (1 << _PROBABILITY_BITS) - weight_1 - weight_2
+    return (rest.view(np.uint32) // totals).view(np.int32)
+
+
+def _order_2_context(second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (second_last * 1237 + last) & ((1 << _ORDER_2_BITS) - 1)
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
@@ -137,9 +155,13 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(ids) for ids in blocks])
     if not 1 <= lengths.min() <= lengths.max() <= MAX_BLOCK_IDS:
         raise ValueError(f"A block must hold 1 to {MAX_BLOCK_IDS} ids.")
-    places = np.zeros((len(blocks), lengths.max()), np.uint16)
-    alphabets = [_find_alphabet(ids, row) for ids, row in zip(blocks, places)]
-    model = _Model(np.array([len(alphabet) for alphabet in alphabets]))
+    counts, marks = (np.empty((lengths.max(), len(blocks)), kind) for kind in (np.uint32, np.uint8))
+    alphabets = []
+    for first in range(0, len(blocks), _TILE):
+        tile = slice(first, first + _TILE)
+        alphabets[tile], symbols = _find_alphabets(blocks[tile], len(counts))
+        counts.T[tile], marks.T[tile] = _surveyed(symbols)
+    alphabet_sizes = np.array([len(alphabet) for alphabet in alphabets], np.uint32)
 
     low, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
     # An id costs at most 23 bits. Words keep a 33rd bit, the carry, which is added in once the block is complete.
@@ -149,9 +171,7 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     ending = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
     coded = [b""] * len(blocks)
 
-    for done, column in enumerate(_transposed(places), 1):
-        model.predict()
-        starts, shares = model.advance(column)
+    for done, (starts, shares) in enumerate(_intervals(counts, marks, alphabet_sizes), 1):
         width >>= _PROBABILITY_BITS
         low += width * starts
         width *= shares
@@ -204,13 +224,84 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
     return turned
 
 
-def _find_alphabet(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Return the distinct ids in ascending order, and write each id's place among them into ``places``."""
-    tagged = np.sort(ids.astype(np.int64) << 16 | np.arange(len(ids)))
-    ordered = tagged >> 16
-    is_new = starts_of_runs(ordered)
-    places[tagged & 0xFFFF] = is_new.cumsum() - 1
-    return ordered[is_new]
+def _find_alphabets(blocks: Sequence[np.ndarray], length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each block's distinct ids in ascending order, and a row of its symbols that is filled up to ``length``."""
+    ids = np.empty((len(blocks), length), np.uint32)
+    for row, block in zip(ids, blocks):
+        row[: len(block)], row[len(block) :] = block, block[0]
+    order, is_new = _grouped(ids)
+    ranks = is_new.reshape(ids.shape).cumsum(axis=1, dtype=np.uint16)
+    symbols = np.empty(ids.size, np.uint16)
+    symbols[order] = ranks.ravel() - 1
+    return np.split(ids.take(order.compress(is_new)), ranks[:-1, -1].cumsum()), symbols.reshape(ids.shape)
+
+
+def _surveyed(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the model will know at each symbol of some blocks, apart from its weights.
+
+    A *count* holds the counts below the symbol in its upper half, and the symbol's own in the lower. A *mark* holds,
+    from its lowest bit, the situation, whether orders 1 and 2 name the symbol, and whether they name a smaller one.
+    """
+    (rows, length), size = symbols.shape, int(symbols.max()) + 1
+    counts, frequency = np.empty(symbols.shape, np.uint32), np.ones((rows, size), np.uint32)
+    for first, end in pairwise(_RECOUNTS):
+        seen = symbols[:, first:end] + np.arange(rows)[:, None] * size
+        counts[:, first:end] = ((frequency.cumsum(axis=1, dtype=np.uint32) - frequency) << 16 | frequency).take(seen)
+        if end >= length:
+            break
+        frequency += np.bincount(seen.ravel(), minlength=rows * size).reshape(rows, size).astype(np.uint32)
+
+    padded = np.pad(symbols, ((0, 0), (2, 0)))
+    second_last, last = padded[:, :-2], padded[:, 1:-1]
+    guess_1, guess_2 = _guesses(last, symbols), _guesses(_order_2_context(second_last, last), symbols)
+    right_2, marks = guess_2 == symbols, np.zeros(symbols.shape, np.uint8)
+    marks[:, 1:] = right_2[:, :-1]
+    facts = guess_1 == guess_2, guess_1 == symbols, right_2, guess_1 < symbols, guess_2 < symbols
+    for bit, holds in enumerate(facts, 1):
+        marks += holds.view(np.uint8) * 2**bit
+    return counts, marks
+
+
+def _intervals(counts: np.ndarray, marks: np.ndarray, alphabet_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Step by step, the start and size of the interval of every block's symbol. Only the weights need a loop."""
+    lanes = len(alphabet_sizes)
+    # The two weights of a situation are fetched and stored as one number, and so are the aims that a mark sets them.
+    pairs, first_situation = np.full(8 * lanes, _FIRST_WEIGHT, np.int32).view(np.int64), np.arange(lanes) * 4
+    aims = (np.array([0, 0, 1, 0, 0, 1, 0, 1] * 4, np.int32) * _CONTEXT_SHARE).view(np.int64).repeat(4)
+    for first in range(0, len(counts), _TILE):
+        count, mark = counts[first : first + _TILE], marks[first : first + _TILE]
+        weights = np.empty((len(mark), 2 * lanes), np.int32)
+        for own, situation, aim in zip(weights, first_situation + (mark & 3), aims.take(mark).view(np.int32)):
+            pairs.take(situation, out=own.view(np.int64), mode="wrap")
+            pairs[situation] = _nudged(own, aim).view(np.int64)
+
+        weight_1, weight_2 = weights[:, ::2].copy(), weights[:, 1::2].copy()
+        unit = _unit(weight_1, weight_2, alphabet_sizes + max(at for at in _RECOUNTS if at <= first))
+        right_1, right_2, smaller_1, smaller_2 = (mark & 2**bit > 0 for bit in range(2, 6))
+        starts = (count >> 16).view(np.int32) * unit + weight_1 * smaller_1 + weight_2 * smaller_2
+        sizes = (count & 0xFFFF).view(np.int32) * unit + weight_1 * right_1 + weight_2 * right_2
+        yield from zip(starts.astype(np.int64), sizes.astype(np.int64))
+
+
+def _guesses(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The symbol that last followed each context in its row, or 0 if none did."""
+    order, is_new = _grouped(contexts)
+    guesses = np.zeros(symbols.size, np.uint16)
+    guesses[order[1:]] = symbols.take(order[:-1]) * ~is_new[1:]
+    return guesses.reshape(symbols.shape)
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat places of a matrix by row, value and column, and whether each is the first of its value in its row."""
+    kind = np.uint64 if int(values.max()) >> (32 - _STEP_BITS) else np.uint32
+    length = values.shape[1]
+    tagged = values.astype(kind) << _STEP_BITS | np.arange(length, dtype=kind)
+    tagged.sort()
+    order = (tagged & (MAX_BLOCK_IDS - 1)).astype(np.intp)
+    order += np.arange(0, values.size, length)[:, None]
+    is_new = starts_of_runs(tagged.ravel() >> _STEP_BITS)
+    is_new[::length] = True
+    return order.ravel(), is_new
 
 
 def _with_carries(words: np.ndarray, low: int) -> bytes:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -83,9 +84,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._spellings = _spellings(self._tokenizer) if self.cuts_words else {}
-        letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
-        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+        spellings = _spellings(self._tokenizer) if self.cuts_words else {}
+        self._spellings = pa.array(map(spellings.get, range(_SIMPLE_SCRIPTS_END)), pa.large_string())
+        letters = "".join(filter(str.isalpha, map(chr, spellings)))
+        self._plain_word = f"^ ?[{letters}]+$" if letters else r"^[^\s\S]"
 
         # A slot holds a piece's bytes as two numbers, and then the start and count of its ids in the store.
         self._slots, self._slot_bits = np.zeros((2**slot_bits, 3), np.uint64), slot_bits
@@ -105,7 +107,7 @@ class Encoder:
         (missed,) = ((found[:, 0] != head) | (found[:, 1] != tail) | (sizes > LEADING_BYTES)).nonzero()
         pieces = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         unknown = pieces.take(missed).dictionary_encode()
-        places[missed] = self._encode_into_store(unknown.dictionary.to_numpy(False))[unknown.indices.to_numpy()]
+        places[missed] = self._encode_into_store(unknown.dictionary)[unknown.indices.to_numpy()]
         short = missed[sizes[missed] <= LEADING_BYTES]
         short = short[np.unique(slots[short], return_index=True)[1]]
         self._slots[slots[short]] = np.column_stack([head[short], tail[short], places[short].view(np.uint64)])
@@ -116,22 +118,34 @@ class Encoder:
             self._slots[:], self._stored = 0, 0
         return ids, offsets_of(counts)[np.searchsorted(cuts, bounds)]
 
-    def _encode_into_store(self, pieces: Iterable[str]) -> np.ndarray:
+    def _encode_into_store(self, pieces: pa.Array) -> np.ndarray:
         """A plain word is a single pre-token of known spelling, so it can go straight to the tokenizer's model."""
-        tokenize, encode, is_plain = self._tokenizer.model.tokenize, self._tokenizer.encode, self._plain_word.fullmatch
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        is_plain = pc.match_substring_regex(pieces, self._plain_word).to_numpy(False)
         ids, ends = [], [0]
-        for piece in pieces:
-            if is_plain(piece):
-                ids += [token.id for token in tokenize(piece.translate(self._spellings))]
-            else:
-                ids += encode(piece, add_special_tokens=False).ids
+        for tokens in map(tokenize, self._spelled(pieces.filter(is_plain))):
+            for token in tokens:
+                ids.append(token.id)
+            ends.append(len(ids))
+        for piece in pieces.filter(~is_plain).to_numpy(False):
+            ids += encode(piece, add_special_tokens=False).ids
             ends.append(len(ids))
         offsets = self._stored + np.array(ends)
         if offsets[-1] > len(self._store):
             self._store = np.resize(self._store, offsets[-1])
         self._store[self._stored : offsets[-1]] = ids
         self._stored = offsets[-1]
-        return offsets[:-1] << 32 | np.diff(offsets)
+        places = np.empty(len(pieces), np.int64)
+        places[np.argsort(~is_plain, stable=True)] = offsets[:-1] << 32 | np.diff(offsets)
+        return places
+
+    def _spelled(self, words: pa.Array) -> np.ndarray:
+        """The pre-tokens of plain words. Matching and spelling them one by one would take as long as the model does."""
+        data, _ = text_bytes(words)
+        letters = self._spellings.take(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4"))
+        spelled, starts = text_bytes(letters)
+        buffers = [None, pa.py_buffer(starts[offsets_of(pc.utf8_length(words).to_numpy())]), pa.py_buffer(spelled)]
+        return pa.Array.from_buffers(pa.large_string(), len(words), buffers).to_numpy(False)
 
 
 def _spellings(tokenizer: Tokenizer) -> dict[int, str]:

@@ -1,10 +1,12 @@
 """Tokenizing, counting, packing and the token files, against the tokenizers library on whole texts."""
 
+import cProfile
 import json
 import math
 import random
+import re
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from failwatch.llm import packing, queries, token_counts, token_files
+from failwatch.llm import packing, queries, range_coder, token_counts, token_files
 from failwatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from failwatch.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from failwatch.llm.tokenizing import Encoder, tokenizer_file
@@ -57,6 +59,26 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
     assert encoded(Encoder(json.dumps(definition)), ["one two four", None, "word"]) == expected
 
 
+def test_new_words_are_matched_and_spelled_together():
+    words = ["".join(letters) for letters in product("aBcéЯ", repeat=5)]
+    encoder = Encoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text())
+    with cProfile.Profile() as profile:
+        found = encoded(encoder, [" ".join(words)])
+    assert found == [library_ids(WORD_TOKENIZER, " ".join(words))]
+    on_texts = [entry for entry in profile.getstats() if re.search("method '(fullmatch|translate)'", str(entry.code))]
+    assert sum(entry.callcount for entry in on_texts) < len(words) / 10
+
+
+def test_blocks_keep_their_stored_coding_without_stepping_through_the_model(monkeypatch):
+    shapes = product((1, 2**20), (3, 11, 401), (1, 16, 17, 64, 65, 600))
+    blocks = [(np.arange(length) ** 2 // 97 % size * scale).astype(np.uint32) for scale, size, length in shapes]
+    with monkeypatch.context() as patch:
+        patch.delattr(range_coder._Model, "advance")
+        coded = encode_blocks(blocks)
+    assert zlib.crc32(b"".join(range_coder._opened(block)[2].tobytes() for block in coded)) == 3215332190
+    assert all(map(np.array_equal, decode_blocks(coded), blocks))
+
+
 def test_blocks_round_trip_together_and_alone():
     draw = np.random.default_rng(1)
     blocks = [draw.integers(0, 2**32, MAX_BLOCK_IDS), [2**32 - 1], [0] * 5000, [7, 8, 9] * 900, [1] * 3000 + [2, 3]]
