@@ -88,6 +88,21 @@ def test_a_run_in_two_starts_ends_like_an_unbroken_one(spark, finished, small_di
     assert_same_rows(counts, reporting.row_counts(finished, values(counts, "table_name")))
 
 
+@pytest.mark.parametrize("rows", [[fail(ticker=None, settlement_date=None)] * 2, []], ids=["odd", "empty"])
+def test_a_restart_opens_the_master_only_if_a_table_of_the_load_is_missing(warehouse, tmp_path, monkeypatch, rows):
+    opened, read_master = [], master_files.read_master
+    monkeypatch.setattr(master_files, "read_master", lambda *given: opened.append(given) or read_master(*given))
+    data_dir = write_tables(tmp_path / "input", fail_events=rows)
+    for _ in range(2):
+        analysis.run_analysis(warehouse, data_dir, phases=["load"], resume=True)
+    assert len(opened) == 1
+
+    warehouse.withdraw("slo_summary")
+    analysis.run_analysis(warehouse, data_dir, phases=["load"], resume=True)
+    assert set(warehouse.tables()) == set(loading.LOAD_TABLES)
+    assert warehouse.read(loading.RAW).count() == warehouse.read(loading.CLEAN).count() == len(rows)
+
+
 def test_only_a_reload_replaces_the_master_and_then_nothing_old_is_resumed(warehouse, tmp_path):
     def load(rows, **options):
         data_dir = write_tables(tmp_path / f"input{rows}", fail_events=[fail()] * rows)
