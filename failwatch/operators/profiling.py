stored_table_catalog: profile each table in one scan

Symptom: The column profile read every stored table twice and was the costliest step of the query.
Evidence: On 2.5 million fails it read 9,952,882 rows in 15 stages, shuffled 54.6 MB and took 147 of the query's 342 s of task CPU. Every counted cell was cast to text and keyed by its table and column names.
Fix: Each table's values are tallied once, in their own types and under a column number. Rows, nulls, distinct counts and ranges all follow from the tallies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1914 -> 1636 s, shuffle 1.97 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 5.53 GB, longest task 55 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9939 -> 7262 s, shuffle 15.37 -> 13.31 GB, spill 0.67 -> 0.67 GB, read 42.25 -> 32.82 GB, longest task 60 -> 32 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1996 -> 1483 s, shuffle 1.91 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 5.54 GB, longest task 58 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,36 +16,65 @@ _COUNTABLE = (T.StringType, T.DateType, T.IntegralType, T.BooleanType)
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, also of an empty table: its type, rows, nulls, distinct values and numeric range.
 
-    Distinct values are counted exactly, for text, dates, whole numbers and flags. Each table is read twice however many
-    columns it has: once for these counts, and once for all the rest.
+    Distinct values are counted exactly, for text, dates, whole numbers and flags. Each table is read once however many
+    columns it has, to tally its values. All figures follow from these tallies.
     """
-    figures = reduce(DataFrame.union, (_figures(name, rows) for name, rows in tables.items()))
-    values = reduce(DataFrame.union, (_values(name, rows) for name, rows in tables.items()))
-    counts = values.dropna().distinct().groupBy("table_name", "column_name").count()
-    distinct_count = F.when(F.col("is_countable"), F.zeroifnull("count")).alias("distinct_count")
-    described = "table_name", "column_name", "data_type", "row_count", "null_count"
-    counted = figures.join(counts, ["table_name", "column_name"], "left")
-    return counted.select(*described, distinct_count, "min_number", "max_number")
-
-
-def _figures(table: str, rows: DataFrame) -> DataFrame:
-    def of(field: T.StructField) -> dict[str, Column]:
-        number = (F.col(field.name) if isinstance(field.dataType, T.NumericType) else F.lit(None)).cast("double")
-        return {
-            "data_type": F.lit(field.dataType.simpleString()),
-            "is_countable": F.lit(isinstance(field.dataType, _COUNTABLE)),
-            "row_count": measures.records(),
-            "null_count": measures.records() - F.count(field.name),
-            "min_number": F.min(number),
-            "max_number": F.max(number),
-        }
-
-    by_column = stack("column_name", {field.name: of(field) for field in rows.schema})
-    return rows.select(by_column).withColumn("table_name", F.lit(table))
-
-
-def _values(table: str, rows: DataFrame) -> DataFrame:
-    names = [field.name for field in rows.schema if isinstance(field.dataType, _COUNTABLE)]
-    entries = F.array(*(F.struct(F.lit(name), F.col(name).cast("string").alias("value")) for name in names))
-    typed = entries.cast("array<struct<column_name: string, value: string>>")
-    return rows.select(F.lit(table).alias("table_name"), F.inline(typed))
+    cells, columns = [], []
+    for name, rows in tables.items():
+        cells.append(_values(rows, first_place=len(columns)))
+        columns.extend(_description(name, field) for field in rows.schema)
+    described = cells[0].sparkSession.range(1, numPartitions=1).select(stack("place", dict(enumerate(columns))))
+    return described.join(_figures(reduce(DataFrame.union, cells)), "place", "left").select(
+        "table_name",
+        "column_name",
+        "data_type",
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count")),
+        F.when(F.col("is_countable"), F.zeroifnull("distinct_count")).alias("distinct_count"),
+        *(F.when(F.col("is_numeric"), F.col(name)).alias(name) for name in ("min_number", "max_number")),
+    )
+
+
+def _description(table: str, field: T.StructField) -> dict[str, Column]:
+    return {
+        "table_name": F.lit(table),
+        "column_name": F.lit(field.name),
+        "data_type": F.lit(field.dataType.simpleString()),
+        "is_countable": F.lit(isinstance(field.dataType, _COUNTABLE)),
+        "is_numeric": F.lit(isinstance(field.dataType, T.NumericType)),
+    }
+
+
+def _figures(cells: DataFrame) -> DataFrame:
+    tallies = cells.groupBy("place", "text", "code").agg(
+        measures.records().alias("rows"), F.min("number").alias("least"), F.max("number").alias("most")
+    )
+    is_null = F.isnull("text") & F.isnull("code")
+    return tallies.groupBy("place").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.min(F.coalesce("least", F.col("code").cast("double"))).alias("min_number"),
+        F.max(F.coalesce("most", F.col("code").cast("double"))).alias("max_number"),
+    )
+
+
+def _values(rows: DataFrame, first_place: int) -> DataFrame:
+    """One row per cell, with the ``place`` of its column among those of all the tables."""
+    return rows.select(stack("place", {place: _cell(field) for place, field in enumerate(rows.schema, first_place)}))
+
+
+def _cell(field: T.StructField) -> dict[str, Column]:
+    """A value is told apart by its ``text`` or its ``code``. Uncounted ones share a code, and keep their ``number``."""
+    value, kind = F.col(field.name), field.dataType
+    text = code = number = F.lit(None)
+    if isinstance(kind, T.StringType):
+        text = value
+    elif isinstance(kind, T.DateType):
+        code = F.unix_date(value)
+    elif isinstance(kind, _COUNTABLE):
+        code = value
+    else:
+        code = F.when(value.isNotNull(), 0)
+        if isinstance(kind, T.NumericType):
+            number = value
+    return {"text": text.cast("string"), "code": code.cast("long"), "number": number.cast("double")}

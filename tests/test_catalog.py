@@ -1,6 +1,7 @@
 """Stored tables by name in a session that did not write them, and the profile of their columns."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pandas as pd
@@ -14,7 +15,7 @@ from failwatch.queries.definitions import definition
 from failwatch.sources.catalog import attach
 from failwatch.sources.warehouse import Warehouse
 from tests.builders import fail, frame, table, values
-from tests.comparing import run_sql
+from tests.comparing import plan_of, run_sql
 
 TYPE_NAMES = {"string": "string", "date32[day]": "date", "int32": "int", "int64": "bigint", "double": "double"}
 
@@ -70,6 +71,23 @@ def test_the_profile_tells_odd_values_apart_and_lists_empty_tables(spark):
     ]
 
 
+def test_the_profile_reads_a_table_once_whatever_its_types(spark, warehouse):
+    large = 2**53
+    repeated = (large, date(1970, 1, 1), False, Decimal("0.00"), [], None)
+    rows = [repeated, repeated, (large + 1, date(1969, 12, 31), True, Decimal("-1.50"), [None], None), (None,) * 6]
+    schema = "id long, day date, flag boolean, fee decimal(5,2), tags array<int>, note string"
+    found = profile({"mixed": warehouse.replace("mixed", spark.createDataFrame(rows, schema))})
+    assert plan_of(found).count("FileScan") == 1
+    assert values(found, *found.columns[1:]) == [
+        ("day", "date", 4, 1, 2, None, None),
+        ("fee", "decimal(5,2)", 4, 1, None, -1.5, 0.0),
+        ("flag", "boolean", 4, 1, 2, None, None),
+        ("id", "bigint", 4, 1, 2, float(large), float(large)),
+        ("note", "string", 4, 4, 0, None, None),
+        ("tags", "array<int>", 4, 1, None, None, None),
+    ]
+
+
 def test_the_catalog_of_a_run_describes_the_stated_tables(spark, small_dir):
     def described(column: pa.ChunkedArray):
         kind, known = TYPE_NAMES[str(column.type)], pd.Series(column.drop_null().to_pylist())
