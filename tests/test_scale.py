@@ -19,6 +19,7 @@ from failwatch.queries.catalog import QUERIES
 from failwatch.schemas import MASTER
 from failwatch.sources import scratch
 from failwatch.sources.tables import read_table
+from failwatch.sources.warehouse import Warehouse
 from tests.builders import MONDAY, fail, notice
 from tests.comparing import assert_same_rows, plan_of
 
@@ -163,6 +164,30 @@ def test_a_load_shuffles_the_fails_only_to_avoid_small_files(spark, warehouse, w
         assert dates == sorted(dates)
 
 
+@pytest.mark.parametrize(
+    "partition_by, days, emptied, is_counted, is_shuffled",
+    [
+        ("month", 20, "ticker", False, False),
+        ("month", 400, "ticker", False, True),
+        ("month", 400, "settlement_date", False, False),
+        ("month", 20, "price_usd", False, True),
+        ("day", 20, "ticker", False, True),
+        ("day", 4, "ticker", True, True),
+    ],
+)
+def test_a_load_counts_its_rows_first_only_if_the_size_of_their_files_is_in_doubt(
+    spark, tmp_path, written_plans, monkeypatch, partition_by, days, emptied, is_counted, is_shuffled
+):
+    book = stored_book(spark, days).withColumn(emptied, F.lit(None).cast(MASTER[emptied].dataType))
+    fetched, first = [], type(book).first
+    monkeypatch.setattr(type(book), "first", lambda rows: fetched.append(plan_of(rows)) or first(rows))
+    warehouse = Warehouse(spark, str(tmp_path), partition_by=partition_by)
+    clean = loading.load_records(warehouse, book)
+    assert any("FileScan" in plan for plan in fetched) == is_counted
+    assert any("REBALANCE" in plan for plan in written_plans) == is_shuffled
+    assert clean.count() == clean_fails(book).count() and warehouse.read(loading.RAW).dtypes == book.dtypes
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, large_tables):
     warehouse.replace("items", spark.range(ROWS, numPartitions=12).withColumn("part", F.lit(1)), ["part"])
     assert len(list(Path(warehouse.describe("items").folder, "part=1").glob("*.parquet"))) > 3
